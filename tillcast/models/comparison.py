@@ -20,10 +20,9 @@ LEARNED_MODELS = (RIDGE, RANDOM_FOREST)
 
 @dataclass(frozen=True)
 class Experiment:
-    """Which learned models to set against the baseline, and how many weeks to score them on."""
+    """Which learned models to set against the baseline."""
 
     models: Sequence[str] = LEARNED_MODELS
-    validation_weeks: int = VALIDATION_WEEKS
     forest: ForestSettings = STANDARD_FOREST
 
     def __post_init__(self) -> None:

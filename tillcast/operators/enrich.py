@@ -84,15 +84,19 @@ def join_traffic(sales: DataFrame, traffic: DataFrame) -> DataFrame:
     return look_up(sales, daily_traffic(traffic), STORE_DAY).fillna(0, ["transactions"])
 
 
+def oil_by_sales_date(sales: DataFrame, oil: DataFrame) -> DataFrame:
+    """The oil price of every date with sales, carried from one such date to the next where it has no quote."""
+    quotes = fill_oil_prices(oil).select("date", "oil_price")
+    return carry_over_gaps(look_up(sales.select("date").distinct(), F.broadcast(quotes), ["date"]), "oil_price")
+
+
 def join_oil(sales: DataFrame, oil: DataFrame) -> DataFrame:
-    """Add the oil price, carried from one sales date to the next over dates that have no quote.
+    """Add the oil price. Gaps are filled over the distinct dates, never over the sales themselves.
 
-    The carrying runs over the distinct dates, never over the sales. A quote on a day without sales is not
-    seen; ``join_oil_as_of`` is the variant that does not depend on which days have sales.
+    A quote on a day without sales is not seen; ``join_oil_as_of`` is the variant that does not depend on which
+    days have sales.
     """
-    quotes = fill_oil_prices(oil).select("date", "oil_price")
-    sales_days = look_up(sales.select("date").distinct(), F.broadcast(quotes), ["date"])
-    return look_up(sales, F.broadcast(carry_over_gaps(sales_days, "oil_price")), ["date"])
+    return look_up(sales, F.broadcast(oil_by_sales_date(sales, oil)), ["date"])
 
 
 def join_oil_as_of(sales: DataFrame, oil: DataFrame) -> DataFrame:
