@@ -24,8 +24,3 @@ def as_flag(condition: Column) -> Column:
 def total_units() -> Column:
     """Aggregate: the units of a group of cleaned sales, 0 if none is known."""
     return F.coalesce(F.sum(TARGET), F.lit(0.0))
-
-
-def feature_value(name: str) -> Column:
-    """A feature as the models read it: a double, with 0 for null."""
-    return F.coalesce(F.col(name).cast("double"), F.lit(0.0))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.sales import feature_value
+from tillcast.functions.linear import feature_array, z_score
 from tillcast.sources.storage import local_table
 
 MOMENTS_SCHEMA = "group bigint, n bigint, mean array<double>, scatter array<double>"
@@ -31,17 +31,18 @@ class Moments:
     scatter: np.ndarray
 
     @classmethod
-    def of(cls, columns: np.ndarray) -> "Moments":
-        """Summarise an array of one line per column. A constant column gets a scatter of exactly 0."""
-        origin = columns[:, 0]
-        deviations = columns - origin[:, None]
-        offset = deviations.mean(axis=1)
-        deviations -= offset[:, None]
-        return cls(columns.shape[1], origin + offset, deviations @ deviations.T)
+    def of(cls, rows: np.ndarray) -> "Moments":
+        """Summarise a matrix. Measuring from the first row gives a constant column a scatter of exactly 0."""
+        deviations = rows - rows[0]
+        offset = deviations.mean(axis=0)
+        deviations -= offset
+        return cls(len(rows), rows[0] + offset, deviations.T @ deviations)
 
     @classmethod
-    def from_row(cls, row: Mapping) -> "Moments":
-        """Read a row of ``MOMENTS_SCHEMA``."""
+    def from_row(cls, row: Mapping | None) -> "Moments | None":
+        """Read a row of ``MOMENTS_SCHEMA``, if there is one."""
+        if row is None:
+            return None
         mean = np.array(row["mean"])
         return cls(row["n"], mean, np.reshape(row["scatter"], (len(mean), len(mean))))
 
@@ -75,13 +76,17 @@ def _pool(parts: Iterable[tuple[int, Moments]]) -> Iterator[pa.RecordBatch]:
         yield flush()
 
 
+def _as_matrix(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
 def _summarise_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def parts() -> Iterator[tuple[int, Moments]]:
         for batch in filter(len, batches):
-            groups, *columns = (column.to_numpy() for column in batch.columns)
-            values, order = np.stack(columns), np.argsort(groups, kind="stable")
+            groups, values = batch["group"].to_numpy(), _as_matrix(batch["values"])
+            order = np.argsort(groups, kind="stable")
             for members in np.split(order, np.flatnonzero(np.diff(groups[order])) + 1):
-                yield int(groups[members[0]]), Moments.of(values.take(members, axis=1))
+                yield int(groups[members[0]]), Moments.of(values[members])
 
     return _pool(parts())
 
@@ -89,24 +94,25 @@ def _summarise_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _merge_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def parts() -> Iterator[tuple[int, Moments]]:
         for batch in filter(len, batches):
-            means = batch["mean"].flatten().to_numpy().reshape(len(batch), -1)
-            scatters = batch["scatter"].flatten().to_numpy().reshape(*means.shape, -1)
+            means = _as_matrix(batch["mean"])
+            scatters = _as_matrix(batch["scatter"]).reshape(*means.shape, -1)
             moments = map(Moments, batch["n"].to_pylist(), means, scatters)
             yield from zip(batch["group"].to_pylist(), moments, strict=True)
 
     return _pool(parts())
 
 
-def pool_groups(summaries: DataFrame) -> DataFrame:
-    """Merge rows of ``MOMENTS_SCHEMA`` into one per group."""
-    together = summaries.repartition("group").sortWithinPartitions("group")
+def pool_groups(summaries: DataFrame, group: Column) -> DataFrame:
+    """Merge rows of ``MOMENTS_SCHEMA`` into one per value of ``group``, such as those of stores by cluster."""
+    regrouped = summaries.select(group.cast("bigint").alias("group"), "n", "mean", "scatter")
+    together = regrouped.repartition("group").sortWithinPartitions("group")
     return together.mapInArrow(_merge_summaries, MOMENTS_SCHEMA)
 
 
 def _partial_moments(rows: DataFrame, columns: Sequence[str], group: Column) -> DataFrame:
     """Summaries of every task, merged in ``MERGE_LANES`` lanes so that no later step meets them all."""
     return (
-        rows.select(group.cast("bigint").alias("group"), *(feature_value(name).alias(name) for name in columns))
+        rows.select(group.cast("bigint").alias("group"), feature_array(columns).alias("values"))
         .mapInArrow(_summarise_rows, MOMENTS_SCHEMA)
         .repartition("group", F.pmod(F.spark_partition_id(), F.lit(MERGE_LANES)))
         .mapInArrow(_merge_summaries, MOMENTS_SCHEMA)
@@ -115,7 +121,7 @@ def _partial_moments(rows: DataFrame, columns: Sequence[str], group: Column) ->
 
 def grouped_moments(rows: DataFrame, columns: Sequence[str], group: Column) -> DataFrame:
     """One row of ``MOMENTS_SCHEMA`` per value of the non-null integer ``group``. Null values count as 0."""
-    return pool_groups(_partial_moments(rows, columns, group))
+    return pool_groups(_partial_moments(rows, columns, group), F.col("group"))
 
 
 def moments_of_few_groups(rows: DataFrame, columns: Sequence[str], group: Column) -> dict[int, Moments]:
@@ -155,4 +161,4 @@ def standardize(rows: DataFrame, columns: Sequence[str], fitted_on: DataFrame) -
     if moments is None:
         return rows.withColumns(dict.fromkeys(columns, F.lit(None).cast("double")))
     statistics = zip(columns, moments.mean.tolist(), moments.scale.tolist(), strict=True)
-    return rows.withColumns({name: (feature_value(name) - mean) / scale for name, mean, scale in statistics})
+    return rows.withColumns({name: z_score(name, mean, scale) for name, mean, scale in statistics})

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.columns import TARGET
-from tillcast.functions.sales import at_least_zero, feature_value
+from tillcast.functions.linear import linear_form
+from tillcast.functions.sales import at_least_zero
 from tillcast.models.base import PREDICTION, Forecaster, with_known_sales
 from tillcast.models.moments import Moments, table_moments
 from tillcast.sources.storage import local_table
@@ -59,11 +60,37 @@ class Ridge(Forecaster):
         weights = np.linalg.solve(gram + alpha * np.eye(len(scale)), moments.scatter[:-1, -1] / scale)
         return cls(float(moments.mean[-1]), tuple(map(Term, features, mean.tolist(), scale.tolist(), weights.tolist())))
 
+    def adapted_to(self, moments: Moments | None, prior_rows: float) -> "Ridge":
+        """The least-squares fit to other rows, with a penalty of ``prior_rows`` on departing from this model.
+
+        On standardised features one row carries a weight of about 1, hence the penalty's name. It covers the
+        intercept too. Means and scales stay this model's.
+        """
+        if moments is None:
+            return self
+        mean, scale, weights = self._arrays()
+        offset = np.append((moments.mean[:-1] - mean) / scale, 1.0)
+        gram = np.pad(moments.scatter[:-1, :-1] / np.outer(scale, scale), (0, 1)) + moments.n * np.outer(offset, offset)
+        with_target = np.append(moments.scatter[:-1, -1] / scale, 0.0) + moments.n * offset * moments.mean[-1]
+        *weights, intercept = np.linalg.solve(
+            gram + prior_rows * np.eye(len(gram)), with_target + prior_rows * np.append(weights, self.intercept)
+        ).tolist()
+        return Ridge(intercept, tuple(term._replace(weight=new) for term, new in zip(self.terms, weights, strict=True)))
+
+    def squared_error(self, moments: Moments) -> float:
+        """The summed squared error, before clipping at zero, over the rows that ``moments`` summarise."""
+        mean, scale, weights = self._arrays()
+        miss = np.append(weights / scale, -1.0)
+        mean_miss = self.intercept + miss @ (moments.mean - np.append(mean, 0.0))
+        return float(miss @ moments.scatter @ miss + moments.n * mean_miss**2)
+
+    def _arrays(self) -> np.ndarray:
+        return np.array([(term.mean, term.scale, term.weight) for term in self.terms]).T
+
     def linear_part(self, without: Collection[str] = ()) -> Column:
         """The intercept plus the terms of all features but ``without``. It can be negative."""
-        terms = [term for term in self.terms if term.feature not in without]
-        parts = ((feature_value(term.feature) - term.mean) * term.slope for term in terms)
-        return sum(parts, start=F.lit(self.intercept).cast("double"))
+        terms = [(term.feature, term.mean, term.slope) for term in self.terms if term.feature not in without]
+        return linear_form(self.intercept, terms)
 
     def predict(self, rows: DataFrame, column: str = PREDICTION) -> DataFrame:
         return rows.withColumn(column, self.linear_part()).withColumn(column, at_least_zero(F.col(column)))

@@ -8,13 +8,13 @@ to the rows to forecast.
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.columns import TARGET
-from tillcast.functions.sales import at_least_zero, feature_value
+from tillcast.functions.linear import linear_form
+from tillcast.functions.sales import at_least_zero
 from tillcast.models.base import PREDICTION, Forecaster, with_known_sales
 from tillcast.models.moments import Moments, grouped_moments, pool_groups
 from tillcast.models.ridge import ALPHA, Ridge
@@ -22,52 +22,30 @@ from tillcast.operators.enrich import look_up
 from tillcast.sources.storage import materialize
 
 MIN_STORE_ROWS = 100
-PRIOR_ROWS = 1000.0
 
-# A model is held as two arrays: the forecast is slopes[-1] + sum(slopes[i] * (feature[i] - centre[i])).
-MODEL_SCHEMA = "group bigint, centre array<double>, slopes array<double>"
+# A store's forecast is intercept + sum(slopes[i] * (feature[i] - centre[i])).
+MODEL_SCHEMA = "store_nbr bigint, model string, intercept double, centre array<double>, slopes array<double>"
 
 
-def _as_arrays(model: Ridge) -> dict[str, list[float]]:
-    return {
-        "centre": [term.mean for term in model.terms],
-        "slopes": [*(term.slope for term in model.terms), model.intercept],
-    }
-
-
-def _solve_each(summaries: DataFrame, solve: Callable[[Mapping], Mapping]) -> DataFrame:
-    """Turn every row of moments into a row of ``MODEL_SCHEMA``."""
+def solve_each(summaries: DataFrame, solve: Callable[[Mapping], Mapping], schema: str) -> DataFrame:
+    """Apply ``solve`` to every row of a table of moments, on the executors."""
 
     def solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            yield pa.RecordBatch.from_pylist([{"group": row["group"], **solve(row)} for row in batch.to_pylist()])
+            yield pa.RecordBatch.from_pylist([solve(row) for row in batch.to_pylist()])
 
-    return summaries.mapInArrow(solve_batches, MODEL_SCHEMA)
+    return summaries.mapInArrow(solve_batches, schema)
 
 
-def _shrink(moments: Moments, chain: Ridge, prior: Sequence[float], prior_rows: float) -> dict[str, np.ndarray]:
-    """Least squares with a penalty of ``prior_rows`` on every departure from the ``prior`` slopes.
-
-    Departures are measured on the chain's standardised features, on which one row carries a weight of about 1.
-    """
-    centre = np.array([term.mean for term in chain.terms])
-    scale = np.array([*(term.scale for term in chain.terms), 1.0])
-    mean = np.append(moments.mean[:-1] - centre, 1.0)
-    gram = np.pad(moments.scatter[:-1, :-1], (0, 1)) + moments.n * np.outer(mean, mean)
-    with_target = np.append(moments.scatter[:-1, -1], 0.0) + moments.n * mean * moments.mean[-1]
-    weights = np.linalg.solve(
-        gram / np.outer(scale, scale) + prior_rows * np.eye(len(scale)),
-        with_target / scale + prior_rows * np.multiply(prior, scale),
-    )
-    return {"centre": centre, "slopes": weights / scale}
-
-
-def _store_moments(train: DataFrame, features: Sequence[str], alpha: float) -> tuple[DataFrame, Ridge]:
-    """The moments of every store, and the chain's model from their sum."""
-    by_store = grouped_moments(with_known_sales(train), [*features, TARGET], F.col("store_nbr"))
-    by_store = materialize(by_store, "store-moments")
-    overall = pool_groups(by_store.withColumn("group", F.lit(0).cast("bigint"))).first()
-    return by_store, Ridge.solve(overall and Moments.from_row(overall), features, alpha)
+def model_row(store_nbr: int, level: str, model: Ridge) -> dict:
+    """A row of ``MODEL_SCHEMA``."""
+    return {
+        "store_nbr": store_nbr,
+        "model": level,
+        "intercept": model.intercept,
+        "centre": [term.mean for term in model.terms],
+        "slopes": [term.slope for term in model.terms],
+    }
 
 
 @dataclass(frozen=True)
@@ -81,53 +59,26 @@ class StoreModels(Forecaster):
     by_store: DataFrame
 
     @classmethod
-    def fit_separately(
+    def fit(
         cls, train: DataFrame, features: Sequence[str], alpha: float = ALPHA, min_rows: int = MIN_STORE_ROWS
     ) -> "StoreModels":
         """Fit ridge on each store's own rows, with its own means and scales, if it has ``min_rows`` of them."""
-        moments, chain = _store_moments(train, features, alpha)
-        models = _solve_each(
-            moments.where(F.col("n") >= min_rows),
-            lambda row: _as_arrays(Ridge.solve(Moments.from_row(row), features, alpha)),
-        )
-        by_store = models.withColumnRenamed("group", "store_nbr").withColumn("model", F.lit("store"))
-        return cls(chain, materialize(by_store, "store-models"))
-
-    @classmethod
-    def fit_hierarchy(
-        cls, train: DataFrame, features: Sequence[str], stores: DataFrame, prior_rows: float = PRIOR_ROWS
-    ) -> "StoreModels":
-        """Pull each cluster's model towards the chain's, and each store's towards its cluster's.
-
-        The level above counts as much as ``prior_rows`` rows of own history. So a large store follows its own
-        sales, a small one stays near its cluster, and a listed store without history takes its cluster's model.
-        """
-        moments, chain = _store_moments(train, features, ALPHA)
-        chain_slopes = _as_arrays(chain)["slopes"]
-
-        def towards_prior(row: Mapping) -> Mapping:
-            return _shrink(Moments.from_row(row), chain, row.get("prior") or chain_slopes, prior_rows)
-
-        members = stores.select(F.col("store_nbr").alias("group"), F.col("cluster").cast("bigint"))
-        cluster_moments = pool_groups(moments.join(members, "group").drop("group").withColumnRenamed("cluster", "group"))
-        clusters = _solve_each(cluster_moments, towards_prior).withColumnRenamed("group", "cluster")
-        inherited = materialize(members.join(clusters, "cluster").drop("cluster"), "cluster-models")
+        moments = grouped_moments(with_known_sales(train), [*features, TARGET], F.col("store_nbr"))
+        moments = materialize(moments, "store-moments")
+        overall = pool_groups(moments, F.lit(0)).first()
 
-        priors = inherited.select("group", F.col("slopes").alias("prior"))
-        own = _solve_each(look_up(moments, priors, ["group"]), towards_prior).withColumn("model", F.lit("store"))
-        new = inherited.join(moments, "group", "left_anti").withColumn("model", F.lit("cluster"))
-        return cls(chain, materialize(own.unionByName(new).withColumnRenamed("group", "store_nbr"), "store-models"))
+        def solve(row: Mapping) -> dict:
+            return model_row(row["group"], "store", Ridge.solve(Moments.from_row(row), features, alpha))
 
-    def _store_forecast(self) -> Column:
-        centre, slopes = F.col("centre"), F.col("slopes")
-        parts = (slopes[i] * (feature_value(term.feature) - centre[i]) for i, term in enumerate(self.chain.terms))
-        return sum(parts, start=slopes[len(self.chain.terms)])
+        models = solve_each(moments.where(F.col("n") >= min_rows), solve, MODEL_SCHEMA)
+        return cls(Ridge.solve(Moments.from_row(overall), features, alpha), materialize(models, "store-models"))
 
     def predict(self, rows: DataFrame, column: str = PREDICTION) -> DataFrame:
+        terms = [(term.feature, f"centre[{i}]", f"slopes[{i}]") for i, term in enumerate(self.chain.terms)]
         return (
             look_up(rows, self.by_store, ["store_nbr"])
             .fillna("chain", ["model"])
-            .withColumn(column, F.coalesce(self._store_forecast(), self.chain.linear_part()))
+            .withColumn(column, F.coalesce(linear_form("intercept", terms), self.chain.linear_part()))
             .withColumn(column, at_least_zero(F.col(column)))
-            .drop("centre", "slopes")
+            .drop("intercept", "centre", "slopes")
         )

@@ -1,18 +1,18 @@
 """Integer codes for category labels: the 0-based rank in code point order, and -1 for null."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.columns import CATEGORIES
+from tillcast.operators.enrich import look_up
 from tillcast.operators.ordered import with_running_total
-from tillcast.sources.storage import local_table, materialize
+from tillcast.sources.storage import materialize
 
 UNKNOWN_CODE = -1
-MAX_BROADCAST_LABELS = 10_000
+MAX_INLINE_LABELS = 256
 
 
 def text_categories(rows: DataFrame, candidates: Sequence[str] = CATEGORIES) -> list[str]:
@@ -43,46 +43,44 @@ def category_codes(rows: DataFrame, candidates: Sequence[str] = CATEGORIES) -> D
 
 @dataclass(frozen=True)
 class CategoryEncoder:
-    """Dictionaries fitted once, so that every table they encode agrees on the codes."""
+    """Dictionaries fitted once, so that every table they encode agrees on the codes.
 
-    columns: list[str]
-    dictionary: DataFrame
+    A column's dictionary is the sorted list of its labels, or a table of them with ``_code`` if they are many.
+    """
+
+    dictionaries: Mapping[str, list[str] | DataFrame]
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, candidates: Sequence[str] = CATEGORIES, max_broadcast: int = MAX_BROADCAST_LABELS
+        cls, rows: DataFrame, candidates: Sequence[str] = CATEGORIES, max_inline: int = MAX_INLINE_LABELS
     ) -> "CategoryEncoder":
         """Learn the labels of all text categories in one pass.
 
-        Up to ``max_broadcast`` labels are numbered at once and broadcast. More than that are numbered by the
-        cluster and joined like any other table.
+        Up to ``max_inline`` labels become constants of the plan, so that encoding needs no join. More than that
+        are numbered by the cluster and joined like any other table.
         """
-        spark, columns = rows.sparkSession, text_categories(rows, candidates)
-        schema = "column_name string, label string, code int"
+        columns = text_categories(rows, candidates)
         if not columns:
-            return cls(columns, local_table(spark, [], schema))
+            return cls({})
         labels = rows.select(*columns).distinct().unpivot([], columns, "column_name", "label").dropna().distinct()
-        few = labels.limit(max_broadcast + 1).collect()
-        if len(few) > max_broadcast:
-            return cls(columns, _number_labels(labels))
-        entries = [
-            (*entry, code)
-            for _, of_column in groupby(sorted(few), key=lambda entry: entry.column_name)
-            for code, entry in enumerate(of_column)
-        ]
-        return cls(columns, F.broadcast(local_table(spark, entries, schema)))
+        few = labels.limit(max_inline + 1).collect()
+        if len(few) <= max_inline:
+            return cls({name: sorted(label for column, label in few if column == name) for name in columns})
+        codes = materialize(_number_labels(labels), "codes").withColumnRenamed("code", "_code")
+        return cls(
+            {name: codes.where(codes.column_name == name).select(codes.label.alias(name), "_code") for name in columns}
+        )
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Replace the labels by their codes. A label that was not fitted is unknown, like null."""
-        encoded = rows
-        for name in self.columns:
-            codes = self.dictionary.where(F.col("column_name") == name)
-            encoded = (
-                encoded.join(codes.select(F.col("label").alias(name), F.col("code").alias("_code")), name, "left")
-                .withColumn(name, F.coalesce("_code", F.lit(UNKNOWN_CODE)))
-                .drop("_code")
-            )
-        return encoded.select(*rows.columns)
+        """Replace the labels in those of the fitted columns that ``rows`` has. A new label is unknown, like null."""
+        for name in text_categories(rows, list(self.dictionaries)):
+            dictionary = self.dictionaries[name]
+            if isinstance(dictionary, DataFrame):
+                rows, code = look_up(rows, dictionary, [name]), F.col("_code")
+            else:
+                code = F.array_position(F.lit(dictionary).cast("array<string>"), F.col(name)).cast("int") - 1
+            rows = rows.withColumn(name, F.coalesce(code, F.lit(UNKNOWN_CODE))).drop("_code")
+        return rows
 
 
 def encode_categories(rows: DataFrame, candidates: Sequence[str] = CATEGORIES) -> DataFrame:

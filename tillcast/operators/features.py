@@ -1,14 +1,15 @@
 """From sales to the numeric table that the forecasters learn from."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.columns import CATEGORIES, FEATURES, SALE, TARGET
+from tillcast.columns import CATEGORIES, FEATURES, HISTORY_FEATURES, SALE, TARGET
 from tillcast.functions.dates import calendar_parts
-from tillcast.operators.encoding import encode_categories
-from tillcast.operators.enrich import enrich_sales
+from tillcast.operators.encoding import UNKNOWN_CODE, CategoryEncoder, encode_categories
+from tillcast.operators.enrich import enrich_sales, join_products, join_stores
 from tillcast.operators.history import add_history_features
 from tillcast.sources.inputs import SideTables
 
@@ -18,9 +19,15 @@ def add_calendar_features(rows: DataFrame) -> DataFrame:
     return rows.withColumns(calendar_parts(F.col("date")))
 
 
+def _with_calendar(rows: DataFrame) -> DataFrame:
+    """Add the calendar features after the shuffle of the history features, but list them before those."""
+    features = add_calendar_features(rows)
+    return features.select(*(name for name in features.columns if name not in HISTORY_FEATURES), *HISTORY_FEATURES)
+
+
 def build_features(enriched: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
     """Add calendar, lag and rolling features to enriched sales and encode their ``categories``."""
-    return encode_categories(add_history_features(add_calendar_features(enriched)), categories)
+    return _with_calendar(add_history_features(encode_categories(enriched, categories)))
 
 
 def build_features_from_sales(
@@ -28,12 +35,13 @@ def build_features_from_sales(
 ) -> DataFrame:
     """The table of ``build_features`` for cleaned sales that are not enriched yet.
 
-    The windows run before the joins, so the shuffle moves the six sales columns instead of eighteen.
+    The windows run before the joins, so the shuffle moves the six sales columns instead of eighteen, and labels
+    are encoded once per store and product instead of once per sale.
     """
-    with_history = add_history_features(sales)
-    history = [name for name in with_history.columns if name not in sales.columns]
-    features = encode_categories(add_calendar_features(enrich_sales(with_history, sides)), categories)
-    return features.select(*(name for name in features.columns if name not in history), *history)
+    encoder = CategoryEncoder.fit(join_stores(join_products(sales, sides.products), sides.stores), categories)
+    coded = replace(sides, stores=encoder.encode(sides.stores), products=encoder.encode(sides.products))
+    enriched = enrich_sales(add_history_features(sales), coded)
+    return _with_calendar(enriched.fillna(UNKNOWN_CODE, list(encoder.dictionaries)))
 
 
 def active_features(features: DataFrame, wanted: Sequence[str] = FEATURES) -> list[str]:

@@ -47,17 +47,18 @@ def split_long_keys(
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
     )
     located = rows.join(F.broadcast(materialize(cuts, "cuts")), list(keys), "left")
-    return _count_cuts_passed(located, F.struct(*order), n_cuts).select(*rows.columns, CHUNK)
+    passed = _count_up_to(F.col("_cuts"), F.struct(*order), n_cuts)
+    return located.select(*rows.columns, F.when(F.col("_cuts").isNotNull(), passed).alias(CHUNK))
 
 
-def _count_cuts_passed(rows: DataFrame, position: Column, n_cuts: int) -> DataFrame:
-    """Binary search of ``position`` in the sorted array ``_cuts``, one projection per halving."""
-    rows = rows.withColumn(CHUNK, F.when(F.col("_cuts").isNotNull(), 0))
-    for bit in reversed(range(n_cuts.bit_length() + 1)):
-        further = F.col(CHUNK) + (1 << bit)
-        passed = F.get("_cuts", further - 1) <= position
-        rows = rows.withColumn(CHUNK, F.when(passed, further).otherwise(F.col(CHUNK)))
-    return rows
+def _count_up_to(ascending: Column, value: Column, length: int) -> Column:
+    """How many elements of a sorted array of about ``length`` are at most ``value``, by binary search."""
+    strides = F.lit([1 << bit for bit in reversed(range(length.bit_length() + 1))])
+
+    def advance(count: Column, stride: Column) -> Column:
+        return F.when(F.get(ascending, count + stride - 1) <= value, count + stride).otherwise(count)
+
+    return F.aggregate(strides, F.lit(0), advance)
 
 
 def with_trailing_columns(

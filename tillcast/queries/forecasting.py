@@ -8,6 +8,7 @@ from tillcast.models import backtest, evaluation, recursive
 from tillcast.models.base import PREDICTION, Forecaster
 from tillcast.models.baseline import MeanBaseline
 from tillcast.models.evaluation import BASELINE, RIDGE
+from tillcast.models.hierarchy import fit_hierarchy
 from tillcast.models.intervals import IntervalModel
 from tillcast.models.ridge import Ridge
 from tillcast.models.store_ridge import StoreModels
@@ -67,14 +68,14 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def per_store_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast of a separate ridge model for every store."""
     inputs = stored_model_inputs(spark, data_dir)
-    models = StoreModels.fit_separately(inputs.train, active_features(inputs.rows))
+    models = StoreModels.fit(inputs.train, active_features(inputs.rows))
     return models.predict(inputs.validation).select(*SALE, "model", PREDICTION)
 
 
 def hierarchical_store_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast of store models that borrow strength from their cluster and the chain."""
     inputs = stored_model_inputs(spark, data_dir)
-    models = StoreModels.fit_hierarchy(inputs.train, active_features(inputs.rows), read_raw(spark, data_dir, "stores"))
+    models = fit_hierarchy(inputs.train, active_features(inputs.rows), read_raw(spark, data_dir, "stores"))
     return models.predict(inputs.validation).select(*SALE, "model", PREDICTION)
 
 
