@@ -154,3 +154,9 @@ def test_sampled_pricing_is_unbiased_and_honest_about_its_error(spark, medium_ch
     assert abs(miss.median()) < 0.05
     assert (miss.abs() <= 2 * both.std_error.fillna(0)).mean() > 0.9
     assert (both.promote == both.promote_full).mean() > 0.85
+
+
+@pytest.mark.xfail(strict=True, reason="On so small a chain only 95 of 196 segments keep 30 days in the sample.")
+def test_sampled_pricing_covers_most_segments(spark, medium_chain):
+    n_segments = len(run_sql(promotions_sql.BEST_DISCOUNT, medium_chain))
+    assert promotions.sampled_pricing(spark, medium_chain).count() > n_segments / 2

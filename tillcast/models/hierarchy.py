@@ -1,84 +1,45 @@
-"""Store models that borrow strength from their cluster and from the chain.
+"""Store models that borrow strength from their cluster and from the chain."""
 
-Each cluster's model is pulled towards the chain's, and each store's towards its cluster's. The level above
-counts as much as ``prior_rows`` rows of own history. So a large store follows its own sales, a small one stays
-near its cluster, and a listed store without history takes its cluster's model.
-"""
-
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.columns import TARGET
-from tillcast.models.base import with_known_sales
-from tillcast.models.moments import Moments, grouped_moments, pool_groups
-from tillcast.models.ridge import Ridge
-from tillcast.models.store_ridge import MODEL_SCHEMA, StoreModels, model_row, solve_each
+from tillcast.models.moments import Moments, pool_groups
+from tillcast.models.store_ridge import StoreModels, model_row, solve_each, summarise_stores
 from tillcast.operators.enrich import look_up
-from tillcast.operators.holdout import Holdout
-from tillcast.sources.storage import materialize
-
-PRIOR_ROWS = (100, 300, 1_000, 3_000, 10_000, 30_000, 100_000, 1_000_000)
-
-
-class _Levels(NamedTuple):
-    """The chain's model, and per store the moments of its ``own`` rows and of those of its cluster ``peers``."""
 
-    chain: Ridge
-    stores: DataFrame
+PRIOR_ROWS = 1000.0
+# Besides the intercept, stores differ in these weights. Freeing the others too mostly fits a store's noise.
+LOCAL_FEATURES = ("rolling_mean_28", "onpromotion", "transactions", "is_weekend")
 
 
 def _keyed(moments: DataFrame, key: str, name: str) -> DataFrame:
     return moments.select(F.col("group").alias(key), F.struct("n", "mean", "scatter").alias(name))
 
 
-def _levels(by_store: DataFrame, members: DataFrame, features: Sequence[str]) -> _Levels:
-    chain = Ridge.solve(Moments.from_row(pool_groups(by_store, F.lit(0)).first()), features)
-    by_cluster = pool_groups(by_store.join(members, F.col("group") == F.col("store_nbr")), F.col("cluster"))
-    stores = members.join(_keyed(by_store, "store_nbr", "own"), "store_nbr", "full")
-    return _Levels(chain, look_up(stores, _keyed(by_cluster, "cluster", "peers"), ["cluster"]))
-
-
-def _store_model(chain: Ridge, store: Mapping, prior_rows: float) -> Ridge:
-    cluster = chain.adapted_to(Moments.from_row(store["peers"]), prior_rows)
-    return cluster.adapted_to(Moments.from_row(store["own"]), prior_rows)
-
-
-def _best_prior(earlier: _Levels, later: DataFrame, candidates: Sequence[float]) -> float:
-    """The candidate whose earlier models have the least squared error on the later rows; the firmest on a tie."""
-    chain, firmest_first = earlier.chain, sorted(candidates, reverse=True)
-    if chain.intercept is None:
-        return firmest_first[0]
-
-    def score(store: Mapping) -> dict:
-        unseen = Moments.from_row(store["later"])
-        return {"errors": [_store_model(chain, store, rows).squared_error(unseen) for rows in firmest_first]}
-
-    errors = solve_each(earlier.stores.join(_keyed(later, "store_nbr", "later"), "store_nbr"), score, "errors array<double>")
-    totals = list(errors.agg(*(F.sum(F.get("errors", index)) for index in range(len(candidates)))).first())
-    return firmest_first[totals.index(min(totals))]
-
-
 def fit_hierarchy(
-    train: DataFrame, features: Sequence[str], stores: DataFrame, prior_rows: Sequence[float] = PRIOR_ROWS
+    train: DataFrame,
+    features: Sequence[str],
+    stores: DataFrame,
+    prior_rows: float = PRIOR_ROWS,
+    local_features: Collection[str] = LOCAL_FEATURES,
 ) -> StoreModels:
-    """Fit the store models, with the one of ``prior_rows`` that does best on the last weeks of ``train``.
+    """Pull each cluster's model towards the chain's, and each store's towards its cluster's.
 
-    How far stores truly differ varies from chain to chain, so no single strength suits all. The choice is made
-    from moments and takes no further pass over the rows.
+    The level above counts as much as ``prior_rows`` rows of own history. So a large store follows its own sales,
+    a small one stays near its cluster, and a listed store without history takes its cluster's model.
     """
-    split, members = Holdout.last_weeks(with_known_sales(train)), stores.select("store_nbr", "cluster")
-    earlier, later = (
-        materialize(grouped_moments(rows, [*features, TARGET], F.col("store_nbr")), "store-moments")
-        for rows in (split.train, split.validation)
-    )
-    chosen = _best_prior(_levels(earlier, members, features), later, prior_rows)
-    chain, levels = _levels(pool_groups(earlier.union(later), F.col("group")), members, features)
+    by_store, chain = summarise_stores(train, features)
+    members = stores.select("store_nbr", "cluster")
+    by_cluster = pool_groups(by_store.join(members, F.col("group") == F.col("store_nbr")), F.col("cluster"))
+    levels = members.join(_keyed(by_store, "store_nbr", "own"), "store_nbr", "full")
+    levels = look_up(levels, _keyed(by_cluster, "cluster", "peers"), ["cluster"])
 
     def solve(store: Mapping) -> dict:
-        return model_row(store["store_nbr"], "store" if store["own"] else "cluster", _store_model(chain, store, chosen))
+        model = chain
+        for level in ("peers", "own"):
+            model = model.adapted_to(Moments.from_row(store[level]), local_features, prior_rows)
+        return model_row(store["store_nbr"], "store" if store["own"] else "cluster", model)
 
-    models = solve_each(levels.dropna("all", subset=["own", "peers"]), solve, MODEL_SCHEMA)
-    return StoreModels(chain, materialize(models, "store-models"))
+    return StoreModels(chain, solve_each(levels.dropna("all", subset=["own", "peers"]), solve))

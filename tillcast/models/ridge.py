@@ -60,32 +60,24 @@ class Ridge(Forecaster):
         weights = np.linalg.solve(gram + alpha * np.eye(len(scale)), moments.scatter[:-1, -1] / scale)
         return cls(float(moments.mean[-1]), tuple(map(Term, features, mean.tolist(), scale.tolist(), weights.tolist())))
 
-    def adapted_to(self, moments: Moments | None, prior_rows: float) -> "Ridge":
-        """The least-squares fit to other rows, with a penalty of ``prior_rows`` on departing from this model.
+    def adapted_to(self, moments: Moments | None, free: Collection[str], prior_rows: float) -> "Ridge":
+        """Refit the intercept and the ``free`` weights to other rows, penalising the squared changes.
 
-        On standardised features one row carries a weight of about 1, hence the penalty's name. It covers the
-        intercept too. Means and scales stay this model's.
+        On standardised features one row carries a weight of about 1, so a penalty of ``prior_rows`` holds the
+        weights as firmly as that many rows would. Means and scales stay this model's.
         """
         if moments is None:
             return self
-        mean, scale, weights = self._arrays()
-        offset = np.append((moments.mean[:-1] - mean) / scale, 1.0)
+        mean, scale, weights = np.array([(term.mean, term.scale, term.weight) for term in self.terms]).T
+        weights, offset = np.append(weights, self.intercept), np.append((moments.mean[:-1] - mean) / scale, 1.0)
         gram = np.pad(moments.scatter[:-1, :-1] / np.outer(scale, scale), (0, 1)) + moments.n * np.outer(offset, offset)
         with_target = np.append(moments.scatter[:-1, -1] / scale, 0.0) + moments.n * offset * moments.mean[-1]
-        *weights, intercept = np.linalg.solve(
-            gram + prior_rows * np.eye(len(gram)), with_target + prior_rows * np.append(weights, self.intercept)
-        ).tolist()
-        return Ridge(intercept, tuple(term._replace(weight=new) for term, new in zip(self.terms, weights, strict=True)))
-
-    def squared_error(self, moments: Moments) -> float:
-        """The summed squared error, before clipping at zero, over the rows that ``moments`` summarise."""
-        mean, scale, weights = self._arrays()
-        miss = np.append(weights / scale, -1.0)
-        mean_miss = self.intercept + miss @ (moments.mean - np.append(mean, 0.0))
-        return float(miss @ moments.scatter @ miss + moments.n * mean_miss**2)
-
-    def _arrays(self) -> np.ndarray:
-        return np.array([(term.mean, term.scale, term.weight) for term in self.terms]).T
+
+        moves = np.array([*(term.feature in free for term in self.terms), True])
+        penalised = gram[np.ix_(moves, moves)] + prior_rows * np.eye(moves.sum())
+        weights[moves] += np.linalg.solve(penalised, (with_target - gram @ weights)[moves])
+        *refitted, intercept = weights.tolist()
+        return Ridge(intercept, tuple(term._replace(weight=w) for term, w in zip(self.terms, refitted, strict=True)))
 
     def linear_part(self, without: Collection[str] = ()) -> Column:
         """The intercept plus the terms of all features but ``without``. It can be negative."""

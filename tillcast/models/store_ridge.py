@@ -27,14 +27,21 @@ MIN_STORE_ROWS = 100
 MODEL_SCHEMA = "store_nbr bigint, model string, intercept double, centre array<double>, slopes array<double>"
 
 
-def solve_each(summaries: DataFrame, solve: Callable[[Mapping], Mapping], schema: str) -> DataFrame:
-    """Apply ``solve`` to every row of a table of moments, on the executors."""
+def summarise_stores(train: DataFrame, features: Sequence[str], alpha: float = ALPHA) -> tuple[DataFrame, Ridge]:
+    """The moments of every store's rows with known sales, and the chain's model from their sum."""
+    by_store = grouped_moments(with_known_sales(train), [*features, TARGET], F.col("store_nbr"))
+    by_store = materialize(by_store, "store-moments")
+    return by_store, Ridge.solve(Moments.from_row(pool_groups(by_store, F.lit(0)).first()), features, alpha)
+
+
+def solve_each(summaries: DataFrame, solve: Callable[[Mapping], Mapping]) -> DataFrame:
+    """Turn every row of a table of moments into a row of ``MODEL_SCHEMA``, on the executors."""
 
     def solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             yield pa.RecordBatch.from_pylist([solve(row) for row in batch.to_pylist()])
 
-    return summaries.mapInArrow(solve_batches, schema)
+    return materialize(summaries.mapInArrow(solve_batches, MODEL_SCHEMA), "store-models")
 
 
 def model_row(store_nbr: int, level: str, model: Ridge) -> dict:
@@ -63,15 +70,12 @@ class StoreModels(Forecaster):
         cls, train: DataFrame, features: Sequence[str], alpha: float = ALPHA, min_rows: int = MIN_STORE_ROWS
     ) -> "StoreModels":
         """Fit ridge on each store's own rows, with its own means and scales, if it has ``min_rows`` of them."""
-        moments = grouped_moments(with_known_sales(train), [*features, TARGET], F.col("store_nbr"))
-        moments = materialize(moments, "store-moments")
-        overall = pool_groups(moments, F.lit(0)).first()
+        moments, chain = summarise_stores(train, features, alpha)
 
         def solve(row: Mapping) -> dict:
             return model_row(row["group"], "store", Ridge.solve(Moments.from_row(row), features, alpha))
 
-        models = solve_each(moments.where(F.col("n") >= min_rows), solve, MODEL_SCHEMA)
-        return cls(Ridge.solve(Moments.from_row(overall), features, alpha), materialize(models, "store-models"))
+        return cls(chain, solve_each(moments.where(F.col("n") >= min_rows), solve))
 
     def predict(self, rows: DataFrame, column: str = PREDICTION) -> DataFrame:
         terms = [(term.feature, f"centre[{i}]", f"slopes[{i}]") for i, term in enumerate(self.chain.terms)]

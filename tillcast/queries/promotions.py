@@ -157,7 +157,8 @@ def sampled_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quick, rough recommendations from the sales of a random 15% of the days, with their uncertainty.
 
     Whole days are drawn, not rows. Thinning the rows would blur every day's promotion rate and pull all
-    elasticities towards zero, whereas a drawn day is exactly the point it is in the full regression.
+    elasticities towards zero, whereas a drawn day is exactly the point it is in the full regression. Segments
+    that sell on few days drop out, since the drawn days must meet the usual minimum.
     """
     sales = sample_fraction(cleaned_sales(spark, data_dir), SAMPLED_SHARE_OF_DAYS, key="date")
     estimates = elasticity.elasticity_intervals(elasticity.daily_demand(with_segment(sales, data_dir)))
