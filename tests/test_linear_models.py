@@ -4,7 +4,7 @@ import datetime
 import functools
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.ml.feature import VectorAssembler
@@ -188,6 +188,10 @@ def test_intervals_cover_held_out_sales_and_beat_one_interval_for_all(spark, med
     assert interval_score(scored.low, scored.high) < 0.7 * interval_score(*overall)
 
 
+def test_intervals_are_zero_when_there_is_nothing_to_fit(spark, young_chain):
+    assert forecasting.forecast_intervals(spark, young_chain).select("low", "high").distinct().collect() == [(0, 0)]
+
+
 def test_gain_over_baseline(spark, awkward_chain, train, validation):
     baseline = brute_force.scores(brute_force.baseline(train, validation), validation)
     ridge = brute_force.scores(brute_force.Ridge(train).predict(validation), validation)
@@ -251,7 +255,6 @@ def test_ridge_penalty_search(spark, awkward_chain, train):
         (forecasting.recursive_forecast, "prediction"),
         (forecasting.per_store_ridge, "prediction"),
         (forecasting.hierarchical_store_forecast, "prediction"),
-        (forecasting.forecast_intervals, "high"),
         (forecasting.gain_over_baseline, "mae_change_pct"),
         (forecasting.perishable_weighted_error, "weighted_mae"),
         (forecasting.forecast_error_by_segment, "ridge_mae"),
@@ -260,7 +263,7 @@ def test_ridge_penalty_search(spark, awkward_chain, train):
 def test_results_are_null_when_there_is_nothing_to_fit(spark, young_chain, query, result):
     values = query(spark, young_chain).toArrow()[result]
     assert 0 < len(values) == values.null_count
-    assert pd.api.types.is_float_dtype(values.type.to_pandas_dtype())
+    assert values.type == pa.float64()
 
 
 @pytest.mark.parametrize("chain", ["young_chain", "empty_chain"])

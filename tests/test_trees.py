@@ -100,9 +100,9 @@ def test_a_forest_capped_below_two_leaves_cannot_split(awkward_inputs):
 
 
 @pytest.mark.parametrize("model", [RandomForest, BoostedTrees])
-def test_trees_forecast_null_when_there_is_nothing_to_fit(awkward_inputs, model):
+def test_trees_forecast_zero_when_there_is_nothing_to_fit(awkward_inputs, model):
     unfitted = model.fit(awkward_inputs.train.where(F.col(TARGET).isNull()), FEATURES)
-    assert unfitted.predict(awkward_inputs.validation).where("prediction IS NOT NULL").isEmpty()
+    assert unfitted.predict(awkward_inputs.validation).select("prediction").distinct().collect() == [(0,)]
     assert set(unfitted.importances().values()) == {0}
 
 

@@ -20,7 +20,7 @@ class Forecaster(ABC):
 
     @abstractmethod
     def predict(self, rows: DataFrame, column: str = PREDICTION) -> DataFrame:
-        """Add the forecast units as ``column``: never negative, and null only if there was nothing to fit."""
+        """Add the forecast units as ``column``: never negative, and never null if there was anything to fit."""
 
     def importances(self) -> dict[str, float] | None:
         """Each feature's share of what the model explains, or None for a model that has no such measure."""

@@ -22,9 +22,8 @@ BAND = ["_band", "onpromotion"]
 
 def _with_band(rows: DataFrame, ridge: Ridge) -> DataFrame:
     level = 1 + F.col("_expected")
-    return ridge.predict(rows, "_expected").withColumns(
-        {"_level": level, "_band": F.floor(F.log2(level) * BANDS_PER_DOUBLING)}
-    )
+    expected = ridge.predict(rows, "_expected").fillna(0, ["_expected"])
+    return expected.withColumns({"_level": level, "_band": F.floor(F.log2(level) * BANDS_PER_DOUBLING)})
 
 
 @dataclass(frozen=True)
@@ -33,12 +32,12 @@ class IntervalModel:
 
     Sales scatter more, and more lopsidedly, for best sellers and under promotion. So training rows are banded
     by forecast level and promotion flag, and each band learns the quantiles of its own relative errors. A thin
-    or unseen band uses those of all rows.
+    or unseen band uses those of all rows. With no sales to learn from, both ends are 0.
     """
 
     ridge: Ridge
     bands: DataFrame
-    overall: Sequence[float | None]
+    overall: Sequence[float]
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str], coverage: float = COVERAGE) -> "IntervalModel":
@@ -59,7 +58,7 @@ class IntervalModel:
         )
         overall = quantiles.where(F.col("_band").isNull()).first()
         bands = quantiles.where(F.col("n") >= MIN_BAND_ROWS).drop("n")
-        return cls(ridge, bands, overall["_errors"] if overall else [None, None])
+        return cls(ridge, bands, overall["_errors"] if overall else [0.0, 0.0])
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``low`` and ``high``, the ends of each row's interval."""

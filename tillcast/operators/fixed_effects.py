@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from tillcast.columns import SERIES, TARGET
 from tillcast.sources.storage import materialize
 
-BLOCK_ROWS = 1_000_000
+MIN_BLOCK_ROWS = 100_000
+MAX_BLOCK_ROWS = 2_000_000
 FAN_IN = 16
 SERIES_PER_PRODUCT = 2048
 # With less variation than this left in the flag, the constants all but explain it and no effect is reported.
@@ -143,14 +144,22 @@ def _solve_family(key: tuple[pa.Scalar, ...], blocks: pa.Table) -> pa.Table:
     )
 
 
-def fixed_effects_elasticity(sales: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Per ``family`` of cleaned sales, the counts of its rows with demand and the promotion ``effect``."""
+def fixed_effects_elasticity(sales: DataFrame, block_rows: int | None = None) -> DataFrame:
+    """Per ``family`` of cleaned sales, the counts of its rows with demand and the promotion ``effect``.
+
+    By default a block is one core's share of the rows, within fixed bounds.
+    """
     sold = sales.where((F.col(TARGET) > 0) & F.col("family").isNotNull())
-    families = materialize(sold.groupBy("family").agg(F.ceil(F.count("*") / block_rows).alias("n_blocks")), "blocks")
+    families = materialize(sold.groupBy("family").agg(F.count("*").alias("family_rows")), "family-sizes")
+    total, largest = (size or 0 for size in families.agg(F.sum("family_rows"), F.max("family_rows")).first())
+    if block_rows is None:
+        share = total // sales.sparkSession.sparkContext.defaultParallelism
+        block_rows = min(max(share, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
+
     flag, log_units = F.col("onpromotion"), F.log(TARGET)
     cells = (
         sold.join(families, "family")
-        .withColumn("block", F.pmod(F.xxhash64(*SERIES), "n_blocks"))
+        .withColumn("block", F.pmod(F.xxhash64(*SERIES), F.ceil(F.col("family_rows") / block_rows)))
         .groupBy("family", "block", *SERIES, F.unix_date("date").alias("day"))
         .agg(
             F.count("*").alias("n"),
@@ -161,7 +170,7 @@ def fixed_effects_elasticity(sales: DataFrame, block_rows: int = BLOCK_ROWS) ->
     )
     equations = cells.groupBy("family", "block").applyInArrow(_reduce_block, EQUATIONS_SCHEMA)
 
-    n_blocks = families.agg(F.max("n_blocks")).first()[0] or 0
+    n_blocks = math.ceil(largest / block_rows)
     while n_blocks > FAN_IN:
         n_blocks = math.ceil(n_blocks / FAN_IN)
         neighbours = equations.withColumn("block", F.floor(F.col("block") / FAN_IN)).groupBy("family", "block")

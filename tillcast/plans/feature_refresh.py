@@ -17,7 +17,7 @@ ROW_KEY = [*SERIES, *SERIES_ORDER]
 class StoredFeatures:
     """A stored table of one row per sale whose features always equal those of a full rebuild.
 
-    A delivery shuffles only the series it touches, from shortly before its earliest date in each, and writes
+    A delivery recomputes only the series it touches, from shortly before its earliest date in each, and writes
     only its own rows and the stored rows that follow one of them closely enough to see it.
     """
 

@@ -35,13 +35,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, join_path(path, SUCCESS_MARKER))
 
 
-def complete_tables(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the complete tables directly inside ``folder``."""
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside ``folder``; none if it does not exist."""
     filesystem, location = _locate(spark, folder)
     if not filesystem.exists(location):
         return []
-    names = sorted(status.getPath().getName() for status in filesystem.listStatus(location))
-    return [name for name in names if is_complete(spark, join_path(folder, name))]
+    return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
 def write_table(table: DataFrame, path: str) -> DataFrame:

@@ -1,29 +1,39 @@
 """Upserts on plain Parquet, for the jobs that keep a table current batch by batch."""
 
+import math
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.sources.storage import complete_tables, join_path, local_table, write_table
+from tillcast.sources.storage import is_complete, join_path, list_names, local_table, write_table
 
 BATCH = "_batch"
-FOLDER_NAME = re.compile(r"(\d+)-(changes|snapshot)")
+FOLDER_NAME = re.compile(r"batches-(\d+)-(\d+)")
+
+
+class _Span(NamedTuple):
+    """The batches whose rows one folder holds."""
+
+    first: int
+    last: int
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A stored table with one row per key, changed by numbered batches.
-
-    A batch writes only its own rows, to a folder ``<batch>-changes``, and counts once that write is complete.
-    So its cost does not grow with the table, a stop midway leaves the earlier table readable, and running a
-    batch again replaces it. Reading merges the versions of each key: the one that is greatest by
-    ``precedence``, by default the newest, supplies the values, except in the ``combined`` columns, which are
-    aggregated over all versions. After ``compact_every`` batches the merged table is written to
-    ``<batch>-snapshot``, and folders before it are no longer read. There must be one writer at a time.
+    """A stored table with one row per key, changed by numbered batches and by one writer at a time.
+
+    A batch writes only its own rows, to a folder of its own, and counts once that write is complete. So a stop
+    midway leaves the earlier table readable, and running a batch again replaces it.
+
+    Reading merges the versions of each key. The one that is greatest by ``precedence``, by default the newest,
+    supplies the values, except in the ``combined`` columns, which are aggregated over all versions. To keep the
+    folders few, every ``fan_in`` batches are merged into one folder, every ``fan_in`` of those into one, and so
+    on. A row is thus rewritten a logarithmic number of times.
     """
 
     spark: SparkSession
@@ -32,37 +42,41 @@ class UpsertTable:
     keys: Sequence[str]
     precedence: Sequence[str] = (BATCH,)
     combined: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
-    compact_every: int = 16
+    fan_in: int = 16
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Apply ``rows`` as batch number ``batch``, by default the next one."""
         if batch is None:
-            batch = max((number for number, _ in self._live_folders()), default=-1) + 1
-        self._write(rows, batch, "changes")
-        if len(self._live_folders()) >= self.compact_every:
-            self.replace(self.read(), batch)
+            batch = max((span.last for span in self._live()), default=-1) + 1
+        own = _Span(batch, batch)
+        self._write(rows, own)
+
+        width = 1
+        while (batch + 1) % (width * self.fan_in) == 0:
+            width *= self.fan_in
+        if width > 1:
+            parts = [own, *(span for span in self._live(before=batch) if span.last > batch - width)]
+            self._write(self.merge(self._read(parts)), _Span(min(batch + 1 - width, parts[-1].first), batch))
 
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Make ``rows`` the whole table as of ``batch``. Readers see the earlier table until they are in place."""
-        self._write(rows, batch, "snapshot")
+        self._write(rows, _Span(0, batch))
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self.merge(self.versions())
 
-    def versions(self, before: int | None = None) -> DataFrame:
-        """All stored versions, unmerged, as of just before batch ``before`` if given.
+    def versions(self, before: float = math.inf) -> DataFrame:
+        """The stored versions, unmerged, as of just before batch ``before``.
 
-        Restricting these by key before calling ``merge`` saves shuffling the rest of the table.
+        Restricting these by key before calling ``merge`` saves merging the rest of the table.
         """
-        schema = f"{self.schema}, {BATCH} bigint"
-        paths = [self._folder(*folder) for folder in self._live_folders(before)]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else local_table(self.spark, [], schema)
+        return self._read(self._live(before))
 
     def merge(self, versions: DataFrame) -> DataFrame:
         """Reduce versions to one row per key. They are combined within each partition before the shuffle."""
         rank = F.col(self.precedence[0]) if len(self.precedence) == 1 else F.struct(*self.precedence)
-        columns = self._columns()
+        columns = StructType.fromDDL(self.schema).names
         values = [
             (self.combined[name](name) if name in self.combined else F.max_by(name, rank)).alias(name)
             for name in columns
@@ -71,26 +85,33 @@ class UpsertTable:
         return versions.groupBy(*self.keys).agg(*values).select(*columns)
 
     def superseded(self) -> list[str]:
-        """Folders that neither a reader nor a repeat of the last batch needs. They are never removed here."""
-        folders = self._folders()
-        needed = self._live_folders(before=folders[-1][0]) if folders else []
-        return [self._folder(*folder) for folder in folders if needed and folder < needed[0]]
-
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
-
-    def _folder(self, batch: int, kind: str) -> str:
-        return join_path(self.path, f"{batch:010d}-{kind}")
-
-    def _folders(self) -> list[tuple[int, str]]:
-        matches = map(FOLDER_NAME.fullmatch, complete_tables(self.spark, self.path))
-        return sorted((int(match[1]), match[2]) for match in matches if match)
-
-    def _live_folders(self, before: int | None = None) -> list[tuple[int, str]]:
-        folders = [folder for folder in self._folders() if before is None or folder[0] < before]
-        snapshots = [index for index, (_, kind) in enumerate(folders) if kind == "snapshot"]
-        return folders[max(snapshots, default=0) :]
+        """Folders that neither a new reader nor a repeat of the last batch needs. They are never removed here."""
+        newest = max((span.last for span in self._live()), default=0)
+        needed = self._live(before=newest)
+        return sorted(self._folder(span) for span in self._spans() if span.last < newest and span not in needed)
+
+    def _folder(self, span: _Span) -> str:
+        return join_path(self.path, f"batches-{span.first:08d}-{span.last:08d}")
+
+    def _spans(self) -> list[_Span]:
+        matches = map(FOLDER_NAME.fullmatch, list_names(self.spark, self.path))
+        return [_Span(int(match[1]), int(match[2])) for match in matches if match]
+
+    def _live(self, before: float = math.inf) -> list[_Span]:
+        """The widest complete folders that hold every batch under ``before`` once, newest first."""
+        live = []
+        for span in sorted(self._spans(), key=lambda span: (-span.last, span.first)):
+            if span.last < before and is_complete(self.spark, self._folder(span)):
+                live.append(span)
+                before = span.first
+        return live
+
+    def _read(self, spans: Sequence[_Span]) -> DataFrame:
+        schema = f"{self.schema}, {BATCH} bigint"
+        if not spans:
+            return local_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*map(self._folder, spans))
 
-    def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, span: _Span) -> None:
         typed = rows.to(StructType.fromDDL(self.schema))
-        write_table(typed.withColumn(BATCH, F.lit(batch).cast("bigint")), self._folder(batch, kind))
+        write_table(typed.withColumn(BATCH, F.lit(span.last).cast("bigint")), self._folder(span))

@@ -6,7 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillcast.columns import SALE_KEY
 from tillcast.operators.enrich import clean_sales, enrich_sales
-from tillcast.sources.inputs import SideTables
+from tillcast.sources.inputs import SCHEMAS, SideTables
+from tillcast.sources.storage import exists, local_table
 from tillcast.sources.upsert_table import UpsertTable
 from tillcast.streaming.job import StreamJob
 
@@ -23,11 +24,16 @@ class EnrichedSalesStream(StreamJob):
         self.sides = sides
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        enriched = enrich_sales(clean_sales(arrivals), self.sides, oil_as_of=True)
-        return enriched.writeStream.format("parquet").option("path", self.path("enriched"))
+        return self._enrich(arrivals).writeStream.format("parquet").option("path", self.path("enriched"))
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("enriched"))
+        none_yet = self._enrich(local_table(self.spark, [], SCHEMAS["daily_sales"]))
+        if not exists(self.spark, self.path("enriched")):
+            return none_yet
+        return self.spark.read.schema(none_yet.schema).parquet(self.path("enriched"))
+
+    def _enrich(self, sales: DataFrame) -> DataFrame:
+        return enrich_sales(clean_sales(sales), self.sides, oil_as_of=True)
 
 
 class LatestSalesStream(StreamJob):
