@@ -121,7 +121,9 @@ def awkward_tables() -> dict[str, list[tuple]]:
     days_of_store = {1: open_days, 2: open_days[30:], 3: open_days[:-20], UNLISTED_STORE: open_days[200:]}
     days_of_store |= {NEW_STORE: open_days[-40:], SMALL_STORE: open_days[-62:]}
     items = [*(item for item, *_ in PRODUCTS[:-1]), UNLISTED_ITEM]
-    sales = [row for store, days in days_of_store.items() for item in items for row in _series(random, store, item, days)]
+    sales = [
+        row for store, days in days_of_store.items() for item in items for row in _series(random, store, item, days)
+    ]
     sales.sort(key=lambda row: row[0] + (random.integers(180) if random.random() < 0.03 else 0))
     numbered = [(7 * number, day(at), *rest) for number, (at, *rest) in enumerate(sales)]
 

@@ -48,7 +48,7 @@ def small_chain():
 
 @pytest.fixture(scope="session")
 def medium_chain():
-    """A hundred thousand generated sales, enough to judge the accuracy of a model."""
+    """A hundred thousand generated sales, enough to measure the accuracy of a model."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

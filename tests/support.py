@@ -29,7 +29,7 @@ def raw_table(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataF
 
 def sales_of(spark: SparkSession, *series: Sequence[float | None]) -> DataFrame:
     """Cleaned, unpromoted sales of items 1, 2, ... in store 1, each on consecutive days. Ids follow that order."""
-    cells = [(day(at), 1, item, units, False) for item, values in enumerate(series, 1) for at, units in enumerate(values)]
+    cells = [(day(at), 1, item, units, False) for item, sold in enumerate(series, 1) for at, units in enumerate(sold)]
     return clean_sales(raw_table(spark, "daily_sales", [(number, *cell) for number, cell in enumerate(cells)]))
 
 

@@ -119,7 +119,8 @@ def test_recursive_forecast_sees_neither_validation_sales_nor_batch_edges(inputs
     ridge = Ridge.fit(inputs.train, FEATURES)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 13)
     hidden = inputs.rows.withColumn(TARGET, F.when(inputs.is_train, F.col(TARGET)).otherwise(1e6))
-    found, expected = by_id(recursive_forecast(Holdout(hidden, inputs.cutoff), ridge)), brute_force.recursive_forecast(rows)
+    found = by_id(recursive_forecast(Holdout(hidden, inputs.cutoff), ridge))
+    expected = brute_force.recursive_forecast(rows)
     assert list(found.step) == list(expected.step)
     assert_allclose(found.prediction, expected.prediction, atol=1e-8)
 
@@ -152,7 +153,8 @@ def test_hierarchy_is_penalised_least_squares_at_each_level(spark, awkward_chain
     assert set(found.store_nbr[found.model == "cluster"]) == {NEW_STORE}
     assert UNLISTED_STORE in set(found.store_nbr[found.model == "store"])
     for store, part in validation.groupby("store"):
-        cluster = shrink(train[train.store_cluster == part.store_cluster.iloc[0]], np.r_[chain.weights, chain.intercept])
+        peers = train[train.store_cluster == part.store_cluster.iloc[0]]
+        cluster = shrink(peers, np.r_[chain.weights, chain.intercept])
         expected = np.maximum(design(part) @ shrink(train[train.store == store], cluster), 0)
         assert_allclose(found.prediction[found.store_nbr == store], expected, atol=1e-7)
 

@@ -104,7 +104,9 @@ def test_a_row_exactly_on_the_cutoff_trains(spark):
     assert column(split.validation, "date") == [day(at) for at in range(2, 58)]
 
 
-@pytest.mark.parametrize(("size", "expected"), [(0, 0), (1, 1), (777, 777), (5_000, 5_000), (5_001, 5_000), (None, 5_000)])
+@pytest.mark.parametrize(
+    ("size", "expected"), [(0, 0), (1, 1), (777, 777), (5_000, 5_000), (5_001, 5_000), (None, 5_000)]
+)
 def test_an_exact_sample_has_the_size_asked_for(spark, size, expected):
     assert sampling.sample_exact(spark.range(5_000), size).count() == expected
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import column
 from tillcast.functions.revenue import number_text
 from tillcast.operators import summaries
 from tillcast.operators.pricing import PricingPolicy, add_demand_lift, recommend_discounts, revenue_scenarios
@@ -59,7 +60,7 @@ def test_the_grid_may_be_unordered_or_empty_but_not_in_percent(spark):
 
 
 def test_reasoning(spark):
-    reasons = [row.reasoning for row in recommend_discounts(segments(spark, 0.5, 6.0, 0.0)).orderBy("cluster").collect()]
+    reasons = column(recommend_discounts(segments(spark, 0.5, 6.0, 0.0)), "reasoning", by="cluster")
     assert reasons == [
         "A 20% discount is projected to lift demand by 28.4% and grow revenue by 2.7%.",
         "A 30% discount is projected to lift demand by 1908.5% and grow revenue by 1306.0%.",

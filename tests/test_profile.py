@@ -52,7 +52,8 @@ def test_many_distinct_values_are_estimated_closely_and_regardless_of_repeats(sp
     )
     estimates = profile.approximate_profile(sales).drop("n_rows")
     monthly, overall = pytest.approx((4, 50_000, 200_000), rel=0.03), pytest.approx((4, 100_000, 400_000), rel=0.03)
-    assert {row.period: row[1:] for row in estimates.collect()} == {"2020-01": monthly, "2020-02": monthly, "all": overall}
+    found = {row.period: row[1:] for row in estimates.collect()}
+    assert found == {"2020-01": monthly, "2020-02": monthly, "all": overall}
     assert_same_rows(profile.approximate_profile(sales.union(sales).repartition(3)).drop("n_rows"), estimates)
 
 

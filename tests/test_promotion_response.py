@@ -15,6 +15,7 @@ from tillcast.operators.elasticity import daily_demand, elasticity_intervals, se
 from tillcast.operators.response_curves import isotonic_fit
 from tillcast.operators.sampling import sample_fraction
 from tillcast.queries import preparation, preparation_sql, promotions, promotions_sql
+from tillcast.sources.inputs import read_raw
 from tillcast.sources.storage import local_table
 
 
@@ -80,7 +81,8 @@ def test_fixed_effects_equal_a_regression_on_dummies(spark, awkward_chain, expec
 def test_fixed_effects_do_not_depend_on_how_a_family_is_split(spark, awkward_chain, expected_effects, monkeypatch):
     monkeypatch.setattr(fixed_effects, "FAN_IN", 2)
     monkeypatch.setattr(fixed_effects, "SERIES_PER_PRODUCT", 2)
-    split = fixed_effects.fixed_effects_elasticity(preparation.sales_with_products(spark, awkward_chain), block_rows=400)
+    sales, products = preparation.cleaned_sales(spark, awkward_chain), read_raw(spark, awkward_chain, "products")
+    split = fixed_effects.fixed_effects_elasticity(sales, products, block_rows=400)
     assert {row.family: row[1:] for row in split.collect()} == expected_effects
 
 
@@ -102,8 +104,10 @@ def test_fixed_effects_on_series_that_share_no_days(spark):
         *sales("one row", 8, [0], [0]),
     ]
     schema = "family string, store_nbr bigint, item_nbr bigint, date date, unit_sales double, onpromotion int"
-    found = fixed_effects.fixed_effects_elasticity(local_table(spark, rows, schema)).collect()
-    assert {row.family: row.effect for row in found} == {"islands": pytest.approx(0.3), "in step": None, "one row": None}
+    table = local_table(spark, rows, schema)
+    found = fixed_effects.fixed_effects_elasticity(table.drop("family"), table.select("item_nbr", "family").distinct())
+    expected = {"islands": pytest.approx(0.3), "in step": None, "one row": None}
+    assert {row.family: row.effect for row in found.collect()} == expected
 
 
 @settings(database=None, deadline=None)

@@ -1,4 +1,4 @@
-"""The tree ensembles, judged by their shape and by their accuracy on held-out sales."""
+"""The tree ensembles, tested by their shape and by their accuracy on held-out sales."""
 
 import pytest
 from pyspark.sql import functions as F

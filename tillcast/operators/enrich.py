@@ -81,7 +81,9 @@ def join_holidays(sales: DataFrame, events: DataFrame) -> DataFrame:
 
 def join_traffic(sales: DataFrame, traffic: DataFrame) -> DataFrame:
     """Add the store's transactions of the day, 0 if it reported none."""
-    return look_up(sales, daily_traffic(traffic), STORE_DAY).fillna(0, ["transactions"])
+    # Spark splits a hot key only if both sides of the join come straight from a shuffle, not from an aggregate.
+    counts = daily_traffic(traffic).hint("rebalance")
+    return look_up(sales, counts, STORE_DAY).fillna(0, ["transactions"])
 
 
 def oil_by_sales_date(sales: DataFrame, oil: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import CATEGORIES, FEATURES, HISTORY_FEATURES, SALE, TARGET
 from tillcast.functions.dates import calendar_parts
-from tillcast.operators.encoding import UNKNOWN_CODE, CategoryEncoder, encode_categories
-from tillcast.operators.enrich import enrich_sales, join_products, join_stores
+from tillcast.operators.encoding import UNKNOWN_CODE, CategoryEncoder, encode_categories, text_categories
+from tillcast.operators.enrich import enrich_sales
 from tillcast.operators.history import add_history_features
 from tillcast.sources.inputs import SideTables
 
@@ -38,10 +38,14 @@ def build_features_from_sales(
     The windows run before the joins, so the shuffle moves the six sales columns instead of eighteen, and labels
     are encoded once per store and product instead of once per sale.
     """
-    encoder = CategoryEncoder.fit(join_stores(join_products(sales, sides.products), sides.stores), categories)
-    coded = replace(sides, stores=encoder.encode(sides.stores), products=encoder.encode(sides.products))
-    enriched = enrich_sales(add_history_features(sales), coded)
-    return _with_calendar(enriched.fillna(UNKNOWN_CODE, list(encoder.dictionaries)))
+
+    def encoded(side: DataFrame, key: str) -> DataFrame:
+        with_sales = sales.select(key).distinct().join(side, key)
+        return CategoryEncoder.fit(with_sales, categories).encode(side)
+
+    coded = replace(sides, stores=encoded(sides.stores, "store_nbr"), products=encoded(sides.products, "item_nbr"))
+    codes = text_categories(sides.stores, categories) + text_categories(sides.products, categories)
+    return _with_calendar(enrich_sales(add_history_features(sales), coded).fillna(UNKNOWN_CODE, codes))
 
 
 def active_features(features: DataFrame, wanted: Sequence[str] = FEATURES) -> list[str]:

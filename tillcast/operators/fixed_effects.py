@@ -144,29 +144,32 @@ def _solve_family(key: tuple[pa.Scalar, ...], blocks: pa.Table) -> pa.Table:
     )
 
 
-def fixed_effects_elasticity(sales: DataFrame, block_rows: int | None = None) -> DataFrame:
-    """Per ``family`` of cleaned sales, the counts of its rows with demand and the promotion ``effect``.
+def fixed_effects_elasticity(sales: DataFrame, products: DataFrame, block_rows: int | None = None) -> DataFrame:
+    """Per product family, the counts of its cleaned sales with demand and the promotion ``effect``.
 
     By default a block is one core's share of the rows, within fixed bounds.
     """
-    sold = sales.where((F.col(TARGET) > 0) & F.col("family").isNotNull())
-    families = materialize(sold.groupBy("family").agg(F.count("*").alias("family_rows")), "family-sizes")
-    total, largest = (size or 0 for size in families.agg(F.sum("family_rows"), F.max("family_rows")).first())
+    sold, items = sales.where(F.col(TARGET) > 0), products.select("item_nbr", "family").dropna()
+    sizes = sold.groupBy("item_nbr").count().join(items, "item_nbr").groupBy("family").agg(F.sum("count").alias("size"))
+    sizes = materialize(sizes, "family-sizes")
+    total, largest = (size or 0 for size in sizes.agg(F.sum("size"), F.max("size")).first())
     if block_rows is None:
         share = total // sales.sparkSession.sparkContext.defaultParallelism
         block_rows = min(max(share, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
 
     flag, log_units = F.col("onpromotion"), F.log(TARGET)
     cells = (
-        sold.join(families, "family")
-        .withColumn("block", F.pmod(F.xxhash64(*SERIES), F.ceil(F.col("family_rows") / block_rows)))
-        .groupBy("family", "block", *SERIES, F.unix_date("date").alias("day"))
+        sold.groupBy(*SERIES, F.unix_date("date").alias("day"))
         .agg(
             F.count("*").alias("n"),
             F.sum(flag).alias("x"),
             F.sum(log_units).alias("y"),
             F.sum(flag * log_units).alias("xy"),
         )
+        .join(items, "item_nbr")
+        .join(sizes, "family")
+        .withColumn("block", F.pmod(F.xxhash64(*SERIES), F.ceil(F.col("size") / block_rows)))
+        .drop("size")
     )
     equations = cells.groupBy("family", "block").applyInArrow(_reduce_block, EQUATIONS_SCHEMA)
 

@@ -7,7 +7,7 @@ from tillcast.columns import HISTORY_FEATURES, SALE, SALES_FEATURES, SERIES, SER
 from tillcast.operators.enrich import clean_sales
 from tillcast.operators.history import STANDARD_LOOKBACK
 from tillcast.operators.ordered import with_trailing_columns
-from tillcast.sources.storage import materialize
+from tillcast.sources.storage import cached
 from tillcast.sources.upsert_table import UpsertTable
 
 REACH = STANDARD_LOOKBACK.reach
@@ -42,8 +42,9 @@ class StoredFeatures:
             sees_new_row = F.max("is_new").over(series.rowsBetween(-REACH, Window.currentRow))
             return {**STANDARD_LOOKBACK.by_rows(series), "is_changed": sees_new_row}
 
-        revised = with_trailing_columns(materialize(rows, "delivery"), SERIES, SERIES_ORDER, REACH, features)
-        self._table.upsert(revised.where("is_changed"))
+        with cached(rows):
+            revised = with_trailing_columns(rows, SERIES, SERIES_ORDER, REACH, features)
+            self._table.upsert(revised.where("is_changed"))
 
     def read(self) -> DataFrame:
         """Every sale delivered so far, with its features."""
@@ -54,7 +55,7 @@ class StoredFeatures:
 
         Versions of a row differ only in their features, which are not read, so they need no merging.
         """
-        touched = delivered.groupBy(*SERIES).agg(F.min("date").alias("since"))
+        touched = delivered.groupBy(*SERIES).agg(F.min("date").alias("since")).hint("rebalance")
         stored = self._table.versions().join(touched, SERIES)
         is_earlier = F.col("date") < F.col("since")
         age = F.dense_rank().over(Window.partitionBy(*SERIES).orderBy(*map(F.desc, SERIES_ORDER)))

@@ -47,13 +47,11 @@ class CorrectedSales:
 
     def add_sales(self, sales: DataFrame) -> None:
         """Merge raw sales rows into the table."""
-        from_tills = {"received_at": F.lit(None), "file_id": F.lit(None), "line_no": F.lit(None), "in_sales": F.lit(True)}
-        self._table.upsert(self._table.merge(clean_sales(sales).withColumns(from_tills)))
+        self._table.upsert(self._table.merge(clean_sales(sales)).withColumn("in_sales", F.lit(True)))
 
     def add_files(self, files: DataFrame) -> None:
         """Merge the good lines of a delivery of uploaded files into the table."""
-        from_files = {"id": F.lit(None), "in_sales": F.lit(False)}
-        self._table.upsert(self._table.merge(good_lines(read_lines(files)).withColumns(from_files)))
+        self._table.upsert(self._table.merge(good_lines(read_lines(files))))
 
     def read(self) -> DataFrame:
         """The current rows, with the winning ``file_id`` and whether uploads kept, updated or inserted each."""

@@ -100,7 +100,9 @@ _FITTED = "split = 'train' AND unit_sales IS NOT NULL"
 
 
 def _z_score(name: str) -> str:
-    mean, deviation, low, high = (f"{f}({name}) FILTER ({_FITTED}) OVER ()" for f in ("avg", "stddev_pop", "min", "max"))
+    mean, deviation, low, high = (
+        f"{aggregate}({name}) FILTER ({_FITTED}) OVER ()" for aggregate in ("avg", "stddev_pop", "min", "max")
+    )
     return f"({name} - {mean}) / CASE WHEN {low} = {high} THEN 1 ELSE {deviation} END AS {name}"
 
 

@@ -1,4 +1,4 @@
-"""Forecasting the last eight weeks from the history before them, and judging the forecasts."""
+"""Forecasting the last eight weeks from the history before them, and scoring the forecasts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -10,7 +10,7 @@ from tillcast.operators.enrich import join_products, join_stores
 from tillcast.operators.holdout import Holdout
 from tillcast.operators.sampling import sample_fraction
 from tillcast.plans.promotions import run_elasticity, run_pricing
-from tillcast.queries.preparation import cleaned_sales, sales_with_products, sales_with_stores
+from tillcast.queries.preparation import cleaned_sales, sales_with_stores
 from tillcast.sources.inputs import read_raw
 from tillcast.sources.storage import materialize, scratch_path
 
@@ -74,7 +74,7 @@ def elasticity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fixed_effects_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each family's promotion effect net of series levels and shared daily swings."""
-    return fixed_effects.fixed_effects_elasticity(sales_with_products(spark, data_dir))
+    return fixed_effects.fixed_effects_elasticity(cleaned_sales(spark, data_dir), read_raw(spark, data_dir, "products"))
 
 
 def isotonic_promo_response(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Sales CSV files that stores upload, each held whole in the ``content`` column of a table.
 
 Every file has its own header and may be damaged anywhere, which Spark's CSV reader cannot account for line by
-line. Files are therefore exploded into lines and checked with string functions: one pass, without a shuffle
-or a Python worker. Nothing is trimmed or guessed. A line that does not read exactly is set aside.
+line. Files are therefore exploded into lines and checked with string functions, without a shuffle or a Python
+worker; a file is one value, so no task gets more of it than it had to read anyway. Nothing is trimmed or guessed:
+a line that does not read exactly is set aside.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,10 +13,13 @@ from tillcast.columns import SALE_KEY, TARGET
 from tillcast.functions.sales import units_sold
 from tillcast.sources.csv_inputs import REQUIRED_SALES_COLUMNS, UNIT_SALES_ALIAS
 
-LINE_BREAK = r"\r?\n"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*),'
-QUOTED = r'(?s)\A"(.*)"\z'
+FIELD_AND_COMMA = r"""(?x)
+    "? (
+        (?<=") (?:[^"]++|"")*+ (?=",)  # the inside of a properly quoted field,
+      | (?<!") [^,]*                   # or else everything up to the next comma
+    ) "? ,
+"""
 
 # The spellings that a readable value may have.
 DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
@@ -29,20 +33,20 @@ VERDICT = ["accepted", "renamed", "missing_columns"]
 
 def _fields(line: Column) -> Column:
     """The fields of a line without their enclosing quotes. Most lines have none and are simply split."""
-    tokens = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA))
-    unquoted = F.transform(tokens, lambda token: F.regexp_replace(token, QUOTED, "$1"))
+    unquoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA))
     return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
-def _evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, so that later filters cannot inline and repeat it."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+def _evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns through a generator, so that later filters cannot inline and repeat them."""
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    """Add the verdict on each file's header, its number of fields and the place of every required column."""
-    first_line = F.split(F.coalesce("content", F.lit("")), LINE_BREAK, 2)[0]
-    named = _evaluated_once(files, "_names", _fields(F.regexp_replace(first_line, f"^{BYTE_ORDER_MARK}", "")))
+    """Split each file into ``_lines``, and add the verdict on its header and where the required columns are."""
+    text = F.replace(F.coalesce("content", F.lit("")), F.lit("\r\n"), F.lit("\n"))
+    split = _evaluated_once(files, _lines=F.split(text, "\n")).drop("content")
+    named = _evaluated_once(split, _names=_fields(F.regexp_replace(F.get("_lines", 0), f"^{BYTE_ORDER_MARK}", "")))
 
     renamed = F.array_contains("_names", UNIT_SALES_ALIAS) & ~F.array_contains("_names", TARGET)
     places = {name: F.array_position("_names", name) for name in REQUIRED_SALES_COLUMNS}
@@ -64,24 +68,18 @@ def read_lines(files: DataFrame) -> DataFrame:
 
     ``is_data`` is false for the header and for empty lines. A data line without a problem is good.
     """
-    lines = _with_header(files).select(
-        "*", F.posexplode(F.split(F.coalesce("content", F.lit("")), LINE_BREAK)).alias("_position", "line")
-    )
+    lines = _with_header(files).select("*", F.posexplode("_lines").alias("_position", "line")).drop("_lines")
     text = {name: F.get("_fields", F.col("_index")[name]) for name in REQUIRED_SALES_COLUMNS}
 
     def read(name: str, spelling: str, as_type: str) -> Column:
         return F.when(text[name].rlike(spelling), text[name].try_cast(as_type))
 
-    typed = _evaluated_once(lines, "_fields", _fields(F.col("line"))).withColumns(
-        {
-            "line_no": F.col("_position") + 1,
-            "is_data": (F.col("_position") > 0) & (F.col("line") != ""),
-            "date": read("date", DATE, "date"),
-            "store_nbr": read("store_nbr", INTEGER, "bigint"),
-            "item_nbr": read("item_nbr", INTEGER, "bigint"),
-            TARGET: read(TARGET, DECIMAL, "double"),
-            "onpromotion": text["onpromotion"].isin(PROMOTED).cast("int"),
-        }
+    typed = _evaluated_once(
+        _evaluated_once(lines, _fields=_fields(F.col("line"))),
+        date=read("date", DATE, "date"),
+        store_nbr=read("store_nbr", INTEGER, "bigint"),
+        item_nbr=read("item_nbr", INTEGER, "bigint"),
+        unit_sales=read(TARGET, DECIMAL, "double"),
     )
     problem = (
         F.when(~F.col("accepted"), "file refused")
@@ -95,13 +93,13 @@ def read_lines(files: DataFrame) -> DataFrame:
     return typed.select(
         *(name for name in files.columns if name != "content"),
         *VERDICT,
-        "line_no",
+        (F.col("_position") + 1).alias("line_no"),
         "line",
-        "is_data",
+        ((F.col("_position") > 0) & (F.col("line") != "")).alias("is_data"),
         problem.alias("problem"),
         *SALE_KEY,
         units_sold(F.col(TARGET)).alias(TARGET),
-        "onpromotion",
+        text["onpromotion"].isin(PROMOTED).cast("int").alias("onpromotion"),
     )
 
 
@@ -112,16 +110,12 @@ def good_lines(lines: DataFrame) -> DataFrame:
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """The non-empty lines that could not be read, as they were written and with the reason."""
-    return lines.where(F.col("is_data") & F.col("problem").isNotNull()).select(
-        "file_id", "line_no", "line", "problem"
-    )
+    return lines.where(F.col("is_data") & F.col("problem").isNotNull()).select("file_id", "line_no", "line", "problem")
 
 
 def refused_files(lines: DataFrame) -> DataFrame:
     """The files whose header lacks required columns, with the names of those."""
-    return lines.where((F.col("line_no") == 1) & ~F.col("accepted")).select(
-        "file_id", "file_name", "missing_columns"
-    )
+    return lines.where((F.col("line_no") == 1) & ~F.col("accepted")).select("file_id", "file_name", "missing_columns")
 
 
 def validate_files(files: DataFrame) -> DataFrame:

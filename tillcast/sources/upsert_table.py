@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tillcast.sources.storage import is_complete, join_path, list_names, local_table, write_table
 
 BATCH = "_batch"
+MAX_BROADCAST_KEYS = 100_000
 FOLDER_NAME = re.compile(r"batches-(\d+)-(\d+)")
 
 
@@ -25,7 +26,7 @@ class _Span(NamedTuple):
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A stored table with one row per key, changed by numbered batches and by one writer at a time.
+    """A stored table with one row per non-null key, changed by numbered batches and by one writer at a time.
 
     A batch writes only its own rows, to a folder of its own, and counts once that write is complete. So a stop
     midway leaves the earlier table readable, and running a batch again replaces it.
@@ -45,7 +46,7 @@ class UpsertTable:
     fan_in: int = 16
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Apply ``rows`` as batch number ``batch``, by default the next one."""
+        """Apply ``rows``, at most one per key, as batch number ``batch``, by default the next one."""
         if batch is None:
             batch = max((span.last for span in self._live()), default=-1) + 1
         own = _Span(batch, batch)
@@ -63,8 +64,20 @@ class UpsertTable:
         self._write(rows, _Span(0, batch))
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self.merge(self.versions())
+        """The current row of every key.
+
+        While few rows have changed since the oldest folder, their keys are broadcast, and the rest of that
+        folder passes through without a shuffle.
+        """
+        live = self._live()
+        oldest, changes = self._read(live[-1:]), self._read(live[:-1])
+        if len(live) <= 1:
+            return oldest.drop(BATCH)
+        if changes.count() > MAX_BROADCAST_KEYS:
+            return self.merge(self._read(live))
+        keys, changed = list(self.keys), F.broadcast(changes.select(*self.keys))
+        merged = self.merge(changes.unionByName(oldest.join(changed, keys, "left_semi")))
+        return merged.unionByName(oldest.join(changed, keys, "left_anti").drop(BATCH))
 
     def versions(self, before: float = math.inf) -> DataFrame:
         """The stored versions, unmerged, as of just before batch ``before``.
@@ -74,9 +87,13 @@ class UpsertTable:
         return self._read(self._live(before))
 
     def merge(self, versions: DataFrame) -> DataFrame:
-        """Reduce versions to one row per key. They are combined within each partition before the shuffle."""
-        rank = F.col(self.precedence[0]) if len(self.precedence) == 1 else F.struct(*self.precedence)
-        columns = StructType.fromDDL(self.schema).names
+        """Reduce versions to one row per key, combining them within each partition before the shuffle.
+
+        Columns of the table that ``versions`` lacks stay absent, and are null once stored.
+        """
+        ranking = [name for name in self.precedence if name in versions.columns]
+        rank = F.col(ranking[0]) if len(ranking) == 1 else F.struct(*ranking)
+        columns = [name for name in StructType.fromDDL(self.schema).names if name in versions.columns]
         values = [
             (self.combined[name](name) if name in self.combined else F.max_by(name, rank)).alias(name)
             for name in columns
