@@ -19,7 +19,7 @@ from tillcast.queries.preparation import cleaned_sales
 from tillcast.sources.inputs import read_raw, read_side_tables
 from tillcast.streaming.demand import PricingStream
 from tillcast.streaming.forecasting import ForecastMonitorStream, SeriesStateStream
-from tillcast.streaming.job import read_arrivals
+from tillcast.streaming.job import PARTITIONS_SETTING, read_arrivals
 from tillcast.streaming.sales import EnrichedSalesStream, LatestSalesStream
 from tillcast.streaming.uploads import UploadTotalsStream
 
@@ -122,3 +122,12 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, awkward_chain, sale
     finally:
         query.stop()
     assert job.read().agg(F.sum("n_versions")).first()[0] == sales.count()
+
+
+def test_a_stream_can_keep_fewer_partitions_than_the_session(spark, awkward_chain, output_dir, tmp_path):
+    usual, inbox = spark.conf.get(PARTITIONS_SETTING), str(tmp_path / "inbox")
+    read_raw(spark, awkward_chain, "sales_files").write.parquet(inbox)
+    query = UploadTotalsStream(spark, output_dir).start(read_arrivals(spark, inbox, "sales_files"), partitions=2)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert spark.conf.get(PARTITIONS_SETTING) == usual

@@ -1,21 +1,22 @@
 """Forecasting many steps ahead, with each ridge prediction standing in for the sales it forecasts.
 
-Spark computes the part of every forecast that does not depend on earlier sales, and sorts the series. What is
-left is a recurrence, which no window can express because it clips at zero and takes a deviation. It runs in
-NumPy for all series of an Arrow batch in step. A task holds one batch and the few rows before it, however long
-a series is; the steps of one series can only run one after another.
+Spark computes the part of every forecast that does not depend on earlier sales, cuts each series' history to the
+rows that its lags can reach, and sorts the series. What is left is a recurrence, which no window can express
+because it clips at zero and takes a deviation. It runs in NumPy, for all series of an Arrow batch in step. A task
+holds one batch and the few rows before it, however long a series is.
 """
 
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.columns import SALE, SALES_FEATURES, SERIES, SERIES_ORDER, TARGET
+from tillcast.models.base import PREDICTION
 from tillcast.models.ridge import Ridge
-from tillcast.operators.history import STANDARD_LOOKBACK
+from tillcast.operators.history import STANDARD_LOOKBACK, latest_rows
 from tillcast.operators.holdout import Holdout
 
 REACH = STANDARD_LOOKBACK.reach
@@ -24,47 +25,64 @@ FORECAST_SCHEMA = (
 )
 
 
-def _mean_and_count(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    count = np.count_nonzero(values == values, axis=1)
-    return np.nansum(values, axis=1) / np.maximum(count, 1), count
-
-
 def _sales_features(recent: np.ndarray) -> np.ndarray:
     """``SALES_FEATURES`` for lines of recent sales, newest first, with NaN for unknown or absent rows."""
-    features = [np.nan_to_num(recent[:, n - 1]) for n in STANDARD_LOOKBACK.lags]
-    features += [_mean_and_count(recent[:, :n])[0] for n in STANDARD_LOOKBACK.means]
-    for n in STANDARD_LOOKBACK.deviations:
-        mean, count = _mean_and_count(recent[:, :n])
-        features.append(np.sqrt(np.nansum((recent[:, :n] - mean[:, None]) ** 2, axis=1) / np.maximum(count - 1, 1)))
-    return np.array(features)
+    is_known = ~np.isnan(recent)
+    units = np.where(is_known, recent, 0.0)
+    counts = is_known.cumsum(axis=1)
+    means = units.cumsum(axis=1) / np.maximum(counts, 1)
+
+    def deviation(n: int) -> np.ndarray:
+        squares = ((units[:, :n] - means[:, n - 1 : n]) ** 2).sum(axis=1, where=is_known[:, :n])
+        return np.sqrt(squares / np.maximum(counts[:, n - 1] - 1, 1))
+
+    return np.array(
+        [
+            *(units[:, n - 1] for n in STANDARD_LOOKBACK.lags),
+            *(means[:, n - 1] for n in STANDARD_LOOKBACK.means),
+            *map(deviation, STANDARD_LOOKBACK.deviations),
+        ]
+    )
 
 
-def _roll_forward(batches: Iterator[pa.RecordBatch], slopes: Sequence[float]) -> Iterator[pa.RecordBatch]:
-    """Forecast the rows marked ``is_future`` in a partition that is sorted by series and time."""
-    series, units, steps = np.zeros((REACH, 2), np.int64), np.full(REACH, np.nan), np.zeros(REACH, np.int32)
-    for batch in filter(len, batches):
-        series = np.r_[series[-REACH:], np.column_stack([batch[name].to_numpy() for name in SERIES])]
-        units = np.r_[units[-REACH:], batch[TARGET].to_numpy(zero_copy_only=False)]
-        steps = np.r_[steps[-REACH:], np.zeros(len(batch), np.int32)]
-        fixed_part = np.r_[np.zeros(REACH), batch["fixed_part"].to_numpy(zero_copy_only=False)]
-        is_future = np.r_[np.zeros(REACH, bool), batch["is_future"].to_numpy(zero_copy_only=False)]
-
-        continues = np.r_[False, (series[1:] == series[:-1]).all(axis=1)]
-        number = np.cumsum(~continues)
-        waits = np.r_[False, continues[1:] & is_future[:-1], False]
-        ready = np.flatnonzero(is_future & ~waits[:-1])
-        while len(ready):
-            earlier = ready[:, None] - np.arange(1, REACH + 1)
-            recent = np.where(number[earlier] == number[ready, None], units[earlier], np.nan)
-            units[ready] = np.maximum(fixed_part[ready] + np.dot(slopes, _sales_features(recent)), 0)
-            steps[ready] = steps[ready - 1] * continues[ready] + 1
-            ready = ready[waits[ready + 1]] + 1
+def _fill_in(rows: np.ndarray, slopes: Sequence[float]) -> None:
+    """Overwrite the sales of the pending rows with their forecasts, and number their steps.
+
+    ``rows`` are sorted by series and time, and the first ``REACH`` of them are not pending.
+    """
+    units, step, pending = rows[TARGET], rows["step"], rows["pending"]
+    continues_series = np.append(False, rows[SERIES][1:] == rows[SERIES][:-1])
+    series = np.cumsum(~continues_series)
+    follows_pending = continues_series & np.roll(pending, 1)
+    has_next = np.roll(continues_series, -1)
 
+    # The first pending row of every series is ready. Each forecast makes the row after it ready in turn.
+    ready = np.flatnonzero(pending & ~follows_pending)
+    while len(ready):
+        earlier = ready[:, None] - np.arange(1, REACH + 1)
+        recent = np.where(series[earlier] == series[ready, None], units[earlier], np.nan)
+        units[ready] = np.maximum(rows["fixed_part"][ready] + np.dot(slopes, _sales_features(recent)), 0)
+        step[ready] = np.where(continues_series[ready], step[ready - 1], 0) + 1
+        ready = ready[has_next[ready]] + 1
+    pending[:] = False
+
+
+def _forecast_partition(batches: Iterator[pa.RecordBatch], slopes: Sequence[float]) -> Iterator[pa.RecordBatch]:
+    """Forecast batch after batch, carrying the last rows over for a series that spans both."""
+    names, carried = [*SERIES, TARGET, "fixed_part", "pending", "step"], None
+    for batch in filter(len, batches):
+        arrived = np.rec.fromarrays([batch[name].to_numpy(zero_copy_only=False) for name in names], names=names)
+        if carried is None:
+            carried = np.zeros(REACH, arrived.dtype)
+            carried[TARGET] = np.nan
+        rows = np.concatenate([carried, arrived])
+        _fill_in(rows, slopes)
+        carried, forecasts = rows[-REACH:], rows[REACH:][arrived["pending"]]
         yield (
-            batch.filter(batch["is_future"])
+            batch.filter(batch["pending"])
             .select(SALE)
-            .append_column("step", pa.array(steps[is_future]))
-            .append_column("prediction", pa.array(units[is_future], from_pandas=True))
+            .append_column("step", pa.array(forecasts["step"]))
+            .append_column(PREDICTION, pa.array(forecasts[TARGET], from_pandas=True))
         )
 
 
@@ -73,14 +91,11 @@ def recursive_forecast(inputs: Holdout, ridge: Ridge) -> DataFrame:
     terms = {term.feature: term for term in ridge.terms if term.feature in SALES_FEATURES}
     slopes = [terms[name].slope if name in terms else 0.0 for name in SALES_FEATURES]
     fixed_part = ridge.linear_part(without=terms) - sum(term.slope * term.mean for term in terms.values())
-
-    newest_first = Window.partitionBy(*SERIES).orderBy(*map(F.desc, SERIES_ORDER))
-    recent = inputs.train.select(*SALE, F.row_number().over(newest_first).alias("age")).where(F.col("age") <= REACH)
     return (
         inputs.validation.select(*SALE, fixed_part.alias("fixed_part"))
-        .unionByName(recent.drop("age"), allowMissingColumns=True)
-        .withColumn("is_future", ~inputs.is_train)
+        .unionByName(latest_rows(inputs.train.select(*SALE), REACH), allowMissingColumns=True)
+        .withColumns({"pending": ~inputs.is_train, "step": F.lit(0)})
         .repartition(*SERIES)
         .sortWithinPartitions(*SERIES, *SERIES_ORDER)
-        .mapInArrow(lambda batches: _roll_forward(batches, slopes), FORECAST_SCHEMA)
+        .mapInArrow(lambda batches: _forecast_partition(batches, slopes), FORECAST_SCHEMA)
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import HISTORY_FEATURES, SALE, SALES_FEATURES, SERIES, SERIES_ORDER, TARGET
 from tillcast.operators.enrich import clean_sales
-from tillcast.operators.history import STANDARD_LOOKBACK
+from tillcast.operators.history import STANDARD_LOOKBACK, latest_rows
 from tillcast.operators.ordered import with_trailing_columns
 from tillcast.sources.storage import cached
 from tillcast.sources.upsert_table import UpsertTable
@@ -58,8 +58,5 @@ class StoredFeatures:
         touched = delivered.groupBy(*SERIES).agg(F.min("date").alias("since")).hint("rebalance")
         stored = self._table.versions().join(touched, SERIES)
         is_earlier = F.col("date") < F.col("since")
-        age = F.dense_rank().over(Window.partitionBy(*SERIES).orderBy(*map(F.desc, SERIES_ORDER)))
-        just_before = stored.where(is_earlier).withColumn("age", age).where(F.col("age") <= REACH).drop("age")
-        return just_before.unionByName(stored.where(~is_earlier)).select(
-            *SALE, "onpromotion", F.lit(False).alias("is_new")
-        )
+        context = latest_rows(stored.where(is_earlier), REACH).unionByName(stored.where(~is_earlier))
+        return context.select(*SALE, "onpromotion", F.lit(False).alias("is_new"))

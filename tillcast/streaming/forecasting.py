@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,7 +11,7 @@ from tillcast.functions import errors
 from tillcast.models.base import PREDICTION, with_known_sales
 from tillcast.models.baseline import MeanBaseline
 from tillcast.operators.enrich import clean_sales
-from tillcast.operators.history import STANDARD_LOOKBACK
+from tillcast.operators.history import STANDARD_LOOKBACK, latest_rows
 from tillcast.operators.holdout import Holdout
 from tillcast.sources.upsert_table import UpsertTable
 from tillcast.streaming.job import StreamJob
@@ -44,9 +44,8 @@ class SeriesStateStream(StreamJob):
 
     def _advance(self, sales: DataFrame, batch: int) -> None:
         counts = sales.groupBy(*SERIES).agg(F.count("*").alias("n_rows"))
-        age = F.row_number().over(Window.partitionBy(*SERIES).orderBy(*map(F.desc, SERIES_ORDER)))
-        newest = sales.withColumn("age", age).where(F.col("age") <= REACH)
-        arrived = newest.select(*SERIES, F.array(F.struct(*SERIES_ORDER, TARGET, "onpromotion")).alias("recent"))
+        sale = F.struct(*SERIES_ORDER, TARGET, "onpromotion")
+        arrived = latest_rows(sales, REACH).select(*SERIES, F.array(sale).alias("recent"))
         stored = self.table.merge(self.table.versions(before=batch).join(counts, SERIES, "left_semi"))
 
         state = (

@@ -13,6 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillcast.sources.inputs import SCHEMAS
 from tillcast.sources.storage import join_path
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files of the raw ``table`` that land anywhere under ``inbox``, as a stream."""
@@ -45,12 +47,23 @@ class StreamJob(ABC):
         """Where one of the job's tables lies."""
         return join_path(self.output_dir, name)
 
-    def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Run a batch every ``interval``, such as "5 minutes"; without one, stop once caught up."""
+    def start(self, arrivals: DataFrame, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Run a batch every ``interval``, such as "5 minutes"; without one, stop once caught up.
+
+        ``partitions`` overrides the session's number of shuffle partitions for this stream. Spark commits every
+        partition of a stream's state after every batch, so a number that suits batch jobs is often far too high.
+        """
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-        return self.writer(arrivals).option("checkpointLocation", self.path("checkpoint")).trigger(**trigger).start()
+        writer = self.writer(arrivals).option("checkpointLocation", self.path("checkpoint")).trigger(**trigger)
+        settings = arrivals.sparkSession.conf
+        usual = settings.get(PARTITIONS_SETTING)
+        settings.set(PARTITIONS_SETTING, partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            settings.set(PARTITIONS_SETTING, usual)
 
-    def catch_up(self, arrivals: DataFrame) -> DataFrame:
+    def catch_up(self, arrivals: DataFrame, partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived so far and return the stored result."""
-        self.start(arrivals).awaitTermination()
+        self.start(arrivals, partitions=partitions).awaitTermination()
         return self.read()
