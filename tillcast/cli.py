@@ -104,7 +104,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one subcommand and print its summary."""
-    options = build_parser().parse_args(arguments)
+    parser = build_parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillcast").setLevel(logging.INFO)
-    options.job(build_session(), options).show(SHOWN_ROWS, truncate=False)
+    try:
+        summary = options.job(build_session(), options)
+    except (FileNotFoundError, ValueError) as problem:
+        parser.exit(1, f"{parser.prog}: {problem}\n")
+    summary.show(SHOWN_ROWS, truncate=False)

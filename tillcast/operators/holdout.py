@@ -21,6 +21,8 @@ class Holdout:
     @classmethod
     def last_weeks(cls, rows: DataFrame, weeks: int = VALIDATION_WEEKS) -> "Holdout":
         """Hold out the last ``weeks`` weeks of the whole table, the same days for every series."""
+        if weeks < 1:
+            raise ValueError(f"At least one week must be held out, not {weeks}.")
         return cls(rows, rows.agg(F.date_sub(F.max("date"), 7 * weeks)).first()[0])
 
     @property
