@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillcast.columns import SERIES, TARGET
 from tillcast.sources.storage import materialize
 
+BLOCKS_PER_CORE = 4
 MIN_BLOCK_ROWS = 100_000
 MAX_BLOCK_ROWS = 2_000_000
 FAN_IN = 16
@@ -147,14 +148,14 @@ def _solve_family(key: tuple[pa.Scalar, ...], blocks: pa.Table) -> pa.Table:
 def fixed_effects_elasticity(sales: DataFrame, products: DataFrame, block_rows: int | None = None) -> DataFrame:
     """Per product family, the counts of its cleaned sales with demand and the promotion ``effect``.
 
-    By default a block is one core's share of the rows, within fixed bounds.
+    By default blocks are sized to give every core a few, within fixed bounds.
     """
     sold, items = sales.where(F.col(TARGET) > 0), products.select("item_nbr", "family").dropna()
     sizes = sold.groupBy("item_nbr").count().join(items, "item_nbr").groupBy("family").agg(F.sum("count").alias("size"))
     sizes = materialize(sizes, "family-sizes")
     total, largest = (size or 0 for size in sizes.agg(F.sum("size"), F.max("size")).first())
     if block_rows is None:
-        share = total // sales.sparkSession.sparkContext.defaultParallelism
+        share = total // (BLOCKS_PER_CORE * sales.sparkSession.sparkContext.defaultParallelism)
         block_rows = min(max(share, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
 
     flag, log_units = F.col("onpromotion"), F.log(TARGET)

@@ -39,8 +39,10 @@ class StoredFeatures:
         )
 
         def features(series: WindowSpec) -> dict[str, Column]:
-            sees_new_row = F.max("is_new").over(series.rowsBetween(-REACH, Window.currentRow))
-            return {**STANDARD_LOOKBACK.by_rows(series), "is_changed": sees_new_row}
+            new_so_far, new_out_of_reach = (
+                F.count_if("is_new").over(series.rowsBetween(Window.unboundedPreceding, end)) for end in (0, -REACH - 1)
+            )
+            return {**STANDARD_LOOKBACK.by_rows(series), "is_changed": new_so_far > new_out_of_reach}
 
         with cached(rows):
             revised = with_trailing_columns(rows, SERIES, SERIES_ORDER, REACH, features)

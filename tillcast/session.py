@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit these jobs. The library also works with any other."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -25,3 +27,13 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def run_concurrently(spark: SparkSession, action: Callable, items: Sequence) -> list:
+    """``action(item)`` for each of a few items, with their Spark jobs running side by side.
+
+    Every call inherits its own copy of the caller's job group and tags, so cancelling those cancels it too.
+    """
+    with ThreadPoolExecutor(max(1, len(items))) as pool:
+        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [call.result() for call in pending]
