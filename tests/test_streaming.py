@@ -17,7 +17,7 @@ from tillcast.operators.holdout import Holdout
 from tillcast.queries import forecasting, preparation_sql, promotions_sql
 from tillcast.queries.preparation import cleaned_sales
 from tillcast.sources.inputs import read_raw, read_side_tables
-from tillcast.streaming.demand import PricingStream
+from tillcast.streaming.demand import PricingStream, SegmentDemandStream
 from tillcast.streaming.forecasting import ForecastMonitorStream, SeriesStateStream
 from tillcast.streaming.job import PARTITIONS_SETTING, read_arrivals
 from tillcast.streaming.sales import EnrichedSalesStream, LatestSalesStream
@@ -126,8 +126,10 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, awkward_chain, sale
 
 def test_a_stream_can_keep_fewer_partitions_than_the_session(spark, awkward_chain, output_dir, tmp_path):
     usual, inbox = spark.conf.get(PARTITIONS_SETTING), str(tmp_path / "inbox")
-    read_raw(spark, awkward_chain, "sales_files").write.parquet(inbox)
-    query = UploadTotalsStream(spark, output_dir).start(read_arrivals(spark, inbox, "sales_files"), partitions=2)
+    read_raw(spark, awkward_chain, "daily_sales").write.parquet(inbox)
+    sides = read_side_tables(spark, awkward_chain)
+    job = SegmentDemandStream(spark, output_dir, sides.stores, sides.products)
+    query = job.start(read_arrivals(spark, inbox, "daily_sales"), partitions=2)
     query.awaitTermination()
     assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
     assert spark.conf.get(PARTITIONS_SETTING) == usual

@@ -1,8 +1,8 @@
 """What the streaming jobs share: their source, their checkpoint and their trigger.
 
 Sales can arrive months late and must still count, so no job sets a watermark. Those whose keys grow only with
-the calendar keep their aggregates in Spark's state store. Those with a key per item keep no state there, and
-merge each batch into their stored table instead.
+the calendar keep their aggregates in Spark's state store. Those with a key per item or file keep no state
+there, and merge each batch into their stored tables instead.
 """
 
 from abc import ABC, abstractmethod

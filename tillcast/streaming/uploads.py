@@ -10,13 +10,15 @@ from tillcast.sources.uploads import bad_lines, good_lines, read_lines, refused_
 from tillcast.sources.upsert_table import UpsertTable
 from tillcast.streaming.job import StreamJob
 
+FILE_IDENTITY = ["file_name", "digest"]
+
 
 class UploadTotalsStream(StreamJob):
     """Keeps running totals of the uploaded sales per store and day.
 
-    A file that is delivered again with the same name and content counts once; the state holds a digest per
-    file, not the file. Refused files and unreadable lines go to ``refused`` and ``quarantine``, and the stream
-    goes on.
+    A file that is delivered again with the same name and content counts once. ``seen`` holds a digest of every
+    file, and copies are recognised by digest alone, so a file that is sent endlessly is never gathered in one
+    task. Refused files and unreadable lines go to ``refused`` and ``quarantine``, and the stream goes on.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
@@ -28,6 +30,9 @@ class UploadTotalsStream(StreamJob):
             keys=["store_nbr", "date"],
             combined=dict.fromkeys(["n_files", "n_lines", "n_promoted", "total_sales"], F.sum),
         )
+        self.seen = UpsertTable(
+            spark, self.path("seen_files"), "file_name string, digest string, file_id bigint", FILE_IDENTITY
+        )
         self.refused = UpsertTable(
             spark, self.path("refused_files"), "file_id bigint, file_name string, missing_columns string", ["file_id"]
         )
@@ -39,12 +44,18 @@ class UploadTotalsStream(StreamJob):
         )
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        first_seen = arrivals.withColumn("digest", F.sha2("content", 256)).dropDuplicates(["file_name", "digest"])
-        return first_seen.drop("digest").writeStream.foreachBatch(self._load)
+        return arrivals.writeStream.foreachBatch(self._receive)
 
     def read(self) -> DataFrame:
         return self.totals.read()
 
+    def _receive(self, files: DataFrame, batch: int) -> None:
+        digest = F.coalesce(F.sha2("content", 256), F.lit("")).alias("digest")
+        distinct = files.groupBy("file_name", digest).agg(F.min("file_id").alias("file_id"))
+        with cached(distinct.join(self.seen.versions(before=batch), FILE_IDENTITY, "left_anti")) as unseen:
+            self.seen.upsert(unseen, batch)
+            self._load(files.join(unseen, "file_id", "left_semi"), batch)
+
     def _load(self, files: DataFrame, batch: int) -> None:
         with cached(read_lines(files)) as lines:
             totals = good_lines(lines).groupBy(*self.totals.keys).agg(
