@@ -1,8 +1,13 @@
-"""Every query whose result SQL can state returns what DuckDB computes from that statement."""
+"""Every query whose result SQL can state returns what DuckDB computes from that statement.
+
+None of them needs a cross join or a row-at-a-time Python function to do so.
+"""
+
+import re
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 from tillcast.queries import (
     exploration,
     exploration_sql,
@@ -96,4 +101,6 @@ STATEMENTS = {
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_its_statement(spark, request, query, chain):
     data_dir = request.getfixturevalue(chain)
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+    result = query(spark, data_dir)
+    assert_matches_sql(result, STATEMENTS[query], data_dir)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(result))

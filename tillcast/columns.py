@@ -21,3 +21,6 @@ OPTIONAL_FEATURES = ["transactions", "oil_price", "perishable"]
 FEATURES = [*CALENDAR_FEATURES, *SALES_FEATURES, *EVENT_FEATURES, *IDENTITY_FEATURES, *OPTIONAL_FEATURES]
 
 HISTORY_FEATURES = [*SALES_FEATURES, "promo_lag_7"]
+
+SALE_SCHEMA = "id bigint, date date, store_nbr bigint, item_nbr bigint, unit_sales double"
+HISTORY_SCHEMA = ", ".join([*(f"{name} double" for name in SALES_FEATURES), "promo_lag_7 int"])

@@ -13,16 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.columns import SALE, SALES_FEATURES, SERIES, SERIES_ORDER, TARGET
+from tillcast.columns import SALE, SALE_SCHEMA, SALES_FEATURES, SERIES, SERIES_ORDER, TARGET
 from tillcast.models.base import PREDICTION
 from tillcast.models.ridge import Ridge
 from tillcast.operators.history import STANDARD_LOOKBACK, latest_rows
 from tillcast.operators.holdout import Holdout
 
 REACH = STANDARD_LOOKBACK.reach
-FORECAST_SCHEMA = (
-    "id bigint, date date, store_nbr bigint, item_nbr bigint, unit_sales double, step int, prediction double"
-)
+FORECAST_SCHEMA = f"{SALE_SCHEMA}, step int, {PREDICTION} double"
 
 
 def _sales_features(recent: np.ndarray) -> np.ndarray:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillcast.columns import HISTORY_FEATURES, SALE, SALES_FEATURES, SERIES, SERIES_ORDER, TARGET
+from tillcast.columns import HISTORY_FEATURES, HISTORY_SCHEMA, SALE, SALE_SCHEMA, SERIES, SERIES_ORDER, TARGET
 from tillcast.operators.enrich import clean_sales
 from tillcast.operators.history import STANDARD_LOOKBACK, latest_rows
 from tillcast.operators.ordered import with_trailing_columns
@@ -22,12 +22,7 @@ class StoredFeatures:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        sales_features = ", ".join(f"{name} double" for name in SALES_FEATURES)
-        schema = (
-            "id bigint, date date, store_nbr bigint, item_nbr bigint, unit_sales double, onpromotion int, "
-            f"{sales_features}, promo_lag_7 int"
-        )
-        self._table = UpsertTable(spark, path, schema, keys=ROW_KEY)
+        self._table = UpsertTable(spark, path, f"{SALE_SCHEMA}, onpromotion int, {HISTORY_SCHEMA}", keys=ROW_KEY)
 
     def apply(self, delivery: DataFrame) -> None:
         """Add raw sales rows. Rows that are already stored are ignored, so a delivery can be repeated."""

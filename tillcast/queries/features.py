@@ -11,8 +11,7 @@ from tillcast.models.base import with_known_sales
 from tillcast.models.comparison import split_model_inputs
 from tillcast.operators import encoding, features, history
 from tillcast.operators.holdout import Holdout
-from tillcast.queries.preparation import cleaned_sales
-from tillcast.queries.promotions import sales_by_segment
+from tillcast.queries.preparation import cleaned_sales, sales_by_segment
 from tillcast.sources.inputs import read_side_tables
 
 

@@ -17,8 +17,7 @@ from tillcast.operators.features import active_features
 from tillcast.operators.holdout import Holdout
 from tillcast.plans.forecasting import run_model_comparison
 from tillcast.queries.features import split_features, stored_model_inputs
-from tillcast.queries.preparation import cleaned_sales
-from tillcast.queries.promotions import with_segment
+from tillcast.queries.preparation import cleaned_sales, with_segment
 from tillcast.sources.inputs import read_raw
 from tillcast.sources.storage import scratch_path
 

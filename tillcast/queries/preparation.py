@@ -28,6 +28,17 @@ def sales_with_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.join_products(cleaned_sales(spark, data_dir), read_raw(spark, data_dir, "products"))
 
 
+def with_segment(rows: DataFrame, data_dir: str) -> DataFrame:
+    """Add the attributes of each row's store and product, among them family and cluster."""
+    stores, products = (read_raw(rows.sparkSession, data_dir, name) for name in ("stores", "products"))
+    return enrich.join_products(enrich.join_stores(rows, stores), products)
+
+
+def sales_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales with the attributes of both their store and their product."""
+    return with_segment(cleaned_sales(spark, data_dir), data_dir)
+
+
 def sales_with_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales with the four holiday flags of their date."""
     return enrich.join_holidays(cleaned_sales(spark, data_dir), read_raw(spark, data_dir, "holiday_events"))

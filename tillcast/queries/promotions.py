@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from tillcast.columns import SEGMENT, SERIES
 from tillcast.models.baseline import MeanBaseline
 from tillcast.operators import elasticity, fixed_effects, pricing, response_curves, summaries
-from tillcast.operators.enrich import join_products, join_stores
 from tillcast.operators.holdout import Holdout
 from tillcast.operators.sampling import sample_fraction
 from tillcast.plans.promotions import run_elasticity, run_pricing
-from tillcast.queries.preparation import cleaned_sales, sales_with_stores
+from tillcast.queries.preparation import cleaned_sales, sales_by_segment, sales_with_stores, with_segment
 from tillcast.sources.inputs import read_raw
 from tillcast.sources.storage import materialize, scratch_path
 
@@ -18,17 +17,6 @@ FINE_GRID_POLICY = pricing.PricingPolicy(discounts=[percent / 100 for percent in
 SAMPLED_SHARE_OF_DAYS = 0.15
 
 
-def with_segment(rows: DataFrame, data_dir: str) -> DataFrame:
-    """Add the attributes of each row's store and product, among them family and cluster."""
-    spark = rows.sparkSession
-    return join_products(join_stores(rows, read_raw(spark, data_dir, "stores")), read_raw(spark, data_dir, "products"))
-
-
-def sales_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned sales with the attributes of their store and product."""
-    return with_segment(cleaned_sales(spark, data_dir), data_dir)
-
-
 def daily_segment_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily demand and promotion rate per product family and store cluster."""
     return elasticity.daily_demand(sales_by_segment(spark, data_dir)).drop("n_rows")

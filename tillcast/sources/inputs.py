@@ -4,12 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.columns import SALE_SCHEMA
 from tillcast.sources.storage import exists, join_path
 
 SCHEMAS = {
-    "daily_sales": (
-        "id bigint, date date, store_nbr bigint, item_nbr bigint, unit_sales double, onpromotion boolean"
-    ),
+    "daily_sales": f"{SALE_SCHEMA}, onpromotion boolean",
     "stores": "store_nbr bigint, city string, state string, type string, cluster int",
     "products": "item_nbr bigint, family string, class int, perishable int",
     "holiday_events": (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillcast.columns import SALES_FEATURES, SERIES, SERIES_ORDER, STORE_DAY, TARGET
+from tillcast.columns import HISTORY_SCHEMA, SERIES, SERIES_ORDER, STORE_DAY, TARGET
 from tillcast.functions import errors
 from tillcast.models.base import PREDICTION, with_known_sales
 from tillcast.models.baseline import MeanBaseline
@@ -29,9 +29,8 @@ class SeriesStateStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        sales_features = ", ".join(f"{name} double" for name in SALES_FEATURES)
         schema = (
-            f"store_nbr bigint, item_nbr bigint, n_rows bigint, last_date date, {sales_features}, promo_lag_7 int, "
+            f"store_nbr bigint, item_nbr bigint, n_rows bigint, last_date date, {HISTORY_SCHEMA}, "
             "recent array<struct<date: date, id: bigint, unit_sales: double, onpromotion: int>>"
         )
         self.table = UpsertTable(spark, self.path("series_state"), schema, keys=SERIES)
