@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.operators.enrich import clean_sales
 from tillcast.sources.inputs import SCHEMAS
@@ -33,6 +34,19 @@ def sales_of(spark: SparkSession, *series: Sequence[float | None]) -> DataFrame:
     return clean_sales(raw_table(spark, "daily_sales", [(number, *cell) for number, cell in enumerate(cells)]))
 
 
+def lopsided_sales(spark: SparkSession, count: int) -> DataFrame:
+    """A third of the rows are copies of one series day, a third one long series, and the rest short series."""
+    kind, noise = F.col("id") % 3, F.abs(F.xxhash64("id"))
+    return spark.range(0, count, numPartitions=5).select(
+        (F.col("id") * F.col("id")).alias("id"),
+        F.date_add(F.lit(MONDAY), F.when(kind == 0, 0).otherwise(noise % 400 - 50).cast("int")).alias("date"),
+        F.lit(1).cast("bigint").alias("store_nbr"),
+        F.when(kind < 2, kind).otherwise(2 + noise % 301).alias("item_nbr"),
+        F.when(noise % 11 > 0, noise % 1000 / 8).alias("unit_sales"),
+        (noise % 13 == 0).cast("int").alias("onpromotion"),
+    )
+
+
 def column(table: DataFrame, name: str, by: str = "id") -> list:
     """The values of one column, ordered by another."""
     return [row[name] for row in table.orderBy(by).collect()]

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.awkward_chain import NEW_STORE, SMALL_STORE, UNLISTED_STORE
-from tests.support import assert_same_rows, column, sales_of
+from tests.support import assert_same_rows, column, day, lopsided_sales, sales_of
 from tillcast.columns import FEATURES, TARGET
 from tillcast.models import moments
 from tillcast.models.baseline import MeanBaseline
 from tillcast.models.hierarchy import LOCAL_FEATURES, fit_hierarchy
 from tillcast.models.recursive import recursive_forecast
-from tillcast.models.ridge import Ridge
+from tillcast.models.ridge import Ridge, Term
 from tillcast.operators.holdout import Holdout
 from tillcast.queries import forecasting
 from tillcast.queries.features import stored_model_inputs
@@ -125,6 +125,22 @@ def test_recursive_forecast_sees_neither_validation_sales_nor_batch_edges(inputs
     assert_allclose(found.prediction, expected.prediction, atol=1e-8)
 
 
+@pytest.mark.parametrize(
+    ("count", "chunk_rows", "weights"),
+    [
+        pytest.param(30_000, 2_000, {"lag_1": 0.2, "lag_28": 0.1, "rolling_std_7": -0.3}, id="fading memory"),
+        pytest.param(900, 80, {"lag_28": 0.5, "rolling_mean_7": 0.5}, id="lasting memory"),
+    ],
+)
+def test_long_series_are_forecast_in_chunks_with_the_sequential_result(spark, count, chunk_rows, weights):
+    sales = Holdout(lopsided_sales(spark, count), day(-1))
+    terms = [Term(feature, 1.0, 1.0, weight) for feature, weight in {**weights, "onpromotion": 6.0}.items()]
+    ridge = Ridge(7.0, tuple(terms))
+    in_chunks, in_one_piece = (recursive_forecast(sales, ridge, rows) for rows in (chunk_rows, 100 * count))
+    assert in_chunks.inputFiles() and not in_one_piece.inputFiles()
+    assert_same_rows(in_chunks, in_one_piece)
+
+
 def test_per_store_ridge(spark, awkward_chain, train, validation):
     found = by_id(forecasting.per_store_ridge(spark, awkward_chain))
     assert list(found.id) == list(validation.id)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, lopsided_sales, physical_plan
 from tillcast.columns import SERIES, SERIES_ORDER
 from tillcast.operators import ordered
 from tillcast.operators.history import STANDARD_LOOKBACK, Lookback, add_history_features
@@ -15,19 +15,6 @@ def whole_series():
     return Window.partitionBy(*SERIES).orderBy(*SERIES_ORDER)
 
 
-def lopsided_sales(spark, count):
-    """A third of the rows are copies of one series day, a third one long series, and the rest short series."""
-    kind, noise = F.col("id") % 3, F.abs(F.xxhash64("id"))
-    return spark.range(0, count, numPartitions=5).select(
-        (F.col("id") * F.col("id")).alias("id"),
-        F.date_from_unix_date(F.when(kind == 0, 18_000).otherwise(18_000 + noise % 400).cast("int")).alias("date"),
-        F.lit(1).alias("store_nbr"),
-        F.when(kind < 2, kind).otherwise(2 + noise % 301).alias("item_nbr"),
-        F.when(noise % 11 > 0, noise % 1000 / 8).alias("unit_sales"),
-        (noise % 13 == 0).cast("int").alias("onpromotion"),
-    )
-
-
 def chunk_sizes(chunked, item):
     counts = chunked.where(F.col("item_nbr") == item).groupBy(ordered.CHUNK).count().orderBy(ordered.CHUNK)
     return [row["count"] for row in counts.collect()]

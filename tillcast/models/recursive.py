@@ -2,8 +2,7 @@
 
 Spark computes the part of every forecast that does not depend on earlier sales, cuts each series' history to the
 rows that its lags can reach, and sorts the series. What is left is a recurrence, which no window can express
-because it clips at zero and takes a deviation. It runs in NumPy, for all series of an Arrow batch in step. A task
-holds one batch and the few rows before it, however long a series is.
+because it clips at zero and takes a deviation. It runs in NumPy, for all series of an Arrow batch in step.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,9 +17,15 @@ from tillcast.models.base import PREDICTION
 from tillcast.models.ridge import Ridge
 from tillcast.operators.history import STANDARD_LOOKBACK, latest_rows
 from tillcast.operators.holdout import Holdout
+from tillcast.operators.ordered import CHUNK, CHUNK_ROWS, split_long_keys, with_running_total
+from tillcast.sources.storage import materialize
 
 REACH = STANDARD_LOOKBACK.reach
-FORECAST_SCHEMA = f"{SALE_SCHEMA}, step int, {PREDICTION} double"
+# A run is forecast from start to end by one task: a whole series, or one chunk of a very long one.
+RUN = [*SERIES, CHUNK]
+FORECAST_SCHEMA = f"{SALE_SCHEMA}, step int, {CHUNK} int, {PREDICTION} double"
+# Forecasts that differ by no more than this share differ by floating-point noise alone.
+SETTLED = 1e-12
 
 
 def _sales_features(recent: np.ndarray) -> np.ndarray:
@@ -44,30 +49,29 @@ def _sales_features(recent: np.ndarray) -> np.ndarray:
 
 
 def _fill_in(rows: np.ndarray, slopes: Sequence[float]) -> None:
-    """Overwrite the sales of the pending rows with their forecasts, and number their steps.
+    """Overwrite the sales of the pending rows with their forecasts.
 
-    ``rows`` are sorted by series and time, and the first ``REACH`` of them are not pending.
+    ``rows`` are sorted by run and time, and the first ``REACH`` of them are not pending.
     """
-    units, step, pending = rows[TARGET], rows["step"], rows["pending"]
-    continues_series = np.append(False, rows[SERIES][1:] == rows[SERIES][:-1])
-    series = np.cumsum(~continues_series)
-    follows_pending = continues_series & np.roll(pending, 1)
-    has_next = np.roll(continues_series, -1)
+    units, pending = rows[TARGET], rows["pending"]
+    continues_run = np.append(False, rows[RUN][1:] == rows[RUN][:-1])
+    run = np.cumsum(~continues_run)
+    follows_pending = continues_run & np.roll(pending, 1)
+    has_next = np.roll(continues_run, -1)
 
-    # The first pending row of every series is ready. Each forecast makes the row after it ready in turn.
+    # The first pending row of every run is ready. Each forecast makes the row after it ready in turn.
     ready = np.flatnonzero(pending & ~follows_pending)
     while len(ready):
         earlier = ready[:, None] - np.arange(1, REACH + 1)
-        recent = np.where(series[earlier] == series[ready, None], units[earlier], np.nan)
+        recent = np.where(run[earlier] == run[ready, None], units[earlier], np.nan)
         units[ready] = np.maximum(rows["fixed_part"][ready] + np.dot(slopes, _sales_features(recent)), 0)
-        step[ready] = np.where(continues_series[ready], step[ready - 1], 0) + 1
         ready = ready[has_next[ready]] + 1
     pending[:] = False
 
 
 def _forecast_partition(batches: Iterator[pa.RecordBatch], slopes: Sequence[float]) -> Iterator[pa.RecordBatch]:
-    """Forecast batch after batch, carrying the last rows over for a series that spans both."""
-    names, carried = [*SERIES, TARGET, "fixed_part", "pending", "step"], None
+    """Forecast batch after batch, carrying the last rows over for a run that spans two."""
+    names, carried = [*RUN, TARGET, "fixed_part", "pending"], None
     for batch in filter(len, batches):
         arrived = np.rec.fromarrays([batch[name].to_numpy(zero_copy_only=False) for name in names], names=names)
         if carried is None:
@@ -75,25 +79,55 @@ def _forecast_partition(batches: Iterator[pa.RecordBatch], slopes: Sequence[floa
             carried[TARGET] = np.nan
         rows = np.concatenate([carried, arrived])
         _fill_in(rows, slopes)
-        carried, forecasts = rows[-REACH:], rows[REACH:][arrived["pending"]]
-        yield (
-            batch.filter(batch["pending"])
-            .select(SALE)
-            .append_column("step", pa.array(forecasts["step"]))
-            .append_column(PREDICTION, pa.array(forecasts[TARGET], from_pandas=True))
-        )
+        carried = rows[-REACH:]
+        forecasts = pa.array(rows[TARGET][REACH:], from_pandas=True)
+        yield batch.select([*SALE, "step", CHUNK]).append_column(PREDICTION, forecasts).filter(batch["pending"])
 
 
-def recursive_forecast(inputs: Holdout, ridge: Ridge) -> DataFrame:
+def _forecast_runs(pending: DataFrame, known: DataFrame, slopes: Sequence[float]) -> DataFrame:
+    """Forecast the ``pending`` rows of every run from the ``known`` rows before them."""
+    return (
+        pending.withColumn("pending", F.lit(True))
+        .unionByName(known.withColumn("pending", F.lit(False)), allowMissingColumns=True)
+        .repartition(*RUN)
+        .sortWithinPartitions(*RUN, *SERIES_ORDER)
+        .mapInArrow(lambda batches: _forecast_partition(batches, slopes), FORECAST_SCHEMA)
+    )
+
+
+def _forecast_chunks(pending: DataFrame, history: DataFrame, slopes: Sequence[float]) -> DataFrame:
+    """Forecast all chunks at once, each from the last forecasts of the one before it, until those stop changing.
+
+    After n passes the first n chunks are exact, so this always ends, and with the sequential result. Mostly it
+    takes two passes, because a forecast has forgotten its start long before its chunk ends.
+    """
+    later_chunks = pending.where(F.col(CHUNK) > 0).select(*RUN).distinct()
+    seams = history.limit(0)
+    while True:
+        forecasts = materialize(_forecast_runs(pending, history.unionByName(seams), slopes), "forecasts")
+        handed_on = forecasts.withColumns({TARGET: F.col(PREDICTION), CHUNK: F.col(CHUNK) + 1}).select(*SALE, CHUNK)
+        assumed = seams.select("id", F.col(TARGET).alias("assumed"))
+        seams = materialize(latest_rows(handed_on.join(later_chunks, RUN, "left_semi"), REACH, RUN), "seams")
+
+        now, before = F.col(TARGET), F.col("assumed")
+        is_settled = now.eqNullSafe(before) | (F.abs(now - before) <= SETTLED * (1 + F.least(now, before)))
+        if seams.join(assumed, "id", "left").where(~F.coalesce(is_settled, F.lit(False))).isEmpty():
+            return forecasts
+
+
+def recursive_forecast(inputs: Holdout, ridge: Ridge, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Forecast all validation rows without seeing their sales. ``step`` counts a series' rows from 1."""
     terms = {term.feature: term for term in ridge.terms if term.feature in SALES_FEATURES}
     slopes = [terms[name].slope if name in terms else 0.0 for name in SALES_FEATURES]
     fixed_part = ridge.linear_part(without=terms) - sum(term.slope * term.mean for term in terms.values())
-    return (
-        inputs.validation.select(*SALE, fixed_part.alias("fixed_part"))
-        .unionByName(latest_rows(inputs.train.select(*SALE), REACH), allowMissingColumns=True)
-        .withColumns({"pending": ~inputs.is_train, "step": F.lit(0)})
-        .repartition(*SERIES)
-        .sortWithinPartitions(*SERIES, *SERIES_ORDER)
-        .mapInArrow(lambda batches: _forecast_partition(batches, slopes), FORECAST_SCHEMA)
-    )
+
+    pending = inputs.validation.select(*SALE, fixed_part.alias("fixed_part"))
+    pending = with_running_total(pending, SERIES, SERIES_ORDER, F.lit(1), "step", chunk_rows)
+    pending = pending.withColumn("step", F.col("step").cast("int"))
+    history = latest_rows(inputs.train.select(*SALE), REACH).withColumn(CHUNK, F.lit(0))
+
+    chunked = split_long_keys(pending, SERIES, SERIES_ORDER, REACH, chunk_rows)
+    if chunked is None:
+        return _forecast_runs(pending.withColumn(CHUNK, F.lit(0)), history, slopes).drop(CHUNK)
+    pending = materialize(chunked.fillna(0, [CHUNK]), "pending")
+    return _forecast_chunks(pending, materialize(history, "history"), slopes).drop(CHUNK)

@@ -97,12 +97,12 @@ def add_history_features(
     return with_trailing_columns(sales, keys, order, lookback.reach, lookback.by_rows)
 
 
-def latest_rows(sales: DataFrame, count: int) -> DataFrame:
+def latest_rows(sales: DataFrame, count: int, keys: Sequence[str] = SERIES) -> DataFrame:
     """The last ``count`` sales of every series; several versions of one sale count once.
 
     Spark applies the limit within each partition first, so a long series is cut before it is shuffled.
     """
-    age = F.dense_rank().over(Window.partitionBy(*SERIES).orderBy(*map(F.desc, SERIES_ORDER)))
+    age = F.dense_rank().over(Window.partitionBy(*keys).orderBy(*map(F.desc, SERIES_ORDER)))
     return sales.withColumn("_age", age).where(F.col("_age") <= count).drop("_age")
 
 

@@ -26,11 +26,11 @@ def split_long_keys(
 ) -> DataFrame | None:
     """Add ``_chunk``, which numbers runs of about ``chunk_rows`` rows of a long key in ``order`` from 0.
 
-    It is null for the other keys, and the result is None if no key fills two chunks. Every chunk between a key's
-    first and last has at least ``min_rows`` rows. Chunks grow as far as needed to keep to about ``MAX_CUTS`` cuts,
-    which bounds both the sample that one task ranks and the table of cuts that is broadcast.
+    It is null for the other keys, and the result is None if no key fills two chunks. Every chunk but a key's last
+    has at least ``min_rows`` rows. Chunks grow as far as needed to keep to about ``MAX_CUTS`` cuts, which bounds
+    both the sample that one task ranks and the table of cuts that is broadcast.
     """
-    per_chunk = max(min_rows, MIN_SAMPLES_PER_CHUNK)
+    per_chunk = max(min_rows + 1, MIN_SAMPLES_PER_CHUNK)
     rate = min(1.0, per_chunk / chunk_rows)
     sizes = rows.select(*keys).sample(rate, SAMPLE_SEED).groupBy(*keys).count()
     sampled, longest = sizes.where(F.col("count") >= per_chunk).agg(F.sum("count"), F.max("count")).first()
