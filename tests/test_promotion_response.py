@@ -80,7 +80,7 @@ def test_fixed_effects_equal_a_regression_on_dummies(spark, awkward_chain, expec
 
 def test_fixed_effects_do_not_depend_on_how_a_family_is_split(spark, awkward_chain, expected_effects, monkeypatch):
     monkeypatch.setattr(fixed_effects, "FAN_IN", 2)
-    monkeypatch.setattr(fixed_effects, "SERIES_PER_PRODUCT", 2)
+    monkeypatch.setattr(fixed_effects, "SERIES_PER_MATRIX", 2)
     sales, products = preparation.cleaned_sales(spark, awkward_chain), read_raw(spark, awkward_chain, "products")
     split = fixed_effects.fixed_effects_elasticity(sales, products, block_rows=400)
     assert {row.family: row[1:] for row in split.collect()} == expected_effects

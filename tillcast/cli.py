@@ -1,4 +1,4 @@
-"""The command line: one subcommand per batch job."""
+"""The command line: one subcommand per batch job, and one for the ready-made analyses."""
 
 import argparse
 import logging
@@ -16,9 +16,12 @@ from tillcast.plans.exploration import run_exploration
 from tillcast.plans.forecasting import run_forecasting
 from tillcast.plans.full import run_all
 from tillcast.plans.ingest import read_enriched, run_ingest
+from tillcast.plans.outputs import output_path
 from tillcast.plans.promotions import run_elasticity, run_pricing
 from tillcast.plans.report import build_report
+from tillcast.queries.catalog import all_queries, describe_queries
 from tillcast.session import build_session
+from tillcast.sources.storage import write_table
 
 SHOWN_ROWS = 100
 
@@ -73,6 +76,12 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return build_report(spark, options.output_dir)
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run one of the ready-made analyses on a folder of raw Parquet tables."""
+    result = all_queries()[options.name](spark, options.data_dir)
+    return result if options.output_dir is None else write_table(result, output_path(options.output_dir, options.name))
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands. Each sets ``job`` to the function that runs it."""
     reads, writes, models, pricing = (argparse.ArgumentParser(add_help=False) for _ in range(4))
@@ -99,6 +108,14 @@ def build_parser() -> argparse.ArgumentParser:
     ]:
         commands.add_parser(name, parents=parents, help=job.__doc__, description=job.__doc__).set_defaults(job=job)
     commands.choices["run"].add_argument("--refresh", action="store_true", help="rebuild a stored enriched table")
+
+    query = commands.add_parser(
+        "query", help=_query.__doc__, epilog=describe_queries(), formatter_class=argparse.RawDescriptionHelpFormatter
+    )
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of the analyses listed below")
+    query.add_argument("data_dir", help="folder of the raw Parquet tables")
+    query.add_argument("--output-dir", help="store the whole result in this folder, under the name of the analysis")
+    query.set_defaults(job=_query)
     return parser
 
 

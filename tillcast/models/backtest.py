@@ -1,7 +1,7 @@
 """Validation on earlier windows. The number of passes over the rows does not grow with folds or penalties."""
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +23,28 @@ FOLDS = 4
 ALPHAS = (1, 10, 100, 1_000, 10_000, 100_000)
 
 
+def _with_fold(inputs: Holdout, folds: int, weeks: int) -> DataFrame:
+    """The rows with known sales and the ``fold`` that scores each. A row trains all folds with a lower number."""
+    windows_back = F.floor(F.datediff(date_literal(inputs.cutoff), "date") / (7 * weeks))
+    fold = F.when(inputs.is_train, F.least(windows_back + 2, F.lit(folds + 1))).otherwise(1)
+    return with_known_sales(inputs.rows).withColumn("fold", fold.cast("int"))
+
+
+def _training_moments(rows: DataFrame, features: Sequence[str]) -> dict[int, Moments]:
+    """For every fold with training rows, their moments: the sum of those of all older windows."""
+    windows = moments_of_few_groups(rows, [*features, TARGET], F.col("fold"))
+    return {
+        fold: reduce(Moments.__add__, (windows[older] for older in sorted(windows) if older > fold))
+        for fold in range(1, max(windows, default=0))
+    }
+
+
+def _of_own_fold(forecasts: Mapping[int, Column]) -> Column:
+    """The one of ``forecasts`` that belongs to a row's fold, or null."""
+    choices = (F.when(F.col("fold") == fold, forecast) for fold, forecast in forecasts.items())
+    return F.coalesce(*choices, F.lit(None).cast("double"))
+
+
 def walk_forward_backtest(
     inputs: Holdout, features: Sequence[str], folds: int = FOLDS, weeks: int = VALIDATION_WEEKS
 ) -> DataFrame:
@@ -31,36 +53,30 @@ def walk_forward_backtest(
     Fold 1 is the split of ``inputs``. Each further fold moves the cutoff back by ``weeks`` and scores the
     weeks after it. A fold without training or scored rows is left out.
     """
-    days, numbers, fold = 7 * weeks, range(1, folds + 1), F.col("fold")
-    # A row is scored in one fold and trains all folds with a lower number.
-    windows_back = F.floor(F.datediff(date_literal(inputs.cutoff), "date") / days)
-    scored_in = F.when(inputs.is_train, F.least(windows_back + 2, F.lit(folds + 1))).otherwise(1)
-    rows = with_known_sales(inputs.rows).withColumn("fold", scored_in.cast("int"))
-
-    windows = moments_of_few_groups(rows, [*features, TARGET], fold)
-    history = {
-        k: reduce(Moments.__add__, (windows[j] for j in sorted(windows) if j > k))
-        for k in numbers
-        if k < max(windows, default=0)
-    }
-    means = rows.groupBy(*SERIES).agg(*(F.avg(F.when(fold > k, F.col(TARGET))).alias(f"_mean_{k}") for k in numbers))
+    rows = _with_fold(inputs, folds, weeks)
+    training = _training_moments(rows, features)
+    series_means = rows.groupBy(*SERIES).agg(
+        *(F.avg(F.when(F.col("fold") > fold, F.col(TARGET))).alias(f"_mean_{fold}") for fold in range(1, folds + 1))
+    )
 
-    def per_fold(forecasts: dict[int, Column]) -> Column:
-        return F.coalesce(*(F.when(fold == k, value) for k, value in forecasts.items()), F.lit(None).cast("double"))
+    baselines, ridges, fits = {}, {}, []
+    for fold, moments in training.items():
+        ridge = Ridge.solve(moments, features)
+        # The intercept of ridge is the mean of all training rows, which is the baseline's fallback.
+        baselines[fold] = F.coalesce(f"_mean_{fold}", F.lit(ridge.intercept))
+        ridges[fold] = ridge.linear_part()
+        fits.append((fold, inputs.cutoff - datetime.timedelta(weeks=weeks * (fold - 1)), moments.n))
 
-    baseline = per_fold({k: F.coalesce(f"_mean_{k}", F.lit(float(past.mean[-1]))) for k, past in history.items()})
-    ridge = per_fold({k: Ridge.solve(past, features).linear_part() for k, past in history.items()})
-    scores = (
-        look_up(rows.where(fold <= folds), materialize(means, "fold-means"), SERIES)
-        .select("fold", TARGET, baseline.alias(BASELINE), ridge.alias(RIDGE))
+    return (
+        look_up(rows.where(F.col("fold") <= folds), materialize(series_means, "fold-means"), SERIES)
+        .select("fold", TARGET, _of_own_fold(baselines).alias(BASELINE), _of_own_fold(ridges).alias(RIDGE))
         .unpivot(["fold", TARGET], [BASELINE, RIDGE], "model", PREDICTION)
         .withColumn(PREDICTION, at_least_zero(F.col(PREDICTION)))
         .groupBy("fold", "model")
         .agg(F.count("*").alias("n_validation"), *reported_errors(PREDICTION))
+        .join(local_table(rows.sparkSession, fits, "fold int, cutoff date, n_train bigint"), "fold")
+        .select("fold", "model", "cutoff", "n_train", "n_validation", "mae", "rmse")
     )
-    fitted = [(k, inputs.cutoff - datetime.timedelta(days * (k - 1)), past.n) for k, past in history.items()]
-    fits = local_table(rows.sparkSession, fitted, "fold int, cutoff date, n_train bigint")
-    return scores.join(fits, "fold").select("fold", "model", "cutoff", "n_train", "n_validation", "mae", "rmse")
 
 
 def search_ridge_penalty(inputs: Holdout, features: Sequence[str], alphas: Sequence[float] = ALPHAS) -> DataFrame:

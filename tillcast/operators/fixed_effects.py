@@ -25,7 +25,7 @@ BLOCKS_PER_CORE = 4
 MIN_BLOCK_ROWS = 100_000
 MAX_BLOCK_ROWS = 2_000_000
 FAN_IN = 16
-SERIES_PER_PRODUCT = 2048
+SERIES_PER_MATRIX = 2048
 # With less variation than this left in the flag, the constants all but explain it and no effect is reported.
 MIN_FLAG_VARIATION = 0.01
 
@@ -55,19 +55,22 @@ class DateEquations:
     def of(cls, cells: pa.Table) -> "DateEquations":
         """Reduce series days, each with its row count ``n`` and its sums ``x``, ``y`` and ``xy``."""
         cells = cells.sort_by([(name, "ascending") for name in SERIES])
-        store, item, date, n, x, y, xy = (cells[name].to_numpy() for name in (*SERIES, "day", "n", "x", "y", "xy"))
-        series = np.cumsum(np.r_[False, (store[1:] != store[:-1]) | (item[1:] != item[:-1])])
-        days, day = np.unique(date, return_inverse=True)
+        store, item = (cells[name].to_numpy() for name in SERIES)
+        n, x, y, xy = (cells[name].to_numpy() for name in ("n", "x", "y", "xy"))
+        # Each cell's series and day, both numbered from 0.
+        series = np.cumsum(np.append(False, (store[1:] != store[:-1]) | (item[1:] != item[:-1])))
+        days, day = np.unique(cells["day"].to_numpy(), return_inverse=True)
 
         size = np.bincount(series, n)
         mean_x, mean_y = ((np.bincount(series, total) / size)[series] for total in (x, y))
         within = np.array([np.sum(x - x * mean_x), np.sum(xy - x * mean_y)])
         by_day = np.column_stack([np.bincount(day, x - n * mean_x), np.bincount(day, y - n * mean_y)])
 
+        # A series links two of its days by the product of its rows on them, divided by its size.
         links = np.zeros((len(days), len(days)))
-        for first in range(0, len(size), SERIES_PER_PRODUCT):
-            part = slice(*np.searchsorted(series, [first, first + SERIES_PER_PRODUCT]))
-            presence = np.zeros((min(SERIES_PER_PRODUCT, len(size) - first), len(days)))
+        for first in range(0, len(size), SERIES_PER_MATRIX):
+            part = slice(*np.searchsorted(series, [first, first + SERIES_PER_MATRIX]))
+            presence = np.zeros((min(SERIES_PER_MATRIX, len(size) - first), len(days)))
             presence[series[part] - first, day[part]] = n[part] / np.sqrt(size[series[part]])
             links += presence.T @ presence
         return cls(int(n.sum()), len(size), within, days, by_day, links)

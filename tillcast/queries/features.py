@@ -71,7 +71,7 @@ def encoded_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dictionaries behind those codes, with the number of sales that carry each label."""
+    """The dictionaries behind the category codes, with the number of sales that carry each label."""
     return encoding.category_codes(sales_by_segment(spark, data_dir))
 
 

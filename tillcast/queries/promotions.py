@@ -121,7 +121,7 @@ def best_discount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_discount_custom_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same from every whole percent up to 40 and a weaker promotion, where the minimum lift matters."""
+    """The deepest whole-percent discount up to 40 under a weaker promotion, where the minimum lift matters."""
     return pricing.best_discount(segment_elasticity(spark, data_dir), FINE_GRID_POLICY)
 
 
@@ -137,7 +137,7 @@ def pricing_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recommendations, stored in that order and summarised in the log."""
+    """The recommendations, stored by descending revenue change and summarised in the log."""
     return run_pricing(segment_elasticity(spark, data_dir), scratch_path(spark, "pricing"))
 
 

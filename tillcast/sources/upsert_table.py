@@ -46,9 +46,16 @@ class UpsertTable:
     fan_in: int = 16
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Apply ``rows``, at most one per key, as batch number ``batch``, by default the next one."""
+        """Apply ``rows``, at most one per key, as batch number ``batch``, by default the next one.
+
+        Only the newest batch can be repeated. An older number, as from a stream that has lost its checkpoint,
+        raises ValueError.
+        """
+        newest = self._newest_batch()
         if batch is None:
-            batch = max((span.last for span in self._live()), default=-1) + 1
+            batch = newest + 1
+        elif batch < newest:
+            raise ValueError(f"Batch {batch} is older than batch {newest}, which {self.path} already holds.")
         own = _Span(batch, batch)
         self._write(rows, own)
 
@@ -103,10 +110,13 @@ class UpsertTable:
 
     def superseded(self) -> list[str]:
         """Folders that neither a new reader nor a repeat of the last batch needs. They are never removed here."""
-        newest = max((span.last for span in self._live()), default=0)
+        newest = self._newest_batch()
         needed = self._live(before=newest)
         return sorted(self._folder(span) for span in self._spans() if span.last < newest and span not in needed)
 
+    def _newest_batch(self) -> int:
+        return max((span.last for span in self._live()), default=-1)
+
     def _folder(self, span: _Span) -> str:
         return join_path(self.path, f"batches-{span.first:08d}-{span.last:08d}")
 
