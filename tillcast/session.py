@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit these jobs. The library also works with any other."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -29,11 +31,22 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting another value within the block."""
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, earlier)
+
+
 def run_concurrently(spark: SparkSession, action: Callable, items: Sequence) -> list:
     """``action(item)`` for each of a few items, with their Spark jobs running side by side.
 
     Every call inherits its own copy of the caller's job group and tags, so cancelling those cancels it too.
     """
     with ThreadPoolExecutor(max(1, len(items))) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [call.result() for call in pending]

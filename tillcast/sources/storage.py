@@ -1,9 +1,9 @@
 """Stored Parquet tables and scratch space, on any file system that Spark can reach."""
 
-import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
 
+_scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
+
 
 def join_path(folder: str, *names: str) -> str:
     """Join path parts without disturbing a URI scheme."""
@@ -43,11 +45,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
-def write_table(table: DataFrame, path: str) -> DataFrame:
+def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``table`` as Parquet in place of an earlier one, and return it as read from there."""
     writer = table.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    writer.option("partitionOverwriteMode", "static").parquet(path, partitionBy=list(partition_by) or None)
+    stored = table.sparkSession.read.schema(table.schema).parquet(path)
+    return stored.select(*table.columns) if partition_by else stored
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
@@ -60,28 +63,51 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillcast-"))
-    return context.getCheckpointDir()
+    return spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, uniquely named folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """A new, uniquely named folder under ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing ``scratch_scope`` ends, or else the application. Only a session that runs in a
+    single process may leave the setting out; Hadoop's own working folder is then used.
+    """
     path = join_path(_shared_folder(spark), f"tillcast-{label}-{uuid.uuid4().hex}")
     filesystem, location = _locate(spark, path)
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
+    if (folders := _scope_folders.get()) is not None:
+        folders.append(path)
     return path
 
 
-def materialize(table: DataFrame, label: str) -> DataFrame:
+def materialize(table: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``table`` once into shared scratch space, for a result that is read several times.
 
     The copy outlives any executor, later readers prune its columns and rows, and Spark chooses between
     broadcasting and shuffling it by its size on disk instead of an estimate.
     """
-    return write_table(table, join_path(scratch_path(table.sparkSession, label), "rows"))
+    return write_table(table, join_path(scratch_path(table.sparkSession, label), "rows"), partition_by)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Release the scratch folders that are made within the block when it ends.
+
+    Yields a form of ``materialize`` for the block's result, which belongs to the enclosing scope and so survives.
+    """
+    outside, folders = copy_context(), []
+    token = _scope_folders.set(folders)
+    try:
+        yield lambda table, label: outside.run(materialize, table, label)
+    finally:
+        _scope_folders.reset(token)
+        for path in folders:
+            filesystem, location = _locate(spark, path)
+            filesystem.delete(location, True)
+            filesystem.cancelDeleteOnExit(location)
 
 
 @contextmanager
