@@ -10,9 +10,17 @@ from tests.support import day
 from tillcast.session import build_session
 
 
+def generated_tables(scale: str) -> str:
+    """The folder of the generated tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
@@ -44,13 +52,13 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def small_chain():
     """Ten thousand generated sales."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return generated_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_chain():
     """A hundred thousand generated sales, enough to measure the accuracy of a model."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return generated_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

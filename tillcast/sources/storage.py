@@ -3,7 +3,6 @@
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +11,8 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
-
-_scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
+# A job property, so that concurrent jobs each have their own scope and threads inherit their caller's.
+SCOPE_PROPERTY = "tillcast.scratch.scope"
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -68,19 +67,22 @@ def _shared_folder(spark: SparkSession) -> str:
     return spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
 
 
+def _new_folder(spark: SparkSession, scope: str | None, label: str) -> str:
+    path = join_path(scope or _shared_folder(spark), f"tillcast-{label}-{uuid.uuid4().hex}")
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+    if scope is None:
+        filesystem.deleteOnExit(location)
+    return path
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, uniquely named folder under ``spark.checkpoint.dir``.
 
     It lasts until the enclosing ``scratch_scope`` ends, or else the application. Only a session that runs in a
     single process may leave the setting out; Hadoop's own working folder is then used.
     """
-    path = join_path(_shared_folder(spark), f"tillcast-{label}-{uuid.uuid4().hex}")
-    filesystem, location = _locate(spark, path)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    if (folders := _scope_folders.get()) is not None:
-        folders.append(path)
-    return path
+    return _new_folder(spark, spark.sparkContext.getLocalProperty(SCOPE_PROPERTY), label)
 
 
 def materialize(table: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -98,16 +100,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], Da
 
     Yields a form of ``materialize`` for the block's result, which belongs to the enclosing scope and so survives.
     """
-    outside, folders = copy_context(), []
-    token = _scope_folders.set(folders)
+    context = spark.sparkContext
+    outside = context.getLocalProperty(SCOPE_PROPERTY)
+    own_folder = _new_folder(spark, outside, "scope")
+    context.setLocalProperty(SCOPE_PROPERTY, own_folder)
     try:
-        yield lambda table, label: outside.run(materialize, table, label)
+        yield lambda table, label: write_table(table, join_path(_new_folder(spark, outside, label), "rows"))
     finally:
-        _scope_folders.reset(token)
-        for path in folders:
-            filesystem, location = _locate(spark, path)
-            filesystem.delete(location, True)
-            filesystem.cancelDeleteOnExit(location)
+        context.setLocalProperty(SCOPE_PROPERTY, outside)
+        filesystem, location = _locate(spark, own_folder)
+        filesystem.delete(location, True)
+        filesystem.cancelDeleteOnExit(location)
 
 
 @contextmanager
