@@ -49,9 +49,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def list_array(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """One Arrow list per segment."""
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def matrix_array(matrix: np.ndarray) -> pa.ListArray:
+    """One Arrow list per row."""
+    return list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
 def flat_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

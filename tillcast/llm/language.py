@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import flat_lists, streamed_sums
+from tillcast.llm.arrays import flat_lists, matrix_array, streamed_sums
 from tillcast.llm.frames import CELLS, as_cells, filter_texts, slices, sum_cells, text_of, uniform, with_computed
 from tillcast.llm.words import join_texts
 
@@ -168,7 +168,7 @@ def _fit_decoder(sample: DataFrame, limit: int, code: np.ndarray, weights: np.nd
     """Each bit's share of a language's correct bits, and the factor that best turns losses into probabilities."""
 
     def margins_of(texts: pa.Array) -> list[pa.Array]:
-        return [pa.array(list(_Grams(texts).margins(weights)))]
+        return [matrix_array(_Grams(texts).margins(weights))]
 
     measured = with_computed(sample, F.col("text"), margins_of, "margins array<double>", drop=["text"])
     measured = measured.distinct().orderBy(F.xxhash64("margins")).limit(limit).toArrow()

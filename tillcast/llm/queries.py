@@ -17,13 +17,19 @@ from tillcast.llm.bpe import ByteBpe
 from tillcast.llm.chunks import tokenizer_path
 from tillcast.llm.decontamination import find_overlaps, flag_contaminated
 from tillcast.llm.frames import with_computed
+from tillcast.llm.jaccard import jaccard_classes
 from tillcast.llm.language import LanguageIdentifier
+from tillcast.llm.masked_lm import MaskedLanguageModel
+from tillcast.llm.neighbours import NeighbourIndex
+from tillcast.llm.quality import QualityClassifier
 from tillcast.llm.token_store import TokenStore
+from tillcast.llm.toxicity import ToxicityClassifier
 from tillcast.llm.urls import ALLOW, BLOCK, SiteRule, apply_site_rules, judge_urls, mine_rules
-from tillcast.sources.storage import join_path, scratch_path
+from tillcast.sources.storage import join_path, scratch_path, scratch_scope
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+NEIGHBOURS, QUERY_EVERY = 20, 20
 SITE_RULES = (
     SiteRule(ALLOW, "org"),
     SiteRule(BLOCK, "example.org", "/es/"),
@@ -62,6 +68,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at a similarity of 0.8 on five-word shingles, and its links."""
+    return jaccard_classes(_texts(spark, data_dir))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A third of the documents are held out of training, to measure it."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(3, 1)
@@ -88,8 +99,37 @@ def stored_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return with_computed(store.read(), F.col("ids"), _checksums, "ids_crc32 long", drop=["ids"])
 
 
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a masked language model of the whole corpus predicts each document's words."""
+    docs = _texts(spark, data_dir)
+    return MaskedLanguageModel.fit(docs).score(docs).drop("text")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a passage of a benchmark item, and its longest such overlap."""
     docs = _texts(spark, data_dir)
     overlaps = find_overlaps(docs, read_corpus_table(spark, data_dir, "benchmark"))
     return flag_contaminated(docs.select("doc_id"), overlaps)
+
+
+def _classified(spark: SparkSession, data_dir: str, classifier: type, held_out: Column) -> DataFrame:
+    docs, labels = _texts(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    return classifier.fit(docs, labels.where(~held_out)).score(docs).select("doc_id", held_out, "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic. A fifth of the labels are held out of training, to measure it."""
+    return _classified(spark, data_dir, ToxicityClassifier, _in_fold(5, 0))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product that the index finds."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    with scratch_scope(spark) as keep:
+        index = NeighbourIndex.build(vectors, NEIGHBOURS)
+        return keep(index.search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0)), "nearest")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of good quality. A third of the labels are held out of training, to measure it."""
+    return _classified(spark, data_dir, QualityClassifier, _in_fold(3, 1))
