@@ -159,7 +159,7 @@ class ByteBpe:
 
     def encode(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """``docs`` with ``ids`` in place of the text. A null or empty text has no ids."""
-        return with_token_ids(docs, self._encode_chunks, text)
+        return with_token_ids(docs, self.encode_chunks, text)
 
     def decode(self, encoded: DataFrame, ids: str = "ids") -> DataFrame:
         """``encoded`` with the ``decoded`` text. Null lists and null or unknown ids spell nothing."""
@@ -168,7 +168,7 @@ class ByteBpe:
 
     def round_trip(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """``decode(encode(docs))`` in one pass through Python."""
-        to_ids = remembering(docs.sparkSession, self._encode_chunks)
+        to_ids = remembering(docs.sparkSession, self.encode_chunks)
 
         def both(texts: pa.Array) -> list[pa.Array]:
             ids = to_ids(texts)
@@ -176,7 +176,8 @@ class ByteBpe:
 
         return with_computed(docs, text_of(text), both, "ids array<int>, decoded string", drop=[text])
 
-    def _encode_chunks(self, chunks: list[bytes]) -> Iterator[bytes]:
+    def encode_chunks(self, chunks: list[bytes]) -> Iterator[bytes]:
+        """The packed 32-bit ids of each piece of UTF-8 text, split into words as the tokenizer file prescribes."""
         path_of, splitter = self.automaton.path_of, ByteLevel(add_prefix_space=False)
         alternatives = "|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))
         around_special = re.compile(f"({alternatives or '(?!)'})")

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import bounds_of, flat_lists, list_array, mix, segment_sums
@@ -54,6 +54,11 @@ def _shingles(texts: pa.Array, settings: JoinSettings) -> tuple[np.ndarray, np.n
     return shingle_sets(Words.of(pc.ascii_lower(texts)), settings.shingle_words)
 
 
+def _preference(text: str) -> Column:
+    """Of several texts under one id, the greatest by this counts."""
+    return F.struct(F.octet_length(text), F.xxhash64(text))
+
+
 def _loners(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     """``id`` and ``size`` of documents that provably have no partner.
 
@@ -86,10 +91,12 @@ def _distinct_sets(texts: DataFrame, settings: JoinSettings) -> tuple[DataFrame,
 
     schema = "size long, set_high long, set_low long, shingles array<long>"
     with scratch_scope(texts.sparkSession) as keep:
+        texts = texts.withColumn("preference", _preference("text"))
         shingled = materialize(with_computed(texts, text_of("text"), describe, schema, drop=["text"]), "shingled")
-        members = keep(shingled.groupBy("id").agg(F.max(F.struct(*SET_KEY)).alias("set")).select("id", "set.*"), "ids")
+        chosen = shingled.groupBy("id").agg(F.max_by(F.struct(*SET_KEY), "preference").alias("set"))
+        members = keep(chosen.select("id", "set.*"), "members")
         sets = members.groupBy(*SET_KEY).agg(F.min("id").alias("set_id"), F.count("*").alias("copies"))
-        contents = shingled.where(F.col("size") > 0).drop("id").dropDuplicates(SET_KEY)
+        contents = shingled.where(F.col("size") > 0).drop("id", "preference").dropDuplicates(SET_KEY)
         return members, keep(contents.join(sets, SET_KEY), "sets")
 
 
@@ -170,7 +177,7 @@ def jaccard_classes(
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. A text with fewer words than a shingle
     is one shingle, and a null or wordless text has none and links with nothing. Rows without an id are left out. Rows
-    that share an id are one document, whose set is the largest of theirs.
+    that share an id are one document, with the longest of their texts.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).dropna(subset="id")
@@ -196,7 +203,7 @@ def drop_near_duplicates(
     Of several rows with that id, the one with the longest text stays.
     """
     classes, rank = jaccard_classes(docs, settings, key, text), unused_name(docs, "_rank")
-    order = Window.partitionBy(key).orderBy(F.octet_length(text).desc(), F.xxhash64(text))
+    order = Window.partitionBy(key).orderBy(_preference(text).desc())
     once = docs.dropna(subset=key).withColumn(rank, F.row_number().over(order)).where(F.col(rank) == 1).drop(rank)
     kept = once.join(classes.where(F.col(key) != F.col("component_id")), key, "left_anti")
     return docs.where(F.col(key).isNull()).unionByName(kept)

@@ -100,8 +100,8 @@ def _probes(queries: DataFrame, tables: StableHash) -> DataFrame:
                 visits = part.take(bounds[:-1] // per_query).append_column("cell", pa.array(cells[bounds[:-1]]))
                 yield visits.append_column("buckets", list_array(buckets, bounds))
 
-    queries = queries.select("id", "vector")
-    return queries.mapInArrow(probe, StructType([*queries.schema, *StructType.fromDDL("cell long, buckets array<long>")]))
+    queries, added = queries.select("id", "vector"), StructType.fromDDL("cell long, buckets array<long>")
+    return queries.mapInArrow(probe, StructType([*queries.schema, *added]))
 
 
 def _search(placed: DataFrame, probes: DataFrame, k: int, settings: SearchSettings) -> DataFrame:

@@ -38,14 +38,14 @@ class QualitySettings:
     seed: int = 0
 
 
-def _index_slots(n_tokens: int, settings: QualitySettings) -> np.ndarray:
+def index_slots(n_tokens: int, settings: QualitySettings) -> np.ndarray:
     """The non-zero places of each index vector. Slot ``d`` is +1 in dimension ``d``, and ``dimensions + d`` is -1."""
     return np.random.default_rng(settings.seed).integers(2 * settings.dimensions, size=(n_tokens, settings.nonzeros))
 
 
 def context_sums(docs: DataFrame, vocabulary: Vocabulary, settings: QualitySettings, text: str = "text") -> np.ndarray:
     """For each token, the summed index vectors of the tokens within ``reach`` of it in any row."""
-    slots, width = _index_slots(len(vocabulary), settings), 2 * settings.dimensions
+    slots, width = index_slots(len(vocabulary), settings), 2 * settings.dimensions
 
     def add_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(vocabulary) * width, np.int64)

@@ -5,7 +5,7 @@
 """
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,7 +52,7 @@ class Layout:
         }
 
 
-def _text_encoder(spark: SparkSession, tokenizer_file: str):
+def text_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[pa.Array], pa.ListArray]:
     """A function from texts to lists of ids: word by word with a memo if the tokenizer allows it, else text by text."""
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
@@ -106,7 +106,7 @@ class TokenStore:
         A null or empty text is stored as the end id alone. Rows without an id come first, and rows that share an id
         are all stored, ordered by a hash of the text. Texts are sorted before they are encoded, so ids never shuffle.
         """
-        to_ids = _text_encoder(self.spark, tokenizer_file)
+        to_ids = text_encoder(self.spark, tokenizer_file)
 
         def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             offset = 0

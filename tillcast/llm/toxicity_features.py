@@ -18,7 +18,8 @@ COMMON_INSULTS = (
 ).split()
 # Second-person pronouns of English, German, French and Spanish.
 SECOND_PERSON = (
-    "you your yours yourself yourselves u ur du dich dir dein deine euch tu toi ton vous votre tú usted ustedes vosotros"
+    "you your yours yourself yourselves u ur du dich dir dein deine euch tu toi ton vous votre "
+    "tú usted ustedes vosotros"
 ).split()
 # Digits and signs that stand in for letters, and those letters.
 LOOK_ALIKES, LOOKS_LIKE = b"013457@$!*", b"oieastasiu"

@@ -93,7 +93,8 @@ def apply_site_rules(pages: DataFrame, rules: Sequence[SiteRule], url: str = "ur
 def _baskets(examples: DataFrame, n_urls: int, n_blocked: int, min_count: int, width: int) -> DataFrame:
     """For each labelled URL, its verdict and its most telling frequent tokens as ``items``."""
     tokens = examples.select("example", "verdict", F.explode("tokens").alias("token"))
-    counts = tokens.groupBy("token").agg(F.count("*").alias("n"), F.count_if(F.col("verdict") == BLOCK).alias("blocked"))
+    blocked = F.count_if(F.col("verdict") == BLOCK).alias("blocked")
+    counts = tokens.groupBy("token").agg(F.count("*").alias("n"), blocked)
     surprise = F.abs(F.col("blocked") - F.col("n") * (n_blocked / n_urls)) / F.sqrt("n")
     frequent = materialize(counts.where(F.col("n") >= min_count).select("token", surprise.alias("surprise")), "tokens")
     rank = F.row_number().over(Window.partitionBy("example", "verdict").orderBy(F.desc("surprise"), "token"))
