@@ -1,6 +1,9 @@
 """The tree ensembles, tested by their shape and by their accuracy on held-out sales."""
 
+from dataclasses import replace
+
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -8,7 +11,7 @@ from tests.support import assert_same_rows
 from tillcast.columns import CALENDAR_FEATURES, FEATURES, SALES_FEATURES, TARGET
 from tillcast.models.comparison import Experiment
 from tillcast.models.evaluation import importance_table, top_features
-from tillcast.models.trees import BoostedTrees, ForestSettings, RandomForest
+from tillcast.models.trees import BoostedTrees, BoostingSettings, ForestSettings, RandomForest
 from tillcast.queries import forecasting
 from tillcast.queries.features import stored_model_inputs
 
@@ -94,6 +97,18 @@ def test_forest_does_not_depend_on_how_its_input_is_partitioned(awkward_inputs):
     assert_same_rows(first.predict(awkward_inputs.validation), second.predict(awkward_inputs.validation))
 
 
+@pytest.mark.parametrize(("model", "settings"), [(RandomForest, SMALL_FOREST), (BoostedTrees, BoostingSettings(2, 3))])
+def test_trees_do_not_depend_on_the_number_of_cores(awkward_inputs, monkeypatch, configure, model, settings):
+    def fitted_on(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        configure("spark.sql.shuffle.partitions", cores)
+        return model.fit(awkward_inputs.train.repartition(cores), FEATURES, replace(settings, partition_rows=1_000))
+
+    first, second = fitted_on(2), fitted_on(5)
+    assert first.importances() == pytest.approx(second.importances(), abs=1e-12)
+    assert_same_rows(first.predict(awkward_inputs.validation), second.predict(awkward_inputs.validation))
+
+
 def test_a_forest_capped_below_two_leaves_cannot_split(awkward_inputs):
     capped = RandomForest.fit(awkward_inputs.train, FEATURES, ForestSettings(trees=2, max_rows=15))
     assert set(capped.importances().values()) == {0}

@@ -2,9 +2,10 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -44,6 +45,34 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Store a short text as a new file, which appears whole or not at all."""
+    filesystem, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}")
+    with closing(filesystem.create(draft)) as stream:
+        stream.write(text.encode())
+    if not filesystem.rename(draft, location):
+        raise OSError(f"{path} could not be written.")
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a short file, or None if there is none."""
+    filesystem, location = _locate(spark, path)
+    if not filesystem.exists(location):
+        return None
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def remover_of(spark: SparkSession, new_folder: str) -> Callable[[], None] | None:
+    """Make a folder and return the function that removes it again; None if it was already there."""
+    filesystem, location = _locate(spark, new_folder)
+    if filesystem.exists(location):
+        return None
+    filesystem.mkdirs(location)
+    return lambda: filesystem.delete(location, True)
+
+
 def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``table`` as Parquet in place of an earlier one, and return it as read from there."""
     writer = table.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -114,10 +143,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], Da
 
 
 @contextmanager
-def cached(table: DataFrame) -> Iterator[DataFrame]:
+def cached(table: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Keep ``table`` on the executors within the block. Its lineage stays, so lost partitions are rebuilt."""
     try:
-        yield table.persist()
+        yield table.persist(level)
     finally:
         table.unpersist()
 
