@@ -34,6 +34,18 @@ def test_the_number_of_cuts_is_bounded(spark, monkeypatch):
     assert 3 <= len(chunk_sizes(chunked, 0)) <= 8
 
 
+def test_a_row_meets_only_a_few_cuts_however_many_its_key_has(spark, monkeypatch):
+    sales, nodes, broadcast = lopsided_sales(spark, 9_000), [], F.broadcast
+    monkeypatch.setattr(ordered, "NODE_BITS", 7)
+    in_one_step = ordered.split_long_keys(sales, SERIES, SERIES_ORDER, chunk_rows=1)
+    monkeypatch.setattr(ordered, "NODE_BITS", 2)
+    monkeypatch.setattr(F, "broadcast", lambda table: nodes.append(table) or broadcast(table))
+    chunked = ordered.split_long_keys(sales, SERIES, SERIES_ORDER, chunk_rows=1)
+    assert chunk_sizes(chunked, 1) == [31, *[32] * 92, 25]
+    assert [level.agg(F.max(F.size("_cuts"))).first()[0] for level in nodes] == [1, 3, 3, 3]
+    assert_same_rows(chunked, in_one_step)
+
+
 @pytest.mark.parametrize(
     ("lookback", "chunk_rows"), [(STANDARD_LOOKBACK, 1), (STANDARD_LOOKBACK, 300), (Lookback(lags=(1, 91)), 100)]
 )

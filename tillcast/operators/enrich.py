@@ -92,13 +92,13 @@ def oil_by_sales_date(sales: DataFrame, oil: DataFrame) -> DataFrame:
     return carry_over_gaps(look_up(sales.select("date").distinct(), F.broadcast(quotes), ["date"]), "oil_price")
 
 
-def join_oil(sales: DataFrame, oil: DataFrame) -> DataFrame:
+def join_oil(sales: DataFrame, oil: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Add the oil price. Gaps are filled over the distinct dates, never over the sales themselves.
 
     A quote on a day without sales is not seen; ``join_oil_as_of`` is the variant that does not depend on which
-    days have sales.
+    days have sales. ``dates`` saves a scan if the sales' dates are already known.
     """
-    return look_up(sales, F.broadcast(oil_by_sales_date(sales, oil)), ["date"])
+    return look_up(sales, F.broadcast(oil_by_sales_date(sales if dates is None else dates, oil)), ["date"])
 
 
 def join_oil_as_of(sales: DataFrame, oil: DataFrame) -> DataFrame:

@@ -6,12 +6,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.columns import CATEGORIES, FEATURES, HISTORY_FEATURES, SALE, TARGET
+from tillcast.columns import CATEGORIES, FEATURES, HISTORY_FEATURES, SALE, SERIES, SERIES_ORDER, TARGET
 from tillcast.functions.dates import calendar_parts
 from tillcast.operators.encoding import UNKNOWN_CODE, CategoryEncoder, encode_categories, text_categories
-from tillcast.operators.enrich import enrich_sales
+from tillcast.operators.enrich import enrich_sales, join_oil
 from tillcast.operators.history import add_history_features
+from tillcast.operators.ordered import CHUNK_ROWS, MIN_SAMPLES_PER_CHUNK
+from tillcast.operators.row_ids import with_row_ids
 from tillcast.sources.inputs import SideTables
+from tillcast.sources.storage import materialize
+
+ROWS_PER_SAMPLE = CHUNK_ROWS // MIN_SAMPLES_PER_CHUNK
 
 
 def add_calendar_features(rows: DataFrame) -> DataFrame:
@@ -25,9 +30,26 @@ def _with_calendar(rows: DataFrame) -> DataFrame:
     return features.select(*(name for name in features.columns if name not in HISTORY_FEATURES), *HISTORY_FEATURES)
 
 
+def _series_order(sales: DataFrame) -> list[str]:
+    return SERIES_ORDER if "id" in sales.columns else ["date", TARGET, "onpromotion", "id"]
+
+
 def build_features(enriched: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
-    """Add calendar, lag and rolling features to enriched sales and encode their ``categories``."""
-    return _with_calendar(add_history_features(encode_categories(enriched, categories)))
+    """Add calendar, lag and rolling features to enriched sales and encode their ``categories``.
+
+    A table without ``id`` is given one, and the repeats of a day are then ordered by their sales and promotion.
+    """
+    rows = with_row_ids(encode_categories(enriched, categories))
+    return _with_calendar(add_history_features(rows, order=_series_order(enriched)))
+
+
+def _outline(sales: DataFrame) -> DataFrame:
+    """From one scan: a row per date, per store and per item, and the rough ``n_rows`` of the longer series."""
+    is_sampled = F.pmod(F.xxhash64("id"), F.lit(ROWS_PER_SAMPLE)) == 0
+    marked = sales.withColumn("sampled_store", F.when(is_sampled, F.col("store_nbr")))
+    sets = [["date"], ["store_nbr"], ["item_nbr", "sampled_store"]]
+    n_rows = (F.count("*") * ROWS_PER_SAMPLE).alias("n_rows")
+    return materialize(marked.groupingSets(sets, "date", *SERIES, "sampled_store").agg(n_rows), "outline")
 
 
 def build_features_from_sales(
@@ -36,16 +58,21 @@ def build_features_from_sales(
     """The table of ``build_features`` for cleaned sales that are not enriched yet.
 
     The windows run before the joins, so the shuffle moves the six sales columns instead of eighteen, and labels
-    are encoded once per store and product instead of once per sale.
+    are encoded once per store and product instead of once per sale. The sales are read twice in all.
     """
+    order, sales = _series_order(sales), with_row_ids(sales)
+    outline = _outline(sales)
 
     def encoded(side: DataFrame, key: str) -> DataFrame:
-        with_sales = sales.select(key).distinct().join(side, key)
-        return CategoryEncoder.fit(with_sales, categories).encode(side)
+        return CategoryEncoder.fit(side.join(outline, key, "left_semi"), categories).encode(side)
 
-    coded = replace(sides, stores=encoded(sides.stores, "store_nbr"), products=encoded(sides.products, "item_nbr"))
+    stores, products = encoded(sides.stores, "store_nbr"), encoded(sides.products, "item_nbr")
+    rows = add_history_features(sales, order=order, sizes=outline.dropna(subset="sampled_store"))
+    rows = enrich_sales(rows, replace(sides, stores=stores, products=products, oil=None))
+    if sides.oil is not None:
+        rows = join_oil(rows, sides.oil, dates=outline.dropna(subset="date"))
     codes = text_categories(sides.stores, categories) + text_categories(sides.products, categories)
-    return _with_calendar(enrich_sales(add_history_features(sales), coded).fillna(UNKNOWN_CODE, codes))
+    return _with_calendar(rows.fillna(UNKNOWN_CODE, codes))
 
 
 def active_features(features: DataFrame, wanted: Sequence[str] = FEATURES) -> list[str]:
@@ -57,11 +84,12 @@ def active_features(features: DataFrame, wanted: Sequence[str] = FEATURES) -> li
 def model_inputs(features: DataFrame, wanted: Sequence[str] = FEATURES) -> DataFrame:
     """The sale's own columns and its active features, with 0 for null and codes for any text left."""
     names = active_features(features, wanted)
-    kept = features.select(*SALE, *(name for name in names if name not in SALE))
+    kept = features.select(*active_features(features, SALE), *(name for name in names if name not in SALE))
     return encode_categories(kept, names).fillna(0, names)
 
 
 def complete_cases(features: DataFrame) -> DataFrame:
-    """``id``, the active features and the target as doubles, for the rows in which none is null."""
+    """Any ``id``, the active features and the target as doubles, for the rows in which none is null."""
     names = [*active_features(features), TARGET]
-    return features.select("id", *(F.col(name).cast("double") for name in names)).dropna(subset=names)
+    numbers = (F.col(name).cast("double") for name in names)
+    return features.select(*active_features(features, ["id"]), *numbers).dropna(subset=names)

@@ -89,12 +89,14 @@ def add_history_features(
     lookback: Lookback = STANDARD_LOOKBACK,
     keys: Sequence[str] = SERIES,
     order: Sequence[str] = SERIES_ORDER,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Add lags and rolling statistics counted in rows: gaps are not filled and repeated dates stay apart.
 
-    All features share one shuffle and one sort. ``order`` must be unique within a series.
+    All features share one shuffle and one sort. ``order`` must be unique within a series. ``sizes`` are the
+    series' rough lengths, as ``n_rows``, if those are known.
     """
-    return with_trailing_columns(sales, keys, order, lookback.reach, lookback.by_rows)
+    return with_trailing_columns(sales, keys, order, lookback.reach, lookback.by_rows, sizes=sizes)
 
 
 def latest_rows(sales: DataFrame, count: int, keys: Sequence[str] = SERIES) -> DataFrame:

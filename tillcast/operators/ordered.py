@@ -17,48 +17,66 @@ CHUNK_ROWS = 25_000
 MAX_CUTS = 100_000
 MIN_SAMPLES_PER_CHUNK = 32
 SAMPLE_SEED = 17
+# A key's cuts form a search tree whose nodes have up to 2 ** NODE_BITS children.
+NODE_BITS = 6
 
 CHUNK = "_chunk"
 
 
 def split_long_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int = 0, chunk_rows: int = CHUNK_ROWS
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    min_rows: int = 0,
+    chunk_rows: int = CHUNK_ROWS,
+    sizes: DataFrame | None = None,
 ) -> DataFrame | None:
     """Add ``_chunk``, which numbers runs of about ``chunk_rows`` rows of a long key in ``order`` from 0.
 
     It is null for the other keys, and the result is None if no key fills two chunks. Every chunk but a key's last
     has at least ``min_rows`` rows. Chunks grow as far as needed to keep to about ``MAX_CUTS`` cuts, which bounds
-    both the sample that one task ranks and the table of cuts that is broadcast.
+    both the sample that one task ranks and the table of cuts that is broadcast. ``sizes`` saves a scan if the
+    keys' rough numbers of rows are already known, as ``n_rows``.
     """
     per_chunk = max(min_rows + 1, MIN_SAMPLES_PER_CHUNK)
     rate = min(1.0, per_chunk / chunk_rows)
-    sizes = rows.select(*keys).sample(rate, SAMPLE_SEED).groupBy(*keys).count()
-    sampled, longest = sizes.where(F.col("count") >= per_chunk).agg(F.sum("count"), F.max("count")).first()
+    if sizes is None:
+        sizes = rows.select(*keys).sample(rate, SAMPLE_SEED).groupBy(*keys).agg((F.count("*") / rate).alias("n_rows"))
+    drawn = F.round(F.col("n_rows") * rate)
+    sampled, longest = sizes.where(drawn >= per_chunk).agg(F.sum(drawn), F.max(drawn)).first()
     if not sampled or longest < 2 * per_chunk:
         return None
 
-    n_cuts = min(sampled // per_chunk, MAX_CUTS)
     marks = rows.select(*keys, *order).sample(rate * min(1.0, MAX_CUTS * per_chunk / sampled), SAMPLE_SEED)
     cuts = (
         marks.distinct()
         .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(F.col("_rank") % per_chunk == 0)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+        .select(*keys, (F.col("_rank") / per_chunk).cast("int").alias("_number"), F.struct(*order).alias("_cut"))
     )
-    located = rows.join(F.broadcast(materialize(cuts, "cuts")), list(keys), "left")
-    passed = _count_up_to(F.col("_cuts"), F.struct(*order), n_cuts)
-    return located.select(*rows.columns, F.when(F.col("_cuts").isNotNull(), passed).alias(CHUNK))
-
-
-def _count_up_to(ascending: Column, value: Column, length: int) -> Column:
-    """How many elements of a sorted array of about ``length`` are at most ``value``, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(length.bit_length() + 1))])
-
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(ascending, count + stride - 1) <= value, count + stride).otherwise(count)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    cuts = materialize(cuts, "cuts")
+    most_cuts = cuts.agg(F.max("_number")).first()[0] or 1
+    located = rows.withColumn(CHUNK, F.lit(None).cast("int"))
+    for low_bit in reversed(range(0, most_cuts.bit_length(), NODE_BITS)):
+        located = _descend(located, cuts, keys, F.struct(*order), 1 << low_bit)
+    return located
+
+
+def _descend(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], value: Column, stride: int) -> DataFrame:
+    """Settle each row's chunk to a multiple of ``stride``, by binary search in one node of its key's tree of cuts."""
+    number, width, passed = F.col("_number"), stride << NODE_BITS, F.col("_passed")
+    nodes = (
+        cuts.where((number % stride == 0) & (number % width != 0))
+        .groupBy(*keys, (number - number % width).alias("_node"))
+        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+    )
+    starts = {"_node": F.coalesce(CHUNK, F.lit(0)), "_passed": F.lit(0)}
+    located = rows.withColumns(starts).join(F.broadcast(nodes), [*keys, "_node"], "left")
+    for step in (1 << bit for bit in reversed(range(NODE_BITS))):
+        is_past = F.get("_cuts", passed + step - 1) <= value
+        located = located.withColumn("_passed", F.when(is_past, passed + step).otherwise(passed))
+    chunk = F.when(F.col("_cuts").isNull(), F.col(CHUNK)).otherwise(F.col("_node") + stride * passed)
+    return located.withColumn(CHUNK, chunk).select(*rows.columns)
 
 
 def with_trailing_columns(
@@ -68,13 +86,14 @@ def with_trailing_columns(
     reach: int,
     columns: Callable[[WindowSpec], Mapping[str, Column]],
     chunk_rows: int = CHUNK_ROWS,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``columns(window)``, window expressions that look back at most ``reach`` rows within a key.
 
     Each chunk of a long key borrows the last ``reach`` rows of the chunk before it. Spark picks those within
     every input partition first, so only they are shuffled a second time.
     """
-    chunked = split_long_keys(rows, keys, order, reach, chunk_rows)
+    chunked = split_long_keys(rows, keys, order, reach, chunk_rows, sizes)
     if chunked is None:
         return rows.withColumns(dict(columns(Window.partitionBy(*keys).orderBy(*order))))
 
