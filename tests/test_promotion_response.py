@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from numpy.testing import assert_allclose
 
 from tests import brute_force
-from tests.support import assert_matches_sql, day, run_sql
+from tests.support import assert_matches_sql, day, physical_plan, run_sql
 from tillcast.operators import fixed_effects
 from tillcast.operators.elasticity import daily_demand, elasticity_intervals, segment_regressions
 from tillcast.operators.response_curves import isotonic_fit
@@ -140,27 +140,28 @@ def test_response_curves(spark, request, chain):
 def test_sampled_pricing_is_the_full_computation_on_the_drawn_days(spark, medium_chain):
     days = preparation.cleaned_sales(spark, medium_chain).select("date").distinct()
     drawn = tuple(str(row.date) for row in sample_fraction(days, promotions.SAMPLED_SHARE_OF_DAYS, "date").collect())
-    statement = f"""
-    WITH daily_sales AS (SELECT * FROM main.daily_sales WHERE date IN {drawn})
-    SELECT * FROM ({promotions_sql.RECOMMENDATIONS})
-    """
+    on_drawn_days = f"WITH daily_sales AS (SELECT * FROM main.daily_sales WHERE date IN {drawn}) SELECT * FROM"
+    with_fewer_days = promotions_sql.RECOMMENDATIONS.replace(") >= 5", ") >= 1").replace(") >= 30", ") >= 5")
     assert len(drawn) == pytest.approx(promotions.SAMPLED_SHARE_OF_DAYS * days.count(), rel=0.25)
     rough = promotions.sampled_pricing(spark, medium_chain)
-    assert_matches_sql(rough.drop("n_obs", "std_error"), statement, medium_chain)
+    assert "PushedFilters: [In(date," in physical_plan(rough)
+    advised = rough.dropna(subset="promote").drop("n_obs", "std_error")
+    assert_matches_sql(advised, f"{on_drawn_days} ({with_fewer_days})", medium_chain)
+    with_demand = f"{on_drawn_days} (SELECT family, cluster, n_obs FROM ({promotions_sql.SEGMENT_REGRESSIONS}))"
+    assert_matches_sql(rough.select("family", "cluster", "n_obs"), with_demand, medium_chain)
 
 
 def test_sampled_pricing_is_unbiased_and_honest_about_its_error(spark, medium_chain):
     rough = promotions.sampled_pricing(spark, medium_chain).toPandas()
     full = run_sql(promotions_sql.BEST_DISCOUNT, medium_chain).to_pandas()
-    both = rough.merge(full, on=["family", "cluster"], suffixes=("", "_full"))
-    assert len(both) == len(rough)
+    both = rough.dropna(subset="elasticity").merge(full, on=["family", "cluster"], suffixes=("", "_full"))
+    assert len(both) > 0.8 * len(full)
     miss = both.elasticity - both.elasticity_full
     assert abs(miss.median()) < 0.05
     assert (miss.abs() <= 2 * both.std_error.fillna(0)).mean() > 0.9
     assert (both.promote == both.promote_full).mean() > 0.85
 
 
-@pytest.mark.xfail(strict=True, reason="On so small a chain only 95 of 196 segments keep 30 days in the sample.")
 def test_sampled_pricing_covers_most_segments(spark, medium_chain):
     n_segments = len(run_sql(promotions_sql.BEST_DISCOUNT, medium_chain))
-    assert promotions.sampled_pricing(spark, medium_chain).count() > n_segments / 2
+    assert promotions.sampled_pricing(spark, medium_chain).dropna(subset="elasticity").count() > n_segments / 2

@@ -5,6 +5,7 @@ Spark combines within partitions before it shuffles, so a dominant segment costs
 """
 
 import datetime
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -36,6 +37,10 @@ class Evidence:
         """Whether ``n_obs`` and ``promo_days`` are enough."""
         return (F.col("n_obs") >= self.min_days) & (F.col("promo_days") >= self.min_promo_days)
 
+    def scaled(self, share: float) -> "Evidence":
+        """What the same standard asks of a sample that holds this share of the days."""
+        return Evidence(math.ceil(share * self.min_days), math.ceil(share * self.min_promo_days))
+
 
 STANDARD_EVIDENCE = Evidence()
 
@@ -43,7 +48,7 @@ STANDARD_EVIDENCE = Evidence()
 def daily_demand(sales: DataFrame, keys: Sequence[str] = SEGMENT) -> DataFrame:
     """Per date and segment with demand: ``n_rows, total_demand, promo_rate, log_demand``.
 
-    Takes cleaned sales, batch or streaming, that carry ``keys``. Rows with a null key are left out.
+    Takes cleaned sales that carry ``keys``. Rows with a null key are left out.
     """
     for key in keys:
         sales = sales.where(F.col(key).isNotNull())
@@ -83,7 +88,7 @@ def fit_lines(daily: DataFrame, keys: Sequence[str] = SEGMENT) -> DataFrame:
     )
 
 
-def _estimates(daily: DataFrame, keys: Sequence[str], evidence: Evidence) -> DataFrame:
+def rounded_estimates(daily: DataFrame, keys: Sequence[str], evidence: Evidence) -> DataFrame:
     """``fit_lines`` with the rounded ``elasticity`` and ``r_squared``, null where evidence is lacking."""
     return fit_lines(daily, keys).withColumns(
         {
@@ -97,14 +102,14 @@ def segment_regressions(
     daily: DataFrame, keys: Sequence[str] = SEGMENT, evidence: Evidence = STANDARD_EVIDENCE
 ) -> DataFrame:
     """Every group's days and estimate. Groups with too little evidence stay visible, with null estimates."""
-    return _estimates(daily, keys, evidence).select(*keys, "n_obs", "promo_days", "elasticity", "r_squared")
+    return rounded_estimates(daily, keys, evidence).select(*keys, "n_obs", "promo_days", "elasticity", "r_squared")
 
 
 def estimate_elasticity(
     daily: DataFrame, keys: Sequence[str] = SEGMENT, evidence: Evidence = STANDARD_EVIDENCE
 ) -> DataFrame:
     """``elasticity, n_obs, r_squared`` for every group with enough evidence."""
-    estimates = _estimates(daily, keys, evidence).where(evidence.suffices)
+    estimates = rounded_estimates(daily, keys, evidence).where(evidence.suffices)
     return estimates.select(*keys, "elasticity", "n_obs", "r_squared")
 
 
@@ -114,7 +119,7 @@ def elasticity_intervals(
     """Each elasticity with its standard error, its 95% interval, and whether that lies above zero."""
     margin = NORMAL_95 * F.col("std_error")
     low, high = F.col("elasticity") - margin, F.col("elasticity") + margin
-    estimates = _estimates(daily, keys, evidence).where(evidence.suffices)
+    estimates = rounded_estimates(daily, keys, evidence).where(evidence.suffices)
     return estimates.select(*keys, "elasticity", "n_obs", "std_error").withColumns(
         {"ci_low": low, "ci_high": high, "clearly_positive": F.coalesce(low > 0, F.lit(False))}
     )

@@ -118,6 +118,14 @@ def recommend_discounts(
     return add_reasoning(best_discount(elasticities, policy, keep))
 
 
+def withhold_unfounded_advice(recommendations: DataFrame) -> DataFrame:
+    """Null the advice of segments without an elasticity, which would otherwise read as advice against promoting."""
+    is_known = F.col("elasticity").isNotNull()
+    advice = ["promote", "recommended_discount_pct", "revenue_delta_pct", "reasoning"]
+    withheld = recommendations.withColumns({name: F.when(is_known, F.col(name)) for name in advice})
+    return withheld.fillna("Too few days, or days with a promotion, to estimate this segment.", ["reasoning"])
+
+
 def plan_promotion_demand(series: DataFrame, recommendations: DataFrame) -> DataFrame:
     """Daily units to expect of each series whose segment is promoted.
 

@@ -7,7 +7,7 @@ from tillcast.columns import SEGMENT, SERIES
 from tillcast.models.baseline import MeanBaseline
 from tillcast.operators import elasticity, fixed_effects, pricing, response_curves, summaries
 from tillcast.operators.holdout import Holdout
-from tillcast.operators.sampling import sample_fraction
+from tillcast.operators.sampling import sample_days
 from tillcast.plans.promotions import run_elasticity, run_pricing
 from tillcast.queries.preparation import cleaned_sales, sales_by_segment, sales_with_stores, with_segment
 from tillcast.sources.inputs import read_raw
@@ -32,9 +32,9 @@ def segment_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     return elasticity.estimate_elasticity(daily_segment_demand(spark, data_dir))
 
 
-def stored_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_elasticity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The elasticities, stored highest first and summarised in the log."""
-    return run_elasticity(sales_by_segment(spark, data_dir), scratch_path(spark, "elasticity"))
+    return run_elasticity(sales_by_segment(spark, data_dir), output_dir or scratch_path(spark, "elasticity"))
 
 
 def item_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,21 +136,24 @@ def pricing_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.orderBy(summaries.highest_first("revenue_delta_pct"))
 
 
-def stored_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The recommendations, stored by descending revenue change and summarised in the log."""
-    return run_pricing(segment_elasticity(spark, data_dir), scratch_path(spark, "pricing"))
+    return run_pricing(segment_elasticity(spark, data_dir), output_dir or scratch_path(spark, "pricing"))
 
 
 def sampled_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quick, rough recommendations from the sales of a random 15% of the days, with their uncertainty.
 
     Whole days are drawn, not rows. Thinning the rows would blur every day's promotion rate and pull all
-    elasticities towards zero, whereas a drawn day is exactly the point it is in the full regression. Segments
-    that sell on few days drop out, since the drawn days must meet the usual minimum.
+    elasticities towards zero, whereas a drawn day is exactly the point it is in the full regression. The days
+    that an estimate needs shrink with the sample, and a segment that still lacks them is listed with nulls.
     """
-    sales = sample_fraction(cleaned_sales(spark, data_dir), SAMPLED_SHARE_OF_DAYS, key="date")
-    estimates = elasticity.elasticity_intervals(elasticity.daily_demand(with_segment(sales, data_dir)))
-    return pricing.recommend_discounts(estimates, keep=[*SEGMENT, "n_obs", "std_error"])
+    sales = sample_days(cleaned_sales(spark, data_dir), SAMPLED_SHARE_OF_DAYS)
+    evidence = elasticity.STANDARD_EVIDENCE.scaled(SAMPLED_SHARE_OF_DAYS)
+    estimates = elasticity.rounded_estimates(elasticity.daily_demand(with_segment(sales, data_dir)), SEGMENT, evidence)
+    estimates = estimates.withColumn("std_error", F.when(evidence.suffices, F.col("std_error")))
+    recommendations = pricing.recommend_discounts(estimates, keep=[*SEGMENT, "n_obs", "std_error"])
+    return pricing.withhold_unfounded_advice(recommendations)
 
 
 def promoted_segments(spark: SparkSession, data_dir: str) -> DataFrame:
