@@ -15,11 +15,13 @@ from tests import brute_force
 from tests.awkward_chain import NEW_STORE, SMALL_STORE, UNLISTED_STORE
 from tests.support import assert_same_rows, column, day, lopsided_sales, sales_of
 from tillcast.columns import FEATURES, TARGET
-from tillcast.models import moments
+from tillcast.functions.errors import mean_absolute_error
+from tillcast.models import moments, recursive
 from tillcast.models.baseline import MeanBaseline
 from tillcast.models.hierarchy import LOCAL_FEATURES, fit_hierarchy
 from tillcast.models.recursive import recursive_forecast
 from tillcast.models.ridge import Ridge, Term
+from tillcast.models.store_ridge import StoreModels
 from tillcast.operators.holdout import Holdout
 from tillcast.queries import forecasting
 from tillcast.queries.features import stored_model_inputs
@@ -141,6 +143,19 @@ def test_long_series_are_forecast_in_chunks_with_the_sequential_result(spark, co
     assert_same_rows(in_chunks, in_one_piece)
 
 
+def test_short_series_are_forecast_once_and_settled_chunks_are_not_rerun(spark, monkeypatch):
+    sales, passes, forecast_runs = Holdout(sales_of(spark, [1] * 121, [1] * 9), day(0)), [], recursive._forecast_runs
+
+    def counted(pending, known, slopes):
+        passes.append(dict(pending.groupBy("item_nbr").count().collect()))
+        return forecast_runs(pending, known, slopes)
+
+    monkeypatch.setattr(recursive, "_forecast_runs", counted)
+    one_more_each_day = Ridge(1.0, (Term("lag_1", 0.0, 1.0, 1.0),))
+    assert column(recursive_forecast(sales, one_more_each_day, 32), "prediction") == [*range(2, 122), *range(2, 10)]
+    assert passes == [{1: 120}, {1: 89}, {1: 57}, {1: 25}, {1: 120, 2: 8}]
+
+
 def test_per_store_ridge(spark, awkward_chain, train, validation):
     found = by_id(forecasting.per_store_ridge(spark, awkward_chain))
     assert list(found.id) == list(validation.id)
@@ -188,6 +203,21 @@ def test_hierarchy_beats_separate_store_models_on_held_out_sales(held_out_error)
     assert held_out_error(forecasting.hierarchical_store_forecast) < held_out_error(forecasting.per_store_ridge)
 
 
+def test_hierarchy_steadies_small_and_new_stores(spark, medium_chain):
+    inputs, stores = stored_model_inputs(spark, medium_chain), read_raw(spark, medium_chain, "stores")
+    is_new, is_small = (F.col("store_nbr") % 6 == remainder for remainder in (0, 1))
+    train = inputs.train.where(~is_new & (~is_small | (F.datediff(F.lit(inputs.cutoff), "date") < 90)))
+    hierarchy = fit_hierarchy(train, FEATURES, stores)
+
+    def error(model, chosen):
+        return model.predict(inputs.validation.where(chosen)).agg(mean_absolute_error("prediction")).first()[0]
+
+    assert error(hierarchy, is_small) < error(StoreModels.fit(train, FEATURES), is_small)
+    with_all_history = Ridge.fit(inputs.train, FEATURES)
+    for chosen in (is_small, is_new):
+        assert error(hierarchy, chosen) < 1.1 * error(with_all_history, chosen)
+
+
 @pytest.mark.xfail(strict=True, reason="With about 1,700 rows per store its error is 0.3% above the chain model's.")
 def test_hierarchy_beats_the_chain_model_on_held_out_sales(held_out_error):
     assert held_out_error(forecasting.hierarchical_store_forecast) < held_out_error(forecasting.ridge_forecast)

@@ -18,7 +18,7 @@ from tillcast.models.ridge import Ridge
 from tillcast.operators.history import STANDARD_LOOKBACK, latest_rows
 from tillcast.operators.holdout import Holdout
 from tillcast.operators.ordered import CHUNK, CHUNK_ROWS, split_long_keys, with_running_total
-from tillcast.sources.storage import materialize
+from tillcast.sources.storage import materialize, scratch_scope
 
 REACH = STANDARD_LOOKBACK.reach
 # A run is forecast from start to end by one task: a whole series, or one chunk of a very long one.
@@ -95,28 +95,35 @@ def _forecast_runs(pending: DataFrame, known: DataFrame, slopes: Sequence[float]
     )
 
 
-def _forecast_chunks(pending: DataFrame, history: DataFrame, slopes: Sequence[float]) -> DataFrame:
-    """Forecast all chunks at once, each from the last forecasts of the one before it, until those stop changing.
+def _settle_seams(pending: DataFrame, history: DataFrame, slopes: Sequence[float]) -> DataFrame:
+    """The forecasts that each later chunk of a long series starts from: the last ones of the chunk before it.
 
-    After n passes the first n chunks are exact, so this always ends, and with the sequential result. Mostly it
-    takes two passes, because a forecast has forgotten its start long before its chunk ends.
+    A pass reruns only the chunks whose start has changed, and stores only their ends. After n passes the first n
+    chunks are exact, so this always ends, and with the sequential result. Mostly it takes two passes, because a
+    forecast has forgotten its start long before its chunk ends.
     """
-    later_chunks = pending.where(F.col(CHUNK) > 0).select(*RUN).distinct()
-    seams = history.limit(0)
-    while True:
-        forecasts = materialize(_forecast_runs(pending, history.unionByName(seams), slopes), "forecasts")
-        handed_on = forecasts.withColumns({TARGET: F.col(PREDICTION), CHUNK: F.col(CHUNK) + 1}).select(*SALE, CHUNK)
-        assumed = seams.select("id", F.col(TARGET).alias("assumed"))
-        seams = materialize(latest_rows(handed_on.join(later_chunks, RUN, "left_semi"), REACH, RUN), "seams")
-
-        now, before = F.col(TARGET), F.col("assumed")
-        is_settled = now.eqNullSafe(before) | (F.abs(now - before) <= SETTLED * (1 + F.least(now, before)))
-        if seams.join(assumed, "id", "left").where(~F.coalesce(is_settled, F.lit(False))).isEmpty():
-            return forecasts
+    now, before = F.col(TARGET), F.col("assumed")
+    is_settled = now.eqNullSafe(before) | (F.abs(now - before) <= SETTLED * (1 + F.least(now, before)))
+    with scratch_scope(pending.sparkSession) as keep:
+        pending = materialize(pending, "long-series")
+        chunks = stale = materialize(pending.select(*RUN).distinct(), "chunks")
+        seams = materialize(history.join(chunks, RUN, "left_semi"), "seams")
+        while not stale.isEmpty():
+            forecasts = _forecast_runs(pending.join(stale, RUN, "left_semi"), seams, slopes)
+            handed_on = forecasts.withColumns({TARGET: F.col(PREDICTION), CHUNK: F.col(CHUNK) + 1}).select(*SALE, CHUNK)
+            ends = materialize(latest_rows(handed_on, REACH, RUN).join(chunks, RUN, "left_semi"), "ends")
+            compared = ends.join(seams.select("id", now.alias("assumed")), "id", "left")
+            stale = materialize(compared.where(~F.coalesce(is_settled, F.lit(False))).select(*RUN).distinct(), "stale")
+            revised = ends.join(stale, RUN, "left_semi")
+            seams = materialize(seams.join(stale, RUN, "left_anti").unionByName(revised), "seams")
+        return keep(seams.where(F.col(CHUNK) > 0), "seams")
 
 
 def recursive_forecast(inputs: Holdout, ridge: Ridge, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Forecast all validation rows without seeing their sales. ``step`` counts a series' rows from 1."""
+    """Forecast all validation rows without seeing their sales. ``step`` counts a series' rows from 1.
+
+    Every row is forecast in one pass. Only the starts of the chunks of very long series are worked out beforehand.
+    """
     terms = {term.feature: term for term in ridge.terms if term.feature in SALES_FEATURES}
     slopes = [terms[name].slope if name in terms else 0.0 for name in SALES_FEATURES]
     fixed_part = ridge.linear_part(without=terms) - sum(term.slope * term.mean for term in terms.values())
@@ -129,5 +136,5 @@ def recursive_forecast(inputs: Holdout, ridge: Ridge, chunk_rows: int = CHUNK_RO
     chunked = split_long_keys(pending, SERIES, SERIES_ORDER, REACH, chunk_rows)
     if chunked is None:
         return _forecast_runs(pending.withColumn(CHUNK, F.lit(0)), history, slopes).drop(CHUNK)
-    pending = materialize(chunked.fillna(0, [CHUNK]), "pending")
-    return _forecast_chunks(pending, materialize(history, "history"), slopes).drop(CHUNK)
+    seams = _settle_seams(chunked.dropna(subset=CHUNK), history, slopes)
+    return _forecast_runs(chunked.fillna(0, [CHUNK]), history.unionByName(seams), slopes).drop(CHUNK)
