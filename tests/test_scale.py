@@ -1,5 +1,6 @@
 """Plans keep the shape that large inputs need."""
 
+import datetime
 import re
 
 import pytest
@@ -8,7 +9,14 @@ from pyspark.sql import functions as F
 from tests.support import physical_plan
 from tillcast.models.baseline import MeanBaseline
 from tillcast.operators.enrich import join_products, join_traffic
+from tillcast.operators.features import build_features_from_sales
 from tillcast.queries import features, forecasting, promotions
+from tillcast.queries.preparation import cleaned_sales
+from tillcast.sources.inputs import read_side_tables
+from tillcast.sources.upsert_table import UpsertTable
+from tillcast.streaming.demand import SegmentDemandStream
+from tillcast.streaming.forecasting import ForecastMonitorStream
+from tillcast.streaming.job import read_arrivals
 
 N_ROWS = 60_000
 
@@ -50,12 +58,51 @@ def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(hot_sa
     assert tasks.value_counts().max() < N_ROWS / 10
 
 
+def demand_stream(sales, folder):
+    numbers = sales.sparkSession.range(1_000)
+    stores = numbers.selectExpr("id AS store_nbr", "1 AS cluster")
+    products = numbers.selectExpr("id AS item_nbr", "'BREAD' AS family")
+    return SegmentDemandStream(sales.sparkSession, folder, stores, products)
+
+
+def monitor_stream(sales, folder):
+    return ForecastMonitorStream(sales.sparkSession, folder, MeanBaseline.fit(sales), datetime.date(1960, 1, 1))
+
+
+@pytest.mark.parametrize(("stream", "count"), [(demand_stream, "n_rows"), (monitor_stream, "n_obs")])
+def test_a_stream_splits_a_hot_key_in_its_joins(spark, hot_sales, tmp_path, monkeypatch, stream, count):
+    inbox, largest, merge = str(tmp_path / "inbox"), [], UpsertTable.merge
+    hot_sales.write.parquet(inbox)
+
+    def measured(table, joined):
+        tasks = joined.withColumn("task", F.spark_partition_id()).toArrow().to_pandas().task
+        largest.append(tasks.value_counts().max())
+        return merge(table, joined)
+
+    monkeypatch.setattr(UpsertTable, "merge", measured)
+    result = stream(hot_sales, str(tmp_path / "output")).catch_up(read_arrivals(spark, inbox, "daily_sales"))
+    assert result.agg(F.sum(count)).first()[0] == N_ROWS
+    assert 0 < max(largest) < N_ROWS / 10
+
+
 def test_the_feature_table_shuffles_the_sales_once(spark, medium_chain):
     plan = physical_plan(features.feature_table(spark, medium_chain))
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*item_nbr", plan)) == 1
     assert "SortMergeJoin" not in plan
 
 
+def test_the_feature_table_reads_the_sales_twice(spark, small_chain):
+    sales, rows_read = cleaned_sales(spark, small_chain), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    table = build_features_from_sales(sales.mapInArrow(counted, sales.schema), read_side_tables(spark, small_chain))
+    assert 2 * len(table.toArrow()) == rows_read.value
+
+
 def test_pricing_scans_the_sales_once_and_only_the_columns_it_needs(spark, medium_chain):
     plan = physical_plan(promotions.pricing_recommendations(spark, medium_chain))
     scans = [re.sub(r"#\w+", "", columns) for columns in re.findall(r"FileScan parquet \[([^]]*)]", plan)]

@@ -17,6 +17,7 @@ from tillcast.operators.holdout import Holdout
 from tillcast.queries import forecasting, preparation_sql, promotions_sql
 from tillcast.queries.preparation import cleaned_sales
 from tillcast.sources.inputs import read_raw, read_side_tables
+from tillcast.sources.upsert_table import UpsertTable
 from tillcast.streaming.demand import PricingStream, SegmentDemandStream
 from tillcast.streaming.forecasting import ForecastMonitorStream, SeriesStateStream
 from tillcast.streaming.job import PARTITIONS_SETTING, read_arrivals
@@ -71,8 +72,11 @@ def test_latest_sales(spark, sales, output_dir, run_with_a_stop):
 def test_segment_demand_and_pricing(spark, awkward_chain, output_dir, run_with_a_stop):
     sides = read_side_tables(spark, awkward_chain)
     job = PricingStream(spark, output_dir, sides.stores, sides.products)
+    job.cleans_up = True
     assert_matches_sql(run_with_a_stop(job), promotions_sql.BEST_DISCOUNT, awkward_chain)
-    assert_matches_sql(job.daily.read().drop("n_rows"), promotions_sql.DAILY_SEGMENT_DEMAND, awkward_chain)
+    assert_matches_sql(job.read_days(), promotions_sql.daily_demand_by("family"), awkward_chain)
+    assert_same_rows(UpsertTable.open(spark, job.path("recommendations")).read(), job.read())
+    assert job.recommendations.superseded() == []
 
 
 def test_series_state_holds_the_features_that_a_next_row_gets(spark, sales, output_dir, run_with_a_stop):
@@ -129,7 +133,8 @@ def test_a_stream_can_keep_fewer_partitions_than_the_session(spark, awkward_chai
     read_raw(spark, awkward_chain, "daily_sales").write.parquet(inbox)
     sides = read_side_tables(spark, awkward_chain)
     job = SegmentDemandStream(spark, output_dir, sides.stores, sides.products)
-    query = job.start(read_arrivals(spark, inbox, "daily_sales"), partitions=2)
-    query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+    seen = []
+    job.apply = lambda arrived, batch: seen.append(arrived.sparkSession.conf.get(PARTITIONS_SETTING))
+    job.catch_up(read_arrivals(spark, inbox, "daily_sales"), partitions=2)
+    assert seen == ["2"]
     assert spark.conf.get(PARTITIONS_SETTING) == usual

@@ -8,7 +8,7 @@ from tillcast.operators.enrich import clean_sales
 from tillcast.operators.history import STANDARD_LOOKBACK, latest_rows
 from tillcast.operators.ordered import with_trailing_columns
 from tillcast.sources.storage import cached
-from tillcast.sources.upsert_table import UpsertTable
+from tillcast.sources.upsert_table import SERIES_BUCKETS, UpsertTable, by_series
 
 REACH = STANDARD_LOOKBACK.reach
 ROW_KEY = [*SERIES, *SERIES_ORDER]
@@ -18,11 +18,13 @@ class StoredFeatures:
     """A stored table of one row per sale whose features always equal those of a full rebuild.
 
     A delivery recomputes only the series it touches, from shortly before its earliest date in each, and writes
-    only its own rows and the stored rows that follow one of them closely enough to see it.
+    only its own rows and the stored rows that follow one of them closely enough to see it. It reads only those of the
+    table's ``buckets`` in which these series lie; choose enough of them that one holds a few gigabytes.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = UpsertTable(spark, path, f"{SALE_SCHEMA}, onpromotion int, {HISTORY_SCHEMA}", keys=ROW_KEY)
+    def __init__(self, spark: SparkSession, path: str, buckets: int = SERIES_BUCKETS) -> None:
+        schema = f"{SALE_SCHEMA}, onpromotion int, {HISTORY_SCHEMA}"
+        self.table = UpsertTable(spark, path, schema, keys=ROW_KEY, partition=by_series(buckets))
 
     def apply(self, delivery: DataFrame) -> None:
         """Add raw sales rows. Rows that are already stored are ignored, so a delivery can be repeated."""
@@ -41,11 +43,11 @@ class StoredFeatures:
 
         with cached(rows):
             revised = with_trailing_columns(rows, SERIES, SERIES_ORDER, REACH, features)
-            self._table.upsert(revised.where("is_changed"))
+            self.table.upsert(revised.where("is_changed"))
 
     def read(self) -> DataFrame:
         """Every sale delivered so far, with its features."""
-        return self._table.read().select(*SALE, *HISTORY_FEATURES)
+        return self.table.read().select(*SALE, *HISTORY_FEATURES)
 
     def _stored_context(self, delivered: DataFrame) -> DataFrame:
         """The stored sales that the delivery may change, and the ones that those look back on.
@@ -53,7 +55,7 @@ class StoredFeatures:
         Versions of a row differ only in their features, which are not read, so they need no merging.
         """
         touched = delivered.groupBy(*SERIES).agg(F.min("date").alias("since")).hint("rebalance")
-        stored = self._table.versions().join(touched, SERIES)
+        stored = self.table.versions(near=delivered).join(touched, SERIES)
         is_earlier = F.col("date") < F.col("since")
         context = latest_rows(stored.where(is_earlier), REACH).unionByName(stored.where(~is_earlier))
         return context.select(*SALE, "onpromotion", F.lit(False).alias("is_new"))

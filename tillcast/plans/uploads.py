@@ -8,7 +8,7 @@ from tillcast.operators.enrich import clean_sales
 from tillcast.plans.outputs import BAD_LINES, REFUSED_FILES, UPLOADED_SALES, output_path
 from tillcast.sources.storage import cached, write_table
 from tillcast.sources.uploads import bad_lines, good_lines, read_lines, refused_files
-from tillcast.sources.upsert_table import UpsertTable
+from tillcast.sources.upsert_table import BY_MONTH, UpsertTable
 
 
 def load_uploads(files: DataFrame, output_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ class CorrectedSales:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = UpsertTable(
+        self.table = UpsertTable(
             spark,
             path,
             schema=(
@@ -43,17 +43,18 @@ class CorrectedSales:
             # A sales row has nulls in the first three, and those sort below every file line.
             precedence=["received_at", "file_id", "line_no", "id"],
             combined={"in_sales": F.max},
+            partition=BY_MONTH,
         )
 
     def add_sales(self, sales: DataFrame) -> None:
         """Merge raw sales rows into the table."""
-        self._table.upsert(self._table.merge(clean_sales(sales)).withColumn("in_sales", F.lit(True)))
+        self.table.upsert(self.table.merge(clean_sales(sales)).withColumn("in_sales", F.lit(True)))
 
     def add_files(self, files: DataFrame) -> None:
         """Merge the good lines of a delivery of uploaded files into the table."""
-        self._table.upsert(self._table.merge(good_lines(read_lines(files))))
+        self.table.upsert(self.table.merge(good_lines(read_lines(files))))
 
     def read(self) -> DataFrame:
         """The current rows, with the winning ``file_id`` and whether uploads kept, updated or inserted each."""
         change = F.when(F.col("file_id").isNull(), "kept").when(F.col("in_sales"), "updated").otherwise("inserted")
-        return self._table.read().select(*SALE_KEY, TARGET, "onpromotion", "file_id", change.alias("change"))
+        return self.table.read().select(*SALE_KEY, TARGET, "onpromotion", "file_id", change.alias("change"))

@@ -1,21 +1,42 @@
 """Upserts on plain Parquet, for the jobs that keep a table current batch by batch."""
 
+import json
 import math
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.sources.storage import is_complete, join_path, list_names, local_table, write_table
-
-BATCH = "_batch"
+from tillcast.sources.storage import (
+    is_complete,
+    join_path,
+    list_names,
+    local_table,
+    read_text,
+    remover_of,
+    write_table,
+    write_text,
+)
+
+BATCH, PART = "_batch", "_part"
+DEFINITION_FILE = "_definition.json"
+COMBINERS = {"sum": F.sum, "min": F.min, "max": F.max}
 MAX_BROADCAST_KEYS = 100_000
 FOLDER_NAME = re.compile(r"batches-(\d+)-(\d+)")
 
+SERIES_BUCKETS = 16
+BY_MONTH = "100 * year(date) + month(date)"
+
+
+def by_series(buckets: int = SERIES_BUCKETS) -> str:
+    """The partitioning that keeps each store and item in one of so many buckets."""
+    return f"pmod(xxhash64(bigint(store_nbr), bigint(item_nbr)), {buckets})"
+
 
 class _Span(NamedTuple):
     """The batches whose rows one folder holds."""
@@ -35,6 +56,9 @@ class UpsertTable:
     supplies the values, except in the ``combined`` columns, which are aggregated over all versions. To keep the
     folders few, every ``fan_in`` batches are merged into one folder, every ``fan_in`` of those into one, and so
     on. A row is thus rewritten a logarithmic number of times.
+
+    ``partition`` is an integer SQL expression of the keys, by which every folder is divided. Lookups and merges
+    then touch only the partitions that a change falls into.
     """
 
     spark: SparkSession
@@ -44,6 +68,18 @@ class UpsertTable:
     precedence: Sequence[str] = (BATCH,)
     combined: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
     fan_in: int = 16
+    partition: str = "0"
+    _removers: dict[str, Callable[[], None]] = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "UpsertTable":
+        """The table at ``path``, as its first batch defined it. Raises FileNotFoundError if there is none."""
+        stored = read_text(spark, join_path(path, DEFINITION_FILE))
+        if stored is None:
+            raise FileNotFoundError(f"There is no upserted table at {path}.")
+        definition = json.loads(stored)
+        combined = {name: COMBINERS[function] for name, function in definition.pop("combined").items()}
+        return cls(spark, path, combined=combined, **definition)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Apply ``rows``, at most one per key, as batch number ``batch``, by default the next one.
@@ -73,25 +109,31 @@ class UpsertTable:
     def read(self) -> DataFrame:
         """The current row of every key.
 
-        While few rows have changed since the oldest folder, their keys are broadcast, and the rest of that
-        folder passes through without a shuffle.
+        The oldest folder's partitions without changes pass through untouched. In the others, while the changes are
+        few, their keys are broadcast, so that only the changed rows are shuffled.
         """
         live = self._live()
         oldest, changes = self._read(live[-1:]), self._read(live[:-1])
         if len(live) <= 1:
-            return oldest.drop(BATCH)
-        if changes.count() > MAX_BROADCAST_KEYS:
-            return self.merge(self._read(live))
-        keys, changed = list(self.keys), F.broadcast(changes.select(*self.keys))
-        merged = self.merge(changes.unionByName(oldest.join(changed, keys, "left_semi")))
-        return merged.unionByName(oldest.join(changed, keys, "left_anti").drop(BATCH))
-
-    def versions(self, before: float = math.inf) -> DataFrame:
+            return oldest.drop(BATCH, PART)
+        n_changes = dict(changes.groupBy(PART).count().collect())
+        is_touched = F.col(PART).isin(list(n_changes))
+        touched, settled = oldest.where(is_touched), oldest.where(~is_touched)
+        if sum(n_changes.values()) <= MAX_BROADCAST_KEYS:
+            keys, changed = list(self.keys), F.broadcast(changes.select(*self.keys))
+            settled = settled.unionByName(touched.join(changed, keys, "left_anti"))
+            touched = touched.join(changed, keys, "left_semi")
+        return self.merge(changes.unionByName(touched)).unionByName(settled.drop(BATCH, PART))
+
+    def versions(self, before: float = math.inf, near: DataFrame | None = None) -> DataFrame:
         """The stored versions, unmerged, as of just before batch ``before``.
 
-        Restricting these by key before calling ``merge`` saves merging the rest of the table.
+        With ``near``, only the partitions that those rows fall into are read.
         """
-        return self._read(self._live(before))
+        versions = self._read(self._live(before))
+        if near is None:
+            return versions
+        return versions.where(F.col(PART).isin([row[0] for row in near.select(self._part()).distinct().collect()]))
 
     def merge(self, versions: DataFrame) -> DataFrame:
         """Reduce versions to one row per key, combining them within each partition before the shuffle.
@@ -109,11 +151,33 @@ class UpsertTable:
         return versions.groupBy(*self.keys).agg(*values).select(*columns)
 
     def superseded(self) -> list[str]:
-        """Folders that neither a new reader nor a repeat of the last batch needs. They are never removed here."""
+        """Folders that neither a new reader nor a repeat of the last batch needs."""
         newest = self._newest_batch()
         needed = self._live(before=newest)
         return sorted(self._folder(span) for span in self._spans() if span.last < newest and span not in needed)
 
+    def clean_up(self) -> None:
+        """Remove the superseded folders that this object has made. Those of earlier runs stay in ``superseded``.
+
+        A reader that began more than one batch ago may still need them.
+        """
+        for folder in self.superseded():
+            if remove := self._removers.pop(folder, None):
+                remove()
+
+    def _part(self) -> Column:
+        return F.expr(self.partition).cast("int")
+
+    def _define(self) -> None:
+        definition = {name: getattr(self, name) for name in ("schema", "keys", "precedence", "fan_in", "partition")}
+        combined = {name: function.__name__ for name, function in self.combined.items()}
+        path, wanted = join_path(self.path, DEFINITION_FILE), json.dumps(definition | {"combined": combined})
+        stored = read_text(self.spark, path)
+        if stored is None:
+            write_text(self.spark, path, wanted)
+        elif stored != wanted:
+            raise ValueError(f"{self.path} holds a table with another definition: {stored}")
+
     def _newest_batch(self) -> int:
         return max((span.last for span in self._live()), default=-1)
 
@@ -134,11 +198,15 @@ class UpsertTable:
         return live
 
     def _read(self, spans: Sequence[_Span]) -> DataFrame:
-        schema = f"{self.schema}, {BATCH} bigint"
+        schema = f"{self.schema}, {BATCH} bigint, {PART} int"
         if not spans:
             return local_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*map(self._folder, spans))
+        return reduce(DataFrame.union, (self.spark.read.schema(schema).parquet(self._folder(span)) for span in spans))
 
     def _write(self, rows: DataFrame, span: _Span) -> None:
-        typed = rows.to(StructType.fromDDL(self.schema))
-        write_table(typed.withColumn(BATCH, F.lit(span.last).cast("bigint")), self._folder(span))
+        self._define()
+        folder = self._folder(span)
+        if remove := remover_of(self.spark, folder):
+            self._removers[folder] = remove
+        marks = {BATCH: F.lit(span.last).cast("bigint"), PART: self._part()}
+        write_table(rows.to(StructType.fromDDL(self.schema)).withColumns(marks).hint("rebalance", PART), folder, [PART])

@@ -1,18 +1,22 @@
 """Streams that keep segment demand, and the pricing advice built on it, current."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
-from tillcast.columns import SEGMENT
-from tillcast.operators.elasticity import daily_demand, estimate_elasticity
+from tillcast.columns import SALE_KEY, SEGMENT
+from tillcast.functions.sales import total_units
+from tillcast.operators.elasticity import estimate_elasticity
 from tillcast.operators.enrich import clean_sales, join_products, join_stores
 from tillcast.operators.pricing import STANDARD_POLICY, PricingPolicy, best_discount
 from tillcast.sources.upsert_table import UpsertTable
-from tillcast.streaming.job import StreamJob
+from tillcast.streaming.job import UpsertJob
 
 
-class SegmentDemandStream(StreamJob):
-    """Keeps daily demand and promotion rate per segment. A late row revises its own date, however late."""
+class SegmentDemandStream(UpsertJob):
+    """Keeps daily demand and promotion rate per segment. A late row revises its own date, however late.
+
+    The table holds sums, to which every batch adds its own. Rates are derived when it is read.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str, stores: DataFrame, products: DataFrame) -> None:
         super().__init__(spark, output_dir)
@@ -21,23 +25,25 @@ class SegmentDemandStream(StreamJob):
         self.daily = UpsertTable(
             spark,
             self.path("daily_demand"),
-            schema=(
-                "date date, family string, cluster int, n_rows bigint, total_demand double, promo_rate double, "
-                "log_demand double"
-            ),
+            schema="date date, family string, cluster int, n_rows bigint, total_demand double, n_promoted bigint",
             keys=["date", *SEGMENT],
+            combined=dict.fromkeys(["n_rows", "total_demand", "n_promoted"], F.sum),
         )
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        sales = join_products(join_stores(clean_sales(arrivals), self.stores), self.products)
-        return daily_demand(sales).writeStream.outputMode("update").foreachBatch(self.publish)
+    def apply(self, arrived: DataFrame, batch: int) -> None:
+        days = clean_sales(arrived).groupBy(*SALE_KEY).agg(
+            F.count("*").alias("n_rows"), total_units().alias("total_demand"), F.sum("onpromotion").alias("n_promoted")
+        )
+        by_segment = join_products(join_stores(days, self.stores), self.products).dropna(subset=SEGMENT)
+        self.daily.upsert(self.daily.merge(by_segment), batch)
 
-    def publish(self, changed_days: DataFrame, batch: int) -> None:
-        """Store the segment days that a batch changed."""
-        self.daily.upsert(changed_days, batch)
+    def read_days(self) -> DataFrame:
+        """The segment days with demand, as ``daily_demand`` gives them."""
+        derived = {"promo_rate": F.col("n_promoted") / F.col("n_rows"), "log_demand": F.log("total_demand")}
+        return self.daily.read().where(F.col("total_demand") > 0).withColumns(derived).drop("n_promoted")
 
     def read(self) -> DataFrame:
-        return self.daily.read()
+        return self.read_days()
 
 
 class PricingStream(SegmentDemandStream):
@@ -63,9 +69,9 @@ class PricingStream(SegmentDemandStream):
             keys=SEGMENT,
         )
 
-    def publish(self, changed_days: DataFrame, batch: int) -> None:
-        super().publish(changed_days, batch)
-        self.recommendations.replace(best_discount(estimate_elasticity(self.daily.read()), self.policy), batch)
+    def apply(self, arrived: DataFrame, batch: int) -> None:
+        super().apply(arrived, batch)
+        self.recommendations.replace(best_discount(estimate_elasticity(self.read_days()), self.policy), batch)
 
     def read(self) -> DataFrame:
         return self.recommendations.read()

@@ -1,56 +1,53 @@
 """Streams that serve the forecasters: the features of the next forecast, and the error of the last ones."""
 
 import datetime
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillcast.columns import HISTORY_SCHEMA, SERIES, SERIES_ORDER, STORE_DAY, TARGET
-from tillcast.functions import errors
 from tillcast.models.base import PREDICTION, with_known_sales
 from tillcast.models.baseline import MeanBaseline
 from tillcast.operators.enrich import clean_sales
 from tillcast.operators.history import STANDARD_LOOKBACK, latest_rows
 from tillcast.operators.holdout import Holdout
-from tillcast.sources.upsert_table import UpsertTable
-from tillcast.streaming.job import StreamJob
+from tillcast.sources.upsert_table import SERIES_BUCKETS, UpsertTable, by_series
+from tillcast.streaming.job import UpsertJob
 
 REACH = STANDARD_LOOKBACK.reach
 
 
-class SeriesStateStream(StreamJob):
+class SeriesStateStream(UpsertJob):
     """Keeps, per store and item, the lag and rolling features that its next row would get.
 
     Beside them the table holds the series' last rows by date, as many as the features reach back. An older row
     can never matter again, so a late arrival is simply sorted in among those. Each batch publishes only the
-    series it touches.
+    series it touches, and reads only those of the table's ``buckets`` in which they lie.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str, buckets: int = SERIES_BUCKETS) -> None:
         super().__init__(spark, output_dir)
         schema = (
             f"store_nbr bigint, item_nbr bigint, n_rows bigint, last_date date, {HISTORY_SCHEMA}, "
             "recent array<struct<date: date, id: bigint, unit_sales: double, onpromotion: int>>"
         )
-        self.table = UpsertTable(spark, self.path("series_state"), schema, keys=SERIES)
-
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return clean_sales(arrivals).writeStream.foreachBatch(self._advance)
+        self.table = UpsertTable(spark, self.path("series_state"), schema, keys=SERIES, partition=by_series(buckets))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("recent")
 
-    def _advance(self, sales: DataFrame, batch: int) -> None:
+    def apply(self, arrived: DataFrame, batch: int) -> None:
+        sales = clean_sales(arrived)
         counts = sales.groupBy(*SERIES).agg(F.count("*").alias("n_rows"))
         sale = F.struct(*SERIES_ORDER, TARGET, "onpromotion")
-        arrived = latest_rows(sales, REACH).select(*SERIES, F.array(sale).alias("recent"))
-        stored = self.table.merge(self.table.versions(before=batch).join(counts, SERIES, "left_semi"))
+        newest = latest_rows(sales, REACH).select(*SERIES, F.array(sale).alias("recent"))
+        stored = self.table.merge(self.table.versions(before=batch, near=sales).join(counts, SERIES, "left_semi"))
 
         state = (
             stored.select(*SERIES, "n_rows", "recent")
             .unionByName(counts, allowMissingColumns=True)
-            .unionByName(arrived, allowMissingColumns=True)
+            .unionByName(newest, allowMissingColumns=True)
             .groupBy(*SERIES)
             .agg(
                 F.sum("n_rows").alias("n_rows"),
@@ -61,7 +58,7 @@ class SeriesStateStream(StreamJob):
         self.table.upsert(state.withColumns({"last_date": F.get("recent", 0)["date"], **features}), batch)
 
 
-class ForecastMonitorStream(StreamJob):
+class ForecastMonitorStream(UpsertJob):
     """Scores the sales dated after ``cutoff`` against a baseline fitted beforehand, per store and day."""
 
     def __init__(
@@ -70,22 +67,24 @@ class ForecastMonitorStream(StreamJob):
         super().__init__(spark, output_dir)
         self.baseline = baseline
         self.cutoff = cutoff
-        schema = "date date, store_nbr bigint, n_obs bigint, mae double, rmse double, bias double"
-        self.table = UpsertTable(spark, self.path("forecast_errors"), schema, keys=STORE_DAY)
-
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        unseen = with_known_sales(Holdout(clean_sales(arrivals), self.cutoff).validation)
-        scores = (
-            self.baseline.predict(unseen)
-            .groupBy(*STORE_DAY)
-            .agg(
-                F.count("*").alias("n_obs"),
-                errors.mean_absolute_error(PREDICTION).alias("mae"),
-                errors.root_mean_squared_error(PREDICTION).alias("rmse"),
-                errors.bias(PREDICTION).alias("bias"),
-            )
+        self.table = UpsertTable(
+            spark,
+            self.path("forecast_errors"),
+            schema="date date, store_nbr bigint, n_obs bigint, absolute double, squared double, signed double",
+            keys=STORE_DAY,
+            combined=dict.fromkeys(["n_obs", "absolute", "squared", "signed"], F.sum),
         )
-        return scores.writeStream.outputMode("update").foreachBatch(self.table.upsert)
+
+    def apply(self, arrived: DataFrame, batch: int) -> None:
+        unseen = with_known_sales(Holdout(clean_sales(arrived), self.cutoff).validation)
+        # Only the batch's own means are shuffled, and that shuffle lets Spark split a hot series in the join.
+        means = self.baseline.means.join(unseen.select(*SERIES).distinct(), SERIES, "left_semi").hint("rebalance")
+        miss = F.col(PREDICTION) - F.col(TARGET)
+        errors = {"n_obs": F.lit(1), "absolute": F.abs(miss), "squared": miss * miss, "signed": miss}
+        scored = replace(self.baseline, means=means).predict(unseen).withColumns(errors)
+        self.table.upsert(self.table.merge(scored), batch)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        mae, mean_square, bias = (F.col(name) / F.col("n_obs") for name in ("absolute", "squared", "signed"))
+        scores = [mae.alias("mae"), F.sqrt(mean_square).alias("rmse"), bias.alias("bias")]
+        return self.table.read().select(*STORE_DAY, "n_obs", *scores)

@@ -1,8 +1,7 @@
 """What the streaming jobs share: their source, their checkpoint and their trigger.
 
-Sales can arrive months late and must still count, so no job sets a watermark. Those whose keys grow only with
-the calendar keep their aggregates in Spark's state store. Those with a key per item or file keep no state
-there, and merge each batch into their stored tables instead.
+Sales can arrive months late and must still count, so no job sets a watermark. No job uses Spark's state
+store either: each merges a batch into its stored tables with ordinary batch queries, in which hot keys are split.
 """
 
 from abc import ABC, abstractmethod
@@ -10,8 +9,10 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillcast.session import setting
 from tillcast.sources.inputs import SCHEMAS
 from tillcast.sources.storage import join_path
+from tillcast.sources.upsert_table import UpsertTable
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
@@ -50,20 +51,38 @@ class StreamJob(ABC):
     def start(self, arrivals: DataFrame, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as "5 minutes"; without one, stop once caught up.
 
-        ``partitions`` overrides the session's number of shuffle partitions for this stream. Spark commits every
-        partition of a stream's state after every batch, so a number that suits batch jobs is often far too high.
+        ``partitions`` overrides the session's number of shuffle partitions for this stream.
         """
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         writer = self.writer(arrivals).option("checkpointLocation", self.path("checkpoint")).trigger(**trigger)
-        settings = arrivals.sparkSession.conf
-        usual = settings.get(PARTITIONS_SETTING)
-        settings.set(PARTITIONS_SETTING, partitions or usual)
-        try:
+        session = arrivals.sparkSession
+        with setting(session, PARTITIONS_SETTING, str(partitions or session.conf.get(PARTITIONS_SETTING))):
             return writer.start()
-        finally:
-            settings.set(PARTITIONS_SETTING, usual)
 
     def catch_up(self, arrivals: DataFrame, partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived so far and return the stored result."""
         self.start(arrivals, partitions=partitions).awaitTermination()
         return self.read()
+
+
+class UpsertJob(StreamJob):
+    """A stream that merges each batch into upserted tables.
+
+    Set ``cleans_up`` to remove, after every batch, the folders that this job has written and since superseded.
+    """
+
+    cleans_up = False
+
+    @abstractmethod
+    def apply(self, arrived: DataFrame, batch: int) -> None:
+        """Merge the raw rows of one batch. Doing so again with the same batch changes nothing."""
+
+    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        return arrivals.writeStream.foreachBatch(self._receive)
+
+    def _receive(self, arrived: DataFrame, batch: int) -> None:
+        self.apply(arrived, batch)
+        if self.cleans_up:
+            for table in vars(self).values():
+                if isinstance(table, UpsertTable):
+                    table.clean_up()

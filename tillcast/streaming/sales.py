@@ -8,8 +8,8 @@ from tillcast.columns import SALE_KEY
 from tillcast.operators.enrich import clean_sales, enrich_sales
 from tillcast.sources.inputs import SCHEMAS, SideTables
 from tillcast.sources.storage import exists, local_table
-from tillcast.sources.upsert_table import UpsertTable
-from tillcast.streaming.job import StreamJob
+from tillcast.sources.upsert_table import BY_MONTH, UpsertTable
+from tillcast.streaming.job import StreamJob, UpsertJob
 
 
 class EnrichedSalesStream(StreamJob):
@@ -36,7 +36,7 @@ class EnrichedSalesStream(StreamJob):
         return enrich_sales(clean_sales(sales), self.sides, oil_as_of=True)
 
 
-class LatestSalesStream(StreamJob):
+class LatestSalesStream(UpsertJob):
     """Keeps the row with the highest id of every date, store and item, and counts its ``n_versions``."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
@@ -51,11 +51,11 @@ class LatestSalesStream(StreamJob):
             keys=SALE_KEY,
             precedence=["id"],
             combined={"n_versions": F.sum},
+            partition=BY_MONTH,
         )
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        versions = clean_sales(arrivals).withColumn("n_versions", F.lit(1))
-        return versions.writeStream.foreachBatch(lambda rows, batch: self.table.upsert(self.table.merge(rows), batch))
+    def apply(self, arrived: DataFrame, batch: int) -> None:
+        self.table.upsert(self.table.merge(clean_sales(arrived).withColumn("n_versions", F.lit(1))), batch)
 
     def read(self) -> DataFrame:
         return self.table.read()

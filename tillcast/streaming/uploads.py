@@ -2,18 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillcast.functions.sales import total_units
 from tillcast.sources.storage import cached
 from tillcast.sources.uploads import bad_lines, good_lines, read_lines, refused_files
 from tillcast.sources.upsert_table import UpsertTable
-from tillcast.streaming.job import StreamJob
+from tillcast.streaming.job import UpsertJob
 
 FILE_IDENTITY = ["file_name", "digest"]
 
 
-class UploadTotalsStream(StreamJob):
+class UploadTotalsStream(UpsertJob):
     """Keeps running totals of the uploaded sales per store and day.
 
     A file that is delivered again with the same name and content counts once. ``seen`` holds a digest of every
@@ -43,18 +42,15 @@ class UploadTotalsStream(StreamJob):
             keys=["file_id", "line_no"],
         )
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(self._receive)
-
     def read(self) -> DataFrame:
         return self.totals.read()
 
-    def _receive(self, files: DataFrame, batch: int) -> None:
+    def apply(self, arrived: DataFrame, batch: int) -> None:
         digest = F.coalesce(F.sha2("content", 256), F.lit("")).alias("digest")
-        distinct = files.groupBy("file_name", digest).agg(F.min("file_id").alias("file_id"))
+        distinct = arrived.groupBy("file_name", digest).agg(F.min("file_id").alias("file_id"))
         with cached(distinct.join(self.seen.versions(before=batch), FILE_IDENTITY, "left_anti")) as unseen:
             self.seen.upsert(unseen, batch)
-            self._load(files.join(unseen, "file_id", "left_semi"), batch)
+            self._load(arrived.join(unseen, "file_id", "left_semi"), batch)
 
     def _load(self, files: DataFrame, batch: int) -> None:
         with cached(read_lines(files)) as lines:
