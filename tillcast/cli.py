@@ -6,28 +6,33 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.columns import FEATURES
 from tillcast.models.comparison import LEARNED_MODELS, Experiment
 from tillcast.models.trees import STANDARD_FOREST, ForestSettings
 from tillcast.operators.holdout import VALIDATION_WEEKS
 from tillcast.operators.pricing import STANDARD_POLICY, PricingPolicy
 from tillcast.operators.profile import dataset_profile
 from tillcast.operators.summaries import top_recommendations
+from tillcast.plans.analysis import build_analysis
 from tillcast.plans.exploration import run_exploration
 from tillcast.plans.forecasting import run_forecasting
 from tillcast.plans.full import run_all
 from tillcast.plans.ingest import read_enriched, run_ingest
-from tillcast.plans.outputs import output_path
+from tillcast.plans.next_day import forecast_next_day, train_next_day_model
+from tillcast.plans.outputs import PROMOTION_ANALYSIS, output_path
 from tillcast.plans.promotions import run_elasticity, run_pricing
 from tillcast.plans.report import build_report
-from tillcast.queries.catalog import all_queries, describe_queries
+from tillcast.queries.catalog import all_queries, describe_queries, run_query
 from tillcast.session import build_session
+from tillcast.sources.csv_inputs import read_holidays
 from tillcast.sources.storage import write_table
 
 SHOWN_ROWS = 100
 
 
 def _experiment(options: argparse.Namespace) -> Experiment:
-    return Experiment(options.models, ForestSettings(trees=options.trees, max_rows=options.forest_rows))
+    forest = ForestSettings(trees=options.trees, max_rows=options.forest_rows, max_bins=options.bins)
+    return Experiment(options.models, forest, options.features)
 
 
 def _policy(options: argparse.Namespace) -> PricingPolicy:
@@ -76,10 +81,26 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return build_report(spark, options.output_dir)
 
 
+def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store the elasticity and discount distributions of a finished run, without reading the sales."""
+    analysis = build_analysis(spark, options.output_dir)
+    return write_table(analysis, output_path(options.output_dir, PROMOTION_ANALYSIS)).orderBy("section", "position")
+
+
+def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Fit the next-day model on the whole enriched table, and store it."""
+    return train_next_day_model(read_enriched(spark, options.output_dir), options.output_dir)
+
+
+def _tomorrow(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Forecast and store tomorrow's demand with the stored next-day model."""
+    holidays = read_holidays(spark, options.holidays)
+    return forecast_next_day(read_enriched(spark, options.output_dir), holidays, options.output_dir)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run one of the ready-made analyses on a folder of raw Parquet tables."""
-    result = all_queries()[options.name](spark, options.data_dir)
-    return result if options.output_dir is None else write_table(result, output_path(options.output_dir, options.name))
+    return run_query(spark, options.name, options.data_dir, options.output_dir)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -89,6 +110,8 @@ def build_parser() -> argparse.ArgumentParser:
     reads.add_argument("--sample-rows", type=int, help="ingest a random sample of this many sales")
     writes.add_argument("output_dir", help="folder of the stored Parquet tables")
     models.add_argument("--models", nargs="+", choices=LEARNED_MODELS, default=LEARNED_MODELS)
+    models.add_argument("--features", nargs="+", default=FEATURES, metavar="COLUMN", help="what the models learn from")
+    models.add_argument("--bins", type=int, default=STANDARD_FOREST.max_bins, help="split candidates per feature")
     models.add_argument("--validation-weeks", type=int, default=VALIDATION_WEEKS, help="weeks to hold out")
     models.add_argument("--trees", type=int, default=STANDARD_FOREST.trees, help="size of the forest")
     models.add_argument("--forest-rows", type=int, help="train the forest on a random sample of this many rows")
@@ -105,9 +128,13 @@ def build_parser() -> argparse.ArgumentParser:
         ("forecast", _forecast, [writes, models]),
         ("price", _price, [writes, pricing]),
         ("report", _report, [writes]),
+        ("analyse", _analyse, [writes]),
+        ("train", _train, [writes]),
+        ("tomorrow", _tomorrow, [writes]),
     ]:
         commands.add_parser(name, parents=parents, help=job.__doc__, description=job.__doc__).set_defaults(job=job)
     commands.choices["run"].add_argument("--refresh", action="store_true", help="rebuild a stored enriched table")
+    commands.choices["tomorrow"].add_argument("holidays", help="the CSV file of calendar events")
 
     query = commands.add_parser(
         "query", help=_query.__doc__, epilog=describe_queries(), formatter_class=argparse.RawDescriptionHelpFormatter

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.columns import FEATURES, TARGET
 from tillcast.models.base import Forecaster
 from tillcast.models.baseline import MeanBaseline
 from tillcast.models.evaluation import BASELINE, RANDOM_FOREST, RIDGE, score_models
@@ -20,15 +21,18 @@ LEARNED_MODELS = (RIDGE, RANDOM_FOREST)
 
 @dataclass(frozen=True)
 class Experiment:
-    """Which learned models to set against the baseline."""
+    """Which learned models to set against the baseline, and on which features. Those a table lacks are skipped."""
 
     models: Sequence[str] = LEARNED_MODELS
     forest: ForestSettings = STANDARD_FOREST
+    features: Sequence[str] = tuple(FEATURES)
 
     def __post_init__(self) -> None:
         unknown = [name for name in self.models if name not in LEARNED_MODELS]
         if unknown:
             raise ValueError(f"No model is called {', '.join(unknown)}. There are: {', '.join(LEARNED_MODELS)}.")
+        if TARGET in self.features:
+            raise ValueError(f"{TARGET} is what the models forecast, so it cannot be a feature.")
 
 
 STANDARD_EXPERIMENT = Experiment()
@@ -43,18 +47,22 @@ class Comparison:
     results: DataFrame
 
 
-def split_model_inputs(features: DataFrame, weeks: int = VALIDATION_WEEKS) -> Holdout:
-    """Compute the model inputs once, and split them by date.
+def split_model_inputs(features: DataFrame, weeks: int = VALIDATION_WEEKS, wanted: Sequence[str] = FEATURES) -> Holdout:
+    """Compute the model inputs once, and store each split in files of its own, which readers of the other skip.
 
     The features are built before the split, so a validation row's lags see the actual sales before it. Scores
     are therefore one step ahead.
     """
-    return Holdout.last_weeks(materialize(model_inputs(features), "model-inputs"), weeks)
+    inputs = Holdout.last_weeks(model_inputs(features, wanted), weeks)
+    labelled = inputs.rows.withColumn("_trains", inputs.is_train.cast("int"))
+    return Holdout(materialize(labelled, "model-inputs", partition_by=["_trains"]).drop("_trains"), inputs.cutoff)
 
 
 def compare_models(inputs: Holdout, experiment: Experiment = STANDARD_EXPERIMENT) -> Comparison:
     """Fit the baseline and the learned models on the training rows and score them on the validation rows."""
-    features = active_features(inputs.rows)
+    features = active_features(inputs.rows, experiment.features)
+    if not features:
+        raise ValueError(f"The table has none of the features {', '.join(experiment.features)}.")
     baseline = MeanBaseline.fit(inputs.train)
     models: dict[str, Forecaster] = {BASELINE: baseline}
     if RIDGE in experiment.models:

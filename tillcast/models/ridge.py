@@ -87,6 +87,13 @@ class Ridge(Forecaster):
     def predict(self, rows: DataFrame, column: str = PREDICTION) -> DataFrame:
         return rows.withColumn(column, self.linear_part()).withColumn(column, at_least_zero(F.col(column)))
 
+    @classmethod
+    def from_description(cls, description: DataFrame) -> "Ridge":
+        """The model whose weights ``describe`` has listed."""
+        rows = sorted(description.select("term", "mean", "scale", "weight").collect(), key=lambda row: row.term)
+        intercept = next((row.weight for row in rows if row.scale is None), None)
+        return cls(intercept, tuple(Term(*row) for row in rows if row.scale is not None))
+
     def describe(self, spark: SparkSession) -> DataFrame:
         """One row of ``term, mean, scale, weight`` per feature and one for the intercept."""
         rows = [] if self.intercept is None else [*self.terms, ("intercept", None, None, self.intercept)]

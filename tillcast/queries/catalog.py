@@ -5,7 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.plans.outputs import output_path
 from tillcast.queries import exploration, features, forecasting, preparation, promotions
+from tillcast.sources.storage import scratch_scope, write_table
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -21,7 +23,18 @@ def all_queries() -> dict[str, Query]:
 
 
 def _is_query(signature: inspect.Signature) -> bool:
-    return list(signature.parameters) == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+    names = [name for name in signature.parameters if name != "output_dir"]
+    return names == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+
+
+def run_query(spark: SparkSession, name: str, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run a query. ``output_dir`` receives its result, under its name, and any tables that it stores on the way."""
+    query = all_queries()[name]
+    if output_dir is None:
+        return query(spark, data_dir)
+    options = {"output_dir": output_dir} if "output_dir" in inspect.signature(query).parameters else {}
+    with scratch_scope(spark):
+        return write_table(query(spark, data_dir, **options), output_path(output_dir, name))
 
 
 def describe_queries() -> str:

@@ -1,5 +1,7 @@
 """Forecasting the last eight weeks from the history before them, and scoring the forecasts."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +15,15 @@ from tillcast.models.intervals import IntervalModel
 from tillcast.models.ridge import Ridge
 from tillcast.models.store_ridge import StoreModels
 from tillcast.models.trees import BoostedTrees, RandomForest
+from tillcast.operators.enrich import enrich_sales
 from tillcast.operators.features import active_features
 from tillcast.operators.holdout import Holdout
 from tillcast.plans.forecasting import run_model_comparison
+from tillcast.plans.next_day import forecast_next_day, train_next_day_model
 from tillcast.queries.features import split_features, stored_model_inputs
 from tillcast.queries.preparation import cleaned_sales, with_segment
-from tillcast.sources.inputs import read_raw
-from tillcast.sources.storage import scratch_path
+from tillcast.sources.inputs import read_raw, read_side_tables
+from tillcast.sources.storage import scratch_path, scratch_scope
 
 
 def _ridge(inputs: Holdout) -> Ridge:
@@ -140,6 +144,17 @@ def ridge_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.withColumn("alpha", F.col("alpha").cast("bigint"))
 
 
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The scores of the baseline, ridge and the random forest, stored with the forest's importances."""
-    return run_model_comparison(stored_model_inputs(spark, data_dir), scratch_path(spark, "models")).results
+    output_dir = output_dir or scratch_path(spark, "models")
+    with scratch_scope(spark):
+        return run_model_comparison(stored_model_inputs(spark, data_dir), output_dir).results
+
+
+def next_day_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Tomorrow's demand per store and item, with and without promotion, from a stored model of all history."""
+    sales, sides = cleaned_sales(spark, data_dir), read_side_tables(spark, data_dir)
+    enriched = enrich_sales(sales, replace(sides, traffic=None, oil=None))
+    output_dir = output_dir or scratch_path(spark, "next-day")
+    train_next_day_model(enriched, output_dir)
+    return forecast_next_day(enriched, sides.holidays, output_dir)

@@ -105,6 +105,6 @@ def sales_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_files(read_raw(spark, data_dir, "sales_files"))
 
 
-def sales_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_file_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The readable lines of all uploaded files, stored as one typed table with the rest set aside."""
-    return load_uploads(read_raw(spark, data_dir, "sales_files"), scratch_path(spark, "uploads"))
+    return load_uploads(read_raw(spark, data_dir, "sales_files"), output_dir or scratch_path(spark, "uploads"))

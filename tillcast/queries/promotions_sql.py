@@ -183,3 +183,23 @@ FROM (SELECT store_nbr, item_nbr, any_value(prediction) AS base_units FROM ({BAS
 JOIN stores USING (store_nbr) JOIN products USING (item_nbr) JOIN ({BEST_DISCOUNT}) USING (family, cluster)
 WHERE promote
 """
+
+PROMOTION_ANALYSIS = f"""
+SELECT section, position::INTEGER AS position, label, x::DOUBLE AS x, value::DOUBLE AS value FROM (
+    SELECT 'summary' AS section, unnest(range(1, 9)) AS position,
+           unnest(['n_segments', 'mean', 'std', 'min', 'q25', 'median', 'q75', 'max']) AS label, NULL AS x,
+           unnest([n_segments, mean, std, min, q25, median, q75, max]) AS value
+    FROM ({ELASTICITY_SUMMARY})
+    UNION ALL SELECT 'histogram', row_number() OVER (ORDER BY bin_low), NULL, bin_low, n_segments
+    FROM ({ELASTICITY_HISTOGRAM})
+    UNION ALL SELECT 'families', row_number() OVER (ORDER BY mean_elasticity DESC, family),
+                     family, NULL, mean_elasticity
+    FROM ({FAMILY_ELASTICITY})
+    UNION ALL SELECT 'discounts', row_number() OVER (ORDER BY recommended_discount_pct), NULL,
+                     recommended_discount_pct, n_segments
+    FROM ({DISCOUNT_DISTRIBUTION})
+    UNION ALL SELECT 'uplift', row_number() OVER (ORDER BY revenue_delta_pct DESC, family, cluster),
+                     family || '|' || cluster, elasticity, revenue_delta_pct
+    FROM ({PROMOTED_SEGMENTS})
+)
+"""
