@@ -14,9 +14,9 @@ from tillcast.llm.bpe import ByteBpe, TokenAutomaton
 from tillcast.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, compiled_bpe
 from tillcast.sources.storage import local_table
 
-PIECES = [" ", " ", "\n", "\r", "\t", "\xa0", "\x85", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}", "\x1c", "'s", "'ll", "'"]
+PIECES = [" ", " ", "\n", "\r", "\t", "\xa0", "\x85", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}", "\x1c"]
 PIECES += [".", ",", "a", "The", "ing", "é", "e\N{COMBINING ACUTE ACCENT}", "12", "²", "漢", "🙂", chr(0x88F), "Я"]
-PIECES += ["<|endoftext|>", "<|", "--"]
+PIECES += ["<|endoftext|>", "<|", "--", "'s", "'ll", "'"]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=14).map("".join) | st.text(max_size=30), max_size=5)
 
 

@@ -7,14 +7,18 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import DOCS, docs_of, no_docs, odd_docs, prose
+from tillcast.llm import jaccard
 from tillcast.llm.arrays import bounds_of
 from tillcast.llm.components import connected_components
 from tillcast.llm.jaccard import JoinSettings, drop_near_duplicates, jaccard_classes
 from tillcast.llm.set_index import SetIndex
 from tillcast.sources.storage import local_table
 
+PAIRS_OF_PLACES = list(combinations(range(200), 2))
+
 
 def smallest_reached(nodes, edges):
     roots = {node: node for node in nodes}
@@ -94,6 +98,21 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, chosen):
     assert found == all_pairs(texts, chosen.shingle_words, chosen.percent)
 
 
+def test_groups_alone_are_the_same_without_comparing_a_crowd_with_itself(spark, monkeypatch):
+    draw, base, tile_rows, join_tiles = random.Random(2), prose(200, 50), [], jaccard._join_tiles
+    crowd = [[word for at, word in enumerate(base) if at not in cut] for cut in draw.sample(PAIRS_OF_PLACES, 400)]
+    texts = tangled_corpus() + crowd
+
+    def counted(tiles, percent):
+        tile_rows.append(tiles.groupBy("anchor", "class_id").count().agg(F.avg("count")).first()[0] or 0)
+        return join_tiles(tiles, percent)
+
+    monkeypatch.setattr(jaccard, "_join_tiles", counted)
+    found = jaccard_classes(docs_of(spark, texts), JoinSettings(block_sets=9), count_links=False)
+    assert sorted(map(tuple, found.collect())) == [row[:3] for row in all_pairs(texts, 5, 80)]
+    assert len(tile_rows) == 2 and max(tile_rows) < 5
+
+
 def test_components_of_a_long_path_a_hub_and_loops(spark):
     path = random.Random(1).sample(range(100), 40)
     edges = [*zip(path, path[1:]), *((500, spoke) for spoke in range(200, 260)), (700, 700), (200, 500)]

@@ -7,6 +7,8 @@
    its anchor. A class travels once per anchor instead of once per shingle.
 4. An anchor's classes are cut into blocks of bounded size. ``SetIndex`` joins each pair of blocks and returns link
    counts and a spanning forest, never the pairs.
+5. If only the groups are wanted, a crowded anchor's classes first meet one block. That connects most of them, and
+   those need not be compared with each other any more.
 
 Shingles are compared by 64-bit hashes and whole sets by 128-bit ones.
 """
@@ -111,24 +113,36 @@ def _profiles(sets: DataFrame, percent: int) -> DataFrame:
     return profiles.where(100 * F.col("n_tokens") >= percent * F.col("size"))
 
 
-def _tiles(classes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """A row for each class and tile that it belongs to, with its tokens whose lists the tile's anchor owns."""
+def _visits(classes: DataFrame, settings: JoinSettings) -> DataFrame:
+    """A row for each class and anchor that it travels to, with its prefix tokens whose lists that anchor has."""
     prefix = F.slice("tokens", 1, F.expr(f"int(n_tokens - ({settings.percent} * size + 99) div 100 + 1)"))
     entries = classes.select("class_id", "n_tokens", F.explode(prefix).alias("token"))
     lists = entries.groupBy("token").agg(F.min("class_id").alias("anchor"), F.count("*").alias("n")).where("n > 1")
     visits = entries.join(materialize(lists.drop("n"), "anchors"), "token").groupBy("class_id", "n_tokens", "anchor")
-    visits = materialize(visits.agg(F.collect_list("token").alias("owned")), "visits")
+    return materialize(visits.agg(F.collect_list("token").alias("owned")), "visits")
 
-    load = F.greatest(F.count("*") / settings.block_sets, F.sum("n_tokens") / settings.block_shingles)
-    crowded = visits.groupBy("anchor").agg(F.least(F.ceil(load), F.count("*")).alias("n_blocks")).where("n_blocks > 1")
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
+
+def _blocks_for(chosen: Column, settings: JoinSettings) -> Column:
+    """Aggregate: the number of blocks that the chosen visits fill."""
+    n_sets, n_tokens = F.count_if(chosen), F.sum(F.when(chosen, F.col("n_tokens")))
+    return F.least(F.ceil(F.greatest(n_sets / settings.block_sets, n_tokens / settings.block_shingles)), n_sets)
+
+
+def _tiles(visits: DataFrame, classes: DataFrame, is_core: Column, settings: JoinSettings) -> DataFrame:
+    """A row for each class and tile. Any two classes of an anchor share a tile, unless both are in its core."""
+    visits, core = visits.withColumn("core", is_core), F.col("core")
+    sizes = visits.groupBy("anchor").agg(_blocks_for(~core, settings), _blocks_for(core, settings))
+    sizes = materialize(sizes.toDF("anchor", "n_outer", "n_core").where("n_outer > 1 OR n_core > 0"), "blocks")
+    n_outer, n_core, draw = F.coalesce("n_outer", F.lit(1)), F.coalesce("n_core", F.lit(0)), F.xxhash64("class_id")
+    n_facing = F.when(core, n_outer).otherwise(n_outer + n_core)
     return (
-        visits.join(materialize(crowded, "crowded"), "anchor", "left")
+        visits.join(sizes, "anchor", "left")
+        .where(n_outer > 0)
         .join(classes.select("class_id", "size", "weight", "tokens"), "class_id")
-        .withColumn("block", F.pmod(F.xxhash64("class_id"), n_blocks))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        .withColumn("block", F.when(core, n_outer + F.pmod(draw, n_core)).otherwise(F.pmod(draw, n_outer)))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), n_facing - 1)))
         .withColumns({"left": F.least("block", "facing"), "right": F.greatest("block", "facing")})
-        .drop("n_tokens", "n_blocks", "facing")
+        .select("anchor", "left", "right", "block", "class_id", "size", "weight", "tokens", "owned")
     )
 
 
@@ -150,19 +164,43 @@ def _join_tiles(tiles: DataFrame, percent: int) -> DataFrame:
                     roots[np.isin(roots, list(meeting))] = min(meeting)
         return pa.table({"class_id": ids[linked > 0], "reaches": roots[linked > 0], "linked": linked[linked > 0]})
 
-    return tiles.groupBy("anchor", "left", "right").applyInArrow(join_tile, "class_id long, reaches long, linked long")
+    links = tiles.groupBy("anchor", "left", "right").applyInArrow(join_tile, "class_id long, reaches long, linked long")
+    return materialize(links, "links")
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    return connected_components(links, "class_id", "reaches").withColumnRenamed("node", "class_id")
 
 
-def _link_sets(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+def _spanning_links(visits: DataFrame, classes: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Links that connect the same classes as all links do. Only pairs that are already connected go uncompared."""
+    crowded = visits.groupBy("anchor").agg(_blocks_for(F.lit(True), settings).alias("n_blocks")).where("n_blocks > 1")
+    crowded = materialize(crowded, "crowded")
+    beyond_first_block = F.pmod(F.hash("class_id"), F.coalesce("n_blocks", F.lit(1))) > 0
+    tiles = _tiles(visits.join(crowded, "anchor", "left"), classes, beyond_first_block, settings)
+    links = _join_tiles(tiles, settings.percent)
+    if crowded.isEmpty():
+        return links
+    crowds = visits.join(crowded, "anchor", "left_semi").join(_roots(links), "class_id", "left")
+    crowds = crowds.withColumn("root", F.coalesce("root", "class_id"))
+    largest = crowds.groupBy("anchor", "root").count().groupBy("anchor").agg(F.max_by("root", "count").alias("main"))
+    crowds = crowds.join(materialize(largest, "cores"), "anchor")
+    return links.union(_join_tiles(_tiles(crowds, classes, F.col("root") == F.col("main"), settings), settings.percent))
+
+
+def _link_sets(sets: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
     """``set_id``, ``component_id`` and the documents of other sets ``linked`` to it, for the sets with such links."""
     profiles = materialize(_profiles(sets, settings.percent), "profiles")
     classes = profiles.groupBy(*CLASS_KEY, "size", "n_tokens", "tokens")
     classes = materialize(classes.agg(F.min("set_id").alias("class_id"), F.sum("copies").alias("weight")), "classes")
-    links = materialize(_join_tiles(_tiles(classes, settings), settings.percent), "links")
-    roots = connected_components(links, "class_id", "reaches").withColumnRenamed("node", "class_id")
+    visits = _visits(classes, settings)
+    if count_links:
+        links = _join_tiles(_tiles(visits, classes, F.lit(False), settings), settings.percent)
+    else:
+        links = _spanning_links(visits, classes, settings)
     outside = links.groupBy("class_id").agg(F.sum("linked").alias("outside"))
     answers = classes.select(*CLASS_KEY, "class_id", "weight").join(outside, "class_id", "left")
-    answers = materialize(answers.join(roots, "class_id", "left"), "answers")
+    answers = materialize(answers.join(_roots(links), "class_id", "left"), "answers")
 
     classmates_link = 100 * F.col("n_tokens") >= settings.percent * (2 * F.col("size") - F.col("n_tokens"))
     linked = F.coalesce("outside", F.lit(0)) + F.when(classmates_link, F.col("weight") - F.col("copies")).otherwise(0)
@@ -171,20 +209,28 @@ def _link_sets(sets: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def jaccard_classes(
-    docs: DataFrame, settings: JoinSettings = JoinSettings(), key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    settings: JoinSettings = JoinSettings(),
+    key: str = "doc_id",
+    text: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
     """For each integer id: ``n_shingles``, ``component_id`` (the smallest id it reaches) and ``n_links`` to other ids.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. A text with fewer words than a shingle
     is one shingle, and a null or wordless text has none and links with nothing. Rows without an id are left out. Rows
     that share an id are one document, with the longest of their texts.
+
+    Counting links means comparing every two near copies. Without ``count_links``, ``n_links`` is left out and the
+    same components cost about as much as their documents.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).dropna(subset="id")
     with scratch_scope(spark) as keep, setting(spark, *RELEASE_SHUFFLES):
         loners = materialize(_loners(texts, settings), "loners")
         members, sets = _distinct_sets(texts.join(loners, "id", "left_anti"), settings)
-        sets = materialize(sets.drop("shingles").join(_link_sets(sets, settings), "set_id", "left"), "linked-sets")
+        linked = _link_sets(sets, settings, count_links)
+        sets = materialize(sets.drop("shingles").join(linked, "set_id", "left"), "linked-sets")
         everyone = members.join(sets, SET_KEY, "left").unionByName(loners, allowMissingColumns=True)
         result = everyone.select(
             F.col("id").alias(key),
@@ -192,7 +238,7 @@ def jaccard_classes(
             F.coalesce("component_id", "set_id", "id").alias("component_id"),
             (F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("linked", F.lit(0))).alias("n_links"),
         )
-        return keep(result, "jaccard-classes")
+        return keep(result if count_links else result.drop("n_links"), "jaccard-classes")
 
 
 def drop_near_duplicates(
@@ -202,7 +248,7 @@ def drop_near_duplicates(
 
     Of several rows with that id, the one with the longest text stays.
     """
-    classes, rank = jaccard_classes(docs, settings, key, text), unused_name(docs, "_rank")
+    classes, rank = jaccard_classes(docs, settings, key, text, count_links=False), unused_name(docs, "_rank")
     order = Window.partitionBy(key).orderBy(_preference(text).desc())
     once = docs.dropna(subset=key).withColumn(rank, F.row_number().over(order)).where(F.col(rank) == 1).drop(rank)
     kept = once.join(classes.where(F.col(key) != F.col("component_id")), key, "left_anti")
