@@ -50,9 +50,12 @@ class _Grams:
         padded = pc.binary_join_element_wise(pc.utf8_lower(texts).cast(pa.string()), " " * (max(GRAM_BYTES) - 2), "")
         data, self.bounds = join_texts(padded)
         self._windows = np.ndarray(self.bounds[-1], "<u4", data.translate(LETTERS_ONLY), strides=(1,))
+        self._padding = np.subtract.outer(self.bounds[1:], np.arange(1, max(GRAM_BYTES) - 1)).ravel()
 
     def buckets(self, begin: int, end: int) -> Iterator[np.ndarray]:
         windows = self._windows[begin:end] ^ SPACES
+        # An n-gram that starts in a text's padding would reach into the next text.
+        windows[self._padding[(self._padding >= begin) & (self._padding < end)] - begin] = 0
         for size in GRAM_BYTES:
             scrambled = (windows & np.uint32((1 << 8 * size) - 1)) * np.uint32(0x9E3779B1 + 0x0632BE5A * size)
             yield (scrambled >> np.uint32(32 - BUCKET_BITS)).astype(np.intp)
