@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables that ``tillcast.llm.queries`` describes.
 A stage's result is stored as Parquet before the next one reads it, so a lost executor costs only its own tasks.
+
+All but the last stage only drop rows, and keep every column as it is, whatever its name. Null and letterless texts go
+in the first stage and repeated rows in the third. Rows without an id are never duplicates.
+An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
