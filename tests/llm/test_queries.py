@@ -8,13 +8,15 @@ import numpy as np
 import pandas as pd
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.support import run_sql
+from tests.llm.support import DOCS, no_docs, odd_docs, run_sql
 from tests.support import assert_same_rows
 from tillcast.llm import queries, queries_sql
 from tillcast.llm.chunks import tokenizer_path
+from tillcast.sources.storage import local_table, materialize
 
 
 def stored(data_dir, name):
@@ -105,3 +107,25 @@ def test_the_pipeline_removes_what_it_should_and_leaves_only_its_result(spark, m
     assert docs.component_id[stays].is_unique
     assert stays[(docs.toxic == 1) & (docs.quality == 1) & (docs.lang == "en")].mean() < 0.1
     assert stays[(docs.toxic == 0) & (docs.n_links == 0) & ~leaks].mean() > 0.97
+
+
+def through_all_stages(spark, docs, data_dir):
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = materialize(stage(spark, docs, data_dir), name)
+        assert kept.dtypes == docs.dtypes
+        docs = kept
+    return corpus_pipeline.STAGES[-1][1](spark, docs, data_dir).collect()
+
+
+def test_every_stage_takes_odd_rows_and_clashing_columns(spark, small_chain):
+    clashing = ("score", "label", "features", "id", "component_id", "item_id", "words")
+    toxic_id = int(stored(small_chain, "labels").query("toxic == 1 and doc_id > 9").doc_id.iloc[0])
+    docs = odd_docs(spark).union(local_table(spark, [(toxic_id, "One toxic example, made up for the test.")], DOCS))
+    docs = docs.withColumns({"lang": F.when(F.col("doc_id") > 4, "en"), **dict.fromkeys(clashing, F.lit("mine"))})
+    rows = through_all_stages(spark, docs, small_chain)
+    assert sorted(row.doc_id or 0 for row in rows if row.doc_id != toxic_id) == [0, 5, 7, 8, 9]
+    assert {row[name] for row in rows for name in clashing} == {"mine"}
+
+
+def test_every_stage_takes_an_empty_table(spark, small_chain):
+    assert through_all_stages(spark, no_docs(spark).withColumn("lang", F.lit("en")), small_chain) == []
