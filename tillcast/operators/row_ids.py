@@ -15,11 +15,12 @@ def with_row_ids(rows: DataFrame) -> DataFrame:
     if "id" in rows.columns:
         return rows
     last, first = F.col("_copies") - 1, F.col("_first_copy")
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    blocks = counted.withColumn("_first_copy", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_BLOCK))))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_first_copy", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_BLOCK))))
-        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *rows.columns, first)
+        blocks.where(first == 0)
+        .union(blocks.where(first > 0).repartition(partitions, *rows.columns, first))
         .withColumn("_copy", F.explode(F.sequence(first, F.least(first + COPIES_PER_BLOCK - 1, last))))
         .select(F.xxhash64(F.to_json(F.struct(*rows.columns)), "_copy").alias("id"), *rows.columns)
     )
