@@ -91,8 +91,11 @@ def test_overlaps_are_derived_from_a_similar_set_by_the_tokens_that_differ(monke
     assert counted == [199, *[1] * 36]
 
 
-@pytest.mark.parametrize("chosen", [JoinSettings(block_sets=9), JoinSettings(2, 50, block_shingles=3_000)])
-def test_classes_and_links_equal_those_of_all_pairs(spark, chosen):
+@pytest.mark.parametrize(
+    ("chosen", "bitmap_rows"), [(JoinSettings(block_sets=9), 100), (JoinSettings(2, 50, block_shingles=3_000), 0)]
+)
+def test_classes_and_links_equal_those_of_all_pairs(spark, monkeypatch, chosen, bitmap_rows):
+    monkeypatch.setattr(jaccard, "MAX_BITMAP_ROWS", bitmap_rows)
     texts = tangled_corpus()
     found = sorted(map(tuple, jaccard_classes(docs_of(spark, texts), chosen).collect()))
     assert found == all_pairs(texts, chosen.shingle_words, chosen.percent)

@@ -31,6 +31,8 @@ from tillcast.sources.storage import materialize, scratch_scope
 
 SET_KEY = ["size", "set_high", "set_low"]
 CLASS_KEY = ["class_high", "class_low"]
+# A bitmap of ids is broadcast only up to this many rows of 64 bits.
+MAX_BITMAP_ROWS = 1 << 21
 # Every step's result is stored, so its shuffle files are of no use once it has ended.
 RELEASE_SHUFFLES = ("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
@@ -83,6 +85,15 @@ def _loners(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     return loners.join(repeated_ids, "id", "left_anti").select("id", "size")
 
 
+def _without(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts whose id is not among ``ids``. While a bitmap of those is small enough, no text is shuffled."""
+    row, bit = F.shiftright("id", 6), F.expr("shiftleft(1L, int(id & 63))")
+    bitmap = materialize(ids.groupBy(row.alias("row")).agg(F.bit_or(bit).alias("bits")), "id-bitmap")
+    if bitmap.count() > MAX_BITMAP_ROWS:
+        return texts.join(ids, "id", "left_anti")
+    return texts.join(F.broadcast(bitmap), (row == F.col("row")) & (F.col("bits").bitwiseAND(bit) != 0), "left_anti")
+
+
 def _distinct_sets(texts: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
     """The key of each id's set, and every set once, with its ``shingles``, ``copies`` and smallest id, ``set_id``."""
 
@@ -104,10 +115,11 @@ def _distinct_sets(texts: DataFrame, settings: JoinSettings) -> tuple[DataFrame,
 
 def _profiles(sets: DataFrame, percent: int) -> DataFrame:
     """The sets that share enough shingles with others to have a partner, with those as ``tokens``, rarest first."""
-    entries = sets.select("set_id", "size", "copies", F.explode("shingles").alias("shingle"))
+    entries = sets.select("set_id", F.explode("shingles").alias("shingle"))
     shared = materialize(entries.groupBy("shingle").count().where(F.col("count") > 1), "shared-shingles")
     tokens = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
-    profiles = entries.join(shared, "shingle").groupBy("set_id", "size", "copies").agg(tokens.alias("tokens"))
+    profiles = entries.join(shared, "shingle").groupBy("set_id").agg(tokens.alias("tokens"))
+    profiles = profiles.join(sets.select("set_id", "size", "copies"), "set_id")
     keys = {name: F.xxhash64(F.lit(name), "size", "tokens") for name in CLASS_KEY}
     profiles = profiles.withColumns({"n_tokens": F.size("tokens").cast("long"), **keys})
     return profiles.where(100 * F.col("n_tokens") >= percent * F.col("size"))
@@ -228,7 +240,7 @@ def jaccard_classes(
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).dropna(subset="id")
     with scratch_scope(spark) as keep, setting(spark, *RELEASE_SHUFFLES):
         loners = materialize(_loners(texts, settings), "loners")
-        members, sets = _distinct_sets(texts.join(loners, "id", "left_anti"), settings)
+        members, sets = _distinct_sets(_without(texts, loners), settings)
         linked = _link_sets(sets, settings, count_links)
         sets = materialize(sets.drop("shingles").join(linked, "set_id", "left"), "linked-sets")
         everyone = members.join(sets, SET_KEY, "left").unionByName(loners, allowMissingColumns=True)
