@@ -23,7 +23,7 @@ from tillcast.plans.next_day import forecast_next_day, train_next_day_model
 from tillcast.queries.features import split_features, stored_model_inputs
 from tillcast.queries.preparation import cleaned_sales, with_segment
 from tillcast.sources.inputs import read_raw, read_side_tables
-from tillcast.sources.storage import scratch_path, scratch_scope
+from tillcast.sources.storage import releasing_scratch, scratch_path, scratch_scope
 
 
 def _ridge(inputs: Holdout) -> Ridge:
@@ -56,18 +56,21 @@ def ridge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ridge(split_features(spark, data_dir)).describe(spark)
 
 
+@releasing_scratch
 def ridge_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ridge forecast, one step ahead."""
     inputs = stored_model_inputs(spark, data_dir)
     return _ridge(inputs).predict(inputs.validation).select(*SALE, PREDICTION)
 
 
+@releasing_scratch
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ridge forecast of all eight weeks without seeing their sales."""
     inputs = stored_model_inputs(spark, data_dir)
     return recursive.recursive_forecast(inputs, _ridge(inputs))
 
 
+@releasing_scratch
 def per_store_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast of a separate ridge model for every store."""
     inputs = stored_model_inputs(spark, data_dir)
@@ -75,6 +78,7 @@ def per_store_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.predict(inputs.validation).select(*SALE, "model", PREDICTION)
 
 
+@releasing_scratch
 def hierarchical_store_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast of store models that borrow strength from their cluster and the chain."""
     inputs = stored_model_inputs(spark, data_dir)
@@ -82,6 +86,7 @@ def hierarchical_store_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     return models.predict(inputs.validation).select(*SALE, "model", PREDICTION)
 
 
+@releasing_scratch
 def forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast of the random forest."""
     inputs = stored_model_inputs(spark, data_dir)
@@ -89,6 +94,7 @@ def forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest.predict(inputs.validation).select(*SALE, PREDICTION)
 
 
+@releasing_scratch
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by how much the random forest relies on them."""
     inputs = stored_model_inputs(spark, data_dir)
@@ -96,6 +102,7 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.importance_table(spark, forest.importances())
 
 
+@releasing_scratch
 def boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast of gradient-boosted trees."""
     inputs = stored_model_inputs(spark, data_dir)
@@ -103,6 +110,7 @@ def boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return trees.predict(inputs.validation).select(*SALE, PREDICTION)
 
 
+@releasing_scratch
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """An 80% prediction interval for every row."""
     inputs = stored_model_inputs(spark, data_dir)
@@ -110,6 +118,7 @@ def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(inputs.validation).select(*SALE, "low", "high")
 
 
+@releasing_scratch
 def gain_over_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of the baseline and of ridge, and the change from one to the other."""
     inputs = stored_model_inputs(spark, data_dir)
@@ -117,12 +126,14 @@ def gain_over_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.add_gain_over_baseline(scores.drop("n_obs"))
 
 
+@releasing_scratch
 def perishable_weighted_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of the baseline and of ridge with perishable items weighted 1.25."""
     inputs = stored_model_inputs(spark, data_dir)
     return evaluation.score_perishables(inputs.validation, _baseline_and_ridge(inputs))
 
 
+@releasing_scratch
 def forecast_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The families and store clusters where ridge helps, hurts or is biased."""
     inputs = stored_model_inputs(spark, data_dir)
@@ -131,12 +142,14 @@ def forecast_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.errors_by_segment(with_segment(forecasts.select(*SERIES, TARGET, "baseline", "ridge"), data_dir))
 
 
+@releasing_scratch
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline and ridge refitted and scored over four successive eight-week windows."""
     inputs = stored_model_inputs(spark, data_dir)
     return backtest.walk_forward_backtest(inputs, active_features(inputs.rows))
 
 
+@releasing_scratch
 def ridge_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of six ridge penalties on an earlier window, with the best one marked."""
     inputs = stored_model_inputs(spark, data_dir)

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
+from functools import wraps
 
 import pyarrow as pa
 from pyspark import StorageLevel
@@ -142,6 +143,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], Da
         filesystem.cancelDeleteOnExit(location)
 
 
+def releasing_scratch(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a query store its result and release the larger scratch tables behind it before it returns."""
+
+    @wraps(query)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with scratch_scope(spark) as keep:
+            return keep(query(spark, *arguments, **options), query.__name__)
+
+    return run
+
+
 @contextmanager
 def cached(table: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Keep ``table`` on the executors within the block. Its lineage stays, so lost partitions are rebuilt."""
