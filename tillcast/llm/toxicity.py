@@ -35,6 +35,8 @@ from tillcast.sources.storage import local_table, materialize, scratch_scope
 FOLDS = 5
 CALIBRATION_FOLD = 0
 SHINGLE_WORDS = 5
+# The isotonic fit is flat in stretches. This much of the trees' own score keeps the texts there in order.
+TIE_BREAK = 0.01
 
 
 @dataclass(frozen=True)
@@ -180,4 +182,5 @@ class ToxicityClassifier:
         raw = unused_name(docs, "_raw")
         described = with_computed(docs, text_of(text), describe, f"{raw} array<double>", drop=[name])
         columns = {calibration.featuresCol: raw, calibration.predictionCol: name}
-        return calibration.transform(_with_tree_score(described, self.trees, raw), columns).drop(raw)
+        scored = calibration.transform(_with_tree_score(described, self.trees, raw), columns)
+        return scored.withColumn(name, F.col(name) + TIE_BREAK * (F.col(raw) - F.col(name))).drop(raw)
