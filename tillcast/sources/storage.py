@@ -92,7 +92,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     return spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
 
@@ -109,8 +109,8 @@ def _new_folder(spark: SparkSession, scope: str | None, label: str) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, uniquely named folder under ``spark.checkpoint.dir``.
 
-    It lasts until the enclosing ``scratch_scope`` ends, or else the application. Only a session that runs in a
-    single process may leave the setting out; Hadoop's own working folder is then used.
+    It lasts until the enclosing ``scratch_scope`` ends, or else the application. Only a session that runs on a
+    single machine may leave the setting out; Hadoop's own working folder is then used.
     """
     return _new_folder(spark, spark.sparkContext.getLocalProperty(SCOPE_PROPERTY), label)
 
