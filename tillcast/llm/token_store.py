@@ -135,25 +135,27 @@ class TokenStore:
 
         A filter on ``doc_id`` skips row groups and pages by their statistics. Without ``ids``, no token is read.
         """
-        return self._placed(self._tokens())
+        return self._placed(self._shards(), self._tokens())
 
     def read_span(self, begin: int, end: int) -> DataFrame:
         """The tokens from position ``begin`` up to ``end`` of the whole stream, as one row per document they lie in."""
         last_token = F.col("first_token") + F.col("shard_tokens")
-        touched = self._shards().where((F.col("first_token") < end) & (last_token > begin))
+        shards = self._shards()
+        touched = shards.where((F.col("first_token") < end) & (last_token > begin))
         low, high, base = touched.agg(F.min("shard"), F.max("shard"), F.max("first_token")).fillna(0).first()
         shard = F.col("shard")
         wanted = (shard >= low) & ((shard < high) | (shard == high) & (F.col("offset") < end - base))
         first = F.greatest("start", F.lit(begin))
         count = F.least(F.col("start") + F.col("n_tokens"), F.lit(end)) - first
         ids = F.slice("ids", (first - F.col("start") + 1).cast("int"), count.cast("int"))
-        rows = self._placed(self._tokens().where(wanted)).where(count > 0)
+        rows = self._placed(shards, self._tokens().where(wanted)).where(count > 0)
         return rows.select("doc_id", first.alias("start"), count.alias("n_tokens"), ids.alias("ids"))
 
-    def _placed(self, tokens: DataFrame) -> DataFrame:
+    @staticmethod
+    def _placed(shards: DataFrame, tokens: DataFrame) -> DataFrame:
         start = F.col("first_token") + F.col("offset")
         # The list of shards has one short row per file, fewer than Spark's own listing of them.
-        placed = tokens.join(F.broadcast(self._shards()), "shard")
+        placed = tokens.join(F.broadcast(shards), "shard")
         return placed.select("doc_id", start.alias("start"), "n_tokens", "ids")
 
     def _tokens(self) -> DataFrame:
