@@ -17,6 +17,7 @@ from tillcast.sources.storage import local_table
 PIECES = [" ", " ", "\n", "\r", "\t", "\xa0", "\x85", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}", "\x1c"]
 PIECES += [".", ",", "a", "The", "ing", "é", "e\N{COMBINING ACUTE ACCENT}", "12", "²", "漢", "🙂", chr(0x88F), "Я"]
 PIECES += ["<|endoftext|>", "<|", "--", "'s", "'ll", "'"]
+SHARED_MEMO = chunks.new_memo(50)
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=14).map("".join) | st.text(max_size=30), max_size=5)
 
 
@@ -60,16 +61,24 @@ def test_the_one_path_of_every_word_is_what_merging_gives(picks):
 @settings(deadline=None, max_examples=400)
 @given(texts=TEXTS)
 def test_ids_equal_the_librarys(bpe, library, texts):
-    found = chunks.encode_texts(pa.array(texts, pa.string()), bpe.encode_chunks, {})
+    found = chunks.encode_texts(pa.array(texts, pa.string()), bpe.encode_chunks, SHARED_MEMO)
     assert found.to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
-def test_a_full_memo_changes_nothing(bpe, library, monkeypatch):
-    monkeypatch.setattr(chunks, "MEMO_ENTRIES", 3)
-    text, memo = "one two three four five, four three two one.", {}
-    for _ in range(2):
+@pytest.mark.parametrize("slots", [1, 3, 1000])
+def test_the_memo_never_confuses_chunks(bpe, library, slots):
+    texts = ["one two three four five, four three two one.", "!", "!\x00", "zqxjzqxjzqxjzqxjzqxj"]
+    texts += ["a" * size + end for size in (22, 23, 24) for end in "bc"]
+    memo = chunks.new_memo(slots)
+    for text in texts + texts[::-1]:
         assert chunks.encode_texts(pa.array([text]), bpe.encode_chunks, memo).to_pylist() == [library.encode(text).ids]
-    assert len(memo) == 3
+
+
+def test_a_remembered_chunk_is_not_encoded_again(bpe):
+    memo, asked = chunks.new_memo(1000), []
+    for text in (" one two one", " two three"):
+        chunks.encode_texts(pa.array([text]), lambda parts: asked.extend(parts) or bpe.encode_chunks(parts), memo)
+    assert asked == [b" one", b" two", b" three"]
 
 
 def test_odd_rows_make_the_round_trip(spark, bpe, library):

@@ -2,19 +2,22 @@
 
 import os
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.llm.arrays import binary_array, flat_bytes, list_array
+from tillcast.llm.arrays import binary_array, bounds_of, flat_bytes, list_array, mix
 from tillcast.llm.frames import text_of, with_computed
 from tillcast.llm.words import WHITESPACE, among
 from tillcast.sources.storage import join_path
 
 ID_BYTES = 4
-MEMO_ENTRIES = 690_000
-MEMO_CHUNK_BYTES = 48
+# A slot of the memo holds a chunk, whose last byte is its length, and then its ids.
+MEMO_SLOTS, KEY_BYTES, SLOT_IDS = 1_500_000, 24, 9
+SLOT = np.dtype([("key", np.uint64, KEY_BYTES // 8), ("n_ids", np.int32), ("ids", np.int32, SLOT_IDS)])
 ASCII_LETTERS = bytes([*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)])
 # The first bytes of all white space in UTF-8.
 MAY_START_SPACE = WHITESPACE + b"\xc2\xe1\xe2\xe3"
@@ -46,28 +49,62 @@ def survive_cutting(special_tokens: Sequence[str]) -> bool:
     return all(len(cut_into_chunks(pa.array([f"{token}x"]))[0]) == 1 for token in special_tokens)
 
 
-def encode_texts(texts: pa.Array, encode: ChunkEncoder, memo: dict[bytes, bytes]) -> pa.ListArray:
-    """The ids of each text. ``encode`` gives the packed 32-bit ids of the chunks that ``memo`` does not hold yet."""
+def new_memo(slots: int = MEMO_SLOTS) -> np.ndarray:
+    """An empty memo. Its size is fixed: a new chunk whose first slot is taken replaces the one in its second."""
+    return np.zeros(slots, SLOT)
+
+
+def _leading(values: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
+    """The first ``width`` values of each segment, filled up with zeros."""
+    windows = sliding_window_view(np.append(values, np.zeros(width, values.dtype)), width)
+    return windows[bounds[:-1]] * (np.arange(width) < np.diff(bounds)[:, None])
+
+
+def encode_texts(texts: pa.Array, encode: ChunkEncoder, memo: np.ndarray) -> pa.ListArray:
+    """The ids of each text. ``encode`` gives the packed 32-bit ids of the chunks that ``memo`` does not hold.
+
+    A chunk that is too long for a slot is never remembered, and so is encoded anew in every call.
+    """
     chunks, bounds = cut_into_chunks(texts)
     chunks = chunks.dictionary_encode()
-    distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-    packed = list(map(memo.get, distinct))
-    missing = [index for index, ids in enumerate(packed) if ids is None]
-    for index, ids in zip(missing, encode([distinct[index] for index in missing]), strict=True):
-        packed[index] = ids
-        if len(memo) < MEMO_ENTRIES and len(distinct[index]) <= MEMO_CHUNK_BYTES:
-            memo[distinct[index]] = ids
-    if len(memo) >= MEMO_ENTRIES and 2 * len(missing) > len(distinct) > 1000:
-        # A full memo that mostly misses was filled from another part of the corpus.
-        memo.clear()
-    data, ends = flat_bytes(pa.array(packed, pa.large_binary()).take(chunks.indices))
+    data, ends = flat_bytes(chunks.dictionary)
+    keys, lengths = _leading(data, ends, KEY_BYTES), np.diff(ends)
+    keys[:, -1] = np.minimum(lengths, KEY_BYTES)
+    keys = keys.view(np.uint64)
+    hashes = reduce(lambda hashed, part: mix(hashed + part), keys.T, 0)
+    slots, second_slots = (np.stack([hashes, hashes >> np.uint64(32)]) % np.uint64(len(memo))).astype(np.intp)
+    occupants = memo.take(slots)["key"]
+    slots = np.where((occupants != keys).any(axis=1) & (occupants[:, -1] > 0), second_slots, slots)
+    found = memo.take(slots)
+    missing = np.flatnonzero((found["key"] != keys).any(axis=1))
+
+    unknown = chunks.dictionary.take(missing).to_numpy(zero_copy_only=False).tolist()
+    encoded = pa.array(list(encode(unknown)), pa.large_binary())
+    data, ends = flat_bytes(encoded)
+    learned = np.zeros(len(missing), SLOT)
+    learned["key"], learned["n_ids"] = keys[missing], np.diff(ends) // ID_BYTES
+    learned["ids"] = _leading(data.view(np.int32), ends // ID_BYTES, SLOT_IDS)
+    fits = (lengths[missing] < KEY_BYTES) & (learned["n_ids"] <= SLOT_IDS)
+    memo[slots[missing[fits]]] = learned[fits]
+
+    recalled = found["ids"][np.arange(SLOT_IDS) < found["n_ids"][:, None]]
+    packed = pa.concat_arrays([binary_array(recalled.view(np.uint8), ID_BYTES * bounds_of(found["n_ids"])), encoded])
+    places = np.arange(len(found))
+    places[missing] = len(found) + np.arange(len(missing))
+    data, ends = flat_bytes(packed.take(places[chunks.indices.to_numpy()]))
     return list_array(data.view(np.int32), ends[bounds] // ID_BYTES)
 
 
 def remembering(spark: SparkSession, encode: ChunkEncoder) -> Callable[[pa.Array], pa.ListArray]:
     """``encode_texts`` with one memo per Python worker, which keeps its copy of a broadcast from task to task."""
-    memo = spark.sparkContext.broadcast({})
-    return lambda texts: encode_texts(texts, encode, memo.value)
+    memos = spark.sparkContext.broadcast([])
+
+    def to_ids(texts: pa.Array) -> pa.ListArray:
+        if not memos.value:
+            memos.value.append(new_memo())
+        return encode_texts(texts, encode, memos.value[0])
+
+    return to_ids
 
 
 def with_token_ids(docs: DataFrame, encode: ChunkEncoder, text: str) -> DataFrame:

@@ -15,12 +15,21 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillcast.llm.arrays import flat_lists, list_array
-from tillcast.llm.chunks import cut_into_chunks, encode_texts, remembering, survive_cutting
+from tillcast.llm.chunks import (
+    ID_BYTES,
+    ChunkEncoder,
+    cut_into_chunks,
+    encode_texts,
+    new_memo,
+    remembering,
+    survive_cutting,
+)
 from tillcast.llm.frames import slices, text_of
 from tillcast.sources.storage import is_complete, join_path, write_table
 
 TOKENS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 SHARDS = "shard int, first_token long, shard_tokens long"
+WORDS_PER_CALL = 256
 # Made up to show whether a tokenizer treats words, spaces and stops the same in and out of context.
 CUTTING_PROBE = "One word, then  two.\n\nIt's 1,234.5 (of the)\tend...\r\n e.g. Ünï. \n"
 
@@ -52,6 +61,28 @@ class Layout:
         }
 
 
+def _chunk_encoder(tokenizer: Tokenizer) -> ChunkEncoder:
+    """Encodes chunks one by one, except that plain words share a call if the ids show where each word ends."""
+    vocabulary, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[index for token, index in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def packed_ids(text: bytes) -> bytes:
+        return array("i", tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids).tobytes()
+
+    def encode_chunks(chunks: list[bytes]) -> list[bytes]:
+        words, known = [chunk for chunk in chunks if suffix and chunk.lstrip().decode().isalpha()], {}
+        for first in range(0, len(words), WORDS_PER_CALL):
+            together = words[first : first + WORDS_PER_CALL]
+            packed = packed_ids(b" ".join(together))
+            ends = (ID_BYTES * (np.flatnonzero(ends_word[np.frombuffer(packed, np.int32)]) + 1)).tolist()
+            if len(ends) == len(together):
+                known.update(zip(together, [packed[begin:end] for begin, end in zip([0, *ends], ends)]))
+        return [known.get(chunk) or packed_ids(chunk) for chunk in chunks]
+
+    return encode_chunks
+
+
 def text_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[pa.Array], pa.ListArray]:
     """A function from texts to lists of ids: word by word with a memo if the tokenizer allows it, else text by text."""
     tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -62,17 +93,14 @@ def text_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[pa.Array
         encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
-    def encode_chunks(chunks: list[bytes]) -> Iterator[bytes]:
-        for chunk in chunks:
-            yield array("i", tokenizer.encode(chunk.decode(), add_special_tokens=False).ids).tobytes()
-
+    encode_chunks = _chunk_encoder(tokenizer)
     added, probe = tokenizer.get_added_tokens_decoder().values(), pa.array([CUTTING_PROBE])
     splits_words = (
         tokenizer.pre_tokenizer is not None
         and survive_cutting([token.content for token in added])
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
         and _same_words(tokenizer, probe)
-        and encode_texts(probe, encode_chunks, {}).equals(encode_whole(probe))
+        and encode_texts(probe, encode_chunks, new_memo(1)).equals(encode_whole(probe))
     )
     return remembering(spark, encode_chunks) if splits_words else encode_whole
 
