@@ -89,7 +89,27 @@ def test_a_combination_blocks_where_no_site_rule_fits(spark, mined):
 def test_urls_that_share_very_many_tokens_do_not_multiply_the_rules(spark):
     shared = "/".join(map(str, range(1000, 1060)))
     rows = [(f"http://spam.test/{shared}?{number}", "block") for number in range(30)]
-    assert mine_rules(local_table(spark, rows, LABELLED), MiningSettings(tokens_per_url=6)).count() == 6
+    rules = mine_rules(local_table(spark, rows, LABELLED), MiningSettings(tokens_per_url=6)).collect()
+    tokens = ["host:spam", "host:test", *(f"path:{number}" for number in range(1000, 1060))]
+    assert sorted(rule.tokens for rule in rules) == [[token] for token in tokens]
+
+
+def test_supports_and_confidences_count_the_tokens_beyond_a_basket(labelled):
+    urls = labelled.select(tokens_of(F.col("url")), "verdict").collect()
+    rules = mine_rules(labelled, MiningSettings(min_support=0.02, min_confidence=0.1, tokens_per_url=3)).collect()
+    assert any(len(rule.tokens) > 1 for rule in rules)
+    assert {"host:test", "path:play", "path:about"} <= {rule.tokens[0] for rule in rules if len(rule.tokens) == 1}
+    for rule in rules:
+        seen = [verdict for tokens, verdict in urls if set(rule.tokens) <= set(tokens)]
+        agreeing = seen.count(rule.verdict)
+        assert (rule.support, rule.confidence) == (agreeing / len(urls), agreeing / len(seen))
+
+
+def test_long_urls_refute_a_combination_that_only_short_ones_bear_out(spark):
+    short = [(f"http://x/y?{number}", "block") for number in range(20)]
+    long = [(f"http://x/y/a/b?{number}", "allow") for number in range(20)]
+    rules = mine_rules(local_table(spark, short + long, LABELLED), MiningSettings(tokens_per_url=2)).collect()
+    assert sorted((rule.tokens, rule.verdict) for rule in rules) == [(["path:a"], "allow"), (["path:b"], "allow")]
 
 
 def test_without_labels_the_default_decides(spark):

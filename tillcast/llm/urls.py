@@ -20,6 +20,8 @@ ALLOW, BLOCK = "allow", "block"
 VERDICTS = (ALLOW, BLOCK)
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 QUERY = r"://[^?#]*\?([^#]*)"
+# A larger index of rules is joined like any table.
+MAX_BROADCAST_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -42,8 +44,9 @@ class SiteRule:
 class MiningSettings:
     """A rule must hold for ``min_support`` of the labelled URLs, ``min_urls`` at least, with ``min_confidence``.
 
-    A labelled URL teaches by its ``tokens_per_url`` most telling frequent tokens, which bounds the number of frequent
-    combinations by ``2 ** (tokens_per_url + 1) / min_support`` for any table. Matching uses all tokens.
+    Every frequent token is a candidate rule. Combinations are sought among each URL's ``tokens_per_url`` most telling
+    frequent tokens, which bounds their number by ``2 ** (tokens_per_url + 1) / min_support`` for any table. Supports,
+    confidences and matching use all tokens.
     """
 
     min_support: float = 0.01
@@ -90,17 +93,43 @@ def apply_site_rules(pages: DataFrame, rules: Sequence[SiteRule], url: str = "ur
     return located.withColumns({"rule": winner[0], "verdict": winner[1]})
 
 
+def _as_index(entries: DataFrame) -> DataFrame:
+    return F.broadcast(entries) if entries.count() <= MAX_BROADCAST_ROWS else entries
+
+
 def _baskets(examples: DataFrame, n_urls: int, n_blocked: int, min_count: int, width: int) -> DataFrame:
-    """For each labelled URL, its verdict and its most telling frequent tokens as ``items``."""
+    """For each labelled URL, its verdict and most telling frequent tokens as ``items``; the others are ``spare``."""
     tokens = examples.select("example", "verdict", F.explode("tokens").alias("token"))
     blocked = F.count_if(F.col("verdict") == BLOCK).alias("blocked")
     counts = tokens.groupBy("token").agg(F.count("*").alias("n"), blocked)
     surprise = F.abs(F.col("blocked") - F.col("n") * (n_blocked / n_urls)) / F.sqrt("n")
     frequent = materialize(counts.where(F.col("n") >= min_count).select("token", surprise.alias("surprise")), "tokens")
     rank = F.row_number().over(Window.partitionBy("example", "verdict").orderBy(F.desc("surprise"), "token"))
-    telling = tokens.join(frequent, "token").withColumn("rank", rank).where(F.col("rank") <= width)
-    items = F.array_append(F.array_sort(F.collect_set("token")), F.col("verdict"))
-    return materialize(telling.groupBy("example", "verdict").agg(items.alias("items")).select("items"), "baskets")
+    ranked = tokens.join(frequent, "token").withColumn("telling", rank <= width)
+    sides = F.col("telling"), ~F.col("telling")
+    kept, spare = (F.array_sort(F.collect_set(F.when(side, F.col("token")))) for side in sides)
+    baskets = ranked.groupBy("example", "verdict").agg(kept.alias("kept"), spare.alias("spare"))
+    return materialize(baskets.select(F.array_append("kept", F.col("verdict")).alias("items"), "spare"), "baskets")
+
+
+def _with_spare_tokens(itemsets: DataFrame, baskets: DataFrame, min_count: int) -> DataFrame:
+    """The ``itemsets`` counted over whole baskets, and the single tokens that only this makes frequent."""
+    wide = materialize(baskets.where(F.size("spare") > 0).groupBy("items", "spare").count(), "wide-baskets")
+    if wide.isEmpty():
+        return itemsets
+    combinations = itemsets.where(F.size(F.array_except("items", F.lit(list(VERDICTS)))) > 1)
+    index = combinations.select(F.col("items").alias("sought"), F.explode("items").alias("token"))
+    meetings = wide.withColumn("token", F.explode("spare")).join(_as_index(index), "token")
+    # A basket meets a combination once per spare token in it, and counts at the first of them.
+    lacking = F.array_except("sought", "items")
+    missed = meetings.where((F.array_min(lacking) == F.col("token")) & (F.size(F.array_except(lacking, "spare")) == 0))
+
+    token, verdict = F.col("token"), F.element_at("items", -1)
+    tokens = baskets.withColumn("token", F.explode(F.concat("items", "spare"))).where(token != verdict)
+    singles = tokens.select(F.explode(F.array(F.array(token), F.array(token, verdict))), F.lit(1))
+    counts = combinations.union(missed.select("sought", "count")).union(singles)
+    totals = counts.groupBy(F.sort_array("items").alias("items")).agg(F.sum("freq").alias("freq"))
+    return materialize(totals.where(F.col("freq") >= min_count), "whole-itemsets")
 
 
 def _confident_rules(itemsets: DataFrame, n_urls: int, min_confidence: float) -> DataFrame:
@@ -147,8 +176,9 @@ def mine_rules(
         if n_baskets := baskets.count():
             itemsets = FPGrowth(minSupport=(min_count - 0.5) / n_baskets).fit(baskets).freqItemsets
         else:
-            itemsets = baskets.withColumn("freq", F.lit(0).cast("long"))
-        return keep(_confident_rules(materialize(itemsets, "itemsets"), n_urls, settings.min_confidence), "url-rules")
+            itemsets = baskets.select("items", F.lit(0).cast("long").alias("freq"))
+        itemsets = _with_spare_tokens(materialize(itemsets, "itemsets"), baskets, min_count)
+        return keep(_confident_rules(itemsets, n_urls, settings.min_confidence), "url-rules")
 
 
 def judge_urls(
@@ -163,8 +193,7 @@ def judge_urls(
     address, best = unused_name(ruled, "_address"), unused_name(ruled, "_best")
     open_urls = ruled.where(F.col("rule").isNull()).select(text_of(url).alias(address))
     probes = open_urls.withColumn("own", tokens_of(F.col(address))).withColumn("key_token", F.explode_outer("own"))
-    # MiningSettings bounds the number of rules.
-    fitting = probes.join(F.broadcast(mined_rules), "key_token").where(F.size(F.array_except("tokens", "own")) == 0)
+    fitting = probes.join(_as_index(mined_rules), "key_token").where(F.size(F.array_except("tokens", "own")) == 0)
     ranking = F.struct("confidence", "support", "verdict", F.array_join("tokens", " ").alias("tokens"))
     matches = materialize(fitting.groupBy(address).agg(F.max(ranking).alias(best)), "url-matches")
     decided = {
