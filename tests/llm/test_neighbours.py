@@ -49,6 +49,19 @@ def test_recall_on_vectors_of_uneven_length_with_a_crowd_of_copies(spark):
     assert visited.mean() < 0.9
 
 
+def test_tables_in_turn_give_the_best_of_all_their_candidates_even_among_ties(spark):
+    points = np.random.default_rng(2).choice([-2.0, -1.0, 1.0, 2.0], (900, 6))
+    table = local_table(spark, enumerate(points.tolist()), VECTORS)
+    index = NeighbourIndex.build(table, 5, SearchSettings(tables=3, max_probes=8, recall=0.7))
+    assert len(index.tables) == 3
+    homes, expected = index.tables.place(points)[1], []
+    for query in range(0, 900, 30):
+        met = (homes[..., None] == index.tables.probe(points[[query]])[1]).any(axis=(1, 2))
+        assert 5 < met.sum() < len(points)
+        expected += exact({key: points[key] for key in [query, *np.flatnonzero(met)]}, query, 5)
+    assert sorted(map(tuple, index.search(table.where("vec_id % 30 = 0")).collect())) == expected
+
+
 def test_odd_rows_take_no_part_and_short_lists_are_completed_exactly(spark, monkeypatch):
     monkeypatch.setattr("tillcast.llm.neighbours.MERGE_FAN_IN", 2)
     vectors = {1: [1, 0], 2: [1, 0], 3: [1, 0], 4: [-2, 0.5], 5: [0, 1e-3], 6: [7, 7]}

@@ -1,20 +1,27 @@
 """The Spark side of the text operators: batch functions over texts, corpus-wide sums and bounded samples."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.llm.arrays import run_bounds
+from tillcast.session import setting
 
 SLICE_BYTES = 1 << 20
 CELLS = "cell long, amount double"
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Free each job's shuffle files as soon as it ends. That suits a block in which every step stores its result."""
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def text_of(name: str) -> Column:
     """A text column as valid UTF-8, with null as the empty text."""
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))

@@ -23,18 +23,15 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import bounds_of, flat_lists, list_array, mix, segment_sums
 from tillcast.llm.components import connected_components
-from tillcast.llm.frames import text_of, unused_name, with_computed
+from tillcast.llm.frames import releasing_shuffles, text_of, unused_name, with_computed
 from tillcast.llm.set_index import SetIndex
 from tillcast.llm.words import Words, shingle_sets
-from tillcast.session import setting
 from tillcast.sources.storage import materialize, scratch_scope
 
 SET_KEY = ["size", "set_high", "set_low"]
 CLASS_KEY = ["class_high", "class_low"]
 # A bitmap of ids is broadcast only up to this many rows of 64 bits.
 MAX_BITMAP_ROWS = 1 << 21
-# Every step's result is stored, so its shuffle files are of no use once it has ended.
-RELEASE_SHUFFLES = ("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 @dataclass(frozen=True)
@@ -238,7 +235,7 @@ def jaccard_classes(
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).dropna(subset="id")
-    with scratch_scope(spark) as keep, setting(spark, *RELEASE_SHUFFLES):
+    with scratch_scope(spark) as keep, releasing_shuffles(spark):
         loners = materialize(_loners(texts, settings), "loners")
         members, sets = _distinct_sets(_without(texts, loners), settings)
         linked = _link_sets(sets, settings, count_links)

@@ -2,6 +2,9 @@
 
 Vectors and queries meet in cells of neighbouring buckets, so a query travels once per cell and not once per probe. A
 crowded cell is cut into blocks on both sides. Every block returns only its best few per query, and those are merged.
+
+The tables are searched in turn, so only one copy of the vectors is in a shuffle at any time. A query takes the score of
+its last neighbour so far into the next table, where rows that fall short of it are not even listed.
 """
 
 from collections.abc import Iterator
@@ -14,14 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.llm.arrays import bounds_of, flat_lists, list_array, matrix_array, ranges, run_bounds
-from tillcast.llm.frames import bounded_sample, with_computed
+from tillcast.llm.frames import bounded_sample, releasing_shuffles, with_computed
 from tillcast.llm.stable_hash import SearchSettings, StableHash, tune
 from tillcast.sources.storage import materialize, scratch_scope
 
 QUERIES_AT_ONCE = 128
 MERGE_FAN_IN = 64
 # Sorting these structs puts the nearest first, and the smaller id first in a tie.
-SHORTLISTS = "query_id long, lane long, best array<struct<negated: double, id: long>>"
+SHORTLIST = "array<struct<negated: double, id: long>>"
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -44,7 +47,7 @@ def _best_pairs(askers: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int)
 
 
 def _rerank(rows: pa.Table, probes: pa.Table, k: int) -> pa.ListArray:
-    """For each probe, the ``k`` best of the rows in the buckets that it visits, apart from the row with its own id."""
+    """For each probe, the ``k`` best rows in its buckets that reach its ``floor``, apart from that with its id."""
     rows = rows.sort_by("bucket")
     ids, buckets, vectors = rows["id"].to_numpy(), rows["bucket"].to_numpy(), _matrix(rows["vector"])
     query_ids, queries = probes["id"].to_numpy(), _matrix(probes["vector"])
@@ -53,7 +56,7 @@ def _rerank(rows: pa.Table, probes: pa.Table, k: int) -> pa.ListArray:
     visited, visitors = visited[order], np.repeat(np.arange(len(queries)), np.diff(bounds))[order]
     # A matrix product rounds differently from block to block, so it only shortlists, with room for that error.
     leeway = 1e-9 * np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max(initial=0)
-    leaders = np.full((len(queries), k), -np.inf)
+    leaders = np.repeat(probes["floor"].to_numpy()[:, None], k, axis=1)
 
     def exact_best(pairs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         pair = np.hstack(pairs)
@@ -87,25 +90,30 @@ def _placed(rows: DataFrame, tables: StableHash) -> DataFrame:
     return with_computed(rows.select("id", "vector"), F.col("vector"), place, "cell array<long>, bucket array<long>")
 
 
-def _probes(queries: DataFrame, tables: StableHash) -> DataFrame:
-    """A row per query and cell, with the ``buckets`` that it visits there."""
+def _unanswered(queries: DataFrame) -> DataFrame:
+    return queries.select("id", "vector", F.array().cast(SHORTLIST).alias("best"))
+
+
+def _probes(queries: DataFrame, table: StableHash, k: int) -> DataFrame:
+    """A row per query and cell, with the ``buckets`` that it visits there and the ``floor`` that a row must reach."""
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pa.table(batch).to_batches(QUERIES_AT_ONCE):
-                cells, buckets = tables.probe(_matrix(part["vector"])).reshape(2, len(part), -1)
+                cells, buckets = table.probe(_matrix(part["vector"])).reshape(2, len(part), -1)
                 order, per_query = np.argsort(cells, axis=1, kind="stable"), cells.shape[1]
                 cells, buckets = (np.take_along_axis(keys, order, axis=1).ravel() for keys in (cells, buckets))
                 bounds = np.union1d(run_bounds(cells), np.arange(len(part)) * per_query)
                 visits = part.take(bounds[:-1] // per_query).append_column("cell", pa.array(cells[bounds[:-1]]))
                 yield visits.append_column("buckets", list_array(buckets, bounds))
 
-    queries, added = queries.select("id", "vector"), StructType.fromDDL("cell long, buckets array<long>")
+    floor = F.coalesce(-F.get("best", k - 1)["negated"], F.lit(-np.inf)).alias("floor")
+    queries, added = queries.select("id", "vector", floor), StructType.fromDDL("cell long, buckets array<long>")
     return queries.mapInArrow(probe, StructType([*queries.schema, *added]))
 
 
-def _search(placed: DataFrame, probes: DataFrame, k: int, settings: SearchSettings) -> DataFrame:
-    """``query_id`` and its ``best`` candidates, for the queries that visit a cell with rows."""
+def _improved(queries: DataFrame, entries: DataFrame, table: StableHash, k: int, settings: SearchSettings) -> DataFrame:
+    """``queries``, with what they find among the ``entries`` of one table merged into their ``best``."""
 
     def blocks(side: DataFrame, size: int, name: str) -> DataFrame:
         return side.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
@@ -116,25 +124,26 @@ def _search(placed: DataFrame, probes: DataFrame, k: int, settings: SearchSettin
 
     def rerank(key: tuple, rows: pa.Table, visits: pa.Table) -> pa.Table:
         lanes = np.full(len(visits), key[1].as_py())
-        return pa.table({"query_id": visits["id"], "lane": lanes, "best": _rerank(rows, visits, k)})
+        return pa.table({"id": visits["id"], "lane": lanes, "best": _rerank(rows, visits, k)})
 
-    entries = placed.select("id", "vector", F.inline(F.arrays_zip("cell", "bucket")))
-    probes = materialize(probes, "probes")
+    probes = materialize(_probes(queries, table, k), "probes")
     grid = blocks(entries, settings.block_rows, "lane").join(blocks(probes, settings.block_queries, "wave"), "cell")
     grid = materialize(grid, "grid")
-    lists = dealt(entries, "lane", "wave").cogroup(dealt(probes, "wave", "lane")).applyInArrow(rerank, SHORTLISTS)
-    # A candidate is listed at most once per table.
-    leading = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k * settings.tables)
-    merged = F.slice(F.array_distinct(leading), 1, k)
+    meetings = dealt(entries, "lane", "wave").cogroup(dealt(probes, "wave", "lane"))
+    lists = meetings.applyInArrow(rerank, f"id long, lane long, best {SHORTLIST}").where(F.size("best") > 0)
+    lists = queries.withColumn("lane", F.lit(0)).unionByName(lists, allowMissingColumns=True)
+    # A candidate is listed at most twice: from this table, and from the earlier ones.
+    leading = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, 2 * k)
+    merged = F.first("vector", ignorenulls=True).alias("vector"), F.slice(F.array_distinct(leading), 1, k).alias("best")
     last_lane = (grid.agg(F.max("lane")).first()[0] or 1) - 1
     while True:
-        lists = lists.groupBy("query_id", F.expr(f"lane div {MERGE_FAN_IN}").alias("lane")).agg(merged.alias("best"))
+        lists = lists.groupBy("id", F.expr(f"lane div {MERGE_FAN_IN}").alias("lane")).agg(*merged)
         if not (last_lane := last_lane // MERGE_FAN_IN):
             return lists.drop("lane")
 
 
-def _ranked(lists: DataFrame) -> DataFrame:
-    entries = lists.select("query_id", F.posexplode("best").alias("place", "entry"))
+def _ranked(queries: DataFrame) -> DataFrame:
+    entries = queries.select(F.col("id").alias("query_id"), F.posexplode("best").alias("place", "entry"))
     rank, score = F.col("place") + 1, 0.0 - F.col("entry.negated")
     return entries.select("query_id", rank.alias("rank"), F.col("entry.id").alias("vec_id"), score.alias("score"))
 
@@ -144,13 +153,12 @@ def _one_bucket(longest: float, dimensions: int) -> StableHash:
 
 
 def _in_one_bucket(rows: DataFrame) -> DataFrame:
-    only = F.array(F.lit(0).cast("long"))
-    return rows.withColumns({"cell": only, "bucket": only})
+    return rows.select("id", "vector").withColumns(dict.fromkeys(["cell", "bucket"], F.lit(0).cast("long")))
 
 
 def _true_pairs(rows: DataFrame, asked: DataFrame, whole: StableHash, k: int, settings: SearchSettings) -> list:
     """The vectors of a few queries, each repeated beside the vectors of its exact ``k`` neighbours."""
-    truth = _ranked(_search(_in_one_bucket(rows), _probes(asked, whole), k, settings))
+    truth = _ranked(_improved(_unanswered(asked), _in_one_bucket(rows), whole, k, settings))
     truth = truth.join(asked.select(F.col("id").alias("query_id"), F.col("vector").alias("query")), "query_id")
     pairs = rows.join(F.broadcast(truth), F.col("id") == F.col("vec_id")).select("query", "vector").toArrow()
     return [_matrix(column) for column in pairs.columns]
@@ -181,7 +189,7 @@ class NeighbourIndex:
         Rows take no part if the id or vector is null, the vector is zero or holds a null or non-finite component, or
         its dimension is not the most common one. Of rows that share an id, the greatest vector counts.
         """
-        with scratch_scope(vectors.sparkSession) as keep:
+        with scratch_scope(vectors.sparkSession) as keep, releasing_shuffles(vectors.sparkSession):
             rows = _usable(vectors, key, column).groupBy("id").agg(F.max(F.struct("vector", "length")).alias("row"))
             rows = materialize(rows.select("id", "row.*").withColumn("dimensions", F.size("vector")), "vectors")
             shapes = rows.groupBy("dimensions").agg(F.count("*").alias("n"), F.max("length"))
@@ -203,12 +211,21 @@ class NeighbourIndex:
         """
         dimensions, k = len(self.tables.directions) - 1, self.k
         asked = _usable(queries, key, column).groupBy("id").agg(F.max("vector").alias("vector"))
-        with scratch_scope(queries.sparkSession) as keep:
-            asked = materialize(asked.where(F.size("vector") == dimensions), "queries")
-            lists = _search(self.placed, _probes(asked, self.tables), k, self.settings)
-            lists = materialize(lists.where(F.size("best") == k), "shortlists")
-            short = asked.join(lists, F.col("id") == F.col("query_id"), "left_anti")
-            if lists.count() < asked.count():
-                probes = _probes(short, _one_bucket(self.tables.longest, dimensions))
-                lists = lists.unionByName(_search(_in_one_bucket(self.placed), probes, k, self.settings))
-            return keep(_ranked(lists), "neighbours")
+        with scratch_scope(queries.sparkSession) as keep, releasing_shuffles(queries.sparkSession):
+            asked = materialize(_unanswered(asked.where(F.size("vector") == dimensions)), "queries")
+            found = self._searched(asked, len(self.tables))
+            full, short = found.where(F.size("best") == k), found.where(F.size("best") < k)
+            if not short.isEmpty():
+                whole = _one_bucket(self.tables.longest, dimensions)
+                full = full.unionByName(_improved(short, _in_one_bucket(self.placed), whole, k, self.settings))
+            return keep(_ranked(full), "neighbours")
+
+    def _searched(self, asked: DataFrame, n_tables: int) -> DataFrame:
+        """The queries after the first ``n_tables``. What a table needed is released once its result is stored."""
+        if not n_tables:
+            return asked
+        last = n_tables - 1
+        entries = self.placed.withColumns({name: F.col(name)[last] for name in ("cell", "bucket")})
+        with scratch_scope(asked.sparkSession) as keep:
+            found = _improved(self._searched(asked, last), entries, self.tables.table(last), self.k, self.settings)
+            return keep(found, "shortlists")

@@ -62,13 +62,20 @@ class StableHash:
         factors = random.integers(1 << 62, size=(tables, hashes))
         return cls(longest, directions, random.random((tables, hashes)), factors, 0, perturbations(hashes, 1))
 
+    def __len__(self) -> int:
+        return len(self.factors)
+
+    def table(self, number: int) -> "StableHash":
+        """One of the tables on its own, with the same keys."""
+        only = [number]
+        return replace(self, directions=self.directions[:, only], shifts=self.shifts[only], factors=self.factors[only])
+
     def _project(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The projections, the factors for cells and for buckets, and both keys of every point in every table."""
         projected = np.tensordot(points, self.directions, 1) + self.shifts
         in_cell = np.arange(self.factors.shape[1]) < self.cell_hashes
         factors = np.stack([self.factors * in_cell, self.factors])[:, None]
-        keys = (np.floor(projected).astype(np.int64) * factors).sum(axis=-1) + np.arange(len(self.factors))
-        return projected, factors, keys
+        return projected, factors, (np.floor(projected).astype(np.int64) * factors).sum(axis=-1)
 
     def place(self, vectors: np.ndarray) -> np.ndarray:
         """The cells and the buckets of indexed vectors, each as vectors by tables."""
