@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import physical_plan
+from tillcast.llm import neighbours
 from tillcast.llm.neighbours import NeighbourIndex
 from tillcast.llm.stable_hash import SearchSettings, StableHash, perturbations
 from tillcast.sources.storage import local_table
@@ -64,12 +66,15 @@ def test_tables_in_turn_give_the_best_of_all_their_candidates_even_among_ties(sp
 
 def test_odd_rows_take_no_part_and_short_lists_are_completed_exactly(spark, monkeypatch):
     monkeypatch.setattr("tillcast.llm.neighbours.MERGE_FAN_IN", 2)
+    plans, ranked = [], neighbours._ranked
+    monkeypatch.setattr(neighbours, "_ranked", lambda lists: plans.append(physical_plan(lists)) or ranked(lists))
     vectors = {1: [1, 0], 2: [1, 0], 3: [1, 0], 4: [-2, 0.5], 5: [0, 1e-3], 6: [7, 7]}
     unusable = [None, [], [0, 0], [1, None], [float("nan"), 1], [float("inf"), 1], [1, 2, 3]]
     rows = [*vectors.items(), (1, [1, 0]), (6, [3, 3]), (None, [5, 5]), *enumerate(unusable, 10)]
     table = local_table(spark, rows, VECTORS).withColumns(dict.fromkeys(["id", "vector", "score"], F.lit("mine")))
     found = NeighbourIndex.build(table, 20, SearchSettings(block_rows=2)).search(table).collect()
     assert sorted(map(tuple, found)) == [row for query in vectors for row in exact(vectors, query, 20)]
+    assert len(plans) == 2 and not any(join in plan for plan in plans for join in ("NestedLoop", "Cartesian"))
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]], ids=["no vector", "one vector"])

@@ -153,7 +153,8 @@ def _one_bucket(longest: float, dimensions: int) -> StableHash:
 
 
 def _in_one_bucket(rows: DataFrame) -> DataFrame:
-    return rows.select("id", "vector").withColumns(dict.fromkeys(["cell", "bucket"], F.lit(0).cast("long")))
+    # Plain constants would be folded into the join condition, which leaves the join without a key.
+    return rows.selectExpr("id", "vector", "inline(array(struct(0L AS cell, 0L AS bucket)))")
 
 
 def _true_pairs(rows: DataFrame, asked: DataFrame, whole: StableHash, k: int, settings: SearchSettings) -> list:
