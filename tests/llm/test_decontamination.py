@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from tests.llm.support import DOCS, LONG_TEXT, docs_of, no_docs, odd_docs, prose
-from tillcast.llm import decontamination
+from tillcast.llm import membership
 from tillcast.llm.decontamination import SeedSettings, drop_contaminated, find_overlaps, flag_contaminated
 from tillcast.sources.storage import local_table
 
@@ -34,9 +34,9 @@ def swapped(words, places):
     return ["other" if place in places else word for place, word in enumerate(words)]
 
 
-@pytest.mark.parametrize("filter_rows", [1, decontamination.FILTER_ROWS], ids=["saturated filter", "usual filter"])
+@pytest.mark.parametrize("filter_rows", [1, membership.FILTER_ROWS], ids=["saturated filter", "usual filter"])
 def test_overlaps_equal_those_of_every_alignment(spark, monkeypatch, filter_rows):
-    monkeypatch.setattr(decontamination, "FILTER_ROWS", filter_rows)
+    monkeypatch.setattr(membership, "FILTER_ROWS", filter_rows)
     draw = random.Random(0)
     docs = [swapped(ITEMS[1], places) for places in combinations(range(13), 2)]
     for seed in range(60):
@@ -66,6 +66,14 @@ def test_odd_rows_and_passages_in_other_case_and_punctuation(spark):
     assert [row.item_id for row in drop_contaminated(docs, overlaps).collect()] == ["mine"] * 11
 
 
+@pytest.mark.parametrize("filter_rows", [1, membership.FILTER_ROWS], ids=["saturated filter", "usual filter"])
+def test_only_listed_ids_are_dropped(spark, monkeypatch, filter_rows):
+    monkeypatch.setattr(membership, "FILTER_ROWS", filter_rows)
+    docs = local_table(spark, [(key, "text") for key in [*range(600), None]], DOCS)
+    overlaps = local_table(spark, [[key] for key in [*range(0, 600, 2), None]], "doc_id int")
+    assert sorted(row.doc_id for row in drop_contaminated(docs, overlaps).collect()) == list(range(1, 600, 2))
+
+
 def test_empty_tables(spark):
     assert find_overlaps(no_docs(spark), benchmark_of(spark, ITEMS)).collect() == []
     assert find_overlaps(docs_of(spark, ITEMS), benchmark_of(spark, [])).collect() == []

@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.support import DOCS, docs_of, no_docs, odd_docs, prose
-from tillcast.llm import jaccard
+from tests.support import physical_plan
+from tillcast.llm import jaccard, membership
 from tillcast.llm.arrays import bounds_of
 from tillcast.llm.components import connected_components
 from tillcast.llm.jaccard import JoinSettings, drop_near_duplicates, jaccard_classes
@@ -95,7 +96,7 @@ def test_overlaps_are_derived_from_a_similar_set_by_the_tokens_that_differ(monke
     ("chosen", "bitmap_rows"), [(JoinSettings(block_sets=9), 100), (JoinSettings(2, 50, block_shingles=3_000), 0)]
 )
 def test_classes_and_links_equal_those_of_all_pairs(spark, monkeypatch, chosen, bitmap_rows):
-    monkeypatch.setattr(jaccard, "MAX_BITMAP_ROWS", bitmap_rows)
+    monkeypatch.setattr(membership, "MAX_BITMAP_ROWS", bitmap_rows)
     texts = tangled_corpus()
     found = sorted(map(tuple, jaccard_classes(docs_of(spark, texts), chosen).collect()))
     assert found == all_pairs(texts, chosen.shingle_words, chosen.percent)
@@ -134,5 +135,14 @@ def test_one_row_of_each_group_stays_among_odd_rows(spark):
     assert [row.text for row in rows if row.doc_id == 11] == [more[2][1]]
 
 
+def test_duplicates_are_dropped_without_shuffling_the_texts(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    classes = local_table(spark, [(0, 0), (1, 0), (2, 2)], "doc_id long, component_id long")
+    monkeypatch.setattr(jaccard, "jaccard_classes", lambda *_, **__: classes)
+    kept = drop_near_duplicates(docs_of(spark, ["twice", "twice", "once"]))
+    assert "hashpartitioning" not in physical_plan(kept)
+    assert sorted(map(tuple, kept.collect())) == [(0, "twice"), (2, "once")]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert jaccard_classes(no_docs(spark)).collect() == []

@@ -2,6 +2,7 @@
 
 A seed is the hash of the words that a mask keeps. Masks skip places, so some seed of a copied passage survives when
 words are swapped. Equal seeds align a document with a benchmark item, and the words along that alignment decide.
+Bloom filters stand before the joins, so that the seeds and texts of clean documents stay out of the shuffles.
 """
 
 from dataclasses import dataclass
@@ -11,11 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.frames import text_of
+from tillcast.llm.membership import BloomFilter
 from tillcast.sources.storage import materialize, scratch_scope
 
-# The seed filter has at most this many rows of 64 bits, however large the benchmark is.
-FILTER_ROWS = 1 << 22
-
 
 @dataclass(frozen=True)
 class SeedSettings:
@@ -65,15 +64,6 @@ def _seeds(table: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     return places.select(*keys, at, F.stack(F.lit(len(masks)), *map(seed, masks)).alias("seed")).dropna(subset="seed")
 
 
-def _possible_hits(seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
-    """The ``seeds`` that pass a blocked Bloom filter of the benchmark's, so that the others are never shuffled."""
-    row = F.col("seed").bitwiseAND(FILTER_ROWS - 1)
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftrightunsigned(seed, {skip}) & 63))" for skip in (40, 48, 56)))
-    bloom = item_seeds.groupBy(row.alias("filter_row")).agg(F.bit_or(bits).alias("filter_bits"))
-    passes = (row == F.col("filter_row")) & (F.col("filter_bits").bitwiseAND(bits) == bits)
-    return seeds.join(F.broadcast(bloom), passes, "left_semi")
-
-
 def _verify(aligned: DataFrame, settings: SeedSettings) -> DataFrame:
     """The overlap of each alignment, or nulls. Word ``i`` of ``passage`` faces word ``i + shift`` of ``words``."""
     shift, item_size = F.col("shift"), F.size("passage")
@@ -118,11 +108,13 @@ def find_overlaps(
     with scratch_scope(docs.sparkSession) as keep:
         items = materialize(items.where(F.size("words") >= settings.min_item_words).distinct(), "items")
         item_seeds = _seeds(items.select("item", "words"), settings.masks).withColumnRenamed("at", "item_at")
-        seeds = _possible_hits(_seeds(texts.select("doc", _words("text").alias("words")), settings.masks), item_seeds)
+        seeds = _seeds(texts.select("doc", _words("text").alias("words")), settings.masks)
+        seeds = BloomFilter.of(item_seeds, F.col("seed")).maybe_inside(seeds, F.col("seed"))
         hits = seeds.join(item_seeds, "seed").select("doc", "item", (F.col("at") - F.col("item_at")).alias("shift"))
         alignments = materialize(hits.distinct(), "alignments")
 
-        suspects = texts.join(alignments, "doc", "left_semi").select("doc", "id", _words("text").alias("words"))
+        suspects = BloomFilter.of(alignments, F.col("doc")).maybe_inside(texts, F.col("doc"))
+        suspects = suspects.join(alignments, "doc", "left_semi").select("doc", "id", _words("text").alias("words"))
         aligned = suspects.join(alignments.join(items.withColumnRenamed("words", "passage"), "item"), "doc")
         verdicts = materialize(_verify(aligned, settings), "verdicts")
         return keep(verdicts.dropna(subset="matched_words").distinct().withColumnRenamed("id", key), "overlaps")
@@ -146,4 +138,8 @@ def flag_contaminated(docs: DataFrame, overlaps: DataFrame, key: str = "doc_id")
 
 def drop_contaminated(docs: DataFrame, overlaps: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` whose id has no overlap."""
-    return docs.join(overlaps, docs[key].eqNullSafe(overlaps[key]), "left_anti")
+    hashed = F.xxhash64(F.col(key).cast(docs.select(key).schema[0].dataType))
+    listed = BloomFilter.of(overlaps, hashed)
+    suspects = listed.maybe_inside(docs, hashed)
+    cleared = suspects.join(overlaps, suspects[key].eqNullSafe(overlaps[key]), "left_anti")
+    return listed.surely_outside(docs, hashed).union(cleared)

@@ -24,14 +24,13 @@ from pyspark.sql import functions as F
 from tillcast.llm.arrays import bounds_of, flat_lists, list_array, mix, segment_sums
 from tillcast.llm.components import connected_components
 from tillcast.llm.frames import releasing_shuffles, text_of, unused_name, with_computed
+from tillcast.llm.membership import IdSet
 from tillcast.llm.set_index import SetIndex
 from tillcast.llm.words import Words, shingle_sets
 from tillcast.sources.storage import materialize, scratch_scope
 
 SET_KEY = ["size", "set_high", "set_low"]
 CLASS_KEY = ["class_high", "class_low"]
-# A bitmap of ids is broadcast only up to this many rows of 64 bits.
-MAX_BITMAP_ROWS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -82,15 +81,6 @@ def _loners(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     return loners.join(repeated_ids, "id", "left_anti").select("id", "size")
 
 
-def _without(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """The texts whose id is not among ``ids``. While a bitmap of those is small enough, no text is shuffled."""
-    row, bit = F.shiftright("id", 6), F.expr("shiftleft(1L, int(id & 63))")
-    bitmap = materialize(ids.groupBy(row.alias("row")).agg(F.bit_or(bit).alias("bits")), "id-bitmap")
-    if bitmap.count() > MAX_BITMAP_ROWS:
-        return texts.join(ids, "id", "left_anti")
-    return texts.join(F.broadcast(bitmap), (row == F.col("row")) & (F.col("bits").bitwiseAND(bit) != 0), "left_anti")
-
-
 def _distinct_sets(texts: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
     """The key of each id's set, and every set once, with its ``shingles``, ``copies`` and smallest id, ``set_id``."""
 
@@ -237,7 +227,7 @@ def jaccard_classes(
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).dropna(subset="id")
     with scratch_scope(spark) as keep, releasing_shuffles(spark):
         loners = materialize(_loners(texts, settings), "loners")
-        members, sets = _distinct_sets(_without(texts, loners), settings)
+        members, sets = _distinct_sets(IdSet.of(loners, "id").outside(texts, "id"), settings)
         linked = _link_sets(sets, settings, count_links)
         sets = materialize(sets.drop("shingles").join(linked, "set_id", "left"), "linked-sets")
         everyone = members.join(sets, SET_KEY, "left").unionByName(loners, allowMissingColumns=True)
@@ -255,10 +245,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each component of ``jaccard_classes``: that of its smallest id. Rows without an id all stay.
 
-    Of several rows with that id, the one with the longest text stays.
+    Of several rows with that id, the one with the longest text stays. Only such rows are ranked; ``IdSet`` decides
+    about the others where they lie.
     """
-    classes, rank = jaccard_classes(docs, settings, key, text, count_links=False), unused_name(docs, "_rank")
+    classes = jaccard_classes(docs, settings, key, text, count_links=False)
+    kept = IdSet.of(classes.where(F.col(key) != F.col("component_id")), key).outside(docs, key)
+    rank = unused_name(docs, "_rank")
+    repeated = IdSet.of(kept.groupBy(key).agg(F.count("*").alias(rank)).where(F.col(rank) > 1), key)
+    if repeated.is_empty:
+        return kept
     order = Window.partitionBy(key).orderBy(_preference(text).desc())
-    once = docs.dropna(subset=key).withColumn(rank, F.row_number().over(order)).where(F.col(rank) == 1).drop(rank)
-    kept = once.join(classes.where(F.col(key) != F.col("component_id")), key, "left_anti")
-    return docs.where(F.col(key).isNull()).unionByName(kept)
+    ranked = repeated.inside(kept, key).withColumn(rank, F.row_number().over(order))
+    return repeated.outside(kept, key).unionByName(ranked.where(F.col(rank) == 1).drop(rank))
