@@ -9,6 +9,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from tests.llm.support import ODD_ROWS, docs_of, no_docs, odd_docs, prose
+from tillcast.llm import word_table
 from tillcast.llm.masked_lm import MaskedLanguageModel, NetworkSettings, WindowNetwork
 from tillcast.llm.vocabulary import N_SHAPES, Vocabulary
 
@@ -85,6 +86,20 @@ def test_scores_are_the_sum_over_all_tokens(spark, model):
     assert_allclose(found, [plain_log_likelihood(model, text) for text in texts], rtol=1e-4)
 
 
+@pytest.mark.parametrize("room", [word_table.MAX_BROADCAST_BYTES, 2_900, 0], ids=["broadcast", "both", "joined"])
+def test_rare_words_of_one_shape_are_as_likely_as_they_are_frequent(spark, monkeypatch, room):
+    monkeypatch.setattr(word_table, "MAX_BROADCAST_BYTES", room)
+    rare = {"walking": 9, "talking": 3, "singing": 2, "ringing": 1}
+    common = [f"{number}x" for number in range(70)] * 10
+    model = MaskedLanguageModel.fit(docs_of(spark, [common, list(Counter(rare).elements())]), SMALL)
+    texts = [*rare, "unknowing", "talking", None]
+    found = [row.log_likelihood for row in sorted(model.score(docs_of(spark, texts).coalesce(2)).collect())]
+    alone = model.vocabulary.padded(*model.vocabulary.tokens(pa.array(["walking"])), SMALL.reach)
+    of_shape = WindowNetwork(SMALL, model.weights).log_probabilities(*alone)
+    assert_allclose(np.exp(found[:-1] - of_shape), np.array([9, 3, 2, 1, 1, 3]) / 15, rtol=1e-4)
+    assert found[-1] == 0
+
+
 def test_the_model_does_not_depend_on_partitions(corpus, model, configure):
     configure("spark.sql.shuffle.partitions", 3)
     assert_allclose(MaskedLanguageModel.fit(corpus.repartition(3), SMALL).weights, model.weights, atol=1e-4)

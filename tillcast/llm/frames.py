@@ -36,9 +36,13 @@ def unused_name(table: DataFrame, name: str) -> str:
 
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that their last column, of texts or lists, holds about ``size`` elements. Rows stay whole."""
+    """Cut batches so that their last column, of texts or lists, holds about ``size`` elements. Rows stay whole.
+
+    A column of structs is measured by its first field.
+    """
     for batch in batches:
         values = batch.column(batch.num_columns - 1)
+        values = values.field(0) if pa.types.is_struct(values.type) else values
         lengths = values.value_lengths() if pa.types.is_list(values.type) else pc.binary_length(values)
         cuts = run_bounds(np.cumsum(lengths.fill_null(0).to_numpy()) // size)
         for begin, end in zip(cuts[:-1], cuts[1:]):

@@ -3,10 +3,13 @@
 A small network predicts every token from the tokens on both sides of it. The log-probabilities of a document's tokens
 add up to its pseudo-log-likelihood (Salazar et al., "Masked Language Model Scoring", 2020). The network learns from
 every token of the corpus: in each phase the shards train copies of it side by side, and their changes are averaged.
+
+The network's tokens are the most frequent words and the shapes of the others. A last level tells all words of a shape
+apart by their counts in the corpus, however many they are, as in a class-based model (Brown et al., 1992).
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import binary_array, flat_bytes, run_bounds, streamed_sums
 from tillcast.llm.frames import CELLS, as_cells, sum_cells, text_of, with_computed
-from tillcast.llm.vocabulary import Vocabulary
+from tillcast.llm.vocabulary import Vocabulary, count_words
+from tillcast.llm.word_table import FoundWords, WordTable
 from tillcast.sources.storage import materialize, scratch_scope
 
 SCORES = "n_tokens long, log_likelihood double, perplexity double"
@@ -125,12 +129,21 @@ class WindowNetwork:
             self.clip()
 
 
+def _counted_words(docs: DataFrame, n_tokens: int, text: str) -> tuple[Vocabulary, WordTable]:
+    """The network's tokens, and the count of every word. A count of 1 goes without saying and is not listed."""
+    with scratch_scope(docs.sparkSession) as keep:
+        totals = materialize(count_words(docs, text), "word-counts")
+        repeated = totals.where("amount > 1").withColumn("value", F.unhex(F.lpad(F.hex("amount"), 16, "0")))
+        return Vocabulary.from_counts(totals, n_tokens), WordTable.of(keep(repeated, "repeated-words"), ">i8", 1)
+
+
 @dataclass(frozen=True)
 class MaskedLanguageModel:
-    """A vocabulary and the weights of its ``WindowNetwork``."""
+    """A vocabulary, the counts of all words, and the weights of its ``WindowNetwork``."""
 
     settings: NetworkSettings
     vocabulary: Vocabulary
+    word_counts: WordTable
     weights: np.ndarray
 
     @classmethod
@@ -138,8 +151,8 @@ class MaskedLanguageModel:
         cls, docs: DataFrame, settings: NetworkSettings = NetworkSettings(), text: str = "text"
     ) -> "MaskedLanguageModel":
         """Learn every token of every text. Copies of a text are learned once; without any text, nothing is."""
-        vocabulary = Vocabulary.fit(docs, settings.branching**2, text)
-        model = cls(settings, vocabulary, WindowNetwork.from_counts(settings, vocabulary.counts).weights)
+        vocabulary, word_counts = _counted_words(docs, settings.branching**2, text)
+        model = cls(settings, vocabulary, word_counts, WindowNetwork.from_counts(settings, vocabulary.counts).weights)
 
         def pack(texts: pa.Array) -> list[pa.Array]:
             tokens, bounds = vocabulary.tokens(texts)
@@ -156,35 +169,37 @@ class MaskedLanguageModel:
         return model
 
     def _trained(self, packed: DataFrame, n_shards: int, rate: float) -> "MaskedLanguageModel":
+        settings, vocabulary, weights = self.settings, self.vocabulary, self.weights
+
         def train_shard(shard: pa.Table) -> pa.Table:
             data, bounds = flat_bytes(shard["tokens"].combine_chunks().sort())
-            stream, places = self.vocabulary.padded(data.view(np.uint16), bounds // 2, self.settings.reach)
-            network = WindowNetwork(self.settings, self.weights.copy())
+            stream, places = vocabulary.padded(data.view(np.uint16), bounds // 2, settings.reach)
+            network = WindowNetwork(settings, weights.copy())
             network.train(stream, places, rate)
             # The extra last cell adds up to the number of tokens, by which the changes are averaged.
-            return pa.table(as_cells(np.append(network.weights - self.weights, np.float32(1)) * len(places)))
+            return pa.table(as_cells(np.append(network.weights - weights, np.float32(1)) * len(places)))
 
         shards = packed.select(F.pmod(F.hash("tokens"), F.lit(n_shards)).alias("shard"), "tokens").groupBy("shard")
-        sums = sum_cells(shards.applyInArrow(train_shard, CELLS), (len(self.weights) + 1,))
-        weights = self.weights + (sums[:-1] / max(sums[-1], 1)).astype(np.float32)
-        return MaskedLanguageModel(self.settings, self.vocabulary, weights)
+        sums = sum_cells(shards.applyInArrow(train_shard, CELLS), (len(weights) + 1,))
+        return replace(self, weights=weights + (sums[:-1] / max(sums[-1], 1)).astype(np.float32))
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """``docs`` with ``n_tokens``, their summed ``log_likelihood`` and the pseudo-``perplexity`` per token.
 
-        A rare word gets an equal part of its shape's probability, so that a text cannot score well by being unknown.
-        A null or wordless text has 0, 0 and null.
+        A rare word gets the part of its shape's probability that it has of the shape's occurrences. An unknown word
+        counts as seen once. A null or wordless text has 0, 0 and null.
         """
-        log_variety = np.log(self.vocabulary.variety)
+        settings, vocabulary, weights = self.settings, self.vocabulary, self.weights
 
-        def scores(texts: pa.Array) -> list:
-            network, (tokens, bounds) = WindowNetwork(self.settings, self.weights), self.vocabulary.tokens(texts)
-            stream, places = self.vocabulary.padded(tokens, bounds, self.settings.reach)
+        def scores(words: FoundWords) -> list:
+            network, tokens, bounds = WindowNetwork(settings, weights), vocabulary.tokens_of(words.keys), words.bounds
+            log_shares = np.log(words.values[:, 0].clip(1) / vocabulary.counts[tokens].clip(1))[words.places]
+            stream, places = vocabulary.padded(tokens[words.places], bounds, settings.reach)
 
             def terms(begin: int, end: int) -> np.ndarray:
-                return (network.log_probabilities(stream, places[begin:end]) - log_variety[tokens[begin:end]])[:, None]
+                return (network.log_probabilities(stream, places[begin:end]) + log_shares[begin:end])[:, None]
 
             totals, counts = streamed_sums(terms, bounds, 1, SCORING_STEP)[:, 0], np.diff(bounds)
             return [counts, totals, pa.array(np.exp(-totals / np.maximum(counts, 1)), mask=counts == 0)]
 
-        return with_computed(docs, text_of(text), scores, SCORES)
+        return self.word_counts.with_computed(docs, text, scores, SCORES)

@@ -21,7 +21,7 @@ INITIAL_KIND = np.array([1 if 0x41 <= byte <= 0x5A else 2 if 0x30 <= byte <= 0x3
 SHAPE_OF = (mix(np.arange(3 << 16, dtype=np.uint64)) % np.uint64(N_SHAPES)).astype(np.int16)
 
 
-def _word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every word, and their bounds. Its low bits are the word's shape: kind of initial and last two bytes."""
     words = Words.of(texts)
     data, ends = np.frombuffer(words.data, np.uint8), words.starts + words.lengths
@@ -30,11 +30,17 @@ def _word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (_word_keys(batch["text"])[0] for batch in slices(batches))
+    parts = (word_keys(batch["text"])[0] for batch in slices(batches))
     while gathered := list(islice(parts, SLICES_PER_COUNT)):
         yield pa.record_batch(list(np.unique(np.concatenate(gathered), return_counts=True)), ["word", "n"])
 
 
+def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The key of every distinct ``word`` of all rows, and as ``amount`` how often it occurs."""
+    partial = docs.select(text_of(text).alias("text")).mapInArrow(_count_words, "word long, n long")
+    return partial.groupBy("word").agg(F.sum("n").alias("amount"))
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Tokens below ``N_SHAPES`` are shapes, and the others stand for ``words``.
@@ -49,13 +55,16 @@ class Vocabulary:
     @classmethod
     def fit(cls, docs: DataFrame, size: int, text: str = "text") -> "Vocabulary":
         """Count every word of every row. Words that occur twice or more fill the places that the shapes leave."""
+        with scratch_scope(docs.sparkSession):
+            return cls.from_counts(materialize(count_words(docs, text), "word-counts"), size)
+
+    @classmethod
+    def from_counts(cls, totals: DataFrame, size: int) -> "Vocabulary":
+        """The same from a stored result of ``count_words``."""
         if not N_SHAPES < size < 1 << 16:
             raise ValueError(f"A vocabulary has over {N_SHAPES} and under {1 << 16} tokens.")
-        partial = docs.select(text_of(text).alias("text")).mapInArrow(_count_words, "word long, n long")
-        with scratch_scope(docs.sparkSession):
-            totals = materialize(partial.groupBy("word").agg(F.sum("n").alias("amount")), "word-counts")
-            frequent = totals.where("amount > 1").orderBy(F.desc("amount"), "word").limit(size - N_SHAPES).toArrow()
-            shapes = totals.groupBy(F.pmod("word", F.lit(N_SHAPES))).agg(F.sum("amount"), F.count("*")).collect()
+        frequent = totals.where("amount > 1").orderBy(F.desc("amount"), "word").limit(size - N_SHAPES).toArrow()
+        shapes = totals.groupBy(F.pmod("word", F.lit(N_SHAPES))).agg(F.sum("amount"), F.count("*")).collect()
         words, amounts = frequent["word"].to_numpy(), frequent["amount"].to_numpy()
         counts, variety = np.zeros(size), np.zeros(size)
         for shape, occurrences, n_words in shapes:
@@ -70,9 +79,13 @@ class Vocabulary:
 
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token of every word, and their bounds by text."""
-        keys, bounds = _word_keys(texts)
+        keys, bounds = word_keys(texts)
+        return self.tokens_of(keys), bounds
+
+    def tokens_of(self, keys: np.ndarray) -> np.ndarray:
+        """The token of each word's key."""
         places = pc.index_in(keys, pa.array(self.words)).fill_null(-1).to_numpy()
-        return np.where(places < 0, keys & (N_SHAPES - 1), places + N_SHAPES).astype(np.uint16), bounds
+        return np.where(places < 0, keys & (N_SHAPES - 1), places + N_SHAPES).astype(np.uint16)
 
     def padded(self, tokens: np.ndarray, bounds: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
         """The tokens with ``reach`` of the extra token ``len(self)`` around every text, and where they now stand."""
