@@ -13,6 +13,7 @@ from tillcast.sources.storage import local_table
 
 LABELLED = "url string, verdict string"
 SETTINGS = MiningSettings(min_support=0.05, min_confidence=0.9)
+WIDE = MiningSettings(min_urls=20, min_confidence=0.9)
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +54,7 @@ def test_blocking_wins_between_equally_long_site_rules(spark):
     assert apply_site_rules(local_table(spark, [["http://a.org/xy"]], "url string"), rules).first().verdict == "block"
 
 
-def test_mined_rules_equal_those_of_counting_every_combination(labelled, mined):
+def rules_of_every_combination(labelled):
     tallies = {}
     for tokens, verdict in labelled.select(tokens_of(F.col("url")), "verdict").collect():
         for size in range(1, len(tokens) + 1):
@@ -65,15 +66,31 @@ def test_mined_rules_equal_those_of_counting_every_combination(labelled, mined):
         for verdict in set(seen)
         if seen.count(verdict) >= 20 and seen.count(verdict) / len(seen) >= 0.9
     }
-    expected = {
+    return {
         (chosen, verdict): confidence
         for (chosen, verdict), confidence in confident.items()
         if all(confident.get((fewer, verdict), 0) < confidence for fewer in combinations(chosen, len(chosen) - 1))
     }
+
+
+def test_mined_rules_equal_those_of_counting_every_combination(labelled, mined):
+    expected = rules_of_every_combination(labelled)
     assert {(tuple(rule.tokens), rule.verdict): rule.confidence for rule in mined.collect()} == expected
     assert mined.where("verdict = 'block'").first().key_token == "host:casino"
 
 
+def test_tokens_that_tell_only_together_are_found_behind_ten_more_telling_ones(spark):
+    rows = [(f"http://plain/{'ab'[number % 2]}?{number}", "allow") for number in range(300)]
+    for number in range(200):
+        bits = [number >> place & 1 for place in range(3)]
+        path = "/".join(pair[bit] for pair, bit in zip(("ab", "cd", "ef"), bits))
+        rows.append((f"http://k.l.m.n.o/{path}?p&q&r&s&t&{number}", "block" if sum(bits) % 2 else "allow"))
+    urls = local_table(spark, rows, LABELLED)
+    found = sorted(((tuple(rule.tokens), rule.verdict), rule.confidence) for rule in mine_rules(urls, WIDE).collect())
+    assert ((("path:b", "path:c", "path:e"), "block"), 1) in found
+    assert found == sorted(rules_of_every_combination(urls).items())
+
+
 def test_a_combination_blocks_where_no_site_rule_fits(spark, mined):
     long_url = f"http://{'filler-' * 20_000}casino.free.net/{'/'.join(map(str, range(20_000)))}"
     urls = ["http://casino.free.net/"] * 2 + [long_url, "http://free-casino.org/", "http://casino.net/free", "", None]

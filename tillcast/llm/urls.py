@@ -8,6 +8,7 @@ import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
@@ -44,9 +45,8 @@ class SiteRule:
 class MiningSettings:
     """A rule must hold for ``min_support`` of the labelled URLs, ``min_urls`` at least, with ``min_confidence``.
 
-    Every frequent token is a candidate rule. Combinations are sought among each URL's ``tokens_per_url`` most telling
-    frequent tokens, which bounds their number by ``2 ** (tokens_per_url + 1) / min_support`` for any table. Supports,
-    confidences and matching use all tokens.
+    Rules are sought among all combinations of all tokens. ``tokens_per_url`` divides the work and never changes them:
+    FP-growth takes so many of each URL's most telling frequent tokens, and URLs with more are searched level by level.
     """
 
     min_support: float = 0.01
@@ -112,8 +112,47 @@ def _baskets(examples: DataFrame, n_urls: int, n_blocked: int, min_count: int, w
     return materialize(baskets.select(F.array_append("kept", F.col("verdict")).alias("items"), "spare"), "baskets")
 
 
+def _sharper(tallies: DataFrame, simpler: DataFrame) -> DataFrame:
+    """The ``tallies`` that, without any one of their tokens, are among ``simpler`` and have more URLs against them."""
+    rests = simpler.select(F.col("sought").alias("rest"), "verdict", F.col("against").alias("against_rest"))
+    by_token = tallies.withColumn("token", F.explode("sought"))
+    met = by_token.withColumn("rest", F.expr("array_remove(sought, token)")).join(rests, ["rest", "verdict"])
+    helping = met.where(F.col("against") < F.col("against_rest")).groupBy(*tallies.columns).count()
+    return helping.where(F.col("count") == F.size("sought")).drop("count")
+
+
+def _wide_itemsets(baskets: DataFrame, min_count: int) -> DataFrame:
+    """Every itemset of the baskets with spare tokens that could make a rule, counted over all whole baskets.
+
+    Combinations grow by one token per level. A token that excludes no URL of the other verdict cannot raise the
+    confidence of a combination, nor of any that contains it, so such a combination is given up without loss.
+    """
+    tokens = F.array_except(F.concat("items", "spare"), F.lit(list(VERDICTS))).alias("tokens")
+    sides = (F.count_if(F.element_at("items", -1) == verdict).alias(verdict) for verdict in VERDICTS)
+    holders = baskets.groupBy(tokens, (F.size("spare") > 0).alias("wide")).agg(*sides)
+    holders, levels, growing = holders.withColumn("sought", F.array().cast("array<string>")), [], None
+    later = F.filter("tokens", lambda token: token > F.coalesce(F.array_max("sought"), F.lit("")))
+    by_verdict = F.stack(F.lit(2), F.lit(ALLOW), ALLOW, BLOCK, F.lit(BLOCK), BLOCK, ALLOW)
+    while True:
+        holders = materialize(holders, "holders").withColumn("token", F.explode(later))
+        holders = holders.withColumn("sought", F.array_append("sought", F.col("token"))).drop("token")
+        sums = (F.sum(verdict).alias(verdict) for verdict in VERDICTS)
+        counts = holders.groupBy("sought").agg(F.max("wide").alias("wide"), *sums).where("wide")
+        tallies = counts.select("sought", by_verdict.alias("verdict", "freq", "against"))
+        tallies = tallies.where(F.col("freq") >= min_count)
+        levels.append(materialize(_sharper(tallies, growing) if levels else tallies, "level"))
+        growing = levels[-1].where("against > 0")
+        if growing.isEmpty():
+            break
+        growing = _as_index(growing)
+        holders = holders.join(growing, "sought", "left_semi")
+    found = reduce(lambda some, more: some.union(more), levels)
+    with_verdict = found.select(F.sort_array(F.array_append("sought", F.col("verdict"))).alias("items"), "freq")
+    return with_verdict.union(found.select("sought", F.col("freq") + F.col("against")))
+
+
 def _with_spare_tokens(itemsets: DataFrame, baskets: DataFrame, min_count: int) -> DataFrame:
-    """The ``itemsets`` counted over whole baskets, and the single tokens that only this makes frequent."""
+    """The ``itemsets`` counted over whole baskets, and those that only the spare tokens make frequent."""
     wide = materialize(baskets.where(F.size("spare") > 0).groupBy("items", "spare").count(), "wide-baskets")
     if wide.isEmpty():
         return itemsets
@@ -129,7 +168,8 @@ def _with_spare_tokens(itemsets: DataFrame, baskets: DataFrame, min_count: int)
     singles = tokens.select(F.explode(F.array(F.array(token), F.array(token, verdict))), F.lit(1))
     counts = combinations.union(missed.select("sought", "count")).union(singles)
     totals = counts.groupBy(F.sort_array("items").alias("items")).agg(F.sum("freq").alias("freq"))
-    return materialize(totals.where(F.col("freq") >= min_count), "whole-itemsets")
+    whole = totals.where(F.col("freq") >= min_count).union(_wide_itemsets(baskets, min_count))
+    return materialize(whole.distinct(), "whole-itemsets")
 
 
 def _confident_rules(itemsets: DataFrame, n_urls: int, min_confidence: float) -> DataFrame:
