@@ -1,16 +1,18 @@
 """Random indexing against a plain sum, and the classifier on made-up good and bad texts."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_ROWS, docs_of, no_docs, odd_docs, prose
-from tillcast.llm import quality
+from tillcast.llm import quality, word_table
+from tillcast.llm.arrays import list_array
 from tillcast.llm.frames import labelled_sample
-from tillcast.llm.quality import QualityClassifier, QualitySettings
-from tillcast.llm.vocabulary import Vocabulary
+from tillcast.llm.quality import QualityClassifier, QualitySettings, WordVectors
+from tillcast.llm.vocabulary import N_SHAPES, Vocabulary, word_keys
 from tillcast.sources.storage import local_table
 
 LABELS = "doc_id long, quality int"
@@ -34,17 +36,36 @@ def model(spark, corpus):
     return QualityClassifier.fit(corpus, local_table(spark, labels, LABELS))
 
 
-def test_context_sums_add_the_index_vectors_of_all_neighbours(spark):
-    texts, settings = [" ".join(prose(size, size, "ab")) for size in (0, 1, 2, 50, 400)], QualitySettings()
-    docs = docs_of(spark, texts).coalesce(2)
-    vocabulary = Vocabulary.fit(docs, 1100)
-    slots, expected = quality.index_slots(1100, settings), np.zeros((1100, 64))
-    for text in texts:
-        tokens, _ = vocabulary.tokens(pa.array([text]))
-        for at, token in enumerate(tokens):
-            for slot in slots[[*tokens[max(at - 2, 0) : at], *tokens[at + 1 : at + 3]]].ravel():
-                expected[token, slot % 64] += 1 if slot < 64 else -1
-    assert (quality.context_sums(docs, vocabulary, settings) == expected).all()
+@pytest.mark.parametrize("room", [word_table.MAX_BROADCAST_BYTES, 3_000], ids=["broadcast", "mostly joined"])
+def test_every_repeated_word_adds_the_index_vectors_of_all_its_neighbours(spark, monkeypatch, room):
+    monkeypatch.setattr(word_table, "MAX_BROADCAST_BYTES", room)
+    monkeypatch.setattr(quality, "SHARD_WORDS", 2_000)
+    many = [f"w{number}ing" for number in range(9_000)]
+    texts = [*(prose(size, size, "ab") for size in (0, 1, 2, 50, 400)), many, random.Random(0).sample(many, len(many))]
+    docs, counts, settings = docs_of(spark, texts).repartition(3), Counter(sum(texts, [])), QualitySettings()
+    keys, _ = word_keys(pa.array(list(counts)))
+    slots = dict(zip(counts, quality.index_slots(keys, Vocabulary.fit(docs, settings.vocabulary), settings)))
+    owners = np.where([count > 1 for count in counts.values()], N_SHAPES + np.arange(len(keys)), keys % N_SHAPES)
+    owner_of, sums = dict(zip(counts, owners)), np.zeros((owners.max() + 1, 64))
+    for words in texts:
+        for at, word in enumerate(words):
+            for neighbour in [*words[max(at - 2, 0) : at], *words[at + 1 : at + 3]]:
+                for slot in slots[neighbour]:
+                    sums[owner_of[word], slot % 64] += 1 if slot < 64 else -1
+    sums -= np.outer(np.bincount(owners, list(counts.values())) / counts.total(), sums.sum(axis=0))
+    expected = (sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(1e-9)).astype(np.float16)
+
+    fitted = WordVectors.fit(docs)
+    shapes = fitted.shapes
+    assert (shapes == expected[:N_SHAPES]).all()
+
+    def vectors(found):
+        return [list_array(found.values[found.places].astype(float).ravel(), 64 * found.bounds)]
+
+    rows = sorted(fitted.table.with_computed(docs, "text", vectors, "vectors array<double>").collect())
+    for row, words in zip(rows, texts, strict=True):
+        assert np.array_equal(row.vectors, np.ravel([expected[owner_of[word]] * (counts[word] > 1) for word in words]))
+    assert len(np.unique(np.reshape(rows[-1].vectors, (-1, 64)), axis=0)) == len(many)
 
 
 def test_held_out_texts_are_classified(corpus, model):

@@ -1,29 +1,39 @@
 """A quality classifier: random-indexing word vectors, pooled per document, into a two-layer network.
 
-Every token has a fixed, sparse, random index vector. Its word vector is the sum of the index vectors of all its
-neighbours in the corpus, so tokens that keep the same company point the same way (Sahlgren, "An Introduction to Random
+Every word has its own sparse, random index vector. Its word vector is the sum of the index vectors of all its
+neighbours in the corpus, so words that keep the same company point the same way (Sahlgren, "An Introduction to Random
 Indexing", 2005). The vectors need no labels and come from all documents; the network learns from a labelled sample.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import flat_lists, matrix_array, streamed_sums
-from tillcast.llm.frames import CELLS, as_cells, labelled_sample, slices, sum_cells, text_of, with_computed
-from tillcast.llm.vocabulary import Vocabulary
+from tillcast.llm.arrays import binary_array, bounds_of, flat_lists, matrix_array, mix, streamed_sums
+from tillcast.llm.frames import labelled_sample, releasing_shuffles, slices
+from tillcast.llm.vocabulary import N_SHAPES, Vocabulary, count_words
+from tillcast.llm.word_table import FoundWords, WordTable
+from tillcast.sources.storage import materialize, scratch_scope
 
 STEP = 4096
 CALIBRATION_FOLDS = 5
+SLICES_PER_SUM, SHARD_WORDS = 48, 40_000
+PARTIAL_SUMS = "shard long, words array<long>, sums binary, total array<long>"
+VECTORS, STORED_AS = "word long, amount long, value binary", "<f2"
 
 
 @dataclass(frozen=True)
 class QualitySettings:
-    """The sizes of the word vectors and of the network, which is fitted on at most ``max_examples`` labelled ids."""
+    """The sizes of the word vectors and of the network, which is fitted on at most ``max_examples`` labelled ids.
+
+    ``vocabulary`` says how many index vectors are drawn instead of hashed. It does not limit the number of words.
+    """
 
     vocabulary: int = 8192
     dimensions: int = 64
@@ -38,60 +48,117 @@ class QualitySettings:
     seed: int = 0
 
 
-def index_slots(n_tokens: int, settings: QualitySettings) -> np.ndarray:
-    """The non-zero places of each index vector. Slot ``d`` is +1 in dimension ``d``, and ``dimensions + d`` is -1."""
-    return np.random.default_rng(settings.seed).integers(2 * settings.dimensions, size=(n_tokens, settings.nonzeros))
-
-
-def context_sums(docs: DataFrame, vocabulary: Vocabulary, settings: QualitySettings, text: str = "text") -> np.ndarray:
-    """For each token, the summed index vectors of the tokens within ``reach`` of it in any row."""
-    slots, width = index_slots(len(vocabulary), settings), 2 * settings.dimensions
+def index_slots(keys: np.ndarray, vocabulary: Vocabulary, settings: QualitySettings) -> np.ndarray:
+    """The non-zero places of each word's index vector: drawn for the words of ``vocabulary``, hashed for all others.
+
+    Slot ``d`` is +1 in dimension ``d``, and ``dimensions + d`` is -1.
+    """
+    random, n_slots = np.random.default_rng(settings.seed), 2 * settings.dimensions
+    drawn, tokens = random.integers(n_slots, size=(len(vocabulary), settings.nonzeros)), vocabulary.tokens_of(keys)
+    salts = random.integers(1 << 63, size=settings.nonzeros, dtype=np.uint64)
+    hashed = (mix(keys.view(np.uint64)[:, None] + salts) % np.uint64(n_slots)).view(np.int64)
+    return np.where(tokens[:, None] < N_SHAPES, hashed, drawn[tokens]).astype(np.int32)
+
+
+def _partial_sums(
+    parts: list[FoundWords], vocabulary: Vocabulary, settings: QualitySettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """The listed words and the shapes of the others, each with its neighbours' summed index vectors and its count."""
+    owners, words = pd.factorize(np.concatenate([np.where(p.listed, p.keys, p.keys % N_SHAPES) for p in parts]))
+    width = settings.dimensions + 1
+    sums = np.zeros(len(words) * width, np.int32)
+    for part, first in zip(parts, bounds_of([len(part.keys) for part in parts])):
+        negative, axes = np.divmod(index_slots(part.keys, vocabulary, settings), settings.dimensions)
+        signs, starts = 1 - 2 * negative, owners[first + part.places] * width
+        texts = np.repeat(np.arange(len(part.bounds) - 1), np.diff(part.bounds))
+        np.add.at(sums, starts + settings.dimensions, np.int32(1))
+        for gap in range(1, settings.reach + 1):
+            left = np.flatnonzero(texts[:-gap] == texts[gap:])
+            for at, neighbour in ((left, part.places[left + gap]), (left + gap, part.places[left])):
+                cells = axes.take(neighbour, axis=0) + starts[at][:, None]
+                np.add.at(sums, cells.ravel(), signs.take(neighbour, axis=0).ravel())
+    return words, sums.reshape(-1, width)
+
+
+def context_vectors(
+    docs: DataFrame, listed: DataFrame, vocabulary: Vocabulary, settings: QualitySettings, text: str = "text"
+) -> DataFrame:
+    """Rows of ``VECTORS`` for the words of the stored counts ``listed``, and for the shapes of all other words.
+
+    A vector is the direction of the summed index vectors of the words within ``reach`` in any row, less what any word
+    as frequent would have around it.
+    """
+    table = WordTable.of(listed.withColumn("value", F.unhex(F.lit("01"))), "u1", 1)
+    find, width, n_shards = table.find, settings.dimensions + 1, listed.count() // SHARD_WORDS + 1
 
     def add_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(vocabulary) * width, np.int64)
-        for batch in slices(batches):
-            stream, _ = vocabulary.padded(*vocabulary.tokens(batch["text"]), settings.reach)
-            for gap in range(1, settings.reach + 1):
-                paired = np.maximum(stream[:-gap], stream[gap:]) < len(vocabulary)
-                left, right = stream[:-gap][paired].astype(np.intp), stream[gap:][paired].astype(np.intp)
-                for token, neighbour in ((left, right), (right, left)):
-                    np.add.at(counts, (slots.take(neighbour, axis=0) + (token * width)[:, None]).ravel(), 1)
-        signed = counts.reshape(len(vocabulary), 2, -1)
-        yield as_cells(signed[:, 0] - signed[:, 1])
-
-    cells = docs.select(text_of(text).alias("text")).mapInArrow(add_contexts, CELLS)
-    return sum_cells(cells, (len(vocabulary), settings.dimensions))
+        parts = (find(batch["source"]) for batch in slices(batches))
+        while gathered := list(islice(parts, SLICES_PER_SUM)):
+            words, sums = _partial_sums(gathered, vocabulary, settings)
+            shards, total = words // N_SHAPES % n_shards, sums.sum(axis=0, dtype=np.int64)
+            cuts = np.cumsum(np.bincount(shards, minlength=n_shards))[:-1]
+            # Every shard gets the total, even without words, and so learns that of the corpus.
+            for shard, own in enumerate(np.split(np.argsort(shards), cuts)):
+                packed = pa.compress(sums[own].tobytes(), "zstd", asbytes=True)
+                yield pa.record_batch({"shard": [shard], "words": [words[own]], "sums": [packed], "total": [total]})
+
+    def directions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, sums, total = pd.Index([], np.int64), np.zeros((0, width)), np.zeros(width)
+        for batch in batches:
+            for own, packed, part in zip(batch["words"], batch["sums"], batch["total"]):
+                own = own.values.to_numpy()
+                words = words.append(pd.Index(own[words.get_indexer(own) < 0]))
+                if len(words) > len(sums):
+                    sums = np.pad(sums, ((0, len(words)), (0, 0)))
+                rows = np.frombuffer(pa.decompress(packed.as_py(), 4 * len(own) * width, "zstd"), np.int32)
+                sums[words.get_indexer(own)] += rows.reshape(-1, width)
+                total += part.values.to_numpy()
+        sums, counts = sums[: len(words), :-1], sums[: len(words), -1].astype(np.int64)
+        sums -= np.outer(counts / max(total[-1], 1), total[:-1])
+        vectors = (sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(1e-9)).astype(STORED_AS)
+        bounds = np.arange(len(words) + 1) * vectors.itemsize * settings.dimensions
+        values = binary_array(vectors.ravel().view(np.uint8), bounds).cast(pa.binary())
+        yield pa.record_batch({"word": words.to_numpy(), "amount": counts, "value": values})
+
+    sources = table.attach(docs.select(F.col(text).alias("text")), "text", "source").select("source")
+    return sources.mapInArrow(add_contexts, PARTIAL_SUMS).groupBy("shard").applyInArrow(directions, VECTORS)
 
 
 @dataclass(frozen=True)
 class WordVectors:
-    """A unit vector per token, or zeros for one that the corpus lacks."""
+    """A unit vector for every word that occurs twice or more, and for the ``shapes`` of those that occur once."""
 
-    vocabulary: Vocabulary
-    vectors: np.ndarray
+    table: WordTable
+    shapes: np.ndarray
 
     @classmethod
     def fit(cls, docs: DataFrame, settings: QualitySettings = QualitySettings(), text: str = "text") -> "WordVectors":
-        """Sum each token's contexts over all rows, less what any token as frequent would have around it."""
-        vocabulary = Vocabulary.fit(docs, settings.vocabulary, text)
-        sums = context_sums(docs, vocabulary, settings, text)
-        sums -= np.outer(vocabulary.counts / max(vocabulary.counts.sum(), 1), sums.sum(axis=0))
-        return cls(vocabulary, (sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(1e-9)).astype(np.float32))
-
-    def pool(self, texts: pa.Array) -> np.ndarray:
-        """Per text: the mean vector's direction and length, the similarity of adjacent words, and their log count."""
-        tokens, bounds = self.vocabulary.tokens(texts)
-        previous, follows = np.roll(tokens, 1), np.ones(len(tokens) + 1, np.float32)
-        follows[bounds] = 0
-
-        def rows(begin: int, end: int) -> np.ndarray:
-            vectors, before = (self.vectors.take(part[begin:end], axis=0) for part in (tokens, previous))
-            return np.column_stack([vectors, np.einsum("ij,ij->i", vectors, before) * follows[begin:end]])
-
-        counts = np.diff(bounds)
-        means = streamed_sums(rows, bounds, self.vectors.shape[1] + 1, STEP) / np.maximum(counts, 1)[:, None]
-        lengths = np.linalg.norm(means[:, :-1], axis=1, keepdims=True)
-        return np.column_stack([means[:, :-1] / lengths.clip(1e-9), lengths, means[:, -1], np.log1p(counts)])
+        """Learn from every word of every row. A shape that the corpus lacks gets zeros."""
+        with scratch_scope(docs.sparkSession) as keep, releasing_shuffles(docs.sparkSession):
+            totals = materialize(count_words(docs, text), "word-counts")
+            repeated, vocabulary = totals.where("amount > 1"), Vocabulary.from_counts(totals, settings.vocabulary)
+            vectors = keep(context_vectors(docs, repeated, vocabulary, settings, text), "word-vectors")
+        is_shape, shapes = F.col("word").between(0, N_SHAPES - 1), np.zeros((N_SHAPES, settings.dimensions), np.float32)
+        for shape, _, value in vectors.where(is_shape).collect():
+            shapes[shape] = np.frombuffer(value, STORED_AS)
+        return cls(WordTable.of(vectors.where(~is_shape), STORED_AS, settings.dimensions), shapes)
+
+
+def pool(words: FoundWords, shapes: np.ndarray) -> np.ndarray:
+    """Per text: the mean vector's direction and length, the similarity of adjacent words, and their log count."""
+    known, bounds = words.values.astype(np.float32), words.bounds
+    known[~words.listed] = shapes[words.keys[~words.listed] % N_SHAPES]
+    previous, follows = np.roll(words.places, 1), np.ones(len(words.places) + 1, np.float32)
+    follows[bounds] = 0
+
+    def rows(begin: int, end: int) -> np.ndarray:
+        vectors, before = (known.take(part[begin:end], axis=0) for part in (words.places, previous))
+        return np.column_stack([vectors, np.einsum("ij,ij->i", vectors, before) * follows[begin:end]])
+
+    counts = np.diff(bounds)
+    means = streamed_sums(rows, bounds, known.shape[1] + 1, STEP) / np.maximum(counts, 1)[:, None]
+    lengths = np.linalg.norm(means[:, :-1], axis=1, keepdims=True)
+    return np.column_stack([means[:, :-1] / lengths.clip(1e-9), lengths, means[:, -1], np.log1p(counts)])
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -158,11 +225,13 @@ class QualityClassifier:
     ) -> "QualityClassifier":
         """Learn from ``labels`` of 0 or 1; null labels and ids are skipped. A fifth of them sets the temperature."""
         words = WordVectors.fit(docs, settings, text)
-        sample = labelled_sample(docs, labels, label, settings.max_examples, key, text)
-        pooled = with_computed(
-            sample, F.col("text"), lambda texts: [matrix_array(words.pool(texts))], "pooled array<double>", ["text"]
-        )
-        examples = pooled.toArrow().sort_by("example")
+        shapes = words.shapes
+        with scratch_scope(docs.sparkSession), releasing_shuffles(docs.sparkSession):
+            sample = materialize(labelled_sample(docs, labels, label, settings.max_examples, key, text), "examples")
+            pooled = words.table.with_computed(
+                sample, "text", lambda found: [matrix_array(pool(found, shapes))], "pooled array<double>", ["text"]
+            )
+            examples = pooled.toArrow().sort_by("example")
         inputs, truth = flat_lists(examples["pooled"])[0], examples["label"].to_numpy()
         inputs = inputs.reshape(len(truth), settings.dimensions + 3)
         centre = inputs.sum(axis=0) / max(len(truth), 1)
@@ -177,10 +246,12 @@ class QualityClassifier:
 
         A null or empty text is scored as one without words. A model fitted on no labels gives 0.5.
         """
+        shapes, centre, spread = self.words.shapes, self.centre, self.spread
+        layers, temperature = self.layers, self.temperature
 
-        def scores(texts: pa.Array) -> list[np.ndarray]:
-            _, logits = _forward(self.layers, (self.words.pool(texts) - self.centre) / self.spread)
-            chances = _sigmoid(logits / self.temperature)
+        def scores(found: FoundWords) -> list[np.ndarray]:
+            _, logits = _forward(layers, (pool(found, shapes) - centre) / spread)
+            chances = _sigmoid(logits / temperature)
             return [chances, (chances >= 0.5).astype(np.int32)]
 
-        return with_computed(docs, text_of(text), scores, "score double, predicted int")
+        return self.words.table.with_computed(docs, text, scores, "score double, predicted int")
