@@ -48,6 +48,19 @@ def test_overlaps_equal_those_of_every_alignment(spark, monkeypatch, filter_rows
     assert set(range(78)) < {row[0] for row in found}
 
 
+def test_items_of_ten_to_twelve_words_may_have_one_swapped_and_unsearched_ones_are_counted(spark):
+    items, docs, expected = [prose(size, size) for size in (10, 11, 12, 7)], [], []
+    for item_id, item in enumerate(items[:3]):
+        for place in range(len(item)):
+            expected.append((len(docs), item_id, len(item) - 1))
+            docs += [["some", *swapped(item, places), "more"] for places in ([place], [place, (place + 1) % len(item)])]
+    with pytest.warns(UserWarning, match="^1 benchmark item.* under 8 words"):
+        overlaps = find_overlaps(docs_of(spark, docs), benchmark_of(spark, items))
+    assert sorted(map(tuple, overlaps.select("doc_id", "item_id", "matched_words").collect())) == expected
+    with pytest.raises(ValueError, match="miss an overlap of 10 words"):
+        SeedSettings(short_masks=())
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss an overlap"):
         SeedSettings(masks=("111111",))

@@ -5,6 +5,7 @@ words are swapped. Equal seeds align a document with a benchmark item, and the w
 Bloom filters stand before the joins, so that the seeds and texts of clean documents stay out of the shuffles.
 """
 
+import warnings
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -20,7 +21,8 @@ from tillcast.sources.storage import materialize, scratch_scope
 class SeedSettings:
     """What counts as an overlap: ``window`` aligned words, of which at most ``substitutions`` differ.
 
-    An item shorter than the window must occur whole and unchanged, and one under ``min_item_words`` is no evidence.
+    An item shorter than the window must occur whole. From ``tolerant_item_words`` on, one of its words may differ, for
+    which ``short_masks`` are added. An item under ``min_item_words`` is no evidence.
     The masks must find every such overlap, wherever its substitutions fall; otherwise ValueError is raised.
     """
 
@@ -28,18 +30,28 @@ class SeedSettings:
     window: int = 13
     substitutions: int = 2
     min_item_words: int = 8
+    tolerant_item_words: int = 10
+    short_masks: tuple[str, ...] = ("1110111",)
 
     def __post_init__(self):
         if min(map(len, self.masks)) > self.min_item_words:
             raise ValueError(f"No mask fits into an item of {self.min_item_words} words.")
-        placed = [
-            {shift + place for place in _kept_places(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for swapped in combinations(range(self.window), self.substitutions):
-            if not any(seed.isdisjoint(swapped) for seed in placed):
-                raise ValueError(f"These masks miss an overlap whose words {swapped} are substituted.")
+        _prove(self.masks, self.window, self.substitutions)
+        if self.substitutions and self.tolerant_item_words < self.window:
+            _prove((*self.masks, *self.short_masks), self.tolerant_item_words, 1)
+
+    def tolerates_one(self, item_size: Column) -> Column:
+        """Whether an item is shorter than the window and may still have a word substituted."""
+        return item_size.between(self.tolerant_item_words, self.window - 1) & F.lit(self.substitutions > 0)
+
+
+def _prove(masks: tuple[str, ...], n_words: int, substitutions: int) -> None:
+    placed = [
+        {shift + place for place in _kept_places(mask)} for mask in masks for shift in range(n_words - len(mask) + 1)
+    ]
+    for swapped in combinations(range(n_words), substitutions):
+        if not any(seed.isdisjoint(swapped) for seed in placed):
+            raise ValueError(f"These masks miss an overlap of {n_words} words whose words {swapped} are substituted.")
 
 
 def _kept_places(mask: str) -> list[int]:
@@ -70,7 +82,8 @@ def _verify(aligned: DataFrame, settings: SeedSettings) -> DataFrame:
     origin, skipped = F.greatest(shift, F.lit(0)), F.greatest(-shift, F.lit(0))
     facing = F.slice("words", origin + 1, item_size - skipped)
     equal = F.transform(facing, lambda word, at: F.when(word == F.get("passage", at + skipped), at))
-    need = F.when(item_size < settings.window, item_size).otherwise(settings.window - settings.substitutions)
+    whole = item_size - settings.tolerates_one(item_size).cast("int")
+    need = F.when(item_size < settings.window, whole).otherwise(settings.window - settings.substitutions)
     compared = aligned.withColumns(
         {"origin": origin, "item_words": item_size, "need": need, "equal": F.array_compact(equal)}
     )
@@ -102,13 +115,21 @@ def find_overlaps(
     Words are lower-cased runs of letters and digits. A result row has the document's key, ``item_id``, the passage's
     ``first_word`` and ``last_word`` in the document (from 0), its ``matched_words`` and the item's ``item_words``.
     Null and empty texts overlap with nothing, a null id is an id like any other, and repeated rows are reported once.
+    A warning says how many items have words, but too few to be searched.
     """
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).withColumn("doc", F.xxhash64("id", "text"))
     items = benchmark.select(F.xxhash64("item_id", "text").alias("item"), "item_id", _words("text").alias("words"))
     with scratch_scope(docs.sparkSession) as keep:
-        items = materialize(items.where(F.size("words") >= settings.min_item_words).distinct(), "items")
-        item_seeds = _seeds(items.select("item", "words"), settings.masks).withColumnRenamed("at", "item_at")
-        seeds = _seeds(texts.select("doc", _words("text").alias("words")), settings.masks)
+        items, size = materialize(items.distinct(), "items"), F.size("words")
+        too_short = size.between(1, settings.min_item_words - 1)
+        n_skipped, n_tolerant = items.agg(F.count_if(too_short), F.count_if(settings.tolerates_one(size))).first()
+        if n_skipped:
+            message = f"{n_skipped} benchmark item(s) of under {settings.min_item_words} words were not searched."
+            warnings.warn(message, stacklevel=2)
+        items = items.where(size >= settings.min_item_words)
+        masks = (*settings.masks, *settings.short_masks) if n_tolerant else settings.masks
+        item_seeds = _seeds(items.select("item", "words"), masks).withColumnRenamed("at", "item_at")
+        seeds = _seeds(texts.select("doc", _words("text").alias("words")), masks)
         seeds = BloomFilter.of(item_seeds, F.col("seed")).maybe_inside(seeds, F.col("seed"))
         hits = seeds.join(item_seeds, "seed").select("doc", "item", (F.col("at") - F.col("item_at")).alias("shift"))
         alignments = materialize(hits.distinct(), "alignments")
