@@ -41,6 +41,35 @@ def largest_task(table):
     return table.withColumn("task", F.spark_partition_id()).toArrow().to_pandas().task.value_counts().max()
 
 
+def test_history_features_are_sorted_in_bounded_tasks(sales):
+    found = add_history_features(sales, sizes=partitions.key_sizes(sales, SERIES, 1.0))
+    assert physical_plan(found).count("Exchange ") == 1
+    assert largest_task(found) < 2 * TASK_ROWS
+    series = Window.partitionBy(*SERIES).orderBy(*SERIES_ORDER)
+    assert_same_rows(found, sales.withColumns(STANDARD_LOOKBACK.by_rows(series)))
+
+
+def test_stored_model_inputs_are_computed_once_and_not_sorted_into_folders(spark, sales):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    inputs = split_model_inputs(sales.mapInArrow(counted, sales.schema))
+    assert rows_read.value == N_ROWS
+    assert len({name.rpartition("/")[0] for name in inputs.rows.inputFiles()}) == 1
+    assert (inputs.cutoff, inputs.validation.count()) == (day(70), 2_400)
+
+
+def test_the_backtest_does_not_shuffle_its_features(sales, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = physical_plan(walk_forward_backtest(split_model_inputs(sales), ["onpromotion"]))
+    after_join, _, before_join = plan.partition("SortMergeJoin [store_nbr")
+    assert "onpromotion" in before_join and "onpromotion" not in after_join
+
+
 def test_ids_are_not_derived_just_to_measure_the_series(sales, monkeypatch):
     def never_computed(rows):
         return rows.where(F.raise_error("Ids were derived.").cast("boolean")).withColumn("id", F.lit(0))

@@ -67,9 +67,11 @@ def walk_forward_backtest(
         ridges[fold] = ridge.linear_part()
         fits.append((fold, inputs.cutoff - datetime.timedelta(weeks=weeks * (fold - 1)), moments.n))
 
+    # Ridge forecasts before the join, so that its shuffle moves one number per row instead of all features.
+    scored = rows.where(F.col("fold") <= folds).select(*SERIES, "fold", TARGET, _of_own_fold(ridges).alias(RIDGE))
     return (
-        look_up(rows.where(F.col("fold") <= folds), materialize(series_means, "fold-means"), SERIES)
-        .select("fold", TARGET, _of_own_fold(baselines).alias(BASELINE), _of_own_fold(ridges).alias(RIDGE))
+        look_up(scored, materialize(series_means, "fold-means"), SERIES)
+        .select("fold", TARGET, _of_own_fold(baselines).alias(BASELINE), RIDGE)
         .unpivot(["fold", TARGET], [BASELINE, RIDGE], "model", PREDICTION)
         .withColumn(PREDICTION, at_least_zero(F.col(PREDICTION)))
         .groupBy("fold", "model")

@@ -48,14 +48,12 @@ class Comparison:
 
 
 def split_model_inputs(features: DataFrame, weeks: int = VALIDATION_WEEKS, wanted: Sequence[str] = FEATURES) -> Holdout:
-    """Compute the model inputs once, and store each split in files of its own, which readers of the other skip.
+    """Compute the model inputs once and store them as they come, since dividing them would sort the wide rows.
 
     The features are built before the split, so a validation row's lags see the actual sales before it. Scores
     are therefore one step ahead.
     """
-    inputs = Holdout.last_weeks(model_inputs(features, wanted), weeks)
-    labelled = inputs.rows.withColumn("_trains", inputs.is_train.cast("int"))
-    return Holdout(materialize(labelled, "model-inputs", partition_by=["_trains"]).drop("_trains"), inputs.cutoff)
+    return Holdout.last_weeks(materialize(model_inputs(features, wanted), "model-inputs"), weeks)
 
 
 def compare_models(inputs: Holdout, experiment: Experiment = STANDARD_EXPERIMENT) -> Comparison:

@@ -11,12 +11,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillcast.operators.partitions import SAMPLE_SEED, in_bounded_tasks, key_sizes
 from tillcast.sources.storage import materialize
 
 CHUNK_ROWS = 25_000
 MAX_CUTS = 100_000
 MIN_SAMPLES_PER_CHUNK = 32
-SAMPLE_SEED = 17
 # A key's cuts form a search tree whose nodes have up to 2 ** NODE_BITS children.
 NODE_BITS = 6
 
@@ -38,14 +38,22 @@ def split_long_keys(
     both the sample that one task ranks and the table of cuts that is broadcast. ``sizes`` saves a scan if the
     keys' rough numbers of rows are already known, as ``n_rows``.
     """
+    return _split_and_count(rows, keys, order, min_rows, chunk_rows, sizes)[0]
+
+
+def _split_and_count(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int, chunk_rows: int, sizes: DataFrame | None
+) -> tuple[DataFrame | None, float]:
+    """The result of ``split_long_keys``, and the rough number of all rows."""
     per_chunk = max(min_rows + 1, MIN_SAMPLES_PER_CHUNK)
     rate = min(1.0, per_chunk / chunk_rows)
     if sizes is None:
-        sizes = rows.select(*keys).sample(rate, SAMPLE_SEED).groupBy(*keys).agg((F.count("*") / rate).alias("n_rows"))
+        sizes = key_sizes(rows, keys, rate)
     drawn = F.round(F.col("n_rows") * rate)
-    sampled, longest = sizes.where(drawn >= per_chunk).agg(F.sum(drawn), F.max(drawn)).first()
+    of_long_keys = F.when(drawn >= per_chunk, drawn)
+    sampled, longest, n_rows = sizes.agg(F.sum(of_long_keys), F.max(drawn), F.sum("n_rows")).first()
     if not sampled or longest < 2 * per_chunk:
-        return None
+        return None, n_rows or 0
 
     marks = rows.select(*keys, *order).sample(rate * min(1.0, MAX_CUTS * per_chunk / sampled), SAMPLE_SEED)
     cuts = (
@@ -59,7 +67,7 @@ def split_long_keys(
     located = rows.withColumn(CHUNK, F.lit(None).cast("int"))
     for low_bit in reversed(range(0, most_cuts.bit_length(), NODE_BITS)):
         located = _descend(located, cuts, keys, F.struct(*order), 1 << low_bit)
-    return located
+    return located, n_rows
 
 
 def _descend(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], value: Column, stride: int) -> DataFrame:
@@ -79,6 +87,11 @@ def _descend(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], value: Colum
     return located.withColumn(CHUNK, chunk).select(*rows.columns)
 
 
+def _window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    """Spark sorts fastest by the first column. As that, a hash tells the keys apart where the first key would not."""
+    return Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+
+
 def with_trailing_columns(
     rows: DataFrame,
     keys: Sequence[str],
@@ -93,9 +106,9 @@ def with_trailing_columns(
     Each chunk of a long key borrows the last ``reach`` rows of the chunk before it. Spark picks those within
     every input partition first, so only they are shuffled a second time.
     """
-    chunked = split_long_keys(rows, keys, order, reach, chunk_rows, sizes)
+    chunked, n_rows = _split_and_count(rows, keys, order, reach, chunk_rows, sizes)
     if chunked is None:
-        return rows.withColumns(dict(columns(Window.partitionBy(*keys).orderBy(*order))))
+        return in_bounded_tasks(rows, keys, n_rows).withColumns(dict(columns(_window(keys, order))))
 
     chunk = Window.partitionBy(*keys, CHUNK)
     borrowed = (
@@ -105,8 +118,8 @@ def with_trailing_columns(
         .withColumn(CHUNK, F.col(CHUNK) + 1)
     )
     return (
-        chunked.unionByName(borrowed, allowMissingColumns=True)
-        .withColumns(dict(columns(chunk.orderBy(*order))))
+        in_bounded_tasks(chunked.unionByName(borrowed, allowMissingColumns=True), [*keys, CHUNK], n_rows)
+        .withColumns(dict(columns(_window([*keys, CHUNK], order))))
         .where(F.col("_from_end").isNull())
         .drop(CHUNK, "_from_end")
     )
