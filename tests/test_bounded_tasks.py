@@ -76,3 +76,17 @@ def test_ids_are_not_derived_just_to_measure_the_series(sales, monkeypatch):
 
     monkeypatch.setattr("tillcast.operators.features.with_row_ids", never_computed)
     assert "lag_1" in build_features(sales.drop("id")).columns
+
+
+def test_bulk_deliveries_take_one_shuffle_and_give_the_same_features(spark, awkward_chain, tmp_path, monkeypatch):
+    plans, write = [], upsert_table.write_table
+    monkeypatch.setattr(feature_refresh, "BULK_ROWS", 1)
+    monkeypatch.setattr(upsert_table, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(upsert_table, "write_table", lambda rows, *to: plans.append(rows) or write(rows, *to))
+    sales = read_raw(spark, awkward_chain, "daily_sales")
+    table = feature_refresh.StoredFeatures(spark, str(tmp_path), 3)
+    for delivery in (sales.where("day(date) % 5 > 0 AND month(date) < 4"), sales.union(sales), sales):
+        table.apply(delivery)
+    assert [physical_plan(rows).count("Exchange ") for rows in plans] == [1, 1, 1]
+    assert not list((tmp_path / "batches-00000002-00000002").rglob("*.parquet"))
+    assert_matches_sql(table.read(), features_sql.HISTORY_FEATURES, awkward_chain)

@@ -7,11 +7,27 @@ from tillcast.columns import HISTORY_FEATURES, HISTORY_SCHEMA, SALE, SALE_SCHEMA
 from tillcast.operators.enrich import clean_sales
 from tillcast.operators.history import STANDARD_LOOKBACK, latest_rows
 from tillcast.operators.ordered import with_trailing_columns
+from tillcast.operators.partitions import has_hot_key, task_count
 from tillcast.sources.storage import cached
 from tillcast.sources.upsert_table import SERIES_BUCKETS, UpsertTable, by_series
 
 REACH = STANDARD_LOOKBACK.reach
 ROW_KEY = [*SERIES, *SERIES_ORDER]
+# From this many rows and this share of the stored ones, picking out a delivery's context costs more than it saves.
+BULK_ROWS, BULK_SHARE = 100_000, 0.25
+
+
+def _one_per_sale(rows: DataFrame, *more_keys: str) -> DataFrame:
+    """A sale that is both stored and delivered counts as stored."""
+    values = (F.min_by(name, "is_new").alias(name) for name in (TARGET, "onpromotion", "is_new"))
+    return rows.groupBy(*ROW_KEY, *more_keys).agg(*values)
+
+
+def _features(series: WindowSpec) -> dict[str, Column]:
+    new_so_far, new_out_of_reach = (
+        F.count_if("is_new").over(series.rowsBetween(Window.unboundedPreceding, end)) for end in (0, -REACH - 1)
+    )
+    return {**STANDARD_LOOKBACK.by_rows(series), "is_changed": new_so_far > new_out_of_reach}
 
 
 class StoredFeatures:
@@ -20,42 +36,48 @@ class StoredFeatures:
     A delivery recomputes only the series it touches, from shortly before its earliest date in each, and writes
     only its own rows and the stored rows that follow one of them closely enough to see it. It reads only those of the
     table's ``buckets`` in which these series lie; choose enough of them that one holds a few gigabytes.
+    A bulk delivery recomputes those buckets whole, in a single shuffle, and writes the same rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = SERIES_BUCKETS) -> None:
         schema = f"{SALE_SCHEMA}, onpromotion int, {HISTORY_SCHEMA}"
+        self.buckets = buckets
         self.table = UpsertTable(spark, path, schema, keys=ROW_KEY, partition=by_series(buckets))
 
     def apply(self, delivery: DataFrame) -> None:
         """Add raw sales rows. Rows that are already stored are ignored, so a delivery can be repeated."""
         delivered = clean_sales(delivery).select(*SALE, "onpromotion", F.lit(True).alias("is_new"))
-        rows = (
-            delivered.unionByName(self._stored_context(delivered))
-            .groupBy(*ROW_KEY)
-            .agg(*(F.min_by(name, "is_new").alias(name) for name in (TARGET, "onpromotion", "is_new")))
-        )
-
-        def features(series: WindowSpec) -> dict[str, Column]:
-            new_so_far, new_out_of_reach = (
-                F.count_if("is_new").over(series.rowsBetween(Window.unboundedPreceding, end)) for end in (0, -REACH - 1)
-            )
-            return {**STANDARD_LOOKBACK.by_rows(series), "is_changed": new_so_far > new_out_of_reach}
-
-        with cached(rows):
-            revised = with_trailing_columns(rows, SERIES, SERIES_ORDER, REACH, features)
+        stored = self.table.versions(near=delivered).select(*SALE, "onpromotion", F.lit(False).alias("is_new"))
+        both, n_delivered = delivered.unionByName(stored), delivered.count()
+        if n_delivered >= BULK_ROWS:
+            n_stored = stored.count()
+            if n_delivered >= BULK_SHARE * n_stored and not has_hot_key(both, SERIES):
+                self._apply_in_bulk(both, n_delivered + n_stored)
+                return
+
+        with cached(_one_per_sale(delivered.unionByName(self._context(stored, delivered)))) as rows:
+            revised = with_trailing_columns(rows, SERIES, SERIES_ORDER, REACH, _features)
             self.table.upsert(revised.where("is_changed"))
 
     def read(self) -> DataFrame:
         """Every sale delivered so far, with its features."""
         return self.table.read().select(*SALE, *HISTORY_FEATURES)
 
-    def _stored_context(self, delivered: DataFrame) -> DataFrame:
+    def _apply_in_bulk(self, rows: DataFrame, n_rows: int) -> None:
+        """Every task takes whole series of one bucket, so it drops repeats, computes features and writes by itself."""
+        lanes = task_count(n_rows, self.buckets)
+        dealt = rows.withColumn("_lane", F.expr(by_series(lanes)).cast("int")).repartitionById(lanes, "_lane")
+        series = Window.partitionBy(F.xxhash64(*SERIES), *SERIES, "_lane").orderBy(*SERIES_ORDER)
+        revised = _one_per_sale(dealt, "_lane").withColumns(_features(series))
+        self.table.upsert(revised.where("is_changed"), arranged=True)
+
+    @staticmethod
+    def _context(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         """The stored sales that the delivery may change, and the ones that those look back on.
 
         Versions of a row differ only in their features, which are not read, so they need no merging.
         """
         touched = delivered.groupBy(*SERIES).agg(F.min("date").alias("since")).hint("rebalance")
-        stored = self.table.versions(near=delivered).join(touched, SERIES)
+        stored = stored.join(touched, SERIES)
         is_earlier = F.col("date") < F.col("since")
-        context = latest_rows(stored.where(is_earlier), REACH).unionByName(stored.where(~is_earlier))
-        return context.select(*SALE, "onpromotion", F.lit(False).alias("is_new"))
+        return latest_rows(stored.where(is_earlier), REACH).unionByName(stored.where(~is_earlier)).drop("since")

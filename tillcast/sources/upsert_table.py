@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillcast.operators.partitions import in_bounded_tasks
 from tillcast.sources.storage import (
     is_complete,
     join_path,
@@ -81,11 +82,11 @@ class UpsertTable:
         combined = {name: COMBINERS[function] for name, function in definition.pop("combined").items()}
         return cls(spark, path, combined=combined, **definition)
 
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch: int | None = None, arranged: bool = False) -> None:
         """Apply ``rows``, at most one per key, as batch number ``batch``, by default the next one.
 
         Only the newest batch can be repeated. An older number, as from a stream that has lost its checkpoint,
-        raises ValueError.
+        raises ValueError. Rows that are ``arranged``, each task's in one partition, are written without a shuffle.
         """
         newest = self._newest_batch()
         if batch is None:
@@ -93,7 +94,7 @@ class UpsertTable:
         elif batch < newest:
             raise ValueError(f"Batch {batch} is older than batch {newest}, which {self.path} already holds.")
         own = _Span(batch, batch)
-        self._write(rows, own)
+        self._write(rows, own, arranged)
 
         width = 1
         while (batch + 1) % (width * self.fan_in) == 0:
@@ -110,7 +111,8 @@ class UpsertTable:
         """The current row of every key.
 
         The oldest folder's partitions without changes pass through untouched. In the others, while the changes are
-        few, their keys are broadcast, so that only the changed rows are shuffled.
+        few, their keys are broadcast, so that only the changed rows are shuffled. Many are merged in tasks of bounded
+        size.
         """
         live = self._live()
         oldest, changes = self._read(live[-1:]), self._read(live[:-1])
@@ -119,10 +121,11 @@ class UpsertTable:
         n_changes = dict(changes.groupBy(PART).count().collect())
         is_touched = F.col(PART).isin(list(n_changes))
         touched, settled = oldest.where(is_touched), oldest.where(~is_touched)
-        if sum(n_changes.values()) <= MAX_BROADCAST_KEYS:
-            keys, changed = list(self.keys), F.broadcast(changes.select(*self.keys))
-            settled = settled.unionByName(touched.join(changed, keys, "left_anti"))
-            touched = touched.join(changed, keys, "left_semi")
+        if sum(n_changes.values()) > MAX_BROADCAST_KEYS:
+            return self._merge_many(changes.unionByName(touched)).unionByName(settled.drop(BATCH, PART))
+        keys, changed = list(self.keys), F.broadcast(changes.select(*self.keys))
+        settled = settled.unionByName(touched.join(changed, keys, "left_anti"))
+        touched = touched.join(changed, keys, "left_semi")
         return self.merge(changes.unionByName(touched)).unionByName(settled.drop(BATCH, PART))
 
     def versions(self, before: float = math.inf, near: DataFrame | None = None) -> DataFrame:
@@ -165,6 +168,16 @@ class UpsertTable:
             if remove := self._removers.pop(folder, None):
                 remove()
 
+    def _merge_many(self, versions: DataFrame) -> DataFrame:
+        """``merge`` for stored versions. If keys have a date, those of a date that only one folder holds are final."""
+        if "date" not in self.keys or dict(versions.dtypes)["date"] != "date":
+            return self.merge(in_bounded_tasks(versions, self.keys, versions.count()))
+        days = versions.groupBy("date").agg(F.count("*").alias("n"), (F.min(BATCH) < F.max(BATCH)).alias("is_shared"))
+        shared = dict(days.where("is_shared").select("date", "n").collect())
+        is_shared = F.col("date").isNull() | F.col("date").isin([day for day in shared if day])
+        merged = self.merge(in_bounded_tasks(versions.where(is_shared), self.keys, sum(shared.values())))
+        return merged.unionByName(versions.where(~is_shared).drop(BATCH, PART))
+
     def _part(self) -> Column:
         return F.expr(self.partition).cast("int")
 
@@ -203,10 +216,11 @@ class UpsertTable:
             return local_table(self.spark, [], schema)
         return reduce(DataFrame.union, (self.spark.read.schema(schema).parquet(self._folder(span)) for span in spans))
 
-    def _write(self, rows: DataFrame, span: _Span) -> None:
+    def _write(self, rows: DataFrame, span: _Span, arranged: bool = False) -> None:
         self._define()
         folder = self._folder(span)
         if remove := remover_of(self.spark, folder):
             self._removers[folder] = remove
         marks = {BATCH: F.lit(span.last).cast("bigint"), PART: self._part()}
-        write_table(rows.to(StructType.fromDDL(self.schema)).withColumns(marks).hint("rebalance", PART), folder, [PART])
+        marked = rows.to(StructType.fromDDL(self.schema)).withColumns(marks)
+        write_table(marked if arranged else marked.hint("rebalance", PART), folder, [PART])
