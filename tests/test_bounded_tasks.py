@@ -90,3 +90,19 @@ def test_bulk_deliveries_take_one_shuffle_and_give_the_same_features(spark, awkw
     assert [physical_plan(rows).count("Exchange ") for rows in plans] == [1, 1, 1]
     assert not list((tmp_path / "batches-00000002-00000002").rglob("*.parquet"))
     assert_matches_sql(table.read(), features_sql.HISTORY_FEATURES, awkward_chain)
+
+
+@pytest.mark.parametrize("copies", [0, 3_000], ids=["even keys", "a hot key"])
+def test_latest_sales_are_merged_in_bounded_tasks(spark, sales, tmp_path, monkeypatch, copies):
+    merged, merge = [], upsert_table.UpsertTable.merge
+    monkeypatch.setattr(upsert_table, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(upsert_table.UpsertTable, "merge", lambda own, rows: merged.append(rows) or merge(own, rows))
+    repeats = sales.where("id = 0").drop("id").crossJoin(spark.range(-copies, 0))
+    resent = sales.where("id >= 3000").withColumn("id", F.col("id") + N_ROWS)
+    stream = LatestSalesStream(spark, str(tmp_path))
+    stream.apply(sales.unionByName(repeats), 0)
+    stream.apply(resent, 1)
+    n_versions = F.when(F.col("id") == 0, 1 + copies).when(F.col("id") < 3_000, 1).otherwise(2).cast("long")
+    expected = sales.where("id < 3000").union(resent).select("date", *SERIES, "id", "unit_sales", "onpromotion")
+    assert_same_rows(stream.read(), expected.withColumn("n_versions", n_versions))
+    assert max(map(largest_task, merged)) < 2 * TASK_ROWS

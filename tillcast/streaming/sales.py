@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillcast.columns import SALE_KEY
 from tillcast.operators.enrich import clean_sales, enrich_sales
+from tillcast.operators.partitions import spread_for_grouping
 from tillcast.sources.inputs import SCHEMAS, SideTables
 from tillcast.sources.storage import exists, local_table
 from tillcast.sources.upsert_table import BY_MONTH, UpsertTable
@@ -55,7 +56,8 @@ class LatestSalesStream(UpsertJob):
         )
 
     def apply(self, arrived: DataFrame, batch: int) -> None:
-        self.table.upsert(self.table.merge(clean_sales(arrived).withColumn("n_versions", F.lit(1))), batch)
+        sales = spread_for_grouping(clean_sales(arrived), SALE_KEY)
+        self.table.upsert(self.table.merge(sales.withColumn("n_versions", F.lit(1))), batch)
 
     def read(self) -> DataFrame:
         return self.table.read()
