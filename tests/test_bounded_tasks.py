@@ -106,3 +106,13 @@ def test_latest_sales_are_merged_in_bounded_tasks(spark, sales, tmp_path, monkey
     expected = sales.where("id < 3000").union(resent).select("date", *SERIES, "id", "unit_sales", "onpromotion")
     assert_same_rows(stream.read(), expected.withColumn("n_versions", n_versions))
     assert max(map(largest_task, merged)) < 2 * TASK_ROWS
+
+
+def test_the_latest_rows_for_tomorrow_are_picked_in_bounded_tasks(spark, sales, awkward_chain, tmp_path, monkeypatch):
+    seen, latest_rows = [], next_day.latest_rows
+    monkeypatch.setattr(next_day, "latest_rows", lambda rows, count: seen.append(rows) or latest_rows(rows, count))
+    enriched = sales.withColumn("family", F.lit("BREAD"))
+    next_day.train_next_day_model(enriched.where("id < 50"), str(tmp_path))
+    forecast = next_day.forecast_next_day(enriched, read_raw(spark, awkward_chain, "holiday_events"), str(tmp_path))
+    assert forecast.count() == 2 * 600
+    assert largest_task(seen[0]) < 2 * TASK_ROWS

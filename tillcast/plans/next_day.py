@@ -11,6 +11,7 @@ from tillcast.operators.encoding import CategoryEncoder, category_codes
 from tillcast.operators.enrich import join_holidays
 from tillcast.operators.features import active_features, add_calendar_features, build_features
 from tillcast.operators.history import STANDARD_LOOKBACK, latest_rows
+from tillcast.operators.partitions import spread_for_grouping
 from tillcast.plans.outputs import NEXT_DAY_FAMILIES, NEXT_DAY_FORECAST, NEXT_DAY_WEIGHTS, output_path
 from tillcast.sources.storage import materialize, read_table, scratch_scope, write_table
 
@@ -54,8 +55,9 @@ def forecast_next_day(enriched: DataFrame, holidays: DataFrame, output_dir: str)
     tomorrow = enriched.agg(F.date_add(F.max("date"), 1)).first()[0]
     attributes, recent = active_features(enriched, SERIES_ATTRIBUTES), F.col("recent")
     sale = F.struct(*SERIES_ORDER, TARGET, "onpromotion", *attributes)
+    sales = spread_for_grouping(enriched.select(*SERIES, *SERIES_ORDER, TARGET, "onpromotion", *attributes), SERIES)
     series = (
-        latest_rows(enriched, STANDARD_LOOKBACK.reach)
+        latest_rows(sales, STANDARD_LOOKBACK.reach)
         .groupBy(*SERIES)
         .agg(F.max("date").alias("last_date"), F.sort_array(F.collect_list(sale), asc=False).alias("recent"))
         .withColumns({name: recent[0][name] for name in attributes} | STANDARD_LOOKBACK.for_next_row(recent))
