@@ -116,3 +116,13 @@ def test_the_latest_rows_for_tomorrow_are_picked_in_bounded_tasks(spark, sales,
     forecast = next_day.forecast_next_day(enriched, read_raw(spark, awkward_chain, "holiday_events"), str(tmp_path))
     assert forecast.count() == 2 * 600
     assert largest_task(seen[0]) < 2 * TASK_ROWS
+
+
+def test_streamed_demand_is_never_grouped_by_item(spark, sales, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(upsert_table.UpsertTable, "upsert", lambda table, rows, batch: written.append(rows))
+    stores = spark.range(3).selectExpr("id AS store_nbr", "int(id) AS cluster")
+    products = spark.range(200).selectExpr("id AS item_nbr", "string(id % 2) AS family")
+    SegmentDemandStream(spark, str(tmp_path), stores, products).apply(sales, 0)
+    assert not re.search(r"Aggregate\(keys?=\[[^]]*item_nbr", physical_plan(written[0]))
+    assert tuple(written[0].agg(F.count("*"), F.sum("n_rows")).first()) == (10 * 3 * 2, N_ROWS)

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.columns import SALE_KEY, SEGMENT
-from tillcast.functions.sales import total_units
+from tillcast.columns import SEGMENT, TARGET
 from tillcast.operators.elasticity import estimate_elasticity
 from tillcast.operators.enrich import clean_sales, join_products, join_stores
 from tillcast.operators.pricing import STANDARD_POLICY, PricingPolicy, best_discount
@@ -31,10 +30,10 @@ class SegmentDemandStream(UpsertJob):
         )
 
     def apply(self, arrived: DataFrame, batch: int) -> None:
-        days = clean_sales(arrived).groupBy(*SALE_KEY).agg(
-            F.count("*").alias("n_rows"), total_units().alias("total_demand"), F.sum("onpromotion").alias("n_promoted")
+        sales = clean_sales(arrived).withColumns(
+            {"n_rows": F.lit(1), "total_demand": F.coalesce(TARGET, F.lit(0.0)), "n_promoted": F.col("onpromotion")}
         )
-        by_segment = join_products(join_stores(days, self.stores), self.products).dropna(subset=SEGMENT)
+        by_segment = join_products(join_stores(sales, self.stores), self.products).dropna(subset=SEGMENT)
         self.daily.upsert(self.daily.merge(by_segment), batch)
 
     def read_days(self) -> DataFrame:
