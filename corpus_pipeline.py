@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.chunks import tokenizer_path
 from tillcast.llm.decontamination import drop_contaminated, find_overlaps
+from tillcast.llm.frames import limit_arrow_batches
 from tillcast.llm.jaccard import drop_near_duplicates
 from tillcast.llm.language import LanguageIdentifier
 from tillcast.llm.queries import BYTE_TOKENIZER, compiled_bpe, read_corpus_table
@@ -22,16 +23,19 @@ from tillcast.sources.storage import scratch_scope
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without letters, and those whose language is ambiguous."""
+    limit_arrow_batches(spark)
     return LanguageIdentifier.fit(docs).keep_identified(docs)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier fitted on ``labels`` finds more likely toxic than not."""
+    limit_arrow_batches(spark)
     return ToxicityClassifier.fit(docs, read_corpus_table(spark, sf_dir, "labels")).drop_toxic(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that a similarity of 0.8 on five-word shingles links."""
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -42,6 +46,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document with its token ``ids``, their number, and as ``text`` what they decode to."""
+    limit_arrow_batches(spark)
     encoded = compiled_bpe(tokenizer_path(BYTE_TOKENIZER)).round_trip(docs)
     return encoded.withColumnRenamed("decoded", "text").withColumn("n_tokens", F.size("ids").cast("long"))
 
