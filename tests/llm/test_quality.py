@@ -68,6 +68,19 @@ def test_every_repeated_word_adds_the_index_vectors_of_all_its_neighbours(spark,
     assert len(np.unique(np.reshape(rows[-1].vectors, (-1, 64)), axis=0)) == len(many)
 
 
+@pytest.mark.parametrize("dimensions", [64, 5])
+def test_the_vectors_of_rare_words_are_stored_in_few_bytes_and_exactly(dimensions):
+    draw, counts = np.random.default_rng(0), np.array([300, 2, 9, 255, 2, 40, 256])
+    sums = np.array([draw.choice([-size, 0, size], dimensions) for size in (900, 7, 8, 127, 1, 128, 3)], float)
+    total = np.append(sums.sum(axis=0), counts.sum())
+    packed = quality.pack_vectors(sums, counts, total)
+    sizes = [quality.HEADER_BYTES + (dimensions * bits + 7) // 8 for bits in (16, 4, 8, 8, 4, 16, 16)]
+    assert list(map(len, packed.to_pylist())) == sizes
+    centred = sums - np.outer(counts / counts.sum(), total[:-1])
+    expected = (centred / np.linalg.norm(centred, axis=1, keepdims=True)).astype(np.float16)
+    assert np.array_equal(quality.unpack_vectors(packed, total), expected)
+
+
 def test_held_out_texts_are_classified(corpus, model):
     rows = model.score(corpus.where("doc_id >= 300")).collect()
     assert np.mean([row.predicted == 1 - row.doc_id % 2 for row in rows]) >= 0.97

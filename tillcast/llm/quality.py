@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import binary_array, bounds_of, flat_lists, matrix_array, mix, streamed_sums
+from tillcast.llm.arrays import binary_array, bounds_of, flat_bytes, flat_lists, matrix_array, mix, streamed_sums
 from tillcast.llm.frames import labelled_sample, releasing_shuffles, slices
 from tillcast.llm.vocabulary import N_SHAPES, Vocabulary, count_words
 from tillcast.llm.word_table import FoundWords, WordTable
@@ -26,6 +26,8 @@ CALIBRATION_FOLDS = 5
 SLICES_PER_SUM, SHARD_WORDS = 48, 40_000
 PARTIAL_SUMS = "shard long, words array<long>, sums binary, total array<long>"
 VECTORS, STORED_AS = "word long, amount long, value binary", "<f2"
+# A stored vector begins with its bits per dimension and, if those are whole sums, with its word's count.
+HEADER_BYTES = 2
 
 
 @dataclass(frozen=True)
@@ -80,13 +82,68 @@ def _partial_sums(
     return words, sums.reshape(-1, width)
 
 
+def _compressed(sums: np.ndarray) -> bytes:
+    """Most sums are small, so with the sign in the lowest bit all their bytes but the first form runs of zeros."""
+    folded = (sums << 1) ^ (sums >> 31)
+    return pa.compress(folded.ravel().view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _decompressed(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * size, "zstd"), np.uint8).reshape(4, size)
+    folded = np.column_stack(list(planes)).ravel().view(np.uint32)
+    return (folded >> 1).view(np.int32) ^ -(folded & 1).view(np.int32)
+
+
+def _directions(sums: np.ndarray, counts: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Unit vectors of summed index vectors, less each word's share of the corpus's ``total`` sums and count."""
+    sums = sums - np.outer(counts / max(total[-1], 1), total[:-1])
+    sums /= np.linalg.norm(sums, axis=1, keepdims=True).clip(1e-9)
+    return sums.astype(STORED_AS)
+
+
+def _byte_rows(matrix: np.ndarray) -> pa.Array:
+    return binary_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]).cast(pa.binary())
+
+
+def pack_vectors(sums: np.ndarray, counts: np.ndarray, total: np.ndarray) -> pa.Array:
+    """Each vector in its shortest exact form. Most words are rare, and their sums fit in 4 or 8 bits a dimension."""
+    largest = np.where(counts < 256, np.abs(sums).max(axis=1), np.inf)
+    tiers = [np.flatnonzero(np.digitize(largest, [8, 128]) == tier) for tier in range(3)]
+    halves = np.pad((sums[tiers[0]] + 8).astype(np.uint8), ((0, 0), (0, sums.shape[1] % 2)))
+    bodies = [
+        halves[:, ::2] << 4 | halves[:, 1::2],
+        sums[tiers[1]].astype(np.int8).view(np.uint8),
+        _directions(sums[tiers[2]], counts[tiers[2]], total).view(np.uint8),
+    ]
+    packed = [
+        _byte_rows(np.column_stack([np.full(len(own), bits, np.uint8), counts[own].astype(np.uint8), body]))
+        for bits, own, body in zip((4, 8, 16), tiers, bodies)
+    ]
+    return pa.concat_arrays(packed).take(np.argsort(np.concatenate(tiers)))
+
+
+def unpack_vectors(packed: pa.Array, total: np.ndarray) -> np.ndarray:
+    """The unit vectors that ``pack_vectors`` has stored."""
+    (data, bounds), dimensions = flat_bytes(packed), len(total) - 1
+    vectors = np.empty((len(packed), dimensions), STORED_AS)
+    for bits in (4, 8, 16):
+        members = np.flatnonzero(data[bounds[:-1]] == bits)
+        for own in (members[begin : begin + STEP] for begin in range(0, len(members), STEP)):
+            rows = flat_bytes(packed.take(own))[0].reshape(len(own), -1)
+            body = rows[:, HEADER_BYTES:]
+            if bits == 4:
+                body = np.stack([body >> 4, body & 15], axis=2).reshape(len(own), -1)[:, :dimensions] - np.uint8(8)
+            vectors[own] = body.view(STORED_AS) if bits == 16 else _directions(body.view(np.int8), rows[:, 1], total)
+    return vectors
+
+
 def context_vectors(
     docs: DataFrame, listed: DataFrame, vocabulary: Vocabulary, settings: QualitySettings, text: str = "text"
 ) -> DataFrame:
     """Rows of ``VECTORS`` for the words of the stored counts ``listed``, and for the shapes of all other words.
 
     A vector is the direction of the summed index vectors of the words within ``reach`` in any row, less what any word
-    as frequent would have around it.
+    as frequent would have around it. The row without a word holds the ``total`` that ``unpack_vectors`` needs.
     """
     table = WordTable.of(listed.withColumn("value", F.unhex(F.lit("01"))), "u1", 1)
     find, width, n_shards = table.find, settings.dimensions + 1, listed.count() // SHARD_WORDS + 1
@@ -99,10 +156,10 @@ def context_vectors(
             cuts = np.cumsum(np.bincount(shards, minlength=n_shards))[:-1]
             # Every shard gets the total, even without words, and so learns that of the corpus.
             for shard, own in enumerate(np.split(np.argsort(shards), cuts)):
-                packed = pa.compress(sums[own].tobytes(), "zstd", asbytes=True)
+                packed = _compressed(sums[own])
                 yield pa.record_batch({"shard": [shard], "words": [words[own]], "sums": [packed], "total": [total]})
 
-    def directions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, sums, total = pd.Index([], np.int64), np.zeros((0, width)), np.zeros(width)
         for batch in batches:
             for own, packed, part in zip(batch["words"], batch["sums"], batch["total"]):
@@ -110,18 +167,15 @@ def context_vectors(
                 words = words.append(pd.Index(own[words.get_indexer(own) < 0]))
                 if len(words) > len(sums):
                     sums = np.pad(sums, ((0, len(words)), (0, 0)))
-                rows = np.frombuffer(pa.decompress(packed.as_py(), 4 * len(own) * width, "zstd"), np.int32)
-                sums[words.get_indexer(own)] += rows.reshape(-1, width)
+                sums[words.get_indexer(own)] += _decompressed(packed.as_py(), len(own) * width).reshape(-1, width)
                 total += part.values.to_numpy()
         sums, counts = sums[: len(words), :-1], sums[: len(words), -1].astype(np.int64)
-        sums -= np.outer(counts / max(total[-1], 1), total[:-1])
-        vectors = (sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(1e-9)).astype(STORED_AS)
-        bounds = np.arange(len(words) + 1) * vectors.itemsize * settings.dimensions
-        values = binary_array(vectors.ravel().view(np.uint8), bounds).cast(pa.binary())
-        yield pa.record_batch({"word": words.to_numpy(), "amount": counts, "value": values})
+        yield pa.record_batch({"word": words.to_numpy(), "amount": counts, "value": pack_vectors(sums, counts, total)})
+        if shard[0].as_py() == 0:
+            yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "amount": [0], "value": [total.tobytes()]})
 
     sources = table.attach(docs.select(F.col(text).alias("text")), "text", "source").select("source")
-    return sources.mapInArrow(add_contexts, PARTIAL_SUMS).groupBy("shard").applyInArrow(directions, VECTORS)
+    return sources.mapInArrow(add_contexts, PARTIAL_SUMS).groupBy("shard").applyInArrow(add_up, VECTORS)
 
 
 @dataclass(frozen=True)
@@ -139,9 +193,11 @@ class WordVectors:
             repeated, vocabulary = totals.where("amount > 1"), Vocabulary.from_counts(totals, settings.vocabulary)
             vectors = keep(context_vectors(docs, repeated, vocabulary, settings, text), "word-vectors")
         is_shape, shapes = F.col("word").between(0, N_SHAPES - 1), np.zeros((N_SHAPES, settings.dimensions), np.float32)
-        for shape, _, value in vectors.where(is_shape).collect():
-            shapes[shape] = np.frombuffer(value, STORED_AS)
-        return cls(WordTable.of(vectors.where(~is_shape), STORED_AS, settings.dimensions), shapes)
+        few = vectors.where(is_shape | F.col("word").isNull()).toArrow().sort_by("word")
+        total = np.frombuffer(few["value"][-1].as_py()) if len(few) else np.zeros(settings.dimensions + 1)
+        shapes[few["word"].drop_null().to_numpy()] = unpack_vectors(few["value"].combine_chunks()[:-1], total)
+        table = WordTable.unpacked_by(vectors.where(~is_shape), lambda packed: unpack_vectors(packed, total))
+        return cls(table, shapes)
 
 
 def pool(words: FoundWords, shapes: np.ndarray) -> np.ndarray:

@@ -43,14 +43,30 @@ def _matrix(values: pa.Array, dtype: str, width: int) -> np.ndarray:
 
 
 def _overflowing_amount(entries: DataFrame, room: int) -> int:
-    """The largest amount at which the words no longer all fit into ``room`` places; 0 if they do."""
-    for amount, n_words in sorted(entries.groupBy("amount").count().collect(), reverse=True):
-        room -= n_words
+    """The largest amount at which the words no longer all fit into ``room`` bytes; 0 if they do."""
+    sizes = entries.groupBy("amount").agg(F.sum(F.length("value") + INDEX_BYTES))
+    for amount, size in sorted(sizes.collect(), reverse=True):
+        room -= size
         if room < 0:
             return amount
     return 0
 
 
+def _compressed(entries: DataFrame) -> bytes:
+    """Every machine keeps a file of a broadcast, which Spark does not compress."""
+    table, sink = entries.toArrow().combine_chunks(), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    del table
+    pa.default_memory_pool().release_unused()
+    return sink.getvalue().to_pybytes()
+
+
+def _indexed(compressed: bytes) -> tuple[pd.Index, pa.Array]:
+    words, values = pa.ipc.open_stream(compressed).read_all().columns
+    return pd.Index(words.to_numpy()), values.chunk(0) if values.num_chunks == 1 else values.combine_chunks()
+
+
 @dataclass(frozen=True)
 class WordTable:
     """``find`` runs on the executors, on the column that ``attach`` adds. ``rest`` holds the words not broadcast."""
@@ -61,21 +77,28 @@ class WordTable:
     @classmethod
     def of(cls, entries: DataFrame, dtype: str, width: int) -> "WordTable":
         """From a stored table of ``word``, its ``amount`` in the corpus, and as ``value`` ``width`` packed numbers."""
-        cut = _overflowing_amount(entries, MAX_BROADCAST_BYTES // (INDEX_BYTES + np.dtype(dtype).itemsize * width))
-        head = entries.where(F.col("amount") > cut).select("word", "value").toArrow()
-        parts = [np.zeros((0, width), dtype), *(_matrix(part, dtype, width) for part in head["value"].chunks)]
-        shared = entries.sparkSession.sparkContext.broadcast((pd.Index(head["word"].to_numpy()), np.concatenate(parts)))
+        return cls.unpacked_by(entries, lambda values: _matrix(values, dtype, width))
+
+    @classmethod
+    def unpacked_by(cls, entries: DataFrame, unpack: Callable[[pa.Array], np.ndarray]) -> "WordTable":
+        """The same for values of any length, which ``unpack`` turns into the rows of a matrix."""
+        cut = _overflowing_amount(entries, MAX_BROADCAST_BYTES)
+        head = entries.where(F.col("amount") > cut).select("word", "value")
+        shared = entries.sparkSession.sparkContext.broadcast([_compressed(head)])
 
         def find(sources: pa.StructArray) -> FoundWords:
+            # A Python worker keeps its copy of a broadcast from task to task, and so indexes it once.
+            if isinstance(shared.value[0], bytes):
+                shared.value[0] = _indexed(shared.value[0])
             keys, bounds = word_keys(sources.field("text"))
             places, keys = pd.factorize(keys)
             joined = sources.field("entries").flatten()
             words, first = np.unique(joined.field("word").to_numpy(), return_index=True)
-            attached = pd.Index(words), _matrix(joined.field("value").take(first), dtype, width)
-            listed, values = np.zeros(len(keys), bool), np.zeros((len(keys), width), dtype)
-            for index, rows in (shared.value, attached):
+            attached, no_rows = (pd.Index(words), joined.field("value").take(first)), unpack(pa.array([], pa.binary()))
+            listed, values = np.zeros(len(keys), bool), np.zeros((len(keys), no_rows.shape[1]), no_rows.dtype)
+            for index, packed in (shared.value[0], attached):
                 at = index.get_indexer(keys)
-                listed[at >= 0], values[at >= 0] = True, rows.take(at[at >= 0], axis=0)
+                listed[at >= 0], values[at >= 0] = True, unpack(packed.take(at[at >= 0]))
             return FoundWords(keys, listed, values, places.astype(np.int32), bounds)
 
         return cls(find, entries.where(F.col("amount") <= cut).select("word", "value") if cut else None)
