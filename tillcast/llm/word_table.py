@@ -4,23 +4,25 @@ The most frequent words are broadcast. Those that do not fit stay in a table and
 so the size of the broadcast decides the cost and never the result.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import bounds_of, flat_bytes, list_array, segment_sums
+from tillcast.llm.arrays import binary_array, bounds_of, flat_bytes, list_array, segment_sums
 from tillcast.llm.frames import text_of, unused_name, with_computed
 from tillcast.llm.vocabulary import word_keys
 from tillcast.llm.words import distinct_per_segment
 
 MAX_BROADCAST_BYTES = 160 << 20
-# What a word takes besides its value: its key and its share of the hash table.
+# What a word takes besides its value: its key and its share of the index.
 INDEX_BYTES = 32
+PIECE_WORDS, PIECES = 100_000, "piece binary, n_words long, n_bytes long"
 ENTRIES = "array<struct<word: long, value: binary>>"
 
 
@@ -52,19 +54,81 @@ def _overflowing_amount(entries: DataFrame, room: int) -> int:
     return 0
 
 
-def _compressed(entries: DataFrame) -> bytes:
-    """Every machine keeps a file of a broadcast, which Spark does not compress."""
-    table, sink = entries.toArrow().combine_chunks(), pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+def _piece(batches: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
+    """A row of ``PIECES``. Every machine keeps a file of a broadcast, which Spark does not compress."""
+    table, sink = pa.Table.from_batches(batches).combine_chunks(), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
         writer.write_table(table)
-    del table
-    pa.default_memory_pool().release_unused()
-    return sink.getvalue().to_pybytes()
+    n_bytes = len(flat_bytes(table["value"].combine_chunks())[0])
+    return pa.record_batch({"piece": [sink.getvalue().to_pybytes()], "n_words": [len(table)], "n_bytes": [n_bytes]})
 
 
-def _indexed(compressed: bytes) -> tuple[pd.Index, pa.Array]:
-    words, values = pa.ipc.open_stream(compressed).read_all().columns
-    return pd.Index(words.to_numpy()), values.chunk(0) if values.num_chunks == 1 else values.combine_chunks()
+def _cut_into_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    gathered, room = [], PIECE_WORDS
+    for batch in batches:
+        while len(batch) >= room:
+            yield _piece([*gathered, batch[:room]])
+            gathered, room, batch = [], PIECE_WORDS, batch[room:]
+        gathered.append(batch)
+        room -= len(batch)
+    if room < PIECE_WORDS:
+        yield _piece(gathered)
+
+
+@dataclass(frozen=True)
+class _SortedWords:
+    """Ascending ``words``, and the ``places`` of their ``values``. A hash table would be several times the size."""
+
+    words: np.ndarray
+    places: np.ndarray
+    values: pa.Array
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """Which of ``keys`` are among the words, and their values. This is fastest for ascending keys."""
+        at = self.words.searchsorted(keys)
+        hits = np.flatnonzero(at < len(self.words))
+        hits = hits[self.words[at[hits]] == keys[hits]]
+        return hits, self.values.take(self.places[at[hits]])
+
+
+@dataclass(frozen=True)
+class _BroadcastWords:
+    """Entries in compressed ``pieces``, with the number of their words and of the bytes of their values."""
+
+    pieces: Sequence[Broadcast]
+    n_words: int
+    n_bytes: int
+
+    @classmethod
+    def of(cls, entries: DataFrame) -> "_BroadcastWords":
+        """Executors compress the entries. Each piece is broadcast as it arrives, and only the executors unpack it."""
+        context, pieces, n_words, n_bytes = entries.sparkSession.sparkContext, [], 0, 0
+        for row in entries.mapInArrow(_cut_into_pieces, PIECES).toLocalIterator(prefetchPartitions=True):
+            pieces.append(context.broadcast([bytes(row.piece)]))
+            n_words, n_bytes = n_words + row.n_words, n_bytes + row.n_bytes
+        return cls(pieces, n_words, n_bytes)
+
+    def unpacked(self) -> _SortedWords:
+        """A Python worker keeps its copies of broadcasts from task to task, and so unpacks the pieces once."""
+        kept = self.pieces[0].value if self.pieces else []
+        if not kept or isinstance(kept[0], bytes):
+            kept.append(self._unpack())
+        return kept[0]
+
+    def _unpack(self) -> _SortedWords:
+        """Move one piece after the other into its final place, so that the table is never held twice."""
+        words, data = np.empty(self.n_words, np.int64), np.empty(self.n_bytes, np.uint8)
+        bounds, begin = np.zeros(self.n_words + 1, np.int64), 0
+        for piece in self.pieces:
+            for batch in pa.ipc.open_stream(piece.value.pop(), options=pa.ipc.IpcReadOptions(use_threads=False)):
+                (own, own_bounds), end = flat_bytes(batch["value"]), begin + len(batch)
+                words[begin:end], bounds[begin : end + 1] = batch["word"].to_numpy(), bounds[begin] + own_bounds
+                data[bounds[begin] : bounds[end]] = own
+                begin = end
+        places = words.argsort().astype(np.int32)
+        words.sort()
+        return _SortedWords(words, places, binary_array(data, bounds))
 
 
 @dataclass(frozen=True)
@@ -83,22 +147,19 @@ class WordTable:
     def unpacked_by(cls, entries: DataFrame, unpack: Callable[[pa.Array], np.ndarray]) -> "WordTable":
         """The same for values of any length, which ``unpack`` turns into the rows of a matrix."""
         cut = _overflowing_amount(entries, MAX_BROADCAST_BYTES)
-        head = entries.where(F.col("amount") > cut).select("word", "value")
-        shared = entries.sparkSession.sparkContext.broadcast([_compressed(head)])
+        shared = _BroadcastWords.of(entries.where(F.col("amount") > cut).select("word", "value"))
 
         def find(sources: pa.StructArray) -> FoundWords:
-            # A Python worker keeps its copy of a broadcast from task to task, and so indexes it once.
-            if isinstance(shared.value[0], bytes):
-                shared.value[0] = _indexed(shared.value[0])
             keys, bounds = word_keys(sources.field("text"))
             places, keys = pd.factorize(keys)
             joined = sources.field("entries").flatten()
             words, first = np.unique(joined.field("word").to_numpy(), return_index=True)
-            attached, no_rows = (pd.Index(words), joined.field("value").take(first)), unpack(pa.array([], pa.binary()))
+            attached, no_rows = _SortedWords(words, first, joined.field("value")), unpack(pa.array([], pa.binary()))
             listed, values = np.zeros(len(keys), bool), np.zeros((len(keys), no_rows.shape[1]), no_rows.dtype)
-            for index, packed in (shared.value[0], attached):
-                at = index.get_indexer(keys)
-                listed[at >= 0], values[at >= 0] = True, unpack(packed.take(at[at >= 0]))
+            order = keys.argsort()
+            for table in (shared.unpacked(), attached):
+                hits, packed = table.look_up(keys[order])
+                listed[order[hits]], values[order[hits]] = True, unpack(packed)
             return FoundWords(keys, listed, values, places.astype(np.int32), bounds)
 
         return cls(find, entries.where(F.col("amount") <= cut).select("word", "value") if cut else None)
