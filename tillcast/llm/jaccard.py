@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import bounds_of, flat_lists, list_array, mix, segment_sums
 from tillcast.llm.components import connected_components
-from tillcast.llm.frames import releasing_shuffles, text_of, unused_name, with_computed
+from tillcast.llm.frames import text_of, unused_name, with_computed
 from tillcast.llm.membership import IdSet
 from tillcast.llm.set_index import SetIndex
 from tillcast.llm.words import Words, shingle_sets
+from tillcast.session import releasing_shuffles
 from tillcast.sources.storage import materialize, scratch_scope
 
 SET_KEY = ["size", "set_high", "set_low"]

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.llm.arrays import bounds_of, flat_lists, list_array, matrix_array, ranges, run_bounds
-from tillcast.llm.frames import bounded_sample, releasing_shuffles, with_computed
+from tillcast.llm.frames import bounded_sample, with_computed
 from tillcast.llm.stable_hash import SearchSettings, StableHash, tune
+from tillcast.session import releasing_shuffles
 from tillcast.sources.storage import materialize, scratch_scope
 
 QUERIES_AT_ONCE = 128

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import binary_array, bounds_of, flat_bytes, flat_lists, matrix_array, mix, streamed_sums
-from tillcast.llm.frames import labelled_sample, releasing_shuffles, slices
+from tillcast.llm.frames import labelled_sample, slices
 from tillcast.llm.vocabulary import N_SHAPES, Vocabulary, count_words
 from tillcast.llm.word_table import FoundWords, WordTable
+from tillcast.session import releasing_shuffles
 from tillcast.sources.storage import materialize, scratch_scope
 
 STEP = 4096
