@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import lopsided_sales
 from tillcast.models import histogram_trees, trees
+from tillcast.models.comparison import split_model_inputs
 
 
 def codecs(table):
@@ -42,3 +43,10 @@ def test_the_histograms_of_a_level_are_released_once_it_is_split(spark, request,
         assert len(binned.grow(2, 2, 5)) == 2
         assert not remaining()
         assert codecs(binned.pieces) == {"ZSTD"}
+
+
+def test_the_shuffled_sales_are_released_once_the_model_inputs_are_stored(spark, new_shuffle_files, monkeypatch):
+    monkeypatch.setattr("tillcast.models.comparison.Holdout.last_weeks", lambda rows, weeks: rows)
+    stored = split_model_inputs(lopsided_sales(spark, 600).repartition(3, "id"))
+    assert not new_shuffle_files()
+    assert stored.count() == 600
