@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import lopsided_sales
+from tests.support import assert_same_rows, lopsided_sales
 from tillcast.models import histogram_trees, trees
 from tillcast.models.comparison import split_model_inputs
 
@@ -50,3 +50,10 @@ def test_the_shuffled_sales_are_released_once_the_model_inputs_are_stored(spark,
     stored = split_model_inputs(lopsided_sales(spark, 600).repartition(3, "id"))
     assert not new_shuffle_files()
     assert stored.count() == 600
+
+
+def test_the_model_inputs_are_stored_compactly(spark):
+    sales = lopsided_sales(spark, 600)
+    stored = split_model_inputs(sales).rows
+    assert codecs(stored) == {"ZSTD"}
+    assert_same_rows(stored, sales, tolerance=0)

@@ -55,7 +55,7 @@ def split_model_inputs(features: DataFrame, weeks: int = VALIDATION_WEEKS, wante
     are therefore one step ahead.
     """
     with releasing_shuffles(features.sparkSession):
-        stored = materialize(model_inputs(features, wanted), "model-inputs")
+        stored = materialize(model_inputs(features, wanted), "model-inputs", compact=True)
     return Holdout.last_weeks(stored, weeks)
 
 

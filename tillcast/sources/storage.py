@@ -76,9 +76,11 @@ def remover_of(spark: SparkSession, new_folder: str) -> Callable[[], None] | Non
     return lambda: filesystem.delete(location, True)
 
 
-def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = (), compact: bool = False) -> DataFrame:
     """Store ``table`` as Parquet in place of an earlier one, and return it as read from there."""
     writer = table.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    if compact:
+        writer = writer.options(**COMPACT)
     writer.option("partitionOverwriteMode", "static").parquet(path, partitionBy=list(partition_by) or None)
     stored = table.sparkSession.read.schema(table.schema).parquet(path)
     return stored.select(*table.columns) if partition_by else stored
@@ -117,13 +119,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return _new_folder(spark, spark.sparkContext.getLocalProperty(SCOPE_PROPERTY), label)
 
 
-def materialize(table: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(table: DataFrame, label: str, partition_by: Sequence[str] = (), compact: bool = False) -> DataFrame:
     """Compute ``table`` once into shared scratch space, for a result that is read several times.
 
     The copy outlives any executor, later readers prune its columns and rows, and Spark chooses between
     broadcasting and shuffling it by its size on disk instead of an estimate.
     """
-    return write_table(table, join_path(scratch_path(table.sparkSession, label), "rows"), partition_by)
+    return write_table(table, join_path(scratch_path(table.sparkSession, label), "rows"), partition_by, compact)
 
 
 @contextmanager
