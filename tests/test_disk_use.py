@@ -10,6 +10,7 @@ import pytest
 from tests.support import assert_same_rows, lopsided_sales
 from tillcast.models import histogram_trees, trees
 from tillcast.models.comparison import split_model_inputs
+from tillcast.plans.ingest import run_ingest
 
 
 def codecs(table):
@@ -57,3 +58,18 @@ def test_the_model_inputs_are_stored_compactly(spark):
     stored = split_model_inputs(sales).rows
     assert codecs(stored) == {"ZSTD"}
     assert_same_rows(stored, sales, tolerance=0)
+
+
+def test_the_enriched_table_is_stored_compactly(spark, tmp_path):
+    # A chain of one store and one item, made up for this test.
+    files = {
+        "train.csv": "id,date,store_nbr,item_nbr,unit_sales,onpromotion\n7,2020-01-06,1,2,3.5,true",
+        "stores.csv": "store_nbr,city,state,type,cluster\n1,Town,North,A,4",
+        "items.csv": "item_nbr,family\n2,BREAD",
+        "holidays_events.csv": "date,type,locale,transferred\n2020-01-06,Holiday,National,false",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    enriched = run_ingest(spark, str(tmp_path), str(tmp_path / "output"))
+    assert codecs(enriched) == {"ZSTD"}
+    assert [(row.id, row.unit_sales, row.cluster, row.family) for row in enriched.collect()] == [(7, 3.5, 4, "BREAD")]
