@@ -3,6 +3,8 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -41,6 +43,55 @@ class Lookback:
         features |= {f"promo_lag_{n}": F.max("onpromotion").over(previous(n)) for n in self.promotions}
         return {name: _or_zero(value) for name, value in features.items()}
 
+    def by_arrays(self, rows: pa.Table, n_before: np.ndarray) -> dict[str, np.ndarray]:
+        """``by_rows`` for sorted rows, each of which follows ``n_before`` rows of its series.
+
+        Sums run from the oldest row and deviations take Welford's update, as in Spark, so they round the same way.
+        """
+
+        def earlier(name: str, reach: int) -> list[tuple[np.ndarray, np.ndarray]]:
+            """From ``reach`` rows back to the row itself: a column's values, and which are known and of the series."""
+            values = np.pad(rows[name].fill_null(0).to_numpy(), (reach, 0))
+            known = np.pad(rows[name].is_valid().to_numpy(), (reach, 0))
+            spans = (slice(start, start + len(rows)) for start in range(reach + 1))
+            return [(values[span], known[span] & (n_before >= reach - span.start)) for span in spans]
+
+        sales, flags = earlier(TARGET, self.reach), earlier("onpromotion", max(self.promotions, default=0))
+
+        def lag(n: int) -> np.ndarray:
+            units, known = sales[-n - 1]
+            return np.where(known, units, 0.0)
+
+        def mean(n: int) -> np.ndarray:
+            total, count = np.zeros(len(rows)), np.zeros(len(rows), np.int32)
+            for units, known in sales[-n - 1 : -1]:
+                np.add(total, units, out=total, where=known)
+                count += known
+            return total / count.clip(1)
+
+        def deviation(n: int) -> np.ndarray:
+            count, centre, squares = np.zeros((3, len(rows)))
+            for units, known in sales[-n - 1 : -1]:
+                count += known
+                gap = np.where(known, units - centre, 0.0)
+                step = gap / count.clip(1)
+                centre += step
+                squares += gap * (gap - step)
+            return np.where(count > 1, np.sqrt(squares / (count - 1).clip(1)), 0.0)
+
+        def promotion(n: int) -> np.ndarray:
+            highest, seen = np.full(len(rows), np.iinfo(np.int32).min, np.int32), np.zeros(len(rows), bool)
+            for flag, known in flags[-n - 1 : -1]:
+                np.maximum(highest, flag, out=highest, where=known)
+                seen |= known
+            return highest * seen
+
+        with np.errstate(invalid="ignore", over="ignore"):
+            features = {f"lag_{n}": lag(n) for n in self.lags}
+            features |= {f"rolling_mean_{n}": mean(n) for n in self.means}
+            features |= {f"rolling_std_{n}": deviation(n) for n in self.deviations}
+            return features | {f"promo_lag_{n}": promotion(n) for n in self.promotions}
+
     def by_days(self, series: WindowSpec) -> dict[str, Column]:
         """The features over the previous days of ``series``, which is ordered by day number.
 
@@ -96,7 +147,9 @@ def add_history_features(
     All features share one shuffle and one sort. ``order`` must be unique within a series. ``sizes`` are the
     series' rough lengths, as ``n_rows``, if those are known.
     """
-    return with_trailing_columns(sales, keys, order, lookback.reach, lookback.by_rows, sizes=sizes)
+    is_cleaned = {(TARGET, "double"), ("onpromotion", "int")} <= set(sales.dtypes)
+    arrays = lookback.by_arrays if is_cleaned else None
+    return with_trailing_columns(sales, keys, order, lookback.reach, lookback.by_rows, sizes=sizes, arrays=arrays)
 
 
 def latest_rows(sales: DataFrame, count: int, keys: Sequence[str] = SERIES) -> DataFrame:

@@ -6,12 +6,15 @@ decides where the cuts fall: results are the same for any cuts, and without long
 window.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillcast.operators.partitions import SAMPLE_SEED, in_bounded_tasks, key_sizes
+from tillcast.operators.partitions import SAMPLE_SEED, fits_one_task, in_bounded_tasks, key_sizes
 from tillcast.sources.storage import materialize
 
 CHUNK_ROWS = 25_000
@@ -21,6 +24,13 @@ MIN_SAMPLES_PER_CHUNK = 32
 NODE_BITS = 6
 
 CHUNK = "_chunk"
+KEY_HASH = "_key_hash"
+
+KEY_TYPES = {"boolean", "tinyint", "smallint", "int", "bigint", "date", "string"}
+CARRIED_TYPES = KEY_TYPES | {"float", "double"}
+# Taking more columns to Python and back costs what the arrays save.
+MAX_CARRIED_COLUMNS = 15
+TrailingArrays = Callable[[pa.Table, np.ndarray], Mapping[str, np.ndarray]]
 
 
 def split_long_keys(
@@ -92,6 +102,35 @@ def _window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
 
 
+def _suits_arrays(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether Arrow carries all columns cheaply and unchanged, and tells the keys apart as Spark does."""
+    plain_names = {name.lower() for name in rows.columns if name.isidentifier()}
+    if not len(plain_names) == len(rows.columns) <= MAX_CARRIED_COLUMNS or not set(keys) <= set(rows.columns):
+        return False
+    return all(kind in (KEY_TYPES if name in keys else CARRIED_TYPES) for name, kind in rows.dtypes)
+
+
+def _rows_before(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
+    """For rows that are sorted by key, how many of the same key precede each. Null is a key like any other."""
+    positions, is_first = np.arange(len(rows)), np.zeros(len(rows), bool)
+    for key in keys:
+        codes = rows[key].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        is_first[1:] |= codes[1:] != codes[:-1]
+    return positions - np.maximum.accumulate(positions * is_first)
+
+
+def _extend_batches(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str], reach: int, arrays: TrailingArrays, names: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """Add ``arrays`` to batch after batch, carrying the last rows over for a key that spans several."""
+    carried = []
+    for batch in filter(len, batches):
+        rows = pa.Table.from_batches([*carried, batch])
+        added = {name: values[-len(batch) :] for name, values in arrays(rows, _rows_before(rows, keys)).items()}
+        carried = rows.slice(max(len(rows) - reach, 0)).to_batches()
+        yield pa.record_batch({name: added[name] if name in added else batch[name] for name in names})
+
+
 def with_trailing_columns(
     rows: DataFrame,
     keys: Sequence[str],
@@ -100,15 +139,29 @@ def with_trailing_columns(
     columns: Callable[[WindowSpec], Mapping[str, Column]],
     chunk_rows: int = CHUNK_ROWS,
     sizes: DataFrame | None = None,
+    arrays: TrailingArrays | None = None,
 ) -> DataFrame:
     """Add ``columns(window)``, window expressions that look back at most ``reach`` rows within a key.
 
     Each chunk of a long key borrows the last ``reach`` rows of the chunk before it. Spark picks those within
     every input partition first, so only they are shuffled a second time.
+
+    A window adds up its whole frame anew for every row. So a table of several tasks takes ``arrays`` if given, which
+    computes the same columns for a batch of sorted rows at once, knowing how many rows of its key precede each.
     """
     chunked, n_rows = _split_and_count(rows, keys, order, reach, chunk_rows, sizes)
+
+    def extended(table: DataFrame, by: Sequence[str]) -> DataFrame:
+        table = in_bounded_tasks(table, by, n_rows)
+        windowed = table.withColumns(dict(columns(_window(by, order))))
+        if arrays is None or fits_one_task(n_rows) or not _suits_arrays(table, by):
+            return windowed
+        extend = partial(_extend_batches, keys=by, reach=reach, arrays=arrays, names=windowed.columns)
+        ordered = table.withColumn(KEY_HASH, F.xxhash64(*by)).sortWithinPartitions(KEY_HASH, *by, *order)
+        return ordered.drop(KEY_HASH).mapInArrow(extend, windowed.schema)
+
     if chunked is None:
-        return in_bounded_tasks(rows, keys, n_rows).withColumns(dict(columns(_window(keys, order))))
+        return extended(rows, keys)
 
     chunk = Window.partitionBy(*keys, CHUNK)
     borrowed = (
@@ -118,8 +171,7 @@ def with_trailing_columns(
         .withColumn(CHUNK, F.col(CHUNK) + 1)
     )
     return (
-        in_bounded_tasks(chunked.unionByName(borrowed, allowMissingColumns=True), [*keys, CHUNK], n_rows)
-        .withColumns(dict(columns(_window([*keys, CHUNK], order))))
+        extended(chunked.unionByName(borrowed, allowMissingColumns=True), [*keys, CHUNK])
         .where(F.col("_from_end").isNull())
         .drop(CHUNK, "_from_end")
     )

@@ -16,6 +16,11 @@ def task_count(n_rows: float, step: int) -> int:
     return step * max(1, math.ceil(n_rows / (step * TASK_ROWS)))
 
 
+def fits_one_task(n_rows: float) -> bool:
+    """Whether the rows are too few to be worth dividing."""
+    return n_rows <= TASK_ROWS
+
+
 def key_sizes(rows: DataFrame, keys: Sequence[str], rate: float) -> DataFrame:
     """The rough ``n_rows`` of the keys that a sample at ``rate`` meets."""
     return rows.select(*keys).sample(rate, SAMPLE_SEED).groupBy(*keys).agg((F.count("*") / rate).alias("n_rows"))
@@ -32,7 +37,7 @@ def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], n_rows: float) -> Dat
 
     Rows that fit one task are left to Spark.
     """
-    if n_rows <= TASK_ROWS:
+    if fits_one_task(n_rows):
         return rows
     return rows.repartition(task_count(n_rows, rows.sparkSession.sparkContext.defaultParallelism), *keys)
 
