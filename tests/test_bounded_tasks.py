@@ -13,7 +13,7 @@ from tillcast.models.comparison import split_model_inputs
 from tillcast.operators import partitions
 from tillcast.operators.features import build_features
 from tillcast.operators.history import STANDARD_LOOKBACK, add_history_features
-from tillcast.plans import feature_refresh, next_day
+from tillcast.plans import feature_refresh, forecasting, next_day
 from tillcast.queries import features_sql
 from tillcast.sources import upsert_table
 from tillcast.sources.inputs import read_raw
@@ -126,3 +126,12 @@ def test_streamed_demand_is_never_grouped_by_item(spark, sales, tmp_path, monkey
     SegmentDemandStream(spark, str(tmp_path), stores, products).apply(sales, 0)
     assert not re.search(r"Aggregate\(keys?=\[[^]]*item_nbr", physical_plan(written[0]))
     assert tuple(written[0].agg(F.count("*"), F.sum("n_rows")).first()) == (10 * 3 * 2, N_ROWS)
+
+
+def test_the_forecasting_job_leaves_unused_columns_behind_and_needs_no_window(sales, monkeypatch):
+    monkeypatch.setattr(forecasting, "run_on_features", lambda features, *options: features)
+    monkeypatch.setattr("tillcast.operators.features.ROWS_PER_SAMPLE", 1)
+    enriched = sales.withColumns({f"note_{number}": F.lit("unused") for number in range(12)})
+    features = forecasting.run_forecasting(enriched, "never written")
+    assert "Window" not in physical_plan(features)
+    assert_same_rows(features, build_features(enriched).select(*build_features(sales).columns), tolerance=0)
