@@ -1,7 +1,10 @@
 """The token automaton against merging by hand and against the tokenizers library."""
 
 import itertools
+import pickle
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -81,6 +84,38 @@ def test_a_remembered_chunk_is_not_encoded_again(bpe):
     assert asked == [b" one", b" two", b" three"]
 
 
+@pytest.mark.parametrize("slots", [1, 3, 1000])
+def test_narrow_slots_never_confuse_chunks(bpe, library, slots):
+    texts = ["one two three two one.", "!", "!\x00", "<|endoftext|>", *("\x01" * size for size in (6, 7, 8))]
+    texts += ["a" * size + end for size in (14, 15, 16) for end in "bc"]
+    memo = np.zeros(slots, chunks.NARROW_SLOT)
+    for text in texts + texts[::-1]:
+        assert chunks.encode_texts(pa.array([text]), bpe.encode_chunks, memo).to_pylist() == [library.encode(text).ids]
+
+
+@pytest.mark.parametrize("last_id", [65_535, 65_536])
+def test_a_compact_memo_recalls_the_largest_id(last_id):
+    memo, texts = chunks.compact_memo(last_id + 1), pa.array(["word"])
+    chunks.encode_texts(texts, lambda _: [np.int32(last_id).tobytes()], memo)
+    assert chunks.encode_texts(texts, lambda _: [], memo).to_pylist() == [[last_id]]
+
+
+def test_a_worker_needs_under_64_megabytes_for_the_tokenizer_and_its_memo(spark, bpe, monkeypatch):
+    monkeypatch.setattr("tillcast.llm.bpe.with_computed", lambda docs, source, compute, *_, **__: compute)
+    round_trip = bpe.round_trip(no_docs(spark))
+    tracemalloc.start()
+    try:
+        shipped = pickle.dumps(bpe)
+        received = pickle.loads(shipped)
+        _, decoded = round_trip(pa.array(["one two"]))
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert received.automaton == bpe.automaton
+    assert decoded.to_pylist() == ["one two"]
+    assert held < 64 << 20
+
+
 def test_odd_rows_make_the_round_trip(spark, bpe, library):
     rows = bpe.round_trip(odd_docs(spark, "ids", "_source")).collect()
     assert [(row.doc_id, row.decoded) for row in rows] == [(key, text or "") for key, text in ODD_ROWS]

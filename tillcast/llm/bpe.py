@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tillcast.llm.arrays import binary_array, flat_bytes, flat_lists
-from tillcast.llm.chunks import remembering, survive_cutting, with_token_ids
+from tillcast.llm.chunks import compact_memo, remembering, survive_cutting, with_token_ids
 from tillcast.llm.frames import text_of, with_computed
 
 START, NO_TOKEN = 0, -1
+# The arcs of a state are stored in blocks of 256 bits.
+BLOCK_BYTES = 32
 # Vocabulary files write these bytes as themselves, and all others, in order, as the characters from U+0100 on.
 VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 HIDDEN_BYTES = dict(enumerate(sorted(set(range(256)) - set(VISIBLE_BYTES)), 0x100))
@@ -55,15 +57,27 @@ class _Classes:
         return former, self.of[token]
 
 
+def _distinct_blocks(arcs: np.ndarray) -> tuple[bytes, array, int]:
+    """Every block of the rows of ``arcs`` once, where those of each row start, and how many a row has."""
+    padded = np.pad(arcs, ((0, 0), (0, -arcs.shape[1] % BLOCK_BYTES)))
+    blocks = binary_array(padded.ravel(), np.arange(0, padded.size + 1, BLOCK_BYTES)).dictionary_encode()
+    starts = array("i", (blocks.indices.to_numpy() * BLOCK_BYTES).tobytes())
+    return flat_bytes(blocks.dictionary)[0].tobytes(), starts, padded.shape[1] // BLOCK_BYTES
+
+
 @dataclass(frozen=True)
 class TokenAutomaton:
-    """The transition tables. All arcs with one label end in the same state, so a bit says whether an arc exists."""
+    """The transition tables. All arcs with one label end in the same state, so a bit says whether an arc exists.
+
+    Every Python worker holds the tables, so states share the blocks of bits in which they agree, which is most.
+    """
 
     labels: list[bytes]
     arcs: bytes
-    row_bytes: int
-    column: list[int]
-    target: list[int]
+    block_starts: Sequence[int]
+    row_blocks: int
+    column: Sequence[int]
+    target: Sequence[int]
     longest: dict[bytes, int]
 
     @classmethod
@@ -95,7 +109,8 @@ class TokenAutomaton:
             arcs[state, own_bit >> 3] &= 0xFF ^ 1 << (own_bit & 7)
         arcs = arcs[: len(states.sizes), : (len(columns.sizes) + 7) // 8]
         usable = {label: token for token, label in enumerate(labels) if states.of[token] != NO_TOKEN}
-        return cls(labels, arcs.tobytes(), arcs.shape[1], columns.of, states.of, _longest_tokens(usable))
+        column, target = array("i", columns.of), array("i", states.of)
+        return cls(labels, *_distinct_blocks(arcs), column, target, _longest_tokens(usable))
 
     def path_of(self, word: bytes) -> list[int]:
         """The labels of the one path that spells ``word``.
@@ -104,7 +119,7 @@ class TokenAutomaton:
         is reached twice and the time is linear in the length of the word.
         """
         labels, arcs, column, target, longest = self.labels, self.arcs, self.column, self.target, self.longest
-        path, at, size, row_bytes = [], 0, len(word), self.row_bytes
+        path, at, size, starts, row_blocks = [], 0, len(word), self.block_starts, self.row_blocks
         while at < size:
             end = at + 1
             while end < size and word[at : end + 1] in longest:
@@ -116,7 +131,7 @@ class TokenAutomaton:
                     at -= len(labels[token])
                 else:
                     state, bit = target[path[-1]] if path else START, column[token]
-                    if arcs[state * row_bytes + (bit >> 3)] >> (bit & 7) & 1:
+                    if arcs[starts[state * row_blocks + (bit >> 8)] + (bit >> 3 & 31)] >> (bit & 7) & 1:
                         break
                 token = longest[labels[token][:-1]]
             path.append(token)
@@ -159,7 +174,7 @@ class ByteBpe:
 
     def encode(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """``docs`` with ``ids`` in place of the text. A null or empty text has no ids."""
-        return with_token_ids(docs, self.encode_chunks, text)
+        return with_token_ids(docs, self.encode_chunks, text, self._new_memo)
 
     def decode(self, encoded: DataFrame, ids: str = "ids") -> DataFrame:
         """``encoded`` with the ``decoded`` text. Null lists and null or unknown ids spell nothing."""
@@ -168,7 +183,7 @@ class ByteBpe:
 
     def round_trip(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """``decode(encode(docs))`` in one pass through Python."""
-        to_ids = remembering(docs.sparkSession, self.encode_chunks)
+        to_ids = remembering(docs.sparkSession, self.encode_chunks, self._new_memo)
 
         def both(texts: pa.Array) -> list[pa.Array]:
             ids = to_ids(texts)
@@ -195,6 +210,9 @@ class ByteBpe:
                             ids += path_of(_spelled_bytes(word))
             yield array("i", ids).tobytes()
 
+    def _new_memo(self) -> np.ndarray:
+        return compact_memo(len(self.automaton.labels))
+
 
 def _emit_labels(spellings: pa.LargeBinaryArray, lists: pa.Array) -> pa.StringArray:
     """Join the labels of each list's ids; the last spelling is the empty one. Broken characters become U+FFFD."""

@@ -18,6 +18,9 @@ ID_BYTES = 4
 # A slot of the memo holds a chunk, whose last byte is its length, and then its ids.
 MEMO_SLOTS, KEY_BYTES, SLOT_IDS = 1_500_000, 24, 9
 SLOT = np.dtype([("key", np.uint64, KEY_BYTES // 8), ("n_ids", np.int32), ("ids", np.int32, SLOT_IDS)])
+# Half as much holds nearly every word, if ids take 16 bits.
+NARROW_SLOT = np.dtype([("key", np.uint64, 2), ("n_ids", np.uint16), ("ids", np.uint16, 7)])
+COMPACT_MEMO_BYTES = 20 << 20
 ASCII_LETTERS = bytes([*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)])
 # The first bytes of all white space in UTF-8.
 MAY_START_SPACE = WHITESPACE + b"\xc2\xe1\xe2\xe3"
@@ -54,6 +57,12 @@ def new_memo(slots: int = MEMO_SLOTS) -> np.ndarray:
     return np.zeros(slots, SLOT)
 
 
+def compact_memo(n_tokens: int) -> np.ndarray:
+    """An empty memo of ``COMPACT_MEMO_BYTES``, in the narrowest slots that suit a vocabulary of ``n_tokens``."""
+    slot = NARROW_SLOT if n_tokens <= 1 << 16 else SLOT
+    return np.zeros(COMPACT_MEMO_BYTES // slot.itemsize, slot)
+
+
 def _leading(values: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
     """The first ``width`` values of each segment, filled up with zeros."""
     windows = sliding_window_view(np.append(values, np.zeros(width, values.dtype)), width)
@@ -65,11 +74,12 @@ def encode_texts(texts: pa.Array, encode: ChunkEncoder, memo: np.ndarray) -> pa.
 
     A chunk that is too long for a slot is never remembered, and so is encoded anew in every call.
     """
+    key_bytes, slot_ids = memo.dtype["key"].itemsize, memo.dtype["ids"].shape[0]
     chunks, bounds = cut_into_chunks(texts)
     chunks = chunks.dictionary_encode()
     data, ends = flat_bytes(chunks.dictionary)
-    keys, lengths = _leading(data, ends, KEY_BYTES), np.diff(ends)
-    keys[:, -1] = np.minimum(lengths, KEY_BYTES)
+    keys, lengths = _leading(data, ends, key_bytes), np.diff(ends)
+    keys[:, -1] = np.minimum(lengths, key_bytes)
     keys = keys.view(np.uint64)
     hashes = reduce(lambda hashed, part: mix(hashed + part), keys.T, 0)
     slots, second_slots = (np.stack([hashes, hashes >> np.uint64(32)]) % np.uint64(len(memo))).astype(np.intp)
@@ -81,13 +91,13 @@ def encode_texts(texts: pa.Array, encode: ChunkEncoder, memo: np.ndarray) -> pa.
     unknown = chunks.dictionary.take(missing).to_numpy(zero_copy_only=False).tolist()
     encoded = pa.array(list(encode(unknown)), pa.large_binary())
     data, ends = flat_bytes(encoded)
-    learned = np.zeros(len(missing), SLOT)
-    learned["key"], learned["n_ids"] = keys[missing], np.diff(ends) // ID_BYTES
-    learned["ids"] = _leading(data.view(np.int32), ends // ID_BYTES, SLOT_IDS)
-    fits = (lengths[missing] < KEY_BYTES) & (learned["n_ids"] <= SLOT_IDS)
+    learned, n_ids = np.zeros(len(missing), memo.dtype), np.diff(ends) // ID_BYTES
+    learned["key"], learned["n_ids"] = keys[missing], n_ids
+    learned["ids"] = _leading(data.view(np.int32), ends // ID_BYTES, slot_ids)
+    fits = (lengths[missing] < key_bytes) & (n_ids <= slot_ids)
     memo[slots[missing[fits]]] = learned[fits]
 
-    recalled = found["ids"][np.arange(SLOT_IDS) < found["n_ids"][:, None]]
+    recalled = found["ids"][np.arange(slot_ids) < found["n_ids"][:, None]].astype(np.int32, copy=False)
     packed = pa.concat_arrays([binary_array(recalled.view(np.uint8), ID_BYTES * bounds_of(found["n_ids"])), encoded])
     places = np.arange(len(found))
     places[missing] = len(found) + np.arange(len(missing))
@@ -95,19 +105,23 @@ def encode_texts(texts: pa.Array, encode: ChunkEncoder, memo: np.ndarray) -> pa.
     return list_array(data.view(np.int32), ends[bounds] // ID_BYTES)
 
 
-def remembering(spark: SparkSession, encode: ChunkEncoder) -> Callable[[pa.Array], pa.ListArray]:
+def remembering(
+    spark: SparkSession, encode: ChunkEncoder, make_memo: Callable[[], np.ndarray] = new_memo
+) -> Callable[[pa.Array], pa.ListArray]:
     """``encode_texts`` with one memo per Python worker, which keeps its copy of a broadcast from task to task."""
     memos = spark.sparkContext.broadcast([])
 
     def to_ids(texts: pa.Array) -> pa.ListArray:
         if not memos.value:
-            memos.value.append(new_memo())
+            memos.value.append(make_memo())
         return encode_texts(texts, encode, memos.value[0])
 
     return to_ids
 
 
-def with_token_ids(docs: DataFrame, encode: ChunkEncoder, text: str) -> DataFrame:
+def with_token_ids(
+    docs: DataFrame, encode: ChunkEncoder, text: str, make_memo: Callable[[], np.ndarray] = new_memo
+) -> DataFrame:
     """``docs`` with ``ids`` in place of the text."""
-    to_ids = remembering(docs.sparkSession, encode)
+    to_ids = remembering(docs.sparkSession, encode, make_memo)
     return with_computed(docs, text_of(text), lambda texts: [to_ids(texts)], "ids array<int>", drop=[text])
