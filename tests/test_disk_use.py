@@ -1,5 +1,6 @@
 """The jobs store their large tables compactly, and keep no shuffle files once a step is stored."""
 
+import re
 import time
 from pathlib import Path
 from urllib.parse import urlparse
@@ -7,10 +8,12 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, lopsided_sales
+from tests.support import assert_same_rows, lopsided_sales, physical_plan, raw_table
 from tillcast.models import histogram_trees, trees
 from tillcast.models.comparison import split_model_inputs
+from tillcast.operators import features
 from tillcast.plans.ingest import run_ingest
+from tillcast.sources.inputs import SideTables
 
 
 def codecs(table):
@@ -60,6 +63,23 @@ def test_the_model_inputs_are_stored_compactly(spark):
     assert_same_rows(stored, sales, tolerance=0)
 
 
+def test_a_long_product_list_costs_no_second_shuffle_of_the_sales(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "2k")
+    # Stores and products made up for this test.
+    stores = raw_table(spark, "stores", [(1, "Town", "North", "A", 4)])
+    products = raw_table(spark, "products", [(item, f"FAMILY {item % 3}", 1, item % 2) for item in range(2, 2_000)])
+    sales, sides = lopsided_sales(spark, 600), SideTables(stores, products, raw_table(spark, "holiday_events", []))
+    by_item = re.compile(r"hashpartitioning\(item_nbr")
+
+    broadcast = features.build_features_from_sales(sales, sides)
+    assert not by_item.search(physical_plan(broadcast))
+
+    monkeypatch.setattr(features, "MAX_BROADCAST_VALUES", 1_000)
+    shuffled = features.build_features_from_sales(sales, sides)
+    assert by_item.search(physical_plan(shuffled))
+    assert_same_rows(broadcast, shuffled, tolerance=0)
+
+
 def test_the_enriched_table_is_stored_compactly(spark, tmp_path):
     # A chain of one store and one item, made up for this test.
     files = {

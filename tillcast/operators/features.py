@@ -5,6 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tillcast.columns import CATEGORIES, FEATURES, HISTORY_FEATURES, SALE, SERIES, SERIES_ORDER, TARGET
 from tillcast.functions.dates import calendar_parts
@@ -18,6 +19,8 @@ from tillcast.sources.inputs import SideTables
 from tillcast.sources.storage import materialize
 
 ROWS_PER_SAMPLE = CHUNK_ROWS // MIN_SAMPLES_PER_CHUNK
+# Rows times columns, at eight bytes each.
+MAX_BROADCAST_VALUES = 8_000_000
 
 
 def add_calendar_features(rows: DataFrame) -> DataFrame:
@@ -54,6 +57,12 @@ def _outline(sales: DataFrame) -> DataFrame:
     return materialize(marked.groupingSets(sets, "date", *SERIES, "sampled_store").agg(n_rows), "outline")
 
 
+def _broadcast_if_small(side: DataFrame) -> DataFrame:
+    """Hint a table of at most ``MAX_BROADCAST_VALUES`` numbers for broadcast. Any other is left to Spark."""
+    is_numeric = all(isinstance(field.dataType, NumericType) for field in side.schema)
+    return F.broadcast(side) if is_numeric and side.count() * len(side.columns) <= MAX_BROADCAST_VALUES else side
+
+
 def build_features_from_sales(
     sales: DataFrame, sides: SideTables, categories: Sequence[str] = CATEGORIES
 ) -> DataFrame:
@@ -61,6 +70,9 @@ def build_features_from_sales(
 
     The windows run before the joins, so the shuffle moves the six sales columns instead of eighteen, and labels
     are encoded once per store and product instead of once per sale. The sales are read twice in all.
+
+    Encoded products are small even where their file is too large for Spark to broadcast. They are broadcast by their
+    count, since joining them by a shuffle would move and sort all sales again, now with their features.
     """
     order, sales = _series_order(sales), with_row_ids(sales)
     outline = _outline(sales)
@@ -68,7 +80,7 @@ def build_features_from_sales(
     def encoded(side: DataFrame, key: str) -> DataFrame:
         return CategoryEncoder.fit(side.join(outline, key, "left_semi"), categories).encode(side)
 
-    stores, products = encoded(sides.stores, "store_nbr"), encoded(sides.products, "item_nbr")
+    stores, products = encoded(sides.stores, "store_nbr"), _broadcast_if_small(encoded(sides.products, "item_nbr"))
     rows = add_history_features(sales, order=order, sizes=outline.dropna(subset="sampled_store"))
     rows = enrich_sales(rows, replace(sides, stores=stores, products=products, oil=None))
     if sides.oil is not None:
