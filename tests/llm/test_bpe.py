@@ -77,6 +77,12 @@ def test_the_memo_never_confuses_chunks(bpe, library, slots):
         assert chunks.encode_texts(pa.array([text]), bpe.encode_chunks, memo).to_pylist() == [library.encode(text).ids]
 
 
+def test_trailing_white_space_does_not_depend_on_the_next_text(bpe, library):
+    texts = ["", "one\n\n", "two.", "\n\n", "", "three"]
+    found = chunks.encode_texts(pa.array(texts), bpe.encode_chunks, chunks.new_memo(50))
+    assert found.to_pylist() == [library.encode(text).ids for text in texts]
+
+
 def test_a_remembered_chunk_is_not_encoded_again(bpe):
     memo, asked = chunks.new_memo(1000), []
     for text in (" one two one", " two three"):

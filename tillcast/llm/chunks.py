@@ -41,6 +41,8 @@ def cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, bounds = flat_bytes(texts)
     raw, cuts = data.tobytes(), np.zeros(len(data) + 1, bool)
     cuts[:-2] = among(raw, WHITESPACE)[:-1] & ~among(raw, MAY_START_SPACE)[1:]
+    # White space that ends a text is not cut, whatever the next text starts with.
+    cuts[bounds[1:] - 1] = False
     cuts[1:-1] |= among(raw, b".,")[1:] & among(raw, ASCII_LETTERS)[:-1]
     cuts[bounds] = True
     places = np.flatnonzero(cuts)
