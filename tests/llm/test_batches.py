@@ -1,8 +1,11 @@
 """Texts reach the Python workers in batches of bounded size."""
 
 import pyarrow as pa
+import pytest
 
-from tillcast.llm import frames
+from tillcast.llm import frames, vocabulary
+from tillcast.llm.word_table import WordTable
+from tillcast.sources.storage import local_table
 
 
 def test_long_texts_reach_python_a_few_megabytes_at_a_time(spark, configure):
@@ -15,3 +18,30 @@ def test_long_texts_reach_python_a_few_megabytes_at_a_time(spark, configure):
     texts = spark.range(0, 2_000, numPartitions=1).selectExpr("repeat('word ', 2000) AS text")
     sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [len(batch)]}) for batch in batches), "n long")
     assert sizes.selectExpr("sum(n)", "max(n) < 500").first() == (2_000, True)
+
+
+@pytest.fixture
+def long_texts(spark, configure, monkeypatch):
+    """Twenty megabytes of texts in a session without a batch size. A task fails if it gets over five at once."""
+    configure(frames.BATCH_BYTES_SETTING, "1g")
+    spark.conf.unset(frames.BATCH_BYTES_SETTING)
+
+    def bounded(batches):
+        for batch in batches:
+            if batch.nbytes > 5 << 20:
+                raise ValueError(f"A batch took {batch.nbytes} bytes.")
+            yield batch
+
+    monkeypatch.setattr(frames, "slices", bounded)
+    monkeypatch.setattr(vocabulary, "slices", bounded)
+    return spark.range(0, 2_000, numPartitions=1).selectExpr("repeat('word ', 2000) AS text")
+
+
+def test_words_are_counted_a_few_megabytes_at_a_time(long_texts):
+    assert [row.amount for row in vocabulary.count_words(long_texts).collect()] == [4_000_000]
+
+
+def test_words_are_looked_up_a_few_megabytes_at_a_time(spark, long_texts):
+    table = WordTable.of(local_table(spark, [(7, 2, b"\x01")], "word long, amount long, value binary"), "u1", 1)
+    counted = table.with_computed(long_texts, "text", lambda found: [found.bounds[1:] - found.bounds[:-1]], "n long")
+    assert counted.selectExpr("count(*)", "sum(n)").first() == (2_000, 4_000_000)

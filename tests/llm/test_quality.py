@@ -1,6 +1,7 @@
 """Random indexing against a plain sum, and the classifier on made-up good and bad texts."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -36,6 +37,21 @@ def model(spark, corpus):
     return QualityClassifier.fit(corpus, local_table(spark, labels, LABELS))
 
 
+def test_a_task_adds_up_rare_words_in_under_200_bytes_each():
+    listed, places = np.ones(5_000, bool), np.arange(5_000, dtype=np.int32)
+    keys = (N_SHAPES + np.arange(200_000)).reshape(-1, 5_000)
+    parts = [word_table.FoundWords(own, listed, listed[:, None], places, np.array([0, 5_000])) for own in keys]
+    vocabulary = Vocabulary(np.zeros(0, np.int64), np.ones(N_SHAPES), np.ones(N_SHAPES))
+    tracemalloc.start()
+    try:
+        words, *_ = quality._partial_sums(parts, vocabulary, QualitySettings())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(words) == keys.size
+    assert peak < 200 * keys.size
+
+
 @pytest.mark.parametrize("room", [word_table.MAX_BROADCAST_BYTES, 3_000], ids=["broadcast", "mostly joined"])
 def test_every_repeated_word_adds_the_index_vectors_of_all_its_neighbours(spark, monkeypatch, room):
     monkeypatch.setattr(word_table, "MAX_BROADCAST_BYTES", room)

@@ -26,6 +26,12 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
+def release_freed_memory() -> None:
+    """Give back what Arrow and NumPy have freed. A Python worker outlives its task, and would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_of(name: str) -> Column:
     """A text column as valid UTF-8, with null as the empty text."""
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
@@ -51,8 +57,7 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
         cuts = run_bounds(np.cumsum(lengths.fill_null(0).to_numpy()) // size)
         for begin, end in zip(cuts[:-1], cuts[1:]):
             yield batch.slice(begin, end - begin)
-    # A Python worker outlives its task, and would hold on to the freed buffers while it is idle.
-    pa.default_memory_pool().release_unused()
+    release_freed_memory()
 
 
 def with_computed(

@@ -5,7 +5,7 @@ neighbours in the corpus, so words that keep the same company point the same way
 Indexing", 2005). The vectors need no labels and come from all documents; the network learns from a labelled sample.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -65,22 +65,43 @@ def index_slots(keys: np.ndarray, vocabulary: Vocabulary, settings: QualitySetti
 
 def _partial_sums(
     parts: list[FoundWords], vocabulary: Vocabulary, settings: QualitySettings
-) -> tuple[np.ndarray, np.ndarray]:
-    """The listed words and the shapes of the others, each with its neighbours' summed index vectors and its count."""
+) -> tuple[np.ndarray, Callable[[np.ndarray], np.ndarray], np.ndarray]:
+    """The listed words and the shapes of the others, a function from places in those to rows, and all rows' total.
+
+    A row holds the summed index vectors of a word's neighbours, and its count. Most words are too rare for a sum
+    to outgrow a byte, and are added up in a table of bytes.
+    """
     owners, words = pd.factorize(np.concatenate([np.where(p.listed, p.keys, p.keys % N_SHAPES) for p in parts]))
-    width = settings.dimensions + 1
-    sums = np.zeros(len(words) * width, np.int32)
-    for part, first in zip(parts, bounds_of([len(part.keys) for part in parts])):
-        negative, axes = np.divmod(index_slots(part.keys, vocabulary, settings), settings.dimensions)
-        signs, starts = 1 - 2 * negative, owners[first + part.places] * width
+    owners = np.split(owners.astype(np.int32), bounds_of([len(part.keys) for part in parts])[1:-1])
+    counts, width = np.zeros(len(words), np.int32), settings.dimensions
+    for part, own in zip(parts, owners):
+        np.add.at(counts, own[part.places], np.int32(1))
+    is_rare = counts <= np.iinfo(np.int8).max // max(2 * settings.reach * settings.nonzeros, 1)
+    row_of = np.where(is_rare, is_rare.cumsum(), (~is_rare).cumsum()) - 1
+    tiers = [(is_rare, np.zeros((is_rare.sum(), width), np.int8))]
+    tiers.append((~is_rare, np.zeros((len(words) - is_rare.sum(), width), np.int32)))
+    for part, own in zip(parts, owners):
+        negative, axes = np.divmod(index_slots(part.keys, vocabulary, settings), width)
+        starts = row_of[own][part.places] * width
         texts = np.repeat(np.arange(len(part.bounds) - 1), np.diff(part.bounds))
-        np.add.at(sums, starts + settings.dimensions, np.int32(1))
-        for gap in range(1, settings.reach + 1):
-            left = np.flatnonzero(texts[:-gap] == texts[gap:])
-            for at, neighbour in ((left, part.places[left + gap]), (left + gap, part.places[left])):
-                cells = axes.take(neighbour, axis=0) + starts[at][:, None]
-                np.add.at(sums, cells.ravel(), signs.take(neighbour, axis=0).ravel())
-    return words, sums.reshape(-1, width)
+        for members, sums in tiers:
+            signs, inside = (1 - 2 * negative).astype(sums.dtype), members[own][part.places]
+            for gap in range(1, settings.reach + 1):
+                together = texts[:-gap] == texts[gap:]
+                left, right = np.flatnonzero(together & inside[:-gap]), np.flatnonzero(together & inside[gap:]) + gap
+                for at, neighbour in ((left, part.places[left + gap]), (right, part.places[right - gap])):
+                    cells = axes.take(neighbour, axis=0) + starts[at][:, None]
+                    np.add.at(sums.ravel(), cells.ravel(), signs.take(neighbour, axis=0).ravel())
+
+    def rows_at(places: np.ndarray) -> np.ndarray:
+        rows = np.empty((len(places), width + 1), np.int32)
+        for members, sums in tiers:
+            rows[members[places], :-1] = sums[row_of[places[members[places]]]]
+        rows[:, -1] = counts[places]
+        return rows
+
+    total = sum(sums.sum(axis=0, dtype=np.int64) for _, sums in tiers)
+    return words, rows_at, np.append(total, counts.sum(dtype=np.int64))
 
 
 def _compressed(sums: np.ndarray) -> bytes:
@@ -152,12 +173,13 @@ def context_vectors(
     def add_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (find(batch["source"]) for batch in slices(batches))
         while gathered := list(islice(parts, SLICES_PER_SUM)):
-            words, sums = _partial_sums(gathered, vocabulary, settings)
-            shards, total = words // N_SHAPES % n_shards, sums.sum(axis=0, dtype=np.int64)
+            words, rows_at, total = _partial_sums(gathered, vocabulary, settings)
+            gathered.clear()
+            shards = words // N_SHAPES % n_shards
             cuts = np.cumsum(np.bincount(shards, minlength=n_shards))[:-1]
             # Every shard gets the total, even without words, and so learns that of the corpus.
             for shard, own in enumerate(np.split(np.argsort(shards), cuts)):
-                packed = _compressed(sums[own])
+                packed = _compressed(rows_at(own))
                 yield pa.record_batch({"shard": [shard], "words": [words[own]], "sums": [packed], "total": [total]})
 
     def add_up(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import mix, ranges
-from tillcast.llm.frames import slices, text_of
+from tillcast.llm.frames import limit_arrow_batches, slices, text_of
 from tillcast.llm.words import Words
 from tillcast.sources.storage import materialize, scratch_scope
 
@@ -37,6 +37,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     """The key of every distinct ``word`` of all rows, and as ``amount`` how often it occurs."""
+    limit_arrow_batches(docs.sparkSession)
     partial = docs.select(text_of(text).alias("text")).mapInArrow(_count_words, "word long, n long")
     return partial.groupBy("word").agg(F.sum("n").alias("amount"))
 

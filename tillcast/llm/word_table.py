@@ -14,8 +14,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import binary_array, bounds_of, flat_bytes, list_array, segment_sums
-from tillcast.llm.frames import text_of, unused_name, with_computed
+from tillcast.llm.arrays import bounds_of, flat_bytes, list_array, segment_sums
+from tillcast.llm.frames import limit_arrow_batches, release_freed_memory, text_of, unused_name, with_computed
 from tillcast.llm.vocabulary import word_keys
 from tillcast.llm.words import distinct_per_segment
 
@@ -114,21 +114,24 @@ class _BroadcastWords:
         kept = self.pieces[0].value if self.pieces else []
         if not kept or isinstance(kept[0], bytes):
             kept.append(self._unpack())
+            release_freed_memory()
         return kept[0]
 
     def _unpack(self) -> _SortedWords:
         """Move one piece after the other into its final place, so that the table is never held twice."""
         words, data = np.empty(self.n_words, np.int64), np.empty(self.n_bytes, np.uint8)
-        bounds, begin = np.zeros(self.n_words + 1, np.int64), 0
+        bounds, begin = np.zeros(self.n_words + 1, np.int32), 0
         for piece in self.pieces:
             for batch in pa.ipc.open_stream(piece.value.pop(), options=pa.ipc.IpcReadOptions(use_threads=False)):
                 (own, own_bounds), end = flat_bytes(batch["value"]), begin + len(batch)
                 words[begin:end], bounds[begin : end + 1] = batch["word"].to_numpy(), bounds[begin] + own_bounds
                 data[bounds[begin] : bounds[end]] = own
                 begin = end
+            release_freed_memory()
         places = words.argsort().astype(np.int32)
         words.sort()
-        return _SortedWords(words, places, binary_array(data, bounds))
+        values = pa.Array.from_buffers(pa.binary(), self.n_words, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+        return _SortedWords(words, places, values)
 
 
 @dataclass(frozen=True)
@@ -166,6 +169,7 @@ class WordTable:
 
     def attach(self, docs: DataFrame, text: str, name: str) -> DataFrame:
         """``docs`` with a new column ``name``: the text, and the entries that ``rest`` has for its words."""
+        limit_arrow_batches(docs.sparkSession)
         find, own_text = self.find, text_of(text).alias("text")
         bare = F.struct(own_text, F.array().cast(ENTRIES).alias("entries"))
         if self.rest is None:
