@@ -42,3 +42,9 @@ def test_scoring_shuffles_no_features(rows, models, capsys):
     scores = evaluation.score_models(rows, models)
     assert shuffled_with_the_sales(scores, capsys) == [{"_prediction_1"}]
     assert [(row.model, row.n_obs, row.mae) for row in scores.collect()] == [(BASELINE, 4, 2.0), (RIDGE, 4, 0.5)]
+
+
+def test_weighted_scoring_shuffles_only_the_feature_that_sets_the_weight(rows, models, capsys):
+    scores = evaluation.score_perishables(rows, models)
+    assert shuffled_with_the_sales(scores, capsys) == [{"_prediction_1", "perishable"}]
+    assert {row.model: row.weighted_mae for row in scores.collect()} == pytest.approx({BASELINE: 17 / 9, RIDGE: 0.5})
