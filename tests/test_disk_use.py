@@ -8,11 +8,13 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from tests.awkward_chain import write_tables
 from tests.support import assert_same_rows, lopsided_sales, physical_plan, raw_table
 from tillcast.models import histogram_trees, trees
 from tillcast.models.comparison import split_model_inputs
 from tillcast.operators import features
 from tillcast.plans.ingest import run_ingest
+from tillcast.queries.preparation import with_segment
 from tillcast.sources.inputs import SideTables
 
 
@@ -80,6 +82,23 @@ def test_a_long_product_list_costs_no_second_shuffle_of_the_sales(spark, configu
     assert_same_rows(broadcast, shuffled, tolerance=0)
 
 
+def test_segments_cost_no_shuffle_of_the_sales_while_the_products_fit(spark, configure, monkeypatch, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "4k")
+    # Stores and products made up for this test.
+    products = [(item, f"FAMILY {item % 3}" * 9 if item % 5 else None, 1, item % 2) for item in range(2, 2_002)]
+    folder = write_tables(tmp_path, {"stores": [(1, "Town", "North", "A", 4)], "products": products})
+    sales, n_values = lopsided_sales(spark, 600), 2_000 * 3 + 1_600 * 9
+
+    monkeypatch.setattr(features, "MAX_BROADCAST_VALUES", n_values)
+    broadcast = with_segment(sales, folder)
+    assert "Exchange hashpartitioning" not in physical_plan(broadcast)
+
+    monkeypatch.setattr(features, "MAX_BROADCAST_VALUES", n_values - 1)
+    shuffled = with_segment(sales, folder)
+    assert "Exchange hashpartitioning(item_nbr" in physical_plan(shuffled)
+    assert_same_rows(broadcast, shuffled, tolerance=0)
+
+
 def test_the_enriched_table_is_stored_compactly(spark, tmp_path):
     # A chain of one store and one item, made up for this test.
     files = {

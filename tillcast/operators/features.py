@@ -5,7 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StringType
 
 from tillcast.columns import CATEGORIES, FEATURES, HISTORY_FEATURES, SALE, SERIES, SERIES_ORDER, TARGET
 from tillcast.functions.dates import calendar_parts
@@ -19,7 +19,7 @@ from tillcast.sources.inputs import SideTables
 from tillcast.sources.storage import materialize
 
 ROWS_PER_SAMPLE = CHUNK_ROWS // MIN_SAMPLES_PER_CHUNK
-# Rows times columns, at eight bytes each.
+# Rows times columns, at eight bytes each. A text counts once more for every eight of its bytes.
 MAX_BROADCAST_VALUES = 8_000_000
 
 
@@ -57,10 +57,14 @@ def _outline(sales: DataFrame) -> DataFrame:
     return materialize(marked.groupingSets(sets, "date", *SERIES, "sampled_store").agg(n_rows), "outline")
 
 
-def _broadcast_if_small(side: DataFrame) -> DataFrame:
-    """Hint a table of at most ``MAX_BROADCAST_VALUES`` numbers for broadcast. Any other is left to Spark."""
-    is_numeric = all(isinstance(field.dataType, NumericType) for field in side.schema)
-    return F.broadcast(side) if is_numeric and side.count() * len(side.columns) <= MAX_BROADCAST_VALUES else side
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """Hint a table of numbers and texts for broadcast, up to ``MAX_BROADCAST_VALUES``. Any other is left to Spark."""
+    if not all(isinstance(field.dataType, NumericType | StringType) for field in side.schema):
+        return side
+    texts = [field.name for field in side.schema if isinstance(field.dataType, StringType)]
+    row_values = sum((F.ceil(F.zeroifnull(F.octet_length(name)) / 8) for name in texts), F.lit(len(side.columns)))
+    n_values = side.agg(F.sum(row_values)).first()[0] or 0
+    return F.broadcast(side) if n_values <= MAX_BROADCAST_VALUES else side
 
 
 def build_features_from_sales(
@@ -80,7 +84,7 @@ def build_features_from_sales(
     def encoded(side: DataFrame, key: str) -> DataFrame:
         return CategoryEncoder.fit(side.join(outline, key, "left_semi"), categories).encode(side)
 
-    stores, products = encoded(sides.stores, "store_nbr"), _broadcast_if_small(encoded(sides.products, "item_nbr"))
+    stores, products = encoded(sides.stores, "store_nbr"), broadcast_if_small(encoded(sides.products, "item_nbr"))
     rows = add_history_features(sales, order=order, sizes=outline.dropna(subset="sampled_store"))
     rows = enrich_sales(rows, replace(sides, stores=stores, products=products, oil=None))
     if sides.oil is not None:
