@@ -10,6 +10,7 @@ from tillcast.models import evaluation
 from tillcast.models.baseline import MeanBaseline
 from tillcast.models.evaluation import BASELINE, RIDGE
 from tillcast.models.ridge import Ridge, Term
+from tillcast.queries import forecasting
 from tillcast.sources.storage import materialize
 
 
@@ -48,3 +49,8 @@ def test_weighted_scoring_shuffles_only_the_feature_that_sets_the_weight(rows, m
     scores = evaluation.score_perishables(rows, models)
     assert shuffled_with_the_sales(scores, capsys) == [{"_prediction_1", "perishable"}]
     assert {row.model: row.weighted_mae for row in scores.collect()} == pytest.approx({BASELINE: 17 / 9, RIDGE: 0.5})
+
+
+def test_errors_by_segment_join_the_means_to_the_ridge_forecast_alone(spark, awkward_chain, capsys):
+    errors = forecasting.forecast_error_by_segment.__wrapped__(spark, awkward_chain)
+    assert shuffled_with_the_sales(errors, capsys)[0] == {"ridge"}

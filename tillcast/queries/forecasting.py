@@ -138,7 +138,7 @@ def forecast_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The families and store clusters where ridge helps, hurts or is biased."""
     inputs = stored_model_inputs(spark, data_dir)
     models = _baseline_and_ridge(inputs)
-    forecasts = models[RIDGE].predict(models[BASELINE].predict(inputs.validation, "baseline"), "ridge")
+    forecasts = evaluation.add_forecasts(inputs.validation, {"baseline": models[BASELINE], "ridge": models[RIDGE]})
     return evaluation.errors_by_segment(with_segment(forecasts.select(*SERIES, TARGET, "baseline", "ridge"), data_dir))
 
 
